@@ -29,7 +29,9 @@ def cell(cells: Column | str, index: Column | int) -> Column:
     return F.nullif(unquoted(F.get(cells, index)), F.lit(""))
 
 
-def quoted(text: Column) -> Column:
-    """Text as a cell: nothing for null, in quotes where it would otherwise be misread."""
-    escaped = F.format_string('"%s"', F.replace(text, F.lit('"'), F.lit('""')))
-    return F.when(text.rlike(r'[|"\r\n]|\A\z'), escaped).otherwise(F.coalesce(text, F.lit("")))
+def quoted(text: str) -> Column:
+    """A text column as cells: nothing for null, in quotes where it would be misread."""
+    return F.expr(
+        rf"""if({text} RLIKE r'[|"\r\n]|\A\z',
+                concat('"', replace({text}, '"', '""'), '"'), coalesce({text}, ''))"""
+    )

@@ -9,22 +9,24 @@ METRIC_TYPE = "decimal(38,6)"
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
 
+# The common case comes first. A tiny number is settled as a double, because an exact cast of
+# 1e-999999999 would never finish. A run of nines that is rounded up to the limit is below it.
+METRIC_VALUE_SQL = r"""CASE
+    WHEN {0} RLIKE r'\A-?\d{{1,23}}(\.\d+)?\z' THEN try_cast({0} AS decimal(38,6))
+    WHEN NOT {0} RLIKE r'\A-?\d+(\.\d+)?([eE][-+]?\d+)?\z' THEN NULL
+    WHEN abs(try_cast({0} AS double)) < 1e-7 THEN 0
+    WHEN abs(try_cast({0} AS decimal(38,6))) <= 1e24BD - if({0} RLIKE r'\A-?[0.]*9', 0, 1e-6BD)
+        THEN try_cast({0} AS decimal(38,6))
+    END"""
+COUNTER_SQL = r"try_cast(regexp_extract({0}, r'\A\d{{1,18}}\z', 0) AS bigint)"
 
-def metric_value(text: Column) -> Column:
-    """The number that ``text`` spells, rounded to six decimals.
+
+def metric_value(text: str) -> Column:
+    """The number that a text column spells, rounded to six decimals.
 
     Null for anything else, ``NaN`` included, and from 1e24 up, which leaves room for sums.
     """
-    rounded = text.try_cast(METRIC_TYPE)
-    size, limit = F.abs(rounded), F.expr("1e24BD")
-    rounded_up_to_limit = (size == limit) & text.rlike(r"\A-?[0.]*9")
-    return (
-        F.when(text.rlike(r"\A-?\d{1,23}(\.\d+)?\z"), rounded)
-        .when(~text.rlike(r"\A-?\d+(\.\d+)?([eE][-+]?\d+)?\z"), None)
-        # Settled as a double first: an exact cast of 1e-999999999 would never finish.
-        .when(F.abs(text.try_cast("double")) < 1e-7, 0)
-        .when((size < limit) | rounded_up_to_limit, rounded)
-    )
+    return F.expr(METRIC_VALUE_SQL.format(text))
 
 
 def whole_number(text: Column) -> Column:
@@ -32,9 +34,9 @@ def whole_number(text: Column) -> Column:
     return F.when(text.rlike(r"\A-?\d+\z"), text.try_cast("bigint"))
 
 
-def counter(text: Column) -> Column:
-    """The integer written as 1 to 18 digits; otherwise null."""
-    return F.regexp_extract(text, r"\A\d{1,18}\z", 0).try_cast("bigint")
+def counter(text: str) -> Column:
+    """The integer that a text column spells as 1 to 18 digits; otherwise null."""
+    return F.expr(COUNTER_SQL.format(text))
 
 
 def number_text(number: Column) -> Column:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leaves room for a prefix or suffix within the usual limit of 255 bytes per name.
-_LONGEST_NAME = 220
+# A long text is written as x.txt, x.txt.part-1, x.txt.part-2 and so on.
 _CONTINUATION = r"\.part-(-?\d{1,18})\z"
 
 
@@ -40,45 +39,16 @@ def run_of(path: Column | str) -> Column:
     return F.substring_index(path, "/", 2)
 
 
-def safe_name(text: Column | str) -> Column:
-    """Percent-encode any text into one visible file or folder name.
-
-    Ordinary names pass unchanged. Different texts get different names: one that is too
-    long keeps its beginning and ends in a digest of the whole.
-    """
-    name = F.url_encode(text)
-    for pattern, escape in ((r"\+", "%20"), (r"\*", "%2A"), (r"\A\.", "%2E"), (r"\A_", "%5F")):
-        name = F.regexp_replace(name, pattern, escape)
-    shortened = F.concat(F.substring(name, 1, _LONGEST_NAME - 65), F.lit("~"), F.sha2(text, 256))
-    ordinary = rf"\A[A-Za-z0-9-][\w.-]{{0,{_LONGEST_NAME - 1}}}\z"
-    return (
-        F.when(F.rlike(text, F.lit(ordinary)), F.concat(text))
-        .when(F.length(text) == 0, "%")
-        .when(F.length(name) <= _LONGEST_NAME, name)
-        .otherwise(shortened)
-    )
-
-
-def safe_path(path: Column | str) -> Column:
-    """A relative path with the same levels as ``path`` that cannot leave its root."""
-    return F.array_join(F.transform(F.split(path, "/"), lambda level: safe_name(level)), "/")
-
-
 def percent_decoded(text: Column | str) -> Column:
     """Undo percent-encoding; text that is not validly encoded is kept as it is."""
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def continued(path: Column, part: Column) -> Column:
-    """The file holding a part of a long text: ``x.txt``, then ``x.txt.part-1`` and so on."""
-    return F.concat(path, F.when(part == 0, "").otherwise(F.format_string(".part-%s", part)))
-
-
 def continued_file(path: Column | str) -> Column:
-    """The path of the text that a :func:`continued` file is a part of."""
+    """The path of the whole text that a file is a part of."""
     return F.regexp_replace(path, _CONTINUATION, "")
 
 
 def continued_part(path: Column | str) -> Column:
-    """The part number of a :func:`continued` file."""
+    """Which part of a long text a file holds; 0 for an ordinary file."""
     return F.coalesce(F.regexp_extract(path, _CONTINUATION, 1).try_cast("bigint"), F.lit(0))

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from emberscope import storage
-from emberscope.functions.paths import safe_name
 from emberscope.jobs.arguments import Source, load, report_aside, require
 from emberscope.operators import stages
 from emberscope.plans.staging import materialize
 from emberscope.sinks.keyed_table import KeyedTable
-from emberscope.sinks.reports import elapse_files, stage_files
-from emberscope.sinks.text_files import write_text_files
+from emberscope.sinks.reports import elapse_lines, stage_lines, write_reports
+from emberscope.sinks.text_files import safe_name
 from emberscope.sources.archives import inspect_lz4, lz4_lines, lz4_logs, rolling_logs
 from emberscope.sources.folders import list_files
 
@@ -56,11 +54,11 @@ def report_archives(spark: SparkSession, archives: Source, output: str) -> DataF
     completed = materialize(stages.completions(lz4_logs(pending), "duration_ms", "accumulables"))
     units = inspected.select("log_id")
     elapsed = stages.summed_durations(units, completed)
-    folder = safe_name("log_id")
-    write_text_files(
+    write_reports(
+        units,
+        {"stage": stage_lines(stages.stage_report(completed)), "elapse": elapse_lines(elapsed)},
         f"{output}/reports",
-        stage_files(units, stages.stage_report(completed), F.concat(folder, F.lit("/stage"))),
-        elapse_files(elapsed, F.concat(folder, F.lit("/elapse"))),
+        lambda report: f"{safe_name(report['log_id'])}/{report['kind']}",
         replace=True,
     )
     ledger.upsert(

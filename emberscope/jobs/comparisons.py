@@ -2,27 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from emberscope.functions.paths import safe_name, safe_path
 from emberscope.jobs.arguments import Source, load, require
 from emberscope.jobs.execution_reports import analyze_executions
 from emberscope.operators import comparisons
 from emberscope.operators.matrices import Matrices
-from emberscope.sinks.reports import matrix_files
-from emberscope.sinks.text_files import write_text_files
+from emberscope.sinks.reports import write_matrices
+from emberscope.sinks.text_files import safe_name, safe_path
 from emberscope.sources.archives import lz4_logs
 from emberscope.sources.folders import list_files, read_logs, read_texts
 
 MATRIX_FILE = "stage_metrics.csv"
 
 
-def _write(matrices: Matrices, output: str, folder: Column, name: str) -> Matrices:
-    write_text_files(output, matrix_files(matrices, F.concat(folder, F.lit(f"/{name}"))))
-    return matrices
-
-
 def compare_queries(
     spark: SparkSession,
     logs: Source,
@@ -37,7 +30,9 @@ def compare_queries(
     """
     require(logs, output)
     compare = comparisons.elapsed_matrices if elapsed else comparisons.stage_matrices
-    return _write(compare(load(spark, logs, read_logs), naming), output, safe_name("log_id"), name)
+    matrices = compare(load(spark, logs, read_logs), naming)
+    write_matrices(matrices, output, lambda file: f"{safe_name(file['log_id'])}/{name}")
+    return matrices
 
 
 def compare_reports(
@@ -56,7 +51,8 @@ def compare_reports(
     require(reports, output)
     compare = comparisons.elapsed_report_matrices if elapsed else comparisons.stage_report_matrices
     matrices = compare(load(spark, reports, read_texts), per_run)
-    return _write(matrices, output, safe_path("run"), name)
+    write_matrices(matrices, output, lambda file: f"{safe_path(file['run'])}/{name}")
+    return matrices
 
 
 def compare_from_lz4(
@@ -69,4 +65,5 @@ def compare_from_lz4(
     require(archives, output)
     reports = analyze_executions(spark, lz4_logs(load(spark, archives, list_files)), output, naming)
     matrices = comparisons.span_matrices(reports.executions, reports.stage_totals)
-    return _write(matrices, output, safe_name("log_id"), MATRIX_FILE)
+    write_matrices(matrices, output, lambda file: f"{safe_name(file['log_id'])}/{MATRIX_FILE}")
+    return matrices

@@ -11,20 +11,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberscope.functions.paths import safe_name
 from emberscope.jobs.arguments import Source, load, report_aside, require
-from emberscope.operators.attribution import events_by_owner
-from emberscope.operators.spans import events_by_span
+from emberscope.operators.attribution import OWNER_COLUMNS, events_by_owner
+from emberscope.operators.spans import MARKERS, NAME_COLUMNS, events_by_span
 from emberscope.operators.stages import metric_totals
+from emberscope.operators.tasks import TASK_REPORT_COLUMNS
+from emberscope.plans.joins import lookup
+from emberscope.plans.ordered import block_of
 from emberscope.plans.staging import materialize
-from emberscope.schema import STAGE_COMPLETED, TASK_END, TASK_REPORT_HEADINGS, column_name, is_event
-from emberscope.sinks.reports import elapse_files, stage_files, task_files
-from emberscope.sinks.text_files import write_text_files
+from emberscope.schema import STAGE_COMPLETED, TASK_END, is_event
+from emberscope.sinks.reports import elapse_lines, stage_lines, task_line, task_lines, write_reports
+from emberscope.sinks.text_files import safe_name
+from emberscope.sources.events import read_events
 from emberscope.sources.folders import read_logs
 
 ASSIGNMENTS = {"position": events_by_span, "id": events_by_owner}
 
-_UNIT = ["log_id", "ordinal", "execution_name"]
+_KEY = ["log_id", "ordinal"]
+_UNIT = [*_KEY, "execution_name"]
 
 
 @dataclass(frozen=True)
@@ -38,14 +42,31 @@ class ExecutionReports:
 
     def summary(self) -> DataFrame:
         """Per reported execution, the rows in its stage and task reports, and its elapse."""
-        sizes = self.files.groupBy("log_id", "ordinal").agg(
+        sizes = self.files.groupBy(*_KEY).agg(
             F.expr("sum(if(kind = 'stage', data_rows, 0)) AS stage_rows"),
             F.expr("sum(if(kind = 'task', data_rows, 0)) AS task_rows"),
         )
-        joined = self.executions.join(sizes, ["log_id", "ordinal"])
+        joined = self.executions.join(sizes, _KEY)
         return joined.select(*_UNIT, "stage_rows", "task_rows", "elapse")
 
 
+def _folder(report: dict) -> str:
+    execution = f"{report['ordinal']}_{report['execution_name']}"
+    return f"{safe_name(report['log_id'])}/{safe_name(execution)}/{report['kind']}"
+
+
+def _report_events(logs: DataFrame) -> DataFrame:
+    """All that the reports need, from one scan. A task travels as its finished report line."""
+    columns = [*NAME_COLUMNS, *OWNER_COLUMNS, "duration_ms", "accumulables"]
+    types = [*MARKERS, STAGE_COMPLETED, TASK_END]
+    events = read_events(logs, types, [*columns, *TASK_REPORT_COLUMNS], or_with_stages=True)
+    return materialize(
+        events.withColumn("task_line", F.when(F.expr(is_event(TASK_END)), task_line())).selectExpr(
+            "log_id", "line_no", "event", "has_stages", "task_line", *columns
+        )
+    )
+
+
 def analyze_executions(
     spark: SparkSession, logs: Source, output: str, naming: str = "default", assign: str = "position"
 ) -> ExecutionReports:
@@ -59,15 +80,7 @@ def analyze_executions(
     require(logs, output)
     if assign not in ASSIGNMENTS:
         raise ValueError(f"assign must be one of {sorted(ASSIGNMENTS)}, not {assign!r}")
-    of_tasks = ["stage_id", "attempt", "task_id", *map(column_name, TASK_REPORT_HEADINGS)]
-    events = materialize(
-        ASSIGNMENTS[assign](
-            load(spark, logs, read_logs),
-            [STAGE_COMPLETED, TASK_END],
-            ["duration_ms", "accumulables", *of_tasks],
-            naming,
-        )
-    )
+    events = materialize(ASSIGNMENTS[assign](_report_events(load(spark, logs, read_logs)), naming))
     executions = materialize(
         events.groupBy(*_UNIT).agg(
             F.expr("any(has_stages) AS has_stages"), F.expr("try_sum(duration_ms) AS elapse")
@@ -76,16 +89,14 @@ def analyze_executions(
     reported = executions.where("has_stages").drop("has_stages")
     skipped = executions.where("NOT has_stages").select(*_UNIT)
     totals = metric_totals(events, _UNIT)
-    tasks = events.where(is_event(TASK_END)).withColumnRenamed("attempt", "stage_attempt_id")
-
-    units = reported.select(*_UNIT)
-    name = F.expr("concat(ordinal, '_', execution_name)")
-    folder = F.concat_ws("/", safe_name("log_id"), safe_name(name))
-    files = write_text_files(
-        output,
-        stage_files(units, totals, F.concat(folder, F.lit("/stage"))),
-        task_files(units, tasks, F.concat(folder, F.lit("/task")), "line_no - first_line_no"),
-        elapse_files(reported, F.concat(folder, F.lit("/elapse"))),
-    )
+    # A span can hold late tasks of an earlier query and still have no stages of its own.
+    tasks = events.where(is_event(TASK_END))
+    tasks = lookup(tasks, skipped.select(*_KEY), _KEY, block_of(), "left_anti")
+    lines = {
+        "stage": stage_lines(totals),
+        "task": task_lines(tasks, F.expr("task_line"), "line_no - first_line_no"),
+        "elapse": elapse_lines(reported),
+    }
+    files = write_reports(reported.select(*_UNIT), lines, output, _folder)
     report_aside(skipped, output, "skipped")
     return ExecutionReports(reported, skipped, totals, files)

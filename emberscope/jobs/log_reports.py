@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberscope.functions.paths import safe_name
 from emberscope.jobs.arguments import Source, load, require
 from emberscope.operators import stages, tasks
 from emberscope.plans.staging import materialize
-from emberscope.sinks.reports import elapse_files, stage_files, task_files
-from emberscope.sinks.text_files import write_text_files
+from emberscope.sinks.reports import elapse_lines, stage_lines, task_line, task_lines, write_reports
+from emberscope.sinks.text_files import safe_name
 from emberscope.sources.folders import read_logs
 
 
-def _folder(kind: str) -> Column:
-    return safe_name(F.concat(F.lit(kind), "log_id"))
+def _folder(report: dict) -> str:
+    return safe_name(report["kind"] + report["log_id"])
 
 
 def _log_ids(logs: DataFrame) -> DataFrame:
@@ -25,21 +24,21 @@ def _log_ids(logs: DataFrame) -> DataFrame:
 def write_stage_report(logs: DataFrame, output: str) -> DataFrame:
     """Write each log's stage report and return its rows."""
     report = materialize(stages.stage_report(logs))
-    write_text_files(output, stage_files(_log_ids(logs), report, _folder("stage")))
+    write_reports(_log_ids(logs), {"stage": stage_lines(report)}, output, _folder)
     return report
 
 
 def write_task_report(logs: DataFrame, output: str) -> DataFrame:
     """Write each log's task report and return its rows."""
     report = materialize(tasks.task_report(logs))
-    write_text_files(output, task_files(_log_ids(logs), report, _folder("task")))
+    write_reports(_log_ids(logs), {"task": task_lines(report, task_line())}, output, _folder)
     return report
 
 
 def write_elapsed_report(logs: DataFrame, output: str) -> DataFrame:
     """Write each log's elapsed report and return its rows."""
     report = materialize(stages.elapsed_report(logs))
-    write_text_files(output, elapse_files(report, _folder("elapse")))
+    write_reports(report.select("log_id"), {"elapse": elapse_lines(report)}, output, _folder)
     return report
 
 
@@ -61,17 +60,17 @@ def analyze_logs(
             [], "log_id string, kind string, report string, data_rows bigint"
         )
     logs = load(spark, logs, read_logs)
-    units, reports = _log_ids(logs), []
+    units, lines = _log_ids(logs), {}
     if stage or elapse:
         completed = materialize(stages.completions(logs, "duration_ms", "accumulables"))
     if stage:
-        reports.append(stage_files(units, stages.stage_report(completed), _folder("stage")))
+        lines["stage"] = stage_lines(stages.stage_report(completed))
     if task:
-        reports.append(task_files(units, tasks.task_report(logs), _folder("task")))
+        lines["task"] = task_lines(tasks.task_report(logs), task_line())
     if elapse:
-        reports.append(elapse_files(stages.summed_durations(units, completed), _folder("elapse")))
+        lines["elapse"] = elapse_lines(stages.summed_durations(units, completed))
     return (
-        write_text_files(output, *reports)
+        write_reports(units, lines, output, _folder)
         .groupBy("log_id", "kind", F.expr("concat(kind, log_id) AS report"))
         .agg(F.expr("sum(data_rows) AS data_rows"))
     )

@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberscope.functions.names import DEFAULT_MARKER
-from emberscope.functions.paths import safe_name, safe_path
 from emberscope.jobs.arguments import Source, load, require
 from emberscope.operators import comparisons, rules
 from emberscope.operators.matrices import Matrices
 from emberscope.plans.staging import materialize
-from emberscope.sinks.reports import matrix_files, name_value_line
-from emberscope.sinks.text_files import TextFiles, write_text_files
+from emberscope.sinks.reports import name_value_line, write_matrices
+from emberscope.sinks.text_files import Layout, safe_name, safe_path, write_text_files
 from emberscope.sources.folders import read_logs, read_texts
 from emberscope.sources.report_files import cut_junk_tails, marked_series
 
@@ -29,6 +28,11 @@ MATRIX_FILES = {
 }
 
 
+def _series_path(file: dict) -> str:
+    name = f"{file['measure']}_{file['tag']}.csv"
+    return f"{safe_name(file['log_id'])}/{safe_name(name)}"
+
+
 def extract_rule_metrics(spark: SparkSession, logs: Source, output: str) -> DataFrame:
     """Write four series per tag, ``<output>/<log_id>/<measure>_<tag>.csv``; return their rows.
 
@@ -40,14 +44,10 @@ def extract_rule_metrics(spark: SparkSession, logs: Source, output: str) -> Data
     latest = materialize(rules.last_update_per_tag(updates))
     series = rules.rule_series(latest)
     every_file = latest.select("log_id", "tag", F.explode(F.lit([*MATRIX_FILES])).alias("measure"))
-    name = safe_name(F.expr("concat(measure, '_', tag, '.csv')"))
-    rows = (
-        series.withColumn("text", name_value_line("rule", "value"))
-        .unionByName(every_file, allowMissingColumns=True)
-        .withColumn("file", F.concat_ws("/", safe_name("log_id"), name))
-        .selectExpr("file", "row_no AS position", "text")
-    )
-    write_text_files(output, TextFiles(rows, "Name|Value"), replace=True)
+    rows = series.withColumn("text", name_value_line("rule", "value"))
+    rows = rows.unionByName(every_file, allowMissingColumns=True)
+    layout = Layout(["log_id", "tag", "measure"], _series_path, ["row_no"], lambda _: "Name|Value")
+    write_text_files(rows, output, layout, replace=True)
     return series
 
 
@@ -58,10 +58,9 @@ def repair_rule_files(
     require(series, output)
     files = marked_series(load(spark, series, read_texts), marker)
     repaired = cut_junk_tails(files).select("path", "content", "dropped_lines")
-    rows = repaired.where("content IS NOT NULL").select(
-        safe_path("path").alias("file"), F.expr("0 AS position"), F.expr("content AS text")
-    )
-    write_text_files(output, TextFiles(rows, line_end=""))
+    rows = repaired.where("content IS NOT NULL").withColumnRenamed("content", "text")
+    layout = Layout(["path"], lambda file: safe_path(file["path"]), line_end="")
+    write_text_files(rows, output, layout)
     return repaired
 
 
@@ -82,9 +81,9 @@ def compare_rule_files(
     measures = [name for name in MATRIX_FILES if effective_time or name != "effectivetime"]
     files = load(spark, series, read_texts)
     matrices = comparisons.rule_file_matrices(files, measures, marker, per_run)
-    names = " ".join(f"WHEN '{measure}' THEN '{name}'" for measure, name in MATRIX_FILES.items())
-    file = F.concat_ws("/", safe_path("run"), F.expr(f"CASE measure {names} END"))
-    write_text_files(output, matrix_files(matrices, file))
+    write_matrices(
+        matrices, output, lambda file: f"{safe_path(file['run'])}/{MATRIX_FILES[file['measure']]}"
+    )
     return matrices
 
 
@@ -97,12 +96,9 @@ def profile_rules(
     """
     require(logs, output)
     matrices = comparisons.rule_matrices(load(spark, logs, read_logs), marker)
-    filled, folder = matrices.without_empty(), safe_name("log_id")
-    write_text_files(
+    write_matrices(
+        matrices.without_empty().per_field("measure", rules.SERIES_NAMES),
         output,
-        *(
-            matrix_files(filled.field(field), F.concat(folder, F.lit(f"/{MATRIX_FILES[series]}")))
-            for field, series in rules.SERIES_NAMES.items()
-        ),
+        lambda file: f"{safe_name(file['log_id'])}/{MATRIX_FILES[file['measure']]}",
     )
     return matrices

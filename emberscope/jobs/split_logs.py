@@ -7,16 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberscope import storage
-from emberscope.functions.paths import safe_name, safe_path
 from emberscope.jobs.arguments import Source, load, report_aside, require
 from emberscope.operators.comparisons import split_log_matrices, split_log_totals
 from emberscope.operators.matrices import Matrices
 from emberscope.operators.spans import lines_by_span
 from emberscope.plans.staging import materialize
-from emberscope.sinks.log_files import log_text_files
-from emberscope.sinks.reports import matrix_files
-from emberscope.sinks.text_files import write_text_files
+from emberscope.sinks.log_files import write_lines
+from emberscope.sinks.reports import write_matrices
+from emberscope.sinks.text_files import safe_name, safe_path
 from emberscope.sources.codecs import decoded_lines
 from emberscope.sources.folders import read_lines, read_logs
 
@@ -46,6 +44,10 @@ class SplitLogs:
         )
 
 
+def _split_path(file: dict) -> str:
+    return f"{safe_name(file['log_id'])}/{safe_name(file['file_name'])}"
+
+
 def split_logs_by_execution(
     spark: SparkSession, logs: Source, output: str, naming: str = "default"
 ) -> SplitLogs:
@@ -58,12 +60,7 @@ def split_logs_by_execution(
     spans = lines_by_span(load(spark, logs, read_logs), naming).withColumn(
         "file_name", F.expr("concat('single_event', ordinal, '_', execution_name, '.txt')")
     )
-    file = F.concat_ws("/", safe_name("log_id"), safe_name("file_name"))
-    files = write_text_files(
-        output, log_text_files(spans, file, "line_no - first_line_no", *_SPLIT_LOG)
-    )
-    root = F.lit(storage.qualified(spark, output))
-    return SplitLogs(files.withColumn("uri", F.concat_ws("/", root, "file")))
+    return SplitLogs(write_lines(spans, output, _SPLIT_LOG, _split_path, "line_no - first_line_no"))
 
 
 def elapsed_from_split_logs(spark: SparkSession, split_logs: Source, output: str) -> Matrices:
@@ -74,7 +71,6 @@ def elapsed_from_split_logs(spark: SparkSession, split_logs: Source, output: str
     require(split_logs, output)
     totals = materialize(split_log_totals(load(spark, split_logs, read_lines)))
     matrices = split_log_matrices(totals)
-    file = F.concat(safe_path("folder"), F.lit("/final_elapse.csv"))
-    write_text_files(output, matrix_files(matrices, file))
+    write_matrices(matrices, output, lambda file: f"{safe_path(file['folder'])}/final_elapse.csv")
     report_aside(totals.where("NOT has_stages").select("path"), output, "skipped")
     return matrices

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberscope.operators.spans import MARKERS, NAME_COLUMNS, execution_name, place_in_spans
+from emberscope.operators.spans import MARKERS, execution_name, place_in_spans
 from emberscope.plans.joins import lookup
 from emberscope.plans.ordered import block_of, number_rows
 from emberscope.plans.staging import materialize
@@ -35,34 +35,54 @@ _IS_JOB = is_event(JOB_START)
 _IS_START = is_event(EXECUTION_START)
 _IS_WORK = is_event(STAGE_COMPLETED, TASK_END)
 
-# A job's claim on the stages it lists. The least claim wins; jobs without an id come last.
-CLAIM = f"""if({_IS_JOB}, named_struct('unnumbered', job_id IS NULL, 'job_id', job_id,
-                                       'line_no', line_no, 'owner_id', job_execution_id), NULL)"""
 # The stages that an event concerns: those a job lists, or a completion's or task's own.
-CONCERNED_STAGES = f"if({_IS_JOB}, stage_ids, array(if({_IS_WORK}, stage_id, NULL)))"
+_STAGES = f"explode(if({_IS_JOB}, stage_ids, array(if({_IS_WORK}, stage_id, NULL)))) AS stage"
+# The least claim on a stage wins: by job id, missing ones last, then by line. As one number
+# rather than a struct, it keeps the aggregations that see every task hash-based.
+_CLAIM = f"if({_IS_JOB}, coalesce(job_id, 9.3e18BD) * 1e19BD + line_no, NULL) AS claim"
 
 Measure = tuple[str, str]
 
 
-def stage_owners(events: DataFrame) -> DataFrame:
-    """One ``owner_id`` per listed stage. ``events`` needs job starts and ``OWNER_COLUMNS``."""
+def per_stage(events: DataFrame, by: Sequence[Column | str], *aggregates: Column) -> DataFrame:
+    """Aggregate events by log, ``stage`` and ``by``, each job start with the stages it lists.
+
+    ``owner_id`` is the owner according to the job starts that fell into a group. ``events``
+    needs ``OWNER_COLUMNS``.
+    """
     return (
-        events.where(_IS_JOB)
-        .selectExpr("log_id", "explode(stage_ids) AS stage_id", f"{CLAIM} AS claim")
-        .groupBy("log_id", "stage_id")
-        .agg(F.expr("min(claim).owner_id AS owner_id"))
+        events.selectExpr("*", _STAGES, _CLAIM)
+        .groupBy("log_id", "stage", *by)
+        .agg(F.expr("min_by(job_execution_id, claim) AS owner_id"), *aggregates)
+    )
+
+
+def owned_groups(events: DataFrame, work: str, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate completions or tasks by stage and ``by``; add the owner as ``execution_id``.
+
+    The work is reduced before it meets its job, so a stage with a great many events is no
+    burden as long as ``by`` has few values.
+    """
+    groups = per_stage(
+        events.where(is_event(JOB_START, work)),
+        ["event", *by],
+        F.expr("min(claim) AS claim"),
+        *aggregates,
     )
+    owner = F.min_by("owner_id", "claim").over(Window.partitionBy("log_id", "stage"))
+    return groups.withColumn("execution_id", owner).where(is_event(work))
 
 
 def with_owner(work: DataFrame, events: DataFrame) -> DataFrame:
     """Add ``owner_id`` to rows that have a ``stage_id``, from the jobs among ``events``."""
-    return lookup(work, stage_owners(events), ["log_id", "stage_id"], block_of())
+    owners = per_stage(events.where(_IS_JOB), []).withColumnRenamed("stage", "stage_id")
+    return lookup(work, owners, ["log_id", "stage_id"], block_of())
 
 
-def owned(events: DataFrame, event_type: str) -> DataFrame:
-    """The completions or tasks among ``events``, with their owner as ``execution_id``."""
-    work = events.where(is_event(event_type)).drop("execution_id")
-    return with_owner(work, events).withColumnRenamed("owner_id", "execution_id")
+def owned(events: DataFrame, work: str) -> DataFrame:
+    """Each completion or task among ``events``, with its owner as ``execution_id``."""
+    rows = events.where(is_event(work)).drop("execution_id")
+    return with_owner(rows, events).withColumnRenamed("owner_id", "execution_id")
 
 
 def first_starts(events: DataFrame, *columns: str) -> DataFrame:
@@ -89,20 +109,18 @@ def execution_totals(logs: DataFrame, **measures: Measure) -> DataFrame:
         [EXECUTION_START, JOB_START, *dict.fromkeys(event for event, _ in measures.values())],
         [*OWNER_COLUMNS, *from_start, *columns_in(*(value for _, value in measures.values()))],
     )
-    facts = events.selectExpr(
-        "log_id",
-        f"explode({CONCERNED_STAGES}) AS stage",
-        f"{CLAIM} AS claim",
-        f"if({_IS_START} AND execution_id IS NOT NULL, struct(line_no, {', '.join(from_start)}),"
-        " NULL) AS start",
-        *(f"if({is_event(event)}, {v}, NULL) AS {name}" for name, (event, v) in measures.items()),
+    is_execution = f"{_IS_START} AND execution_id IS NOT NULL"
+    stages = per_stage(
+        events,
+        [F.expr(f"if({is_execution}, struct(line_no, {', '.join(from_start)}), NULL) AS start")],
+        *(
+            F.expr(f"try_sum(if({is_event(event)}, {value}, NULL)) AS {name}")
+            for name, (event, value) in measures.items()
+        ),
     )
-    totals = [F.expr("min(start) AS start"), *(F.expr(f"try_sum({m}) AS {m}") for m in measures)]
-    return (
-        facts.groupBy("log_id", "stage", F.expr("start.execution_id AS started_id"))
-        .agg(F.expr("min(claim).owner_id AS owner_id"), *totals)
-        .groupBy("log_id", F.expr("coalesce(started_id, owner_id) AS execution_id"))
-        .agg(*totals)
+    execution_id = F.expr("coalesce(start.execution_id, owner_id) AS execution_id")
+    return stages.groupBy("log_id", execution_id).agg(
+        F.expr("min(start) AS start"), *(F.expr(f"try_sum({name}) AS {name}") for name in measures)
     )
 
 
@@ -122,15 +140,12 @@ def attribute_events(logs: DataFrame) -> DataFrame:
     )
 
 
-def events_by_owner(
-    logs: DataFrame, types: Sequence[str], columns: Sequence[str], naming: str = "default"
-) -> DataFrame:
+def events_by_owner(events: DataFrame, naming: str = "default") -> DataFrame:
     """The counterpart of :func:`~emberscope.operators.spans.events_by_span`, assigned by id.
 
     An execution's ``ordinal``, name and ``first_line_no`` are those of its first Start.
+    ``events`` needs ``OWNER_COLUMNS`` as well, and is read several times.
     """
-    needed = [*NAME_COLUMNS, *OWNER_COLUMNS, "has_stages", *columns]
-    events = materialize(read_events(logs, [EXECUTION_START, JOB_START, *types], needed))
     starts = number_rows(events.where(_IS_START), ["log_id"], ["line_no"], "place", block_of())
     identity = {
         "ordinal": F.expr("place - 1"),

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberscope.functions.names import benchmark_label
-from emberscope.operators.attribution import EXECUTION, OWNER_COLUMNS, first_starts, owned
-from emberscope.operators.executions import costs
-from emberscope.operators.stages import metric_totals
+from emberscope.operators.attribution import EXECUTION, OWNER_COLUMNS, first_starts
+from emberscope.operators.executions import costs, owner_metrics
 from emberscope.plans.joins import hash_salt, lookup
 from emberscope.plans.medians import array_median
 from emberscope.plans.ordered import with_previous
@@ -70,7 +69,7 @@ def benchmark_version_comparison(logs: DataFrame) -> DataFrame:
         .where("label IS NOT NULL")
     )
     by_version = (
-        metric_totals(owned(events, STAGE_COMPLETED), EXECUTION)
+        owner_metrics(events)
         .where("name IS NOT NULL AND value IS NOT NULL")
         .join(with_spark_version(labelled, events), EXECUTION)
         .groupBy("label", "name", "spark_version")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from emberscope.functions import names, numbers, paths
 from emberscope.functions.sql_text import RULE_MEASURES
 from emberscope.operators import rules
-from emberscope.operators.attribution import EXECUTION, OWNER_COLUMNS, first_starts, owned
-from emberscope.operators.executions import costs
+from emberscope.operators.attribution import EXECUTION, OWNER_COLUMNS, first_starts
+from emberscope.operators.executions import costs, owner_metrics
 from emberscope.operators.matrices import (
     Matrices,
     fill_matrices,
@@ -20,8 +20,6 @@ from emberscope.operators.matrices import (
     single_row_matrices,
 )
 from emberscope.operators.spans import execution_name
-from emberscope.operators.stages import metric_totals
-from emberscope.plans.ordered import block_of
 from emberscope.plans.staging import materialize
 from emberscope.schema import EXECUTION_START, JOB_START, STAGE_COMPLETED
 from emberscope.sources import report_files
@@ -30,13 +28,7 @@ from emberscope.sources.events import read_events
 
 def _execution_columns(executions: DataFrame, naming: str) -> DataFrame:
     labelled = executions.withColumn("label", names.report_label(execution_name(naming)))
-    return matrix_columns(
-        materialize(labelled.drop("description")),
-        ["log_id"],
-        "execution_id",
-        suffix="execution_id",
-        block=block_of("execution_id"),
-    )
+    return matrix_columns(labelled.drop("description"), ["log_id"], "execution_id", "execution_id")
 
 
 def stage_matrices(logs: DataFrame, naming: str = "default") -> Matrices:
@@ -48,11 +40,10 @@ def stage_matrices(logs: DataFrame, naming: str = "default") -> Matrices:
             [*OWNER_COLUMNS, "execution_id", "description", "accumulables"],
         )
     )
-    stages = owned(events, STAGE_COMPLETED)
-    owners = stages.select(*EXECUTION).distinct()
-    executions = first_starts(events, "description").join(owners, EXECUTION)
+    totals = materialize(owner_metrics(events))
+    executions = first_starts(events, "description").join(totals, EXECUTION, "left_semi")
     columns = _execution_columns(executions, naming)
-    return fill_matrices(columns, metric_totals(stages, EXECUTION), ["log_id"], "execution_id")
+    return fill_matrices(columns, totals.where("is_metric"), ["log_id"], "execution_id")
 
 
 def elapsed_matrices(logs: DataFrame, naming: str = "default") -> Matrices:
@@ -68,7 +59,7 @@ def elapsed_matrices(logs: DataFrame, naming: str = "default") -> Matrices:
 def span_matrices(spans: DataFrame, totals: DataFrame) -> Matrices:
     """Per log, stage metric ``totals`` by span."""
     queries = spans.select("log_id", "ordinal", names.report_label("execution_name").alias("label"))
-    columns = matrix_columns(queries, ["log_id"], "ordinal", block=block_of("ordinal"))
+    columns = matrix_columns(queries, ["log_id"], "ordinal")
     return fill_matrices(columns, totals, ["log_id"], "ordinal")
 
 
@@ -96,7 +87,7 @@ def stage_report_matrices(files: DataFrame, per_run: bool = True) -> Matrices:
     values = (
         report_files.name_value_rows(reports)
         .groupBy("path", "name")
-        .agg(F.sum(numbers.metric_value(F.col("text"))).alias("value"))
+        .agg(F.sum(numbers.metric_value("text")).alias("value"))
         .select("*", _run(per_run))
     )
     columns = matrix_columns(reports.select(_run(per_run), "path", "label"), ["run"], "path")
@@ -127,7 +118,7 @@ def rule_file_matrices(
         report_files.name_value_rows(report_files.cut_junk_tails(chosen))
         .where("name IS NOT NULL")
         .groupBy("path", "name")
-        .agg(F.try_sum(numbers.counter(F.col("text"))).alias("value"))
+        .agg(F.try_sum(numbers.counter("text")).alias("value"))
     )
     values = report_files.series_of(totals, series, marker).select("*", _run(per_run))
     return fill_matrices(matrix_columns(queries, by, "path"), values, by, "path")

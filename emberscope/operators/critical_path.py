@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberscope.operators.attribution import EXECUTION, OWNER_COLUMNS, owned
-from emberscope.plans.joins import hash_salt, lookup, with_group_size
+from emberscope.operators.attribution import EXECUTION, OWNER_COLUMNS, per_stage
+from emberscope.plans.joins import hash_salt, lookup
 from emberscope.plans.staging import materialize
-from emberscope.schema import JOB_START, STAGE_COMPLETED
+from emberscope.schema import JOB_START, STAGE_COMPLETED, is_event
 from emberscope.sources.events import read_events
 
 STAGES_PER_BLOCK = 50_000
@@ -21,26 +21,19 @@ _BLOCK = [*EXECUTION, "block"]
 
 
 def _stage_graph(logs: DataFrame) -> DataFrame:
-    """Stages with their ``weight`` and ``parents``, in blocks that fit in one task.
-
-    A query of ordinary size is a single block. A larger one is cut by stage id.
-    """
+    """Every completed stage that has an owner, with its ``weight`` and listed ``parents``."""
     events = read_events(
         logs, [JOB_START, STAGE_COMPLETED], [*OWNER_COLUMNS, "parent_ids", "duration_ms"]
     )
-    stages = (
-        owned(materialize(events), STAGE_COMPLETED)
-        .where("execution_id IS NOT NULL")
-        .groupBy(*_STAGE)
-        .agg(
-            F.expr("sum(greatest(duration_ms, 0)) AS weight"),
-            F.expr("array_distinct(flatten(collect_set(parent_ids))) AS parents"),
-        )
+    completed = f"FILTER (WHERE {is_event(STAGE_COMPLETED)})"
+    stages = per_stage(
+        events,
+        [],
+        F.expr(f"sum(greatest(duration_ms, 0)) {completed} AS weight"),
+        F.expr(f"array_distinct(flatten(collect_set(parent_ids) {completed})) AS parents"),
     )
-    id_block = F.expr(f"stage_id div {STAGES_PER_BLOCK}")
-    return with_group_size(materialize(stages), EXECUTION, id_block, "stages").selectExpr(
-        "*",
-        f"if(stages > {STAGES_PER_BLOCK}, stage_id div {STAGES_PER_BLOCK}, 0) AS block",
+    return stages.where("owner_id IS NOT NULL AND weight IS NOT NULL").selectExpr(
+        "log_id", "owner_id AS execution_id", "stage AS stage_id", "weight", "parents"
     )
 
 
@@ -77,8 +70,14 @@ def _chains_within_blocks(stages: DataFrame) -> DataFrame:
     return ordered.mapInArrow(_extend_chains, schema)
 
 
-def _chains_across_blocks(stages: DataFrame) -> DataFrame:
-    """Solve all blocks side by side, and again until the chains between them stop growing."""
+def _chains_of_small_queries(stages: DataFrame) -> DataFrame:
+    """A query whose stages are known to fit in one task is a single block."""
+    return _chains_within_blocks(stages.selectExpr("*", "0 AS block", "0 AS ms_in", "0 AS depth_in"))
+
+
+def _chains_of_large_queries(stages: DataFrame) -> DataFrame:
+    """Solve blocks of stage ids side by side, until the chains between them stop growing."""
+    stages = materialize(stages.selectExpr("*", f"stage_id div {STAGES_PER_BLOCK} AS block"))
     crossings = materialize(
         stages.selectExpr(*_STAGE, "block", "explode(parents) AS parent_id").where(
             f"parent_id div {STAGES_PER_BLOCK} < block"
@@ -107,11 +106,16 @@ def stage_critical_path(logs: DataFrame) -> DataFrame:
     heaviest chain, and ``depth`` the length of the longest.
     """
     stages = materialize(_stage_graph(logs))
-    large = stages.where(f"stages > {STAGES_PER_BLOCK}")
-    ordinary = stages.where(f"stages <= {STAGES_PER_BLOCK}")
-    chains = _chains_within_blocks(ordinary.selectExpr("*", "0L AS ms_in", "0L AS depth_in"))
-    if not large.isEmpty():
-        chains = chains.unionByName(_chains_across_blocks(materialize(large)))
+    sizes = stages.groupBy(*EXECUTION).count()
+    oversized = sizes.where(f"count > {STAGES_PER_BLOCK}").select(*EXECUTION)
+    if oversized.isEmpty():
+        chains = _chains_of_small_queries(stages)
+    else:
+        small, large = (
+            lookup(stages, oversized, EXECUTION, hash_salt("stage_id"), how)
+            for how in ("left_anti", "left_semi")
+        )
+        chains = _chains_of_small_queries(small).unionByName(_chains_of_large_queries(large))
     return chains.groupBy(*EXECUTION).agg(
         F.expr("count(*) AS stages"),
         F.expr("sum(weight) AS total_ms"),

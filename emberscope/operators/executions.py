@@ -12,9 +12,9 @@ from emberscope.operators.attribution import (
     OWNER_COLUMNS,
     execution_totals,
     owned,
+    owned_groups,
 )
 from emberscope.operators.spans import IS_START, MARKERS
-from emberscope.operators.stages import metric_totals
 from emberscope.plans.ordered import interval_overlap
 from emberscope.plans.staging import materialize
 from emberscope.schema import JOB_START, STAGE_COMPLETED, TASK_END, is_event
@@ -43,10 +43,23 @@ def _named_executions(totals: DataFrame) -> DataFrame:
     return totals.where("start IS NOT NULL").withColumn("execution_name", name)
 
 
+def owner_metrics(events: DataFrame) -> DataFrame:
+    """The ``value`` of each metric ``name`` per owner of completions.
+
+    An owner of completions without metrics also gets a row, in which ``is_metric`` is false.
+    """
+    entries = events.selectExpr("*", "explode_outer(accumulables) AS entry").selectExpr(
+        "*", "entry IS NOT NULL AS is_metric", "entry.name", "entry.value"
+    )
+    total, metric = F.expr("sum(value) AS value"), ["is_metric", "name"]
+    stages = owned_groups(entries, STAGE_COMPLETED, metric, total)
+    return stages.groupBy(*EXECUTION, *metric).agg(total)
+
+
 def execution_stage_totals(logs: DataFrame) -> DataFrame:
     """The total of each stage metric per execution; work outside SQL has a null id."""
     events = read_events(logs, [JOB_START, STAGE_COMPLETED], [*OWNER_COLUMNS, "accumulables"])
-    return metric_totals(owned(materialize(events), STAGE_COMPLETED), EXECUTION)
+    return owner_metrics(events).where("is_metric").drop("is_metric")
 
 
 def execution_costs(logs: DataFrame) -> DataFrame:
@@ -136,14 +149,13 @@ def execution_wall_clock(logs: DataFrame) -> DataFrame:
 def retry_waste(logs: DataFrame) -> DataFrame:
     """The slot time that each execution lost to failed and killed tasks, by reason."""
     events = read_events(logs, [JOB_START, TASK_END], [*OWNER_COLUMNS, "reason", "slot_ms"])
-    by_reason = (
-        owned(materialize(events), TASK_END)
-        .groupBy(*EXECUTION, "reason")
-        .agg(
-            F.expr("count(*) AS tasks"),
-            F.expr("count(DISTINCT stage_id) AS stages"),
-            F.expr("try_sum(slot_ms) AS wasted_ms"),
-        )
+    stages = owned_groups(
+        events, TASK_END, ["reason"], F.expr("count(*) AS tasks"), F.expr("try_sum(slot_ms) AS ms")
+    )
+    by_reason = stages.groupBy(*EXECUTION, "reason").agg(
+        F.expr("sum(tasks) AS tasks"),
+        F.expr("count(stage) AS stages"),
+        F.expr("try_sum(ms) AS wasted_ms"),
     )
     all_slot_ms = F.try_sum("wasted_ms").over(Window.partitionBy(*EXECUTION))
     shares = by_reason.withColumn("wasted_share", F.try_divide("wasted_ms", all_slot_ms))

@@ -7,15 +7,15 @@ very many queries is cut into *sheets*, which bounds the size of any row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberscope.functions.names import ascii_lower
 from emberscope.plans.joins import with_group_size
-from emberscope.plans.ordered import number_rows
+from emberscope.plans.ordered import in_range_blocks, number_rows
 from emberscope.plans.staging import materialize
 
 SHEET_COLUMNS = 1000
@@ -40,9 +40,16 @@ class Matrices:
         )
         return cells.join(self.columns, [*self.by, "column_no"])
 
-    def field(self, name: str) -> Matrices:
-        """The matrices of one field of cells that are structs."""
-        return replace(self, rows=self.rows.withColumn("cells", F.expr(f"cells.{name}")))
+    def per_field(self, column: str, names: Mapping[str, str]) -> Matrices:
+        """For cells that are structs: a matrix per field, known by its name in ``column``."""
+        fields = ", ".join(f"'{name}', cells.{field}" for field, name in names.items())
+        return Matrices(
+            [*self.by, column],
+            self.columns.withColumn(column, F.explode(F.lit(list(names.values())))),
+            self.rows.selectExpr(
+                *self.by, "sheet", "name", f"stack({len(names)}, {fields}) AS ({column}, cells)"
+            ),
+        )
 
     def without_empty(self) -> Matrices:
         """Only the matrices that have at least one row."""
@@ -50,23 +57,26 @@ class Matrices:
 
 
 def matrix_columns(
-    queries: DataFrame,
-    by: Sequence[str],
-    key: str,
-    suffix: str = "column_no",
-    block: Column | None = None,
+    queries: DataFrame, by: Sequence[str], key: str, suffix: str = "column_no"
 ) -> DataFrame:
     """Make each query a column, in ``key`` order, headed by its ``label``.
 
     Labels that collide within a matrix, ignoring case, get ``_<suffix>``; their columns are
-    never merged. ``block`` is as in :func:`~emberscope.plans.ordered.number_rows`.
+    never merged.
     """
-    numbered = number_rows(queries, by, [key], "column_no", block).withColumns(
-        {"sheet": F.expr(f"(column_no - 1) div {SHEET_COLUMNS}"), "_folded": ascii_lower("label")}
+    folded, block = in_range_blocks(queries.withColumn("_folded", ascii_lower("label")), [*by, key])
+    numbered = number_rows(folded, by, [key], "column_no", block).withColumn(
+        "sheet", F.expr(f"(column_no - 1) div {SHEET_COLUMNS}")
+    )
+    salt = None if block is None else F.expr("sheet")
+    return materialize(
+        with_group_size(numbered, [*by, "_folded"], salt, "_alike").selectExpr(
+            *queries.columns,
+            "column_no",
+            "sheet",
+            f"if(_alike > 1, concat(label, '_', {suffix}), label) AS heading",
+        )
     )
-    counted = with_group_size(materialize(numbered), [*by, "_folded"], F.col("sheet"), "_alike")
-    heading = F.expr(f"if(_alike > 1, concat(label, '_', {suffix}), label)")
-    return materialize(counted.withColumn("heading", heading).drop("_folded", "_alike"))
 
 
 def fill_matrices(columns: DataFrame, values: DataFrame, by: Sequence[str], key: str) -> Matrices:

@@ -17,7 +17,7 @@ from emberscope.functions.sql_text import RULE_MEASURES, rule_figures, rule_line
 from emberscope.operators.attribution import EXECUTION
 from emberscope.operators.executions import costs
 from emberscope.plans.joins import hash_salt, lookup
-from emberscope.plans.ordered import block_of, preceding, with_range_blocks
+from emberscope.plans.ordered import block_of, in_range_blocks, preceding
 from emberscope.plans.staging import materialize
 from emberscope.schema import EXECUTION_START, PLAN_UPDATE, is_event
 from emberscope.sources.events import read_events
@@ -150,19 +150,15 @@ def rule_ranking(logs: DataFrame) -> DataFrame:
         )
     )
     slowest_first = [F.desc("total_time")]
-    ties = rules.groupBy(F.lit("all").alias("scope"), "total_time").count()
-    ranks = preceding(
-        with_range_blocks(ties, slowest_first),
-        ["scope"],
-        slowest_first,
-        F.col("range_block"),
-        slower=(F.sum, F.col("count")),
-    ).selectExpr("total_time", "coalesce(slower, 0) + 1 AS time_rank")
+    ties, block = in_range_blocks(
+        rules.groupBy(F.lit("all").alias("scope"), "total_time").count(), slowest_first
+    )
+    ranks = preceding(ties, ["scope"], slowest_first, block, slower=(F.sum, F.col("count")))
     all_time = rules.selectExpr("sum(double(total_time))").scalar()
     return lookup(rules, ranks, ["total_time"], hash_salt("rule")).select(
         *rules.columns,
         F.try_divide("total_time", all_time).alias("time_share"),
-        "time_rank",
+        F.expr("coalesce(slower, 0) + 1 AS time_rank"),
         F.expr("effective_runs = 0 AS never_effective"),
     )
 

@@ -8,8 +8,6 @@ counts the Starts before it. Position is right for queries that run one after an
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +59,11 @@ def execution_name(naming: str = "default") -> Column:
     return names.naming_function(naming)("execution_id", "description")
 
 
-def _inside_spans(events: DataFrame, naming: str) -> DataFrame:
+def events_by_span(events: DataFrame, naming: str = "default") -> DataFrame:
+    """The rows that lie in a span, with its identity. ``events`` needs ``NAME_COLUMNS``.
+
+    The identity is ``ordinal``, ``execution_id``, ``execution_name`` and ``first_line_no``.
+    """
     placed = place_in_spans(events, execution_id=F.col("execution_id"), name=execution_name(naming))
     return placed.where("ordinal IS NOT NULL").selectExpr(
         "log_id",
@@ -74,19 +76,8 @@ def _inside_spans(events: DataFrame, naming: str) -> DataFrame:
 
 
 def lines_by_span(lines: DataFrame, naming: str = "default") -> DataFrame:
-    """Every line that lies in a span, broken ones too, with its span's identity.
-
-    That is its ``ordinal``, ``execution_id``, ``execution_name`` and ``first_line_no``.
-    """
-    return _inside_spans(parse_lines(lines, NAME_COLUMNS, MARKERS), naming).drop("event")
-
-
-def events_by_span(
-    logs: DataFrame, types: Sequence[str] = (), columns: Sequence[str] = (), naming: str = "default"
-) -> DataFrame:
-    """Like :func:`lines_by_span`, for Starts, Ends, ``types`` and events with ``has_stages``."""
-    events = read_events(logs, [*MARKERS, *types], [*NAME_COLUMNS, *columns], or_with_stages=True)
-    return _inside_spans(materialize(events), naming)
+    """Every line that lies in a span, broken ones too, with its span's identity."""
+    return events_by_span(parse_lines(lines, NAME_COLUMNS, MARKERS), naming).drop("event")
 
 
 def execution_catalog(logs: DataFrame) -> DataFrame:
@@ -133,7 +124,7 @@ def execution_spans(lines: DataFrame) -> DataFrame:
 
 def _spans_by_stage_presence(logs: DataFrame, has_stages: bool) -> DataFrame:
     return (
-        events_by_span(logs)
+        events_by_span(materialize(read_events(logs, MARKERS, NAME_COLUMNS, or_with_stages=True)))
         .groupBy("log_id", "ordinal", "execution_id", "execution_name")
         .agg(F.bool_or("has_stages").alias("has_stages"))
         .where(f"has_stages = {has_stages}")

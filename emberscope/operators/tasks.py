@@ -16,6 +16,12 @@ from emberscope.schema import TASK_END, TASK_REPORT_HEADINGS, column_name
 from emberscope.sources.events import read_events
 
 STAGE_ATTEMPT = ["log_id", "stage_id", "attempt"]
+TASK_REPORT_COLUMNS = [
+    "stage_id",
+    "stage_attempt_id",
+    "task_id",
+    *map(column_name, TASK_REPORT_HEADINGS),
+]
 
 # Spark's locality levels, and the columns that count them.
 _LOCALITIES = {
@@ -40,9 +46,7 @@ def tasks(logs: DataFrame, *columns: str) -> DataFrame:
 
 def task_report(logs: DataFrame) -> DataFrame:
     """Shuffle metrics, run time, CPU time, finish time and locality of every task."""
-    metrics = map(column_name, TASK_REPORT_HEADINGS)
-    rows = tasks(logs, "stage_id", "attempt", "task_id", *metrics)
-    return rows.drop("event").withColumnRenamed("attempt", "stage_attempt_id")
+    return tasks(logs, *TASK_REPORT_COLUMNS).drop("event")
 
 
 def locality_profile(logs: DataFrame) -> DataFrame:

@@ -54,8 +54,15 @@ def hash_salt(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(4096))
 
 
-def with_group_size(rows: DataFrame, by: Sequence[str], salt: Column, name: str) -> DataFrame:
-    """Add the size of each row's group, without gathering the group. Reads ``rows`` twice."""
+def with_group_size(
+    rows: DataFrame, by: Sequence[str], salt: Column | None, name: str
+) -> DataFrame:
+    """Add the size of each row's group, without gathering the group. Reads ``rows`` twice.
+
+    ``salt`` may be ``None`` only if all rows are known to fit in one task.
+    """
+    if salt is None:
+        return rows.withColumn(name, F.count("*").over(Window.partitionBy(*by)))
     salted = rows.withColumn("_salt", salt)
     slices = salted.groupBy(*by, "_salt").agg(F.count("*").alias(name))
     sizes = slices.withColumn(name, F.sum(name).over(Window.partitionBy(*by)))

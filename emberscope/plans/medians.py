@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberscope.plans.joins import lookup
-from emberscope.plans.ordered import preceding, with_range_blocks
+from emberscope.plans.ordered import in_range_blocks, preceding
 from emberscope.plans.staging import materialize
 
 LARGEST_SORTED_GROUP = 20_000
@@ -35,10 +35,9 @@ def _by_counting(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) ->
     series = [*by, "group_size", "measure"]
     counts = rows.unpivot([*by, "group_size"], list(columns), "measure", "value")
     counts = counts.groupBy(*series, "value").agg(F.count("*").alias("copies"))
-    ranged = with_range_blocks(counts, [*series, "value"])
-    ranked = preceding(
-        ranged, series, ["value"], F.col("range_block"), below=(F.sum, F.col("copies"))
-    ).fillna(0, ["below"])
+    counts, block = in_range_blocks(counts, [*series, "value"])
+    ranked = preceding(counts, series, ["value"], block, below=(F.sum, F.col("copies")))
+    ranked = ranked.fillna(0, ["below"])
     middle = ranked.where("group_size BETWEEN 2 * below AND 2 * (below + copies)").selectExpr(
         *by, *(f"if(measure = '{column}', value, NULL) AS {column}" for column in columns)
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from emberscope.plans.staging import materialize
 
 BLOCK_BITS = 14
+SMALL_TABLE_ROWS = 50_000
 
 Fold = tuple[Callable[[str], Column], Column]
 
@@ -23,33 +24,43 @@ def block_of(integer: Column | str = "line_no") -> Column:
     return F.shiftright(integer, BLOCK_BITS)
 
 
-def with_range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``range_block``: evenly filled blocks for an order that is not a dense integer.
+def in_range_blocks(
+    rows: DataFrame, order: Sequence[Column | str]
+) -> tuple[DataFrame, Column | None]:
+    """Cut rows into evenly filled blocks, for an order that is not a dense integer.
 
-    The ranges come from a sample, so they are pinned before anything relies on them.
+    Returns the rows and their block, which is ``None`` if a count shows that all rows fit in
+    one. The ranges come from a sample, so they are pinned before anything relies on them.
     """
-    ranged = materialize(rows).repartitionByRange(*order)
-    return materialize(ranged.withColumn("range_block", F.spark_partition_id()))
+    rows = materialize(rows)
+    if rows.count() <= SMALL_TABLE_ROWS:
+        return rows, None
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    return materialize(ranged), F.expr("_range")
 
 
 def preceding(
     rows: DataFrame,
     by: Sequence[str],
     order: Sequence[Column | str],
-    block: Column,
+    block: Column | None,
     **folds: Fold,
 ) -> DataFrame:
     """Add to each row a sum, minimum or maximum over the earlier rows of its group.
 
     Each fold is ``name=(F.sum | F.min | F.max, value)``; it is null for a group's first row.
-    ``block`` must never decrease along ``order``. Reads ``rows`` twice.
+    ``block`` must never decrease along ``order``; see :func:`block_of` and
+    :func:`in_range_blocks`. Reads ``rows`` twice.
     """
 
     def folded(window) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: fold(name).over(earlier) for name, (fold, _) in folds.items()}
 
-    blocked = rows.withColumns({"_block": block, **{n: value for n, (_, value) in folds.items()}})
+    valued = rows.withColumns({name: value for name, (_, value) in folds.items()})
+    if block is None:
+        return valued.withColumns(folded(Window.partitionBy(*by).orderBy(*order)))
+    blocked = valued.withColumn("_block", block)
     carried = (
         blocked.groupBy(*by, "_block")
         .agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
@@ -62,18 +73,16 @@ def preceding(
         blocked.unionByName(carried, allowMissingColumns=True)
         .withColumns(folded(carried_first))
         .where("_carried IS NULL")
-        .drop("_block", "_carried")
+        .drop("_block", "_carried", "_range")
     )
 
 
 def number_rows(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str, block: Column | None = None
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str, block: Column | None
 ) -> DataFrame:
-    """Number the rows of each group from 1. Without ``block``, ranges are sampled."""
-    if block is None:
-        rows, block = with_range_blocks(rows, [*by, *order]), F.col("range_block")
+    """Number the rows of each group from 1. Arguments are as in :func:`preceding`."""
     counted = preceding(rows, by, order, block, **{name: (F.sum, F.expr("1L"))})
-    return counted.withColumn(name, F.expr(f"coalesce({name}, 0) + 1")).drop("range_block")
+    return counted.withColumn(name, F.expr(f"coalesce({name}, 0) + 1"))
 
 
 def with_previous(
@@ -84,7 +93,8 @@ def with_previous(
     The last rows of a block are copied into the next, which is all that it needs to see.
     """
     size = max(1 << BLOCK_BITS, count)
-    copies = number_rows(rows, by, order, "_place").selectExpr(
+    rows, block = in_range_blocks(rows, [*by, *order])
+    copies = number_rows(rows, by, order, "_place", block).selectExpr(
         "*", f"explode(sequence(_place div {size}, (_place + {count}) div {size})) AS _block"
     )
     recent = Window.partitionBy(*by, "_block").orderBy("_place").rowsBetween(-count, -1)

@@ -8,11 +8,33 @@ SQL, which the tests compare the queries with.
 
 from __future__ import annotations
 
-from importlib import resources
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module, resources
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SQL_FOLDER = resources.files(__name__) / "sql"
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries of this package's modules, by name."""
+    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def has_plain_sql(query: str) -> bool:
+    """Whether SQL states a query's result. It does not for decoders, estimates and models."""
+    return (_SQL_FOLDER / f"{query}.sql").is_file()
 
 
 def plain_sql(query: str) -> str:
     """A query's result in DuckDB SQL, over views named like the tables."""
-    folder = resources.files(__name__) / "sql"
-    terms, body = ((folder / f"{name}.sql").read_text("utf-8") for name in ("log_terms", query))
+    terms, body = ((_SQL_FOLDER / f"{name}.sql").read_text() for name in ("log_terms", query))
     return f"{terms}\nSELECT * FROM (\n{body})"

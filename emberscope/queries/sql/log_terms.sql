@@ -60,7 +60,7 @@ all_lines AS (
                split_part(regexp_extract(coalesce(s[1], ''), '[^\s\v]+'), '_', 2), '[-"]', '', 'g'
            ) AS tagged_name,
            regexp_extract(replace(coalesce(s[1], ''), '"', ''), '^[^\s\v|]*') AS tag,
-           regexp_extract(default_name, '(?s).*execId\d*-([A-Za-z0-9]*)', 1) AS label
+           regexp_replace(default_name, '(?s)^.*execId\d*-([A-Za-z0-9]*).*$', '\1') AS label
     FROM typed
 ),
 lines AS (SELECT * FROM all_lines WHERE source = 'stored'),

@@ -65,11 +65,12 @@ TASK_REPORT_HEADINGS = (*SHUFFLE_READ, *PUSH_BASED_SHUFFLE, *SHUFFLE_WRITE, *TAS
 
 
 class Holds(Enum):
-    """What a JSON field must hold to be read."""
+    """What a JSON field must hold to be read. ``NUMERIC_TEXT`` is text that is usually digits."""
 
     INTEGER = auto()
     BOOLEAN = auto()
     TEXT = auto()
+    NUMERIC_TEXT = auto()
     INTEGER_AS_TEXT = auto()
     INTEGERS = auto()
     ACCUMULABLES = auto()
@@ -120,12 +121,13 @@ FIELDS = {
     "failure_reason": Field(Holds.TEXT, ("Stage Info", "Failure Reason")),
     "accumulables": Field(Holds.ACCUMULABLES, ("Stage Info", "Accumulables")),
     "task_stage_id": Field(Holds.INTEGER, ("Stage ID",)),
-    "task_stage_attempt": Field(Holds.INTEGER, ("Stage Attempt ID",)),
+    "stage_attempt_id": Field(Holds.INTEGER, ("Stage Attempt ID",)),
     "reason": Field(Holds.TEXT, ("Task End Reason", "Reason")),
     "task_index": Field(Holds.INTEGER, (*_INFO, "Index")),
     "task_attempt": Field(Holds.INTEGER, (*_INFO, "Attempt")),
     **_same_names(Holds.INTEGER, _INFO, "Task ID", "Launch Time", "Finish Time"),
-    **_same_names(Holds.TEXT, _INFO, "Executor ID", "Host", "Locality"),
+    **_same_names(Holds.NUMERIC_TEXT, _INFO, "Executor ID"),
+    **_same_names(Holds.TEXT, _INFO, "Host", "Locality"),
     **_same_names(Holds.BOOLEAN, _INFO, "Speculative", "Failed", "Killed"),
     **_same_names(Holds.INTEGER, _METRICS, "Executor Run Time", "Executor CPU Time"),
     **_same_names(Holds.INTEGER, _METRICS, "JVM GC Time", "Disk Bytes Spilled"),
@@ -140,7 +142,7 @@ _SHUFFLE_READ_BYTES = "try_add(coalesce(remote_bytes_read, 0), coalesce(local_by
 
 DERIVED = {
     "stage_id": f"if({_IS_STAGE}, info_stage_id, task_stage_id)",
-    "attempt": f"if({_IS_STAGE}, info_attempt, task_stage_attempt)",
+    "attempt": f"if({_IS_STAGE}, info_attempt, stage_attempt_id)",
     "has_stages": "has_stage_info OR stage_ids IS NOT NULL",
     "duration_ms": f"if(event = '{STAGE_COMPLETED}', try_subtract(completion_ms, submission_ms), NULL)",
     "shuffle_read_bytes": _SHUFFLE_READ_BYTES,

@@ -1,32 +1,46 @@
-"""A Spark session with settings that suit event logs."""
+"""Spark settings that suit event logs. They affect speed only, never a result."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Logs compress tenfold and reports are tiny, so the default of 4 MB would give too few
-    # tasks for the former and too many for the latter.
-    "spark.sql.files.openCostInBytes": "262144",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
 
-
-def get_session(local_cores: int | None = None, memory: str = "8g") -> SparkSession:
-    """Return a session on the submitted cluster, or on this machine given ``local_cores``.
-
-    The library works with any session; nothing in it depends on these settings.
-    """
-    builder = SparkSession.builder.appName("emberscope").config(map=_SETTINGS)
+def get_session(local_cores: int | None = None, memory: str = "6g") -> SparkSession:
+    """Return a session on the submitted cluster, or on this machine given ``local_cores``."""
+    builder = (
+        SparkSession.builder.appName("emberscope")
+        .config("spark.ui.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
     if local_cores:
         builder = (
             builder.master(f"local[{local_cores}]")
-            .config("spark.sql.shuffle.partitions", local_cores)
             .config("spark.driver.memory", memory)
             .config("spark.ui.showConsoleProgress", "false")
         )
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    apply_defaults(spark)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in one process on this machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def set_if_unset(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    """Apply the settings for which the session's owner made no choice; return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
+def apply_defaults(spark: SparkSession) -> None:
+    """Size tasks for this kind of input, unless the session already says how."""
+    # This is also the least size of a split. Logs compress tenfold and are slow to parse, so
+    # Spark's 4 MB would leave most cores idle on a modest table.
+    settings = {"spark.sql.files.openCostInBytes": str(128 * 1024)}
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    set_if_unset(spark, settings)

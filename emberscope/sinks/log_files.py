@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberscope.functions.paths import continued, safe_name
-from emberscope.sinks.text_files import TextFiles, part_of, write_text_files
+from emberscope.sinks.text_files import Layout, part_of, safe_name, write_text_files
 
 
-def log_text_files(lines: DataFrame, file: Column, position: str, *keep: str) -> TextFiles:
-    """Each ``line`` verbatim in ``file``. A very long log goes on in ``<file>.part-<n>``."""
-    rows = lines.withColumn("part", part_of(position)).select(
-        *keep,
-        "part",
-        continued(file, F.col("part")).alias("file"),
-        F.expr(f"{position} AS position"),
-        F.expr("line AS text"),
-    )
-    return TextFiles(rows)
+def write_lines(
+    lines: DataFrame, folder: str, by: Sequence[str], path: Callable[[dict], str], position: str
+) -> DataFrame:
+    """Write each ``line`` verbatim. A very long text goes on in ``<path>.part-<n>``."""
+
+    def part_path(file: dict) -> str:
+        return f"{path(file)}.part-{file['part']}" if file["part"] else path(file)
+
+    rows = lines.withColumns({"part": part_of(position), "text": F.expr("line")})
+    return write_text_files(rows, folder, Layout([*by, "part"], part_path, ["line_no"]))
 
 
 def write_log_files(lines: DataFrame, folder: str) -> DataFrame:
     """Write every log as ``<log_id>.txt``, in line order; return the files written."""
-    file = safe_name(F.expr("concat(log_id, '.txt')"))
-    return write_text_files(folder, log_text_files(lines, file, "line_no", "log_id"))
+    return write_lines(
+        lines, folder, ["log_id"], lambda file: safe_name(f"{file['log_id']}.txt"), "line_no"
+    )

@@ -1,11 +1,11 @@
-"""The pipe-separated layouts of stage, task and elapsed reports, and of comparisons.
-
-A report belongs to a *unit*, such as a log or an execution. Every unit gets its file, with
-only the header if it has no rows. ``folder`` says where, in terms of the unit's columns.
-"""
+"""The pipe-separated layouts of stage, task and elapsed reports, and of comparisons."""
 
 from __future__ import annotations
 
+import posixpath
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,66 +13,93 @@ from emberscope.functions.delimited import SEPARATOR, quoted
 from emberscope.functions.numbers import number_text
 from emberscope.operators.matrices import Matrices
 from emberscope.schema import TASK_REPORT_HEADINGS, column_name
-from emberscope.sinks.text_files import TextFiles, part_of
+from emberscope.sinks.text_files import Layout, part_of, write_text_files
 
 _TASK_HEADINGS = ("Stage ID", "Stage Attempt ID", "Task ID", *TASK_REPORT_HEADINGS)
+_HEADERS = {"stage": "Name|value", "task": SEPARATOR.join(_TASK_HEADINGS), "elapse": "elapse"}
 
 
 def name_value_line(name: str, value: str) -> Column:
     """A name and a number as one row; a null is an empty cell."""
-    cells = F.array(quoted(F.col(name)), number_text(F.col(value)))
-    return F.array_join(cells, SEPARATOR, "")
+    return F.array_join(F.array(quoted(name), number_text(F.expr(value))), SEPARATOR, "")
+
+
+def task_line() -> Column:
+    """A row of :func:`~emberscope.operators.tasks.task_report` as text."""
+    *integers, locality = map(column_name, _TASK_HEADINGS)
+    cells = F.expr(f"array_join(CAST(array({', '.join(integers)}) AS array<string>), '|', '')")
+    return F.concat_ws(SEPARATOR, cells, quoted(locality))
+
+
+def stage_lines(totals: DataFrame) -> DataFrame:
+    """``Name|value`` rows, to be written in order of name."""
+    return totals.withColumn("text", name_value_line("name", "value"))
+
+
+def task_lines(tasks: DataFrame, text: Column, position: str = "line_no") -> DataFrame:
+    """Task rows in log order, in several parts if there are very many."""
+    return tasks.withColumns({"text": text, "position": F.expr(position), "part": part_of(position)})
 
 
-def _report(kind: str, header: str, units: DataFrame, lines: DataFrame, folder: Column) -> TextFiles:
-    rows = lines.select(*units.columns, "part", "position", "text").unionByName(
-        units.selectExpr("*", "0L AS part"), allowMissingColumns=True
+def elapse_lines(elapsed: DataFrame) -> DataFrame:
+    """The one row of each report. A missing total is quoted, since readers skip empty lines."""
+    return elapsed.withColumn("text", F.expr("""coalesce(string(elapse), '""')"""))
+
+
+def write_reports(
+    units: DataFrame,
+    lines: dict[str, DataFrame],
+    output: str,
+    folder: Callable[[dict], str],
+    replace: bool = False,
+) -> DataFrame:
+    """Write a report of each kind in ``lines`` for each unit, such as a log or an execution.
+
+    A unit without lines gets a file with only the header. ``folder`` gives a report's place
+    from the unit's columns and the ``kind``. Returns the files with their ``data_rows``.
+    """
+    by, order = [*units.columns, "kind", "part"], ["name", "position"]
+    every_report = units.selectExpr(
+        "*",
+        f"explode(array({', '.join(map(repr, lines))})) AS kind",
+        "0L AS part",
+        "string(NULL) AS name",
+        "bigint(NULL) AS position",
+    )
+    contents = (
+        rows.selectExpr(f"'{kind}' AS kind", *(c for c in rows.columns if c in (*by, *order, "text")))
+        for kind, rows in lines.items()
     )
-    file = F.concat(folder, F.format_string("/part-%05d.csv", "part"))
-    return TextFiles(rows.withColumns({"kind": F.lit(kind), "file": file}).drop("part"), header)
-
-
-def stage_files(units: DataFrame, totals: DataFrame, folder: Column) -> TextFiles:
-    """``Name|value`` rows, in order of name."""
-    lines = totals.selectExpr("*", "0L AS part", "name AS position")
-    lines = lines.withColumn("text", name_value_line("name", "value"))
-    return _report("stage", "Name|value", units, lines, folder)
-
-
-def task_files(
-    units: DataFrame, tasks: DataFrame, folder: Column, position: str = "line_no"
-) -> TextFiles:
-    """A row per task in log order, under the log's own field names, in parts if it is long."""
-    integers = (f"coalesce(string({column_name(h)}), '')" for h in _TASK_HEADINGS if h != "Locality")
-    text = F.concat_ws(SEPARATOR, *map(F.expr, integers), quoted(F.col("locality")))
-    lines = tasks.withColumns({"part": part_of(position), "position": F.expr(position), "text": text})
-    return _report("task", SEPARATOR.join(_TASK_HEADINGS), units, lines, folder)
-
-
-def elapse_files(elapsed: DataFrame, folder: Column) -> TextFiles:
-    """One row per unit. A missing total is quoted, since readers skip an empty line."""
-    rows = elapsed.selectExpr(
-        *(column for column in elapsed.columns if column != "elapse"),
-        "'elapse' AS kind",
-        "0 AS position",
-        """coalesce(string(elapse), '""') AS text""",
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), contents, every_report)
+    layout = Layout(
+        by,
+        path=lambda file: f"{folder(file)}/part-{file['part']:05d}.csv",
+        order=order,
+        header=lambda file: _HEADERS[file["kind"]],
     )
-    return TextFiles(rows.withColumn("file", F.concat(folder, F.lit("/part-00000.csv"))), "elapse")
+    return write_text_files(rows.fillna(0, ["part"]), output, layout, replace)
 
 
-def matrix_files(matrices: Matrices, file: Column) -> TextFiles:
-    """``Name`` and the headings, then a row per name. Further sheets are ``x.sheet-2.csv``..."""
+def write_matrices(matrices: Matrices, output: str, path: Callable[[dict], str]) -> None:
+    """Write ``Name`` and the headings, then a row per name; a null is an empty cell.
+
+    ``path`` gives a matrix's file, such as ``x.csv``. Its second sheet is ``x.sheet-2.csv``.
+    """
+
+    def sheet_path(file: dict) -> str:
+        stem, extension = posixpath.splitext(path(file))
+        return f"{stem}.sheet-{file['sheet'] + 1}{extension}" if file["sheet"] else path(file)
+
     sheet = [*matrices.by, "sheet"]
-    headings = F.collect_list(F.struct("column_no", quoted(F.col("heading")).alias("heading")))
-    headers = matrices.columns.groupBy(*sheet).agg(
-        F.concat_ws(SEPARATOR, F.lit("Name"), F.sort_array(headings)["heading"]).alias("text")
+    headings = F.expr("sort_array(collect_list(struct(column_no, heading))).heading")
+    headers = (
+        matrices.columns.withColumn("heading", quoted("heading"))
+        .groupBy(*sheet)
+        .agg(F.concat_ws(SEPARATOR, F.lit("Name"), headings).alias("text"))
     )
-    cells = F.concat(F.array(quoted(F.col("name"))), F.transform("cells", number_text))
+    cells = F.concat(F.array(quoted("name")), F.transform("cells", number_text))
     body = matrices.rows.select(
-        *sheet, F.struct("name").alias("position"), F.array_join(cells, SEPARATOR, "").alias("text")
-    )
-    numbered = F.expr("if(sheet = 0, '$0', concat('$1.sheet-', sheet + 1, '$2'))")
-    rows = body.unionByName(headers, allowMissingColumns=True).withColumn(
-        "file", F.regexp_replace(file, F.lit(r"\A(.+?)((?:\.[^./]*)?)\z"), numbered)
+        *sheet, F.expr("struct(name) AS place"), F.array_join(cells, SEPARATOR, "").alias("text")
     )
-    return TextFiles(rows.select("file", "position", "text"))
+    rows = body.unionByName(headers, allowMissingColumns=True)
+    write_text_files(rows, output, Layout(sheet, sheet_path, ["place"]))

@@ -9,14 +9,16 @@ complete, and its content is deterministic, so a retried task does no harm.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 from codecs import BOM_UTF8
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
-from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,103 +32,120 @@ from emberscope import storage
 from emberscope.plans.staging import materialize
 
 LINES_PER_PART = 100_000
+
 _FILES_PER_RECEIPT = 10_000
+_LONGEST_NAME = 240
 
 
-class TextFiles(NamedTuple):
-    """Lines to write, and the header that each of their files starts with.
+@dataclass(frozen=True)
+class Layout:
+    """How rows with a ``text`` become files. A null text writes no line but makes its file.
 
-    ``rows`` has ``file`` (a relative path), ``position`` (the order within the file) and
-    ``text``. A null text writes no line but still creates its file. Any further columns
-    describe the file and are returned with it.
+    The non-null columns ``by`` identify a file, and ``order`` sorts its lines. ``path`` and
+    ``header`` are called once per file, with a dict of its ``by`` values.
     """
 
-    rows: DataFrame
-    header: str | None = None
+    by: Sequence[str]
+    path: Callable[[dict], str]
+    order: Sequence[str] = ()
+    header: Callable[[dict], str] | None = None
     line_end: str = "\n"
 
 
+def safe_name(text: str) -> str:
+    """Percent-encode any text into one visible file or folder name.
+
+    Ordinary names pass unchanged. Different texts get different names: one that is too
+    long keeps its beginning and ends in a digest of the whole.
+    """
+    name = quote(text, safe="") or "%"
+    if name[0] in "._":
+        name = f"%{ord(name[0]):02X}{name[1:]}"
+    if len(name) <= _LONGEST_NAME:
+        return name
+    digest = hashlib.sha256(text.encode()).hexdigest()
+    return f"{name[: _LONGEST_NAME - len(digest) - 1]}+{digest}"
+
+
+def safe_path(path: str) -> str:
+    """A relative path with the same levels as ``path`` that cannot leave its root."""
+    return "/".join(map(safe_name, path.split("/")))
+
+
 def part_of(position: str) -> Column:
     """The part that a line goes to, so that no task writes the whole of a huge text."""
     return F.expr(f"({position}) div {LINES_PER_PART}")
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int, pa.Buffer]]:
-    """Cut batches into (file, number of lines, bytes) without touching single lines."""
+    """Cut sorted batches into (file, number of lines, bytes) without touching single lines."""
     for batch in batches:
-        text = batch["text"].cast(pa.large_binary())
+        keys, text = batch.drop_columns("text"), batch["text"].cast(pa.large_binary())
+        changes = reduce(pc.or_, (pc.not_equal(key[1:], key[:-1]) for key in keys.columns))
+        starts = [0, *(row + 1 for row in pc.indices_nonzero(changes).to_pylist())]
         offsets = memoryview(text.buffers()[1]).cast("q")[text.offset :]
         content = text.buffers()[2] or pa.py_buffer(b"")
-        start = 0
-        for end in pc.run_end_encode(batch["file"]).run_ends.to_pylist():
-            lines = text.slice(start, end - start)
-            file = batch.slice(start, 1).drop_columns("text").to_pylist()[0]
-            yield file, len(lines) - lines.null_count, content[offsets[start] : offsets[end]]
-            start = end
+        for file, (start, end) in zip(keys.take(starts).to_pylist(), pairwise([*starts, len(text)])):
+            lines = end - start - text[start:end].null_count
+            yield file, lines, content[offsets[start] : offsets[end]]
 
 
 def _write_sorted(
-    batches: Iterator[pa.RecordBatch], uri: str, header: str | None, receipt: pa.Schema
+    batches: Iterator[pa.RecordBatch], uri: str, layout: Layout, receipt: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     file_system, root = storage.task_file_system(uri)
     draft_name = f".{uuid.uuid4().hex}.tmp"
     written = []
     for file, pieces in groupby(_pieces(batches), key=itemgetter(0)):
-        target = f"{root}/{file['file']}"
-        folder = posixpath.dirname(target)
+        path = layout.path(file)
+        folder = posixpath.dirname(f"{root}/{path}")
         file_system.create_dir(folder)
         rows = 0
         with file_system.open_output_stream(f"{folder}/{draft_name}") as draft:
-            if header is not None:
-                draft.write(f"{header}\n".encode())
+            if layout.header:
+                draft.write(f"{layout.header(file)}\n".encode())
             for _, lines, content in pieces:
                 # Readers drop one byte order mark, so a text that begins with one needs two.
-                if draft.tell() == 0 and content[:3] == BOM_UTF8:
+                if content[:3] == BOM_UTF8 and draft.tell() == 0:
                     draft.write(BOM_UTF8)
                 draft.write(content)
                 rows += lines
-        file_system.move(f"{folder}/{draft_name}", target)
-        written.append({**file, "data_rows": rows})
+        file_system.move(f"{folder}/{draft_name}", f"{root}/{path}")
+        written.append({**file, "uri": f"{uri}/{path}", "data_rows": rows})
         if len(written) == _FILES_PER_RECEIPT:
             yield pa.RecordBatch.from_pylist(written, receipt)
             written = []
     yield pa.RecordBatch.from_pylist(written, receipt)
 
 
-def _already_there(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+def _existing(batches: Iterator[pa.RecordBatch], uri: str, layout: Layout) -> Iterator[pa.RecordBatch]:
     file_system, root = storage.task_file_system(uri)
     for batch in batches:
-        found = file_system.get_file_info([f"{root}/{name}" for name in batch["file"].to_pylist()])
-        yield batch.filter(pa.array([f.type != FileType.NotFound for f in found], pa.bool_()))
+        found = file_system.get_file_info([f"{root}/{layout.path(f)}" for f in batch.to_pylist()])
+        taken = [entry.path for entry in found if entry.type != FileType.NotFound]
+        yield pa.record_batch({"path": pa.array(taken, pa.string())})
 
 
-def _refuse_existing(uri: str, sets: tuple[TextFiles, ...]) -> None:
-    names = reduce(DataFrame.union, (files.rows.select("file") for files in sets)).distinct()
-    if taken := names.mapInArrow(partial(_already_there, uri=uri), "file string").first():
-        raise FileExistsError(f"{uri}/{taken.file} already exists")
-
-
-def _writing_plan(uri: str, files: TextFiles) -> DataFrame:
-    ordered = (
-        files.rows.repartition("file")
-        .sortWithinPartitions("file", "position")
-        .drop("position")
-        .withColumn("text", F.concat("text", F.lit(files.line_end)))
-    )
-    receipt = StructType(list(ordered.drop("text").schema)).add("data_rows", "long")
-    write = partial(_write_sorted, uri=uri, header=files.header, receipt=to_arrow_schema(receipt))
-    return ordered.mapInArrow(write, receipt)
-
-
-def write_text_files(folder: str, *sets: TextFiles, replace: bool = False) -> DataFrame:
-    """Write all ``sets`` under ``folder`` in one job; return each file with its ``data_rows``.
+def write_text_files(
+    rows: DataFrame, folder: str, layout: Layout, replace: bool = False
+) -> DataFrame:
+    """Write ``rows`` under ``folder``; return each file's keys, ``uri`` and ``data_rows``.
 
     Unless ``replace`` is set, ``FileExistsError`` is raised before anything is written if
     one of the files is already there. Other files in the folder are never touched.
     """
-    spark = sets[0].rows.sparkSession
+    spark, files = rows.sparkSession, rows.selectExpr(*layout.by)
     uri = storage.qualified(spark, folder)
     if not replace and storage.exists(spark, uri):
-        _refuse_existing(uri, sets)
-    plans = (_writing_plan(uri, files) for files in sets)
-    return materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), plans))
+        check = partial(_existing, uri=uri, layout=layout)
+        if taken := files.distinct().mapInArrow(check, "path string").first():
+            raise FileExistsError(f"{taken.path} already exists")
+
+    receipt = StructType(list(files.schema)).add("uri", "string").add("data_rows", "long")
+    write = partial(_write_sorted, uri=uri, layout=layout, receipt=to_arrow_schema(receipt))
+    return materialize(
+        rows.repartition(*layout.by)
+        .sortWithinPartitions(*layout.by, *layout.order)
+        .select(*layout.by, F.concat("text", F.lit(layout.line_end)).alias("text"))
+        .mapInArrow(write, receipt)
+    )

@@ -3,147 +3,180 @@
 An *event* is a line that is exactly one JSON object with a string ``Event``. Any other
 line is *broken* and has no fields, even if its beginning is readable. Each analysis asks
 for the event types and columns it needs, and only those lines and fields are parsed.
+
+``from_json`` alone is too forgiving for that. It ignores text after the first value, takes
+any value for a string, drops digits, and loses its place at an odd entry of a list. So
+each line gets a quick parse with plain types, and the few lines whose result could stem
+from such a lapse get a careful one with variants, which remember their JSON type.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberscope.functions.numbers import METRIC_TYPE, counter, metric_value
+from emberscope.functions.numbers import COUNTER_SQL, METRIC_TYPE, METRIC_VALUE_SQL
 from emberscope.schema import DERIVED, FIELDS, KINDS, Holds, columns_in, is_event
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_rejected",
-    "maxNestingDepth": "100000",
-    "maxNumLen": "100000",
-    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "rejected",
+    "maxNestingDepth": 100_000,
+    "maxNumLen": 100_000,
+    "maxStringLen": 2**31 - 1,
 }
 
-# Text and list entries are read as variants, which remember their JSON type. A string
-# column would accept any value, and one odd entry in a typed list would lose the rest.
-_JSON_TYPES = {
-    Holds.INTEGER: "bigint",
-    Holds.BOOLEAN: "boolean",
-    Holds.TEXT: "variant",
-    Holds.INTEGER_AS_TEXT: "variant",
-    Holds.INTEGERS: "array<variant>",
-    Holds.ACCUMULABLES: "array<variant>",
+_USUAL_OPENING = '{"Event":"'
+_LOOKS_LIKE_JSON = r'\A(?:[\[{"]|(?:true|false|-?\d+(?:\.\d+(?:E-?\d+)?)?)\z)'
+_FRACTIONAL_VALUE = (
+    r'"Value"\s*:\s*(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*[,}])'
+)
+
+
+class _Reading(NamedTuple):
+    """The type that a JSON field is parsed as, and the SQL that makes a column of it."""
+
+    json_type: str | None
+    sql: str = "{0}"
+
+
+def _only(sql_type: str, variant: str) -> str:
+    return f"if(schema_of_variant({variant}) = '{sql_type}', CAST({variant} AS {sql_type}), NULL)"
+
+
+_QUICK = {
+    Holds.INTEGER: _Reading("bigint"),
+    Holds.BOOLEAN: _Reading("boolean"),
+    Holds.TEXT: _Reading("string"),
+    Holds.NUMERIC_TEXT: _Reading("variant", _only("STRING", "{0}")),
+    Holds.INTEGER_AS_TEXT: _Reading("variant", COUNTER_SQL.format(_only("STRING", "{0}"))),
+    Holds.INTEGERS: _Reading(
+        "array<variant>",
+        "transform(filter({0}, id -> schema_of_variant(id) = 'BIGINT'), id -> bigint(id))",
+    ),
+    Holds.ACCUMULABLES: _Reading("array<struct<ID: bigint, Name: string, Value: string>>"),
+    Holds.OBJECT: _Reading(None, "{0} IS NOT NULL"),
+}
+_CAREFUL = {
+    **_QUICK,
+    Holds.TEXT: _QUICK[Holds.NUMERIC_TEXT],
+    Holds.ACCUMULABLES: _Reading(
+        "array<variant>",
+        f"""transform({{0}}, entry -> named_struct(
+            'ID', {_only("BIGINT", "try_variant_get(entry, '$.ID')")},
+            'Name', {_only("STRING", "try_variant_get(entry, '$.Name')")},
+            'Value', try_variant_get(entry, '$.Value', 'string')))""",
+    ),
 }
+_TYPED_ACCUMULABLES = f"""transform(accumulables, entry -> named_struct(
+    'accumulator_id', entry.ID, 'name', entry.Name,
+    'value', {METRIC_VALUE_SQL.format("entry.Value")}))"""
 
 _COLUMN_TYPES = {
     Holds.INTEGER: "bigint",
     Holds.BOOLEAN: "boolean",
     Holds.TEXT: "string",
+    Holds.NUMERIC_TEXT: "string",
     Holds.INTEGER_AS_TEXT: "bigint",
     Holds.INTEGERS: "array<bigint>",
-    Holds.ACCUMULABLES: f"array<struct<accumulator_id: bigint, name: string, value: {METRIC_TYPE}>>",
+    Holds.ACCUMULABLES: f"array<struct<accumulator_id bigint, name string, value {METRIC_TYPE}>>",
     Holds.OBJECT: "boolean",
 }
 EVENT_SCHEMA = ", ".join(f"{name} {_COLUMN_TYPES[field.holds]}" for name, field in FIELDS.items())
 
-_USUAL_OPENING = '{"Event":"'
-_FRACTIONAL_VALUE = (
-    r'"Value"\s*:\s*(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*[,}])'
-)
 
-
-def _json_schema(fields: Sequence[str]) -> str:
+def _json_schema(fields: Sequence[str], readings: dict[Holds, _Reading]) -> str:
     """The part of the declared schema that holds ``fields``, as DDL."""
     tree: dict = {}
     for holds, (*parents, key) in map(FIELDS.get, fields):
         node = tree
         for parent in parents:
             node = node.setdefault(parent, {})
-        node.setdefault(key, {} if holds is Holds.OBJECT else _JSON_TYPES[holds])
+        node.setdefault(key, readings[holds].json_type or {})
 
     def ddl(node: dict | str) -> str:
         if isinstance(node, str):
             return node
-        return f"struct<{', '.join(f'`{key}`: {ddl(child)}' for key, child in node.items())} >"
+        return f"struct<{', '.join(f'`{key}`: {ddl(child)}' for key, child in node.items())}>"
 
     return ddl(tree)
 
 
-def _only(variant: str, sql_type: str) -> str:
-    return f"if(schema_of_variant({variant}) = '{sql_type}', CAST({variant} AS {sql_type}), NULL)"
+def _from_json(line: str, schema: str) -> str:
+    """Parse a line inside a list, where text after its first value cannot go unnoticed."""
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _STRICT_JSON.items())
+    wrapped = f"""concat('{{"items":[', {line}, ',null]}}')"""
+    return f"from_json({wrapped}, 'items array<{schema}>, rejected string', map({options}))"
 
 
-def _accumulables(entries: str) -> Column:
-    raw = F.expr(
-        f"""transform({entries}, entry -> named_struct(
-            'accumulator_id', {_only("try_variant_get(entry, '$.ID')", "BIGINT")},
-            'name', {_only("try_variant_get(entry, '$.Name')", "STRING")},
-            'value', try_variant_get(entry, '$.Value', 'string')))"""
-    )
-    return F.transform(raw, lambda entry: entry.withField("value", metric_value(entry["value"])))
+def _row(parsed: str, fields: Sequence[str], readings: dict[Holds, _Reading]) -> str:
+    """A struct of ``fields``, or null unless the parsed list held one event and nothing else."""
 
+    def value(field: str) -> str:
+        holds, path = FIELDS[field]
+        raw = ".".join([f"get({parsed}.items, 0)", *(f"`{key}`" for key in path)])
+        return readings[holds].sql.replace("{0}", raw)
 
-def _typed(field: str) -> Column:
-    holds, path = FIELDS[field]
-    raw = ".".join(["_json", *(f"`{key}`" for key in path)])
-    if holds is Holds.ACCUMULABLES:
-        return _accumulables(raw).alias(field)
-    if holds is Holds.INTEGER_AS_TEXT:
-        return counter(F.expr(_only(raw, "STRING"))).alias(field)
-    checked = {
-        Holds.TEXT: _only(raw, "STRING"),
-        Holds.INTEGERS: f"array_compact(transform({raw}, id -> {_only('id', 'BIGINT')}))",
-        Holds.OBJECT: f"{raw} IS NOT NULL",
-    }
-    return F.expr(f"{checked.get(holds, raw)} AS {field}")
+    alone = f"array_size({parsed}.items) = 2 AND get({parsed}.items, 1) IS NULL"
+    members = ", ".join(f"'{field}', {value(field)}" for field in fields)
+    return f"if({alone} AND {value('event')} IS NOT NULL, named_struct({members}), NULL)"
 
 
-def _from_json(line: Column, schema: str) -> Column:
-    """Parse a line inside a list, where text after its first value cannot go unnoticed."""
-    wrapped = F.concat(F.lit('{"_items":['), line, F.lit(",null]}"))
-    return F.from_json(wrapped, f"_items array<{schema}>, _rejected string", _STRICT_JSON)
+def _parse_carefully(fields: Sequence[str]) -> str:
+    line = "line"
+    if "accumulables" in fields:
+        # In quotes, a fraction keeps every digit instead of passing through a double.
+        line = f"""regexp_replace(line, r'{_FRACTIONAL_VALUE}', '"Value":"$1"')"""
+    parsed = _from_json(line, _json_schema(fields, _CAREFUL))
+    # With a schema that any object fits, only bad JSON is rejected.
+    is_json = f"{_from_json('line', 'struct<Event: string>')}.rejected IS NULL"
+    row = f"transform(array({parsed}), careful -> {_row('careful', fields, _CAREFUL)})[0]"
+    return f"if({is_json}, {row}, NULL)"
+
+
+def _in_doubt(parsed: str, fields: Sequence[str]) -> str:
+    """Whether a quick parse was rejected, or gave text that may have been another value."""
+    doubts, texts = [f"{parsed}.rejected IS NOT NULL"], []
+    for holds, path in map(FIELDS.get, fields):
+        raw = ".".join([f"get({parsed}.items, 0)", *(f"`{key}`" for key in path)])
+        if holds is Holds.TEXT:
+            texts.append(raw)
+        elif holds is Holds.ACCUMULABLES:
+            odd_entry = f"entry.Name RLIKE r'{_LOOKS_LIKE_JSON}' OR contains(entry.Value, '.')"
+            doubts.append(f"exists({raw}, entry -> {odd_entry})")
+    return " OR ".join([*doubts, *(f"{text} RLIKE r'{_LOOKS_LIKE_JSON}'" for text in texts)])
 
 
 def _may_be(types: Sequence[str]) -> str:
-    """Rule out, without parsing them, lines that open with the name of another type."""
-    opening = """substring_index(line, '"', 4)"""
-    wanted = ", ".join(f"'{_USUAL_OPENING}{event}'" for event in types)
-    return (
-        f"{opening} IN ({wanted}) OR NOT startswith(line, '{_USUAL_OPENING}')"
-        f" OR contains({opening}, chr(92))"
-    )
-
-
-def _projection(columns: Sequence[str], present: Sequence[str]) -> list[str]:
-    return [name if name in present else f"{DERIVED[name]} AS {name}" for name in columns]
+    """Rule out, without parsing them, lines that open with the plain name of another type."""
+    wanted = [f"""startswith(line, '{_USUAL_OPENING}{event}"')""" for event in types]
+    unusual = f"NOT startswith(line, '{_USUAL_OPENING}')"
+    escaped = f"contains(left(line, {len(_USUAL_OPENING) + max(map(len, types))}), chr(92))"
+    return " OR ".join([*wanted, unusual, escaped])
 
 
 def parse_lines(
     lines: DataFrame, columns: Sequence[str] = (), types: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``event`` and ``columns`` to every line; all are null for a broken line.
+    """Add ``event`` and ``columns`` to every line; a broken line has no event and no fields.
 
     Given ``types``, lines of other types may be left unparsed, as if they were broken.
     """
     columns = list(dict.fromkeys(["event", *columns]))
     fields = columns_in(*(DERIVED.get(name, name) for name in columns))
-    line = F.expr(f"if({_may_be(types)}, line, NULL)" if types else "line")
-    if "accumulables" in fields:
-        # In quotes, a fraction keeps every digit instead of passing through a double.
-        line = F.regexp_replace(line, _FRACTIONAL_VALUE, '"Value":"$1"')
-
-    # The generator stops the optimizer from repeating the parse in every later filter.
-    parsed = lines.select("*", F.inline(F.array(_from_json(line, _json_schema(fields)))))
-    # A rejected line is either bad JSON or has a field of another type. A second look,
-    # which expects no types, tells which.
-    rechecked = _from_json(F.expr("line"), "struct<Event: string>")["_rejected"]
-    well_formed = F.isnull("_rejected") | F.isnull(rechecked)
-    one_value = F.expr("array_size(_items) = 2 AND get(_items, 1) IS NULL")
-    kept = lines.columns
-    return (
-        parsed.withColumn("_json", F.when(one_value & well_formed, F.expr("get(_items, 0)")))
-        .select(*kept, *map(_typed, fields))
-        .selectExpr(*kept, *_projection(columns, fields))
+    line = f"if({_may_be(types)}, line, NULL)" if types else "line"
+    quick = _from_json(line, _json_schema(fields, _QUICK))
+    row = f"""if({_in_doubt("quick", fields)},
+                 {_parse_carefully(fields)}, {_row("quick", fields, _QUICK)})"""
+    formulas = {**DERIVED, "accumulables": _TYPED_ACCUMULABLES}
+    # The one-element array names the parse, so that it runs once. The generator stops the
+    # optimizer from copying it into every later filter.
+    return lines.selectExpr("*", f"inline(transform(array({quick}), quick -> {row}))").selectExpr(
+        *lines.columns, *(f"{formulas.get(name, name)} AS {name}" for name in columns)
     )
 
 
@@ -159,10 +192,12 @@ def read_events(
     candidate, wanted = _may_be(types), is_event(*types)
     if or_with_stages:
         columns.append("has_stages")
-        candidate += r""" OR line RLIKE r'"Stage I(?:nfo|Ds)"' OR contains(line, r'\u00')"""
-        wanted += " OR (has_stages AND event IS NOT NULL)"
+        candidate += r""" OR contains(line, 'Stage Info"') OR contains(line, 'IDs"')
+                          OR contains(line, r'\u')"""
+        wanted += " OR has_stages"
     if "event" not in logs.columns:
         logs = parse_lines(logs.where(candidate), columns)
     elif "kind" in logs.columns and not or_with_stages:
         logs = logs.where(F.col("kind").isin([KINDS.get(event, "other") for event in types]))
-    return logs.selectExpr("log_id", "line_no", *_projection(columns, logs.columns)).where(wanted)
+    selected = (name if name in logs.columns else f"{DERIVED[name]} AS {name}" for name in columns)
+    return logs.selectExpr("log_id", "line_no", *selected).where(wanted)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberscope.functions.numbers import floor_div
+from emberscope.functions.numbers import METRIC_TYPE, floor_div
+from emberscope.functions.sql_text import RULE_MEASURES
 from emberscope.operators import rules
-from emberscope.operators.attribution import CLAIM, CONCERNED_STAGES, EXECUTION, OWNER_COLUMNS
+from emberscope.operators.attribution import EXECUTION, OWNER_COLUMNS, per_stage
 from emberscope.operators.executions import first_start_and_end
 from emberscope.operators.spans import MARKERS, NAME_COLUMNS, execution_name
 from emberscope.operators.stages import completions
@@ -71,16 +72,13 @@ def execution_status(feed: DataFrame) -> DataFrame:
 def stage_times(feed: DataFrame) -> DataFrame:
     """Each stage's completions and time, and its owner as far as that is known yet."""
     events = read_events(feed, [JOB_START, STAGE_COMPLETED], [*OWNER_COLUMNS, "duration_ms"])
-    return (
-        once_per_line(events)
-        .withColumn("stage", F.expr(f"explode({CONCERNED_STAGES})"))
-        .groupBy("log_id", "stage")
-        .agg(
-            F.expr(f"min({CLAIM}).owner_id AS execution_id"),
-            F.expr(f"count_if({is_event(STAGE_COMPLETED)}) AS completions"),
-            F.expr("try_sum(duration_ms) AS elapse"),
-        )
+    stages = per_stage(
+        once_per_line(events),
+        [],
+        F.expr(f"count_if({is_event(STAGE_COMPLETED)}) AS completions"),
+        F.expr("try_sum(duration_ms) AS elapse"),
     )
+    return stages.withColumnRenamed("owner_id", "execution_id")
 
 
 def execution_elapsed(stages: DataFrame) -> DataFrame:
@@ -94,8 +92,7 @@ def execution_elapsed(stages: DataFrame) -> DataFrame:
 
 def latest_rules(executions: DataFrame) -> DataFrame:
     """The rule timings in each tag's update with the highest line number."""
-    totals = rules.rule_totals(rules.last_update_per_tag(executions), ["log_id", "tag", "line_no"])
-    return totals.select("log_id", "tag", "rule", "line_no", *rules.SERIES_NAMES)
+    return rules.rule_totals(rules.last_update_per_tag(executions), ["log_id", "tag", "line_no"])
 
 
 def start_slots(feed: DataFrame) -> DataFrame:
@@ -157,18 +154,56 @@ def missing_lines(masks: DataFrame) -> DataFrame:
     )
 
 
-STAGE_TOTALS = Monitor(Step(stage_totals, ["log_id", "name"]))
-TASK_WINDOWS = Monitor(Step(task_windows, ["log_id", "window_start_ms"]))
-EXECUTION_STATUS = Monitor(Step(execution_status, EXECUTION))
+STAGE_TOTALS = Monitor(
+    Step(stage_totals, "log_id string, name string", f"value {METRIC_TYPE}, entries bigint")
+)
+TASK_WINDOWS = Monitor(
+    Step(
+        task_windows,
+        "log_id string, window_start_ms bigint",
+        "tasks bigint, failed bigint, run_ms bigint, shuffle_write_bytes bigint",
+    )
+)
+EXECUTION_STATUS = Monitor(
+    Step(
+        execution_status,
+        "log_id string, execution_id bigint",
+        "status string, execution_name string, start_ms bigint, end_ms bigint, wall_ms bigint",
+    )
+)
 EXECUTION_ELAPSED = Monitor(
-    Step(stage_times, ["log_id", "stage"]), Step(execution_elapsed, EXECUTION)
+    Step(
+        stage_times,
+        "log_id string, stage bigint",
+        "execution_id bigint, completions bigint, elapse bigint",
+    ),
+    Step(
+        execution_elapsed, "log_id string, execution_id bigint", "completions bigint, elapse bigint"
+    ),
 )
 LATEST_RULES = Monitor(
-    Step(rules.last_update_per_execution, EXECUTION), Step(latest_rules, ["log_id", "tag", "rule"])
+    Step(
+        rules.last_update_per_execution,
+        "log_id string, execution_id bigint",
+        "tag string, last_update struct<line_no: bigint, rule_lines: array<string>>",
+    ),
+    Step(
+        latest_rules,
+        "log_id string, tag string, rule string",
+        ", ".join(f"{name} bigint" for name in ("line_no", *RULE_MEASURES)),
+    ),
 )
 QUERY_SESSIONS = Monitor(
-    Step(start_slots, ["log_id", "slot"]), Step(query_sessions, ["log_id", "first_start_ms"])
+    Step(
+        start_slots, "log_id string, slot bigint", "first_ms bigint, last_ms bigint, starts bigint"
+    ),
+    Step(
+        query_sessions,
+        "log_id string, first_start_ms bigint",
+        "last_start_ms bigint, starts bigint",
+    ),
 )
 MISSING_LINES = Monitor(
-    Step(arrived_lines, ["log_id", "first_line"]), Step(missing_lines, ["log_id", "first_missing"])
+    Step(arrived_lines, "log_id string, first_line bigint", "mask bigint"),
+    Step(missing_lines, "log_id string, first_missing bigint", "last_missing bigint, lines bigint"),
 )

@@ -7,15 +7,16 @@ keyed so finely that the busiest log is spread over all partitions.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from emberscope.plans.joins import hash_salt, lookup
+from emberscope.plans.staging import materialize
+from emberscope.session import set_if_unset
 from emberscope.sinks.keyed_table import KeyedTable
-from emberscope.sources.tables import SCHEMAS
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,22 +41,26 @@ def start_stream(
     """
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    borrowed = set_if_unset(spark, _STATE_SETTINGS)
     try:
-        for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
         return writer.start()
     finally:
-        for name in unset:
+        for name in borrowed:
             spark.conf.unset(name)
 
 
 @dataclass(frozen=True)
 class Step:
-    """A transformation, and the columns that identify a row of its result."""
+    """A transformation, and the schema of its result: a row's key and its other columns."""
 
     apply: Callable[[DataFrame], DataFrame]
-    key: Sequence[str]
+    key: str
+    values: str
+
+    def table(self, spark: SparkSession, folder: str) -> KeyedTable:
+        """The table in ``folder`` that holds this step's result."""
+        key = [column.split()[0] for column in self.key.split(",")]
+        return KeyedTable(spark, f"{folder}/{self.apply.__name__}", f"{self.key}, {self.values}", key)
 
 
 @dataclass(frozen=True)
@@ -74,34 +79,26 @@ class Monitor:
     def start(self, feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
         """Follow a streaming ``feed``, keeping tables and checkpoint in ``folder``."""
         spark = feed.sparkSession
-        summaries, results = self._tables(spark, folder)
 
         def store(changed: DataFrame, _batch_id: int) -> None:
-            stored = summaries.upsert(changed)
+            stored = self.summary.table(spark, folder).upsert(changed)
             if self.report:
-                self._update_results(summaries, results, stored.select("log_id").distinct())
+                self._update_report(spark, folder, stored.select("log_id").distinct())
 
         writer = self.summary.apply(feed).writeStream.outputMode("update").foreachBatch(store)
         return start_stream(spark, writer, folder, every)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The result as of the last finished batch."""
-        return self._tables(spark, folder)[1].read()
-
-    def _tables(self, spark: SparkSession, folder: str) -> tuple[KeyedTable, KeyedTable]:
-        shape = self.summary.apply(spark.createDataFrame([], SCHEMAS["log_feed"]))
-        summaries = KeyedTable(spark, f"{folder}/summary", shape.schema.toDDL(), self.summary.key)
-        if not self.report:
-            return summaries, summaries
-        schema = self.report.apply(shape).schema.toDDL()
-        return summaries, KeyedTable(spark, f"{folder}/report", schema, self.report.key)
-
-    def _update_results(self, summaries: KeyedTable, results: KeyedTable, logs: DataFrame) -> None:
-        if not results.version():
-            results.upsert(self.report.apply(summaries.read()))
+        return (self.report or self.summary).table(spark, folder).read()
+
+    def _update_report(self, spark: SparkSession, folder: str, logs: DataFrame) -> None:
+        summaries, report = self.summary.table(spark, folder), self.report.table(spark, folder)
+        if not report.version():
+            report.upsert(self.report.apply(summaries.read()))
             return
         old, source = (
-            lookup(table.read(), logs, ["log_id"], hash_salt(*table.key), "left_semi")
-            for table in (results, summaries)
+            materialize(lookup(table.read(), logs, ["log_id"], hash_salt(*table.key), "left_semi"))
+            for table in (report, summaries)
         )
-        results.replace(old, self.report.apply(source))
+        report.replace(old, materialize(self.report.apply(source)))
