@@ -12,6 +12,7 @@ from emberscope.jobs import (
     archives,
     comparisons,
     execution_reports,
+    live,
     log_reports,
     rule_reports,
     split_logs,
@@ -48,6 +49,7 @@ COMMANDS = (
     archives.report_archives,
     stored_tables.load_event_tables,
     stored_tables.load_task_reports,
+    live.follow_feed,
     run_query,
 )
 

@@ -1,10 +1,12 @@
-"""Taking paths apart, and making safe ones from arbitrary text."""
+"""Taking paths apart."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Joins the pieces of a name that is too long for one level. Encoded names hold no "+".
+FOLD = "+/+"
 # A long text is written as x.txt, x.txt.part-1, x.txt.part-2 and so on.
 _CONTINUATION = r"\.part-(-?\d{1,18})\z"
 

@@ -17,6 +17,11 @@ from emberscope.sources.folders import list_files
 _LEDGER = "path string, run_no int, status string, lines bigint, elapse bigint"
 
 
+def report_damaged(files: DataFrame, output: str) -> None:
+    """List the damaged LZ4 files, each with its problem, under ``<output>/_damaged``."""
+    report_aside(inspect_lz4(files).where("problem IS NOT NULL"), output, "damaged")
+
+
 def decode_lz4_logs(spark: SparkSession, archives: Source, output: str) -> DataFrame:
     """Store the archives' numbered lines as the Parquet table ``<output>/lines``; return it.
 
@@ -26,7 +31,7 @@ def decode_lz4_logs(spark: SparkSession, archives: Source, output: str) -> DataF
     files = load(spark, archives, list_files)
     lines = lz4_lines(files)
     lines.write.parquet(f"{output}/lines")
-    report_aside(inspect_lz4(files).where("problem IS NOT NULL"), output, "damaged")
+    report_damaged(files, output)
     return spark.read.schema(lines.schema).parquet(storage.escape_glob(f"{output}/lines"))
 
 
@@ -38,11 +43,14 @@ def read_rolling_logs(spark: SparkSession, folders: Source, output: str) -> Data
     return logs.lines
 
 
-def report_archives(spark: SparkSession, archives: Source, output: str) -> DataFrame:
+def report_archives(
+    spark: SparkSession, archives: Source, output: str, run_no: int = 0
+) -> DataFrame:
     """Write stage and elapsed reports for the archives not yet handled; return the ledger.
 
     The ledger is updated last. A run that stops before that is simply run again: it writes
     the same reports to the same places. Damaged files are recorded too, and not retried.
+    ``run_no`` marks this run's entries; by default it counts the runs that recorded any.
     """
     require(archives, output)
     ledger = KeyedTable(spark, f"{output}/ledger", _LEDGER, ["path"])
@@ -64,7 +72,7 @@ def report_archives(spark: SparkSession, archives: Source, output: str) -> DataF
     ledger.upsert(
         inspected.join(elapsed, "log_id").selectExpr(
             "log_id AS path",
-            f"{ledger.version() + 1} AS run_no",
+            f"{int(run_no) or ledger.version() + 1} AS run_no",
             "if(problem IS NULL, 'complete', 'damaged') AS status",
             "lines",
             "elapse",

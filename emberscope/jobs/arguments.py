@@ -34,4 +34,5 @@ def report_aside(rows: DataFrame, output: str, name: str) -> None:
     The underscore hides the list from jobs that read the output folder.
     """
     folder = f"{output}/_{name}/{uuid.uuid4().hex}"
-    rows.write.csv(folder, header=True, sep=SEPARATOR, escape='"')
+    verbatim = rows.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    verbatim.csv(folder, header=True, sep=SEPARATOR, escape='"')

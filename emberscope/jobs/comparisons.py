@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from emberscope.jobs.archives import report_damaged
 from emberscope.jobs.arguments import Source, load, require
 from emberscope.jobs.execution_reports import analyze_executions
 from emberscope.operators import comparisons
@@ -60,10 +61,13 @@ def compare_from_lz4(
 ) -> Matrices:
     """From LZ4 logs to per-execution reports and each log's ``stage_metrics.csv``.
 
-    A log is named by its archive's path. A damaged archive gives what it still holds.
+    A log is named by its archive's path. A damaged archive gives what it still holds, and is
+    listed under ``_damaged``.
     """
     require(archives, output)
-    reports = analyze_executions(spark, lz4_logs(load(spark, archives, list_files)), output, naming)
+    files = load(spark, archives, list_files)
+    reports = analyze_executions(spark, lz4_logs(files), output, naming)
+    report_damaged(files, output)
     matrices = comparisons.span_matrices(reports.executions, reports.stage_totals)
     write_matrices(matrices, output, lambda file: f"{safe_name(file['log_id'])}/{MATRIX_FILE}")
     return matrices

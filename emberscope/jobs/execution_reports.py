@@ -68,7 +68,11 @@ def _report_events(logs: DataFrame) -> DataFrame:
 
 
 def analyze_executions(
-    spark: SparkSession, logs: Source, output: str, naming: str = "default", assign: str = "position"
+    spark: SparkSession,
+    logs: Source,
+    output: str,
+    naming: str = "default",
+    assign: str = "position",
 ) -> ExecutionReports:
     """Write all three reports for every execution in which a stage appears.
 

@@ -11,7 +11,7 @@ from emberscope.jobs.arguments import Source, load, report_aside, require
 from emberscope.operators.comparisons import split_log_matrices, split_log_totals
 from emberscope.operators.matrices import Matrices
 from emberscope.operators.spans import lines_by_span
-from emberscope.plans.staging import materialize
+from emberscope.plans.staging import materialize, spread
 from emberscope.sinks.log_files import write_lines
 from emberscope.sinks.reports import write_matrices
 from emberscope.sinks.text_files import safe_name, safe_path
@@ -37,9 +37,7 @@ class SplitLogs:
         parts = self.files.select(
             *_SPLIT_LOG, F.sum("data_rows").over(earlier_parts).alias("earlier"), "uri"
         )
-        # A row stands for a whole file, so the rows must not be coalesced by their own size.
-        spread = parts.repartition(self.files.rdd.getNumPartitions() or 1, "uri")
-        return decoded_lines(spread, F.lit("text")).selectExpr(
+        return decoded_lines(spread(parts, "uri"), F.lit("text")).selectExpr(
             *_SPLIT_LOG, "coalesce(earlier, 0) + line_no AS position", "line"
         )
 

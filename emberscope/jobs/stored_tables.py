@@ -40,6 +40,10 @@ def _distinct_lines(feed: DataFrame) -> DataFrame:
     return feed.select(*_LINE_KEY, "line").dropDuplicates(_LINE_KEY)
 
 
+def _of_logs_in(feed: DataFrame, lines: DataFrame) -> DataFrame:
+    return lookup(lines, feed.select("log_id").distinct(), ["log_id"], block_of(), "left_semi")
+
+
 class StoredLogs:
     """Log lines in a table that shipped lines can be merged into."""
 
@@ -61,7 +65,7 @@ class StoredLogs:
 
         Returns the whole table with this merge's ``action``: inserted, updated or kept.
         """
-        stored = self.lines().withColumnRenamed("line", "stored")
+        stored = _of_logs_in(feed, self.lines()).withColumnRenamed("line", "stored")
         self._table.upsert(
             _distinct_lines(feed)
             .join(stored, _LINE_KEY, "left")
@@ -94,13 +98,12 @@ class StoredStageTotals:
         ``change`` is added, removed or changed. Totals are recomputed rather than adjusted,
         so a line in both inputs counts once and a repeated refresh changes nothing.
         """
-        touched = feed.select("log_id").distinct()
-        earlier = lookup(lines, touched, ["log_id"], block_of(), "left_semi")
         completed = (
-            stages.completions(earlier, "accumulables")
+            stages.completions(_of_logs_in(feed, lines), "accumulables")
             .join(feed, _LINE_KEY, "left_anti")
             .unionByName(stages.completions(feed, "accumulables").dropDuplicates(_LINE_KEY))
         )
+        touched = feed.select("log_id").distinct()
         old = self.totals().join(touched, "log_id", "left_semi").selectExpr("*", "true AS was")
         new = stages.stage_report(completed).selectExpr("*", "false AS was")
         changes = materialize(

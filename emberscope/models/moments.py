@@ -22,7 +22,8 @@ def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     upper = np.triu_indices(len(columns))
     means = ", ".join(f"coalesce(avg({column}), 0)" for column in columns)
     pairs = ", ".join(f"coalesce(covar_pop({columns[i]}, {columns[j]}), 0)" for i, j in zip(*upper))
-    count, mean, triangle = rows.selectExpr("count(*)", f"array({means})", f"array({pairs})").first()
+    totals = rows.selectExpr("count(*)", f"array({means})", f"array({pairs})")
+    count, mean, triangle = totals.first()
     covariance = np.zeros((len(columns), len(columns)))
     covariance[upper] = covariance.T[upper] = triangle
     return Moments(count, np.array(mean), covariance)

@@ -42,14 +42,14 @@ def _extend_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     current, heaviest, deepest = None, {}, {}
     for batch in batches:
         chain_ms, depth = [], []
-        for stage in batch.to_pylist():
-            block = (stage["log_id"], stage["execution_id"], stage["block"])
+        for stage in batch.to_pandas().itertuples():
+            block = (stage.log_id, stage.execution_id, stage.block)
             if block != current:
                 current, heaviest, deepest = block, {}, {}
-            parents = heaviest.keys() & stage["parents"]
-            chain_ms.append(stage["weight"] + max([stage["ms_in"], *map(heaviest.get, parents)]))
-            depth.append(1 + max([stage["depth_in"], *map(deepest.get, parents)]))
-            heaviest[stage["stage_id"]], deepest[stage["stage_id"]] = chain_ms[-1], depth[-1]
+            parents = [parent for parent in stage.parents.tolist() if parent in heaviest]
+            chain_ms.append(stage.weight + max([stage.ms_in, *map(heaviest.get, parents)]))
+            depth.append(1 + max([stage.depth_in, *map(deepest.get, parents)]))
+            heaviest[stage.stage_id], deepest[stage.stage_id] = chain_ms[-1], depth[-1]
         yield (
             batch.select([*_STAGE, "weight"])
             .append_column("chain_ms", pa.array(chain_ms, pa.int64()))
@@ -72,7 +72,8 @@ def _chains_within_blocks(stages: DataFrame) -> DataFrame:
 
 def _chains_of_small_queries(stages: DataFrame) -> DataFrame:
     """A query whose stages are known to fit in one task is a single block."""
-    return _chains_within_blocks(stages.selectExpr("*", "0 AS block", "0 AS ms_in", "0 AS depth_in"))
+    whole = stages.selectExpr("*", "0 AS block", "0 AS ms_in", "0 AS depth_in")
+    return _chains_within_blocks(whole)
 
 
 def _chains_of_large_queries(stages: DataFrame) -> DataFrame:

@@ -73,10 +73,11 @@ def locality_profile(logs: DataFrame) -> DataFrame:
     )
 
 
-def task_quantiles(logs: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def task_quantiles(logs: DataFrame, sketch_size: int = 10_000) -> DataFrame:
     """Median and tail of run time, CPU time and shuffle output for each locality level.
 
-    Quantiles come from mergeable sketches; their ranks are off by at most ``n / accuracy``.
+    Quantiles are values picked by mergeable KLL sketches. At the default size they are exact
+    up to 10,000 values, and beyond that their ranks are off by about ``0.0003 * n`` at most.
     """
     values = tasks(
         logs, "locality", "executor_run_time", "executor_cpu_time", "shuffle_bytes_written"
@@ -90,14 +91,14 @@ def task_quantiles(logs: DataFrame, accuracy: int = 10_000) -> DataFrame:
         .groupBy("locality", "measure")
         .agg(
             F.expr("count(*) AS n"),
-            F.expr(f"percentile_approx(value, array(0.5, 0.9, 0.99), {accuracy}) AS quantiles"),
+            F.expr(f"kll_sketch_agg_bigint(value, {sketch_size}) AS sketch"),
             F.expr("max(value) AS max_value"),
         )
         .selectExpr(
             "locality",
             "measure",
             "n",
-            *(f"least(quantiles[{i}], max_value) AS p{p}" for i, p in enumerate((50, 90, 99))),
+            *(f"kll_sketch_get_quantile_bigint(sketch, 0.{p}D) AS p{p}" for p in (50, 90, 99)),
             "max_value",
         )
     )

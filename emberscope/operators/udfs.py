@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberscope.functions.paths import file_stem
@@ -22,6 +22,11 @@ from emberscope.schema import EXECUTION_START
 from emberscope.sources.events import read_events
 
 
+def _may_call(prefix: str) -> Column:
+    """A cheap test that spares most scripts the search by pattern."""
+    return F.contains("content", F.lit(f".{prefix}"))
+
+
 def udf_call_counts(
     scripts: DataFrame, modes: Sequence[str] = ("full", "short"), prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
@@ -31,7 +36,7 @@ def udf_call_counts(
         for mode in modes
     )
     return (
-        scripts.where(F.contains("content", F.lit(f".{prefix}")))
+        scripts.where(_may_call(prefix))
         .select("path", F.inline(F.array(*by_mode)))
         .selectExpr("path", "mode", "explode(calls) AS call")
         .groupBy("path", "mode", "call")
@@ -62,13 +67,13 @@ def frequent_udf_calls(
 ) -> DataFrame:
     """The calls, arguments included, that make up at least ``min_share`` of all calls."""
     counts = materialize(
-        scripts.where(F.contains("content", F.lit(f".{prefix}")))
+        scripts.where(_may_call(prefix))
         .select(F.explode(udf_calls("content", "full", prefix)).alias("call"))
         .groupBy("call")
         .agg(F.expr("count(*) AS occurrences"))
     )
-    total = counts.selectExpr("sum(occurrences)").scalar()
-    return counts.withColumn("total_calls", total).where(f"occurrences >= {min_share} * total_calls")
+    with_total = counts.withColumn("total_calls", counts.selectExpr("sum(occurrences)").scalar())
+    return with_total.where(f"occurrences >= {min_share} * total_calls")
 
 
 def _with_udfs(rows: DataFrame, text: str, prefix: str) -> DataFrame:
@@ -117,9 +122,10 @@ def udf_downstream_scripts(scripts: DataFrame, prefix: str = DEFAULT_PREFIX) ->
 
     ``source_path`` is the nearest calling script and ``hops`` the number of loads between.
     """
+    calls = udf_calls("content", "short", prefix)
     nodes = scripts.where("content IS NOT NULL").select(
         F.expr("path AS node"),
-        (F.size(udf_calls("content", "short", prefix)) > 0).alias("is_source"),
+        (_may_call(prefix) & (F.size(calls) > 0)).alias("is_source"),
         tables_read("content").alias("inputs"),
         tables_written("content").alias("outputs"),
     )
@@ -128,7 +134,7 @@ def udf_downstream_scripts(scripts: DataFrame, prefix: str = DEFAULT_PREFIX) ->
 
 def udf_migration_groups(scripts: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Groups of scripts that share UDFs, directly or not, and so must be migrated together."""
-    callers = scripts.where(F.contains("content", F.lit(f".{prefix}"))).select(
+    callers = scripts.where(_may_call(prefix)).select(
         "path", F.array_distinct(udf_calls("content", "short", prefix)).alias("udfs")
     )
     callers = materialize(callers).where("size(udfs) > 0").withColumn("anchor", F.array_min("udfs"))

@@ -23,27 +23,31 @@ def join_null_safe(
     return joined.drop(*renamed.values())
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table, which should be cheap to read, against the broadcast limit."""
     widths = [str(48 + 8 * len(table.schema))] + [
         f"coalesce(bigint(octet_length(string(`{field.name}`))), 0)"
         for field in table.schema
         if not isinstance(field.dataType, NumericType)
     ]
-    return table.selectExpr(f"sum({' + '.join(widths)})").first()[0] or 0
+    return (table.selectExpr(f"sum({' + '.join(widths)})").first()[0] or 0) <= BROADCAST_BYTES
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], salt: Column, how: str = "left"
+    rows: DataFrame, table: DataFrame, on: Sequence[str], salt: Column | None, how: str = "left"
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key; null keys match.
 
     The table is measured first. A small one is broadcast and the rows do not move. From a
     large one, each entry is copied once per ``salt`` value among its key's rows, so a hot
-    key is spread over many tasks. ``salt`` must be a deterministic function of a row.
+    key is spread over many tasks. ``salt`` must be a deterministic function of a row, or
+    ``None`` if no key can be hot.
     """
     table = materialize(table)
-    if _size_in_bytes(table) <= BROADCAST_BYTES:
+    if fits_broadcast(table):
         return join_null_safe(rows, F.broadcast(table), on, how)
+    if salt is None:
+        return join_null_safe(rows, table.hint("merge"), on, how)
     salted = rows.withColumn("_salt", salt)
     copies = join_null_safe(salted.select(*on, "_salt").distinct(), table.hint("merge"), on)
     return join_null_safe(salted, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberscope.plans.staging import materialize
+from emberscope.plans.staging import materialize, spread
 
-POINTS_PER_CELL = 8192
+POINTS_PER_CELL = 4096
 POINTS_PER_LEAF = 64
 MOST_CELLS = 32_768
 SAMPLES_PER_CELL = 16
@@ -158,15 +158,13 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
     placed = points.select("point", "id").mapInArrow(
         place, f"point array<double>, id {id_type}, cell bigint"
     )
+    cells = spread(placed, "cell").groupBy("cell")
     at_home = materialize(
-        placed.groupBy("cell").applyInArrow(
-            search_home, f"{answer}, reach double, other_cells array<bigint>"
-        )
+        cells.applyInArrow(search_home, f"{answer}, reach double, other_cells array<bigint>")
     )
     visitors = at_home.selectExpr("point", "reach", "explode(other_cells) AS cell")
-    abroad = (
-        visitors.groupBy("cell").cogroup(placed.groupBy("cell")).applyInArrow(search_abroad, answer)
-    )
+    visits = spread(visitors, "cell").groupBy("cell").cogroup(cells)
+    abroad = visits.applyInArrow(search_abroad, answer)
     return (
         at_home.select("point", "found")
         .unionByName(abroad)

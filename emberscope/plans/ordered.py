@@ -112,7 +112,7 @@ def interval_overlap(intervals: DataFrame, by: Sequence[str], start: str, end: s
     ``covered`` (the length of their union) and ``summed`` (the sum of their lengths).
     """
     edges = f"array(named_struct('at', {start}, 'step', 1), named_struct('at', {end}, 'step', -1))"
-    steps = (
+    steps = materialize(
         intervals.selectExpr(*by, f"inline({edges})")
         .groupBy(*by, "at")
         .agg(F.sum("step").alias("step"))

@@ -1,11 +1,11 @@
-"""Intermediate results, kept where they survive the loss of any executor."""
+"""Intermediate results: how they are spread, and where they survive a lost executor."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from emberscope.session import is_local
 
@@ -33,3 +33,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a reliable checkpoint, for plans that read them twice."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition by ``keys`` over all cores, for rows that are small but costly to handle.
+
+    Left to itself, adaptive execution would merge such partitions because of their size.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)

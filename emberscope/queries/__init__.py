@@ -20,7 +20,7 @@ _SQL_FOLDER = resources.files(__name__) / "sql"
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The queries of this package's modules, by name."""
-    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    modules = [import_module(f"{__name__}.{info.name}") for info in pkgutil.iter_modules(__path__)]
     return {
         name: function
         for module in modules

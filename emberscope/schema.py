@@ -137,6 +137,7 @@ FIELDS = {
     **_same_names(Holds.INTEGER, (*_METRICS, "Shuffle Write Metrics"), *SHUFFLE_WRITE),
 }
 
+_IS_COMPLETION = f"event = '{STAGE_COMPLETED}'"
 _IS_STAGE = f"event IN ('{STAGE_COMPLETED}', '{STAGE_SUBMITTED}')"
 _SHUFFLE_READ_BYTES = "try_add(coalesce(remote_bytes_read, 0), coalesce(local_bytes_read, 0))"
 
@@ -144,7 +145,7 @@ DERIVED = {
     "stage_id": f"if({_IS_STAGE}, info_stage_id, task_stage_id)",
     "attempt": f"if({_IS_STAGE}, info_attempt, stage_attempt_id)",
     "has_stages": "has_stage_info OR stage_ids IS NOT NULL",
-    "duration_ms": f"if(event = '{STAGE_COMPLETED}', try_subtract(completion_ms, submission_ms), NULL)",
+    "duration_ms": f"if({_IS_COMPLETION}, try_subtract(completion_ms, submission_ms), NULL)",
     "shuffle_read_bytes": _SHUFFLE_READ_BYTES,
     "read_bytes": f"try_add(coalesce(bytes_read, 0), {_SHUFFLE_READ_BYTES})",
     "slot_ms": "if(0 < launch_time AND launch_time < finish_time, finish_time - launch_time, 0)",

@@ -10,6 +10,7 @@ def get_session(local_cores: int | None = None, memory: str = "6g") -> SparkSess
     builder = (
         SparkSession.builder.appName("emberscope")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     if local_cores:

@@ -17,6 +17,7 @@ from emberscope.sources.events import EVENT_SCHEMA, parse_lines
 ROUTED_SCHEMA = (
     f"log_id string, line_no bigint, line string, {EVENT_SCHEMA}, target string, kind string"
 )
+_CATALOG_SCHEMA = "log_id string, load string"
 
 
 def route_lines(lines: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ class EventTable:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.loads = f"{folder}/loads"
-        self.catalog = KeyedTable(spark, f"{folder}/catalog", "log_id string, load string", ["log_id"])
+        self.catalog = KeyedTable(spark, f"{folder}/catalog", _CATALOG_SCHEMA, ["log_id"])
 
     def load(self, lines: DataFrame) -> None:
         """Store whole logs, replacing earlier loads of them and leaving other logs alone."""

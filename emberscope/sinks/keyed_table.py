@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberscope import storage
-from emberscope.plans.joins import join_null_safe
+from emberscope.plans.joins import fits_broadcast, hash_salt, join_null_safe, lookup
 
 CHANGES_PER_SNAPSHOT = 16
 
@@ -43,7 +43,7 @@ class KeyedTable:
             current = changes.withColumn("_newest", newest).where(
                 "_version = _newest AND NOT _removed"
             )
-            unchanged = join_null_safe(rows, changes.select(*self.key), self.key, "left_anti")
+            unchanged = self._without(rows, changes.select(*self.key))
             rows = unchanged.unionByName(current.drop("_newest"))
         return rows.drop("_removed") if with_version else rows.drop("_removed", "_version")
 
@@ -74,6 +74,17 @@ class KeyedTable:
         names = set(storage.list_names(self.spark, self.folder, "[0-9]*"))
         return [f"{self.folder}/{name}" for name in sorted(names - set(self._live_folders()))]
 
+    def _without(self, snapshot: DataFrame, keys: DataFrame) -> DataFrame:
+        """Take ``keys`` out of the snapshot, shuffling at most the groups that they touch."""
+        if fits_broadcast(keys):
+            return join_null_safe(snapshot, F.broadcast(keys), self.key, "left_anti")
+        group = self.key[:1]
+        untouched, touched = (
+            lookup(snapshot, keys.select(*group).distinct(), group, hash_salt(*self.key), how)
+            for how in ("left_anti", "left_semi")
+        )
+        return untouched.unionByName(join_null_safe(touched, keys, self.key, "left_anti"))
+
     def _publish(self, rows: DataFrame, version: int, kind: str) -> str:
         name = f"{version:010d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder}/{name}")

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberscope.sinks.text_files import Layout, part_of, safe_name, write_text_files
+from emberscope.sinks.text_files import Layout, part_of, reversible_name, write_text_files
 
 
 def write_lines(
@@ -25,5 +25,5 @@ def write_lines(
 def write_log_files(lines: DataFrame, folder: str) -> DataFrame:
     """Write every log as ``<log_id>.txt``, in line order; return the files written."""
     return write_lines(
-        lines, folder, ["log_id"], lambda file: safe_name(f"{file['log_id']}.txt"), "line_no"
+        lines, folder, ["log_id"], lambda file: reversible_name(f"{file['log_id']}.txt"), "line_no"
     )

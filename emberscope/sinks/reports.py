@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +37,8 @@ def stage_lines(totals: DataFrame) -> DataFrame:
 
 def task_lines(tasks: DataFrame, text: Column, position: str = "line_no") -> DataFrame:
     """Task rows in log order, in several parts if there are very many."""
-    return tasks.withColumns({"text": text, "position": F.expr(position), "part": part_of(position)})
+    placed = tasks.withColumns({"position": F.expr(position), "part": part_of(position)})
+    return placed.withColumn("text", text)
 
 
 def elapse_lines(elapsed: DataFrame) -> DataFrame:
@@ -59,18 +59,17 @@ def write_reports(
     from the unit's columns and the ``kind``. Returns the files with their ``data_rows``.
     """
     by, order = [*units.columns, "kind", "part"], ["name", "position"]
-    every_report = units.selectExpr(
+    rows = units.selectExpr(
         "*",
         f"explode(array({', '.join(map(repr, lines))})) AS kind",
         "0L AS part",
         "string(NULL) AS name",
         "bigint(NULL) AS position",
     )
-    contents = (
-        rows.selectExpr(f"'{kind}' AS kind", *(c for c in rows.columns if c in (*by, *order, "text")))
-        for kind, rows in lines.items()
-    )
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), contents, every_report)
+    for kind, content in lines.items():
+        present = [column for column in (*by, *order, "text") if column in content.columns]
+        labelled = content.selectExpr(f"'{kind}' AS kind", *present)
+        rows = rows.unionByName(labelled, allowMissingColumns=True)
     layout = Layout(
         by,
         path=lambda file: f"{folder(file)}/part-{file['part']:05d}.csv",

@@ -29,7 +29,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from emberscope import storage
-from emberscope.plans.staging import materialize
+from emberscope.functions.paths import FOLD
+from emberscope.plans.staging import materialize, spread
 
 LINES_PER_PART = 100_000
 
@@ -52,21 +53,30 @@ class Layout:
     line_end: str = "\n"
 
 
+def _encoded(text: str) -> str:
+    name = quote(text, safe="") or "%"
+    return f"%{ord(name[0]):02X}{name[1:]}" if name[0] in "._" else name
+
+
 def safe_name(text: str) -> str:
     """Percent-encode any text into one visible file or folder name.
 
     Ordinary names pass unchanged. Different texts get different names: one that is too
     long keeps its beginning and ends in a digest of the whole.
     """
-    name = quote(text, safe="") or "%"
-    if name[0] in "._":
-        name = f"%{ord(name[0]):02X}{name[1:]}"
+    name = _encoded(text)
     if len(name) <= _LONGEST_NAME:
         return name
     digest = hashlib.sha256(text.encode()).hexdigest()
     return f"{name[: _LONGEST_NAME - len(digest) - 1]}+{digest}"
 
 
+def reversible_name(text: str) -> str:
+    """Like :func:`safe_name`, but a name that is too long is folded over nested folders."""
+    name = _encoded(text)
+    return FOLD.join(name[at : at + _LONGEST_NAME] for at in range(0, len(name), _LONGEST_NAME))
+
+
 def safe_path(path: str) -> str:
     """A relative path with the same levels as ``path`` that cannot leave its root."""
     return "/".join(map(safe_name, path.split("/")))
@@ -85,7 +95,8 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int, pa.B
         starts = [0, *(row + 1 for row in pc.indices_nonzero(changes).to_pylist())]
         offsets = memoryview(text.buffers()[1]).cast("q")[text.offset :]
         content = text.buffers()[2] or pa.py_buffer(b"")
-        for file, (start, end) in zip(keys.take(starts).to_pylist(), pairwise([*starts, len(text)])):
+        files = keys.take(starts).to_pylist()
+        for file, (start, end) in zip(files, pairwise([*starts, len(text)])):
             lines = end - start - text[start:end].null_count
             yield file, lines, content[offsets[start] : offsets[end]]
 
@@ -118,7 +129,9 @@ def _write_sorted(
     yield pa.RecordBatch.from_pylist(written, receipt)
 
 
-def _existing(batches: Iterator[pa.RecordBatch], uri: str, layout: Layout) -> Iterator[pa.RecordBatch]:
+def _existing(
+    batches: Iterator[pa.RecordBatch], uri: str, layout: Layout
+) -> Iterator[pa.RecordBatch]:
     file_system, root = storage.task_file_system(uri)
     for batch in batches:
         found = file_system.get_file_info([f"{root}/{layout.path(f)}" for f in batch.to_pylist()])
@@ -140,11 +153,12 @@ def write_text_files(
         check = partial(_existing, uri=uri, layout=layout)
         if taken := files.distinct().mapInArrow(check, "path string").first():
             raise FileExistsError(f"{taken.path} already exists")
+    storage.create_folder(spark, uri)
 
     receipt = StructType(list(files.schema)).add("uri", "string").add("data_rows", "long")
     write = partial(_write_sorted, uri=uri, layout=layout, receipt=to_arrow_schema(receipt))
     return materialize(
-        rows.repartition(*layout.by)
+        spread(rows, *layout.by)
         .sortWithinPartitions(*layout.by, *layout.order)
         .select(*layout.by, F.concat("text", F.lit(layout.line_end)).alias("text"))
         .mapInArrow(write, receipt)

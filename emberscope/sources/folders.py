@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from emberscope import storage
 from emberscope.functions import paths
 from emberscope.plans.joins import lookup
+from emberscope.plans.ordered import block_of
 from emberscope.plans.staging import materialize
 from emberscope.sources.archives import ROLLING_FILE, rolling_logs
 from emberscope.sources.codecs import decoded_lines
@@ -83,7 +84,7 @@ def _numbered_lines(spark: SparkSession, folder: str, name: Column, skip: str =
         .withColumn("uri", paths.continued_file(paths.percent_decoded("file_path")))
         .select(*split, "first_id", F.sum("lines").over(earlier).alias("earlier"), name)
     )
-    return lookup(rows, splits, split, salt=F.lit(0)).selectExpr(
+    return lookup(rows, splits, split, salt=None).selectExpr(
         splits.columns[-1], "coalesce(earlier, 0) + (row_id - first_id) + 1 AS line_no", "line"
     )
 
@@ -94,7 +95,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _log_id(uri: str) -> Column:
-    name = paths.percent_decoded(paths.file_name(uri))
+    name = paths.percent_decoded(paths.file_name(F.replace(uri, F.lit(paths.FOLD))))
     return paths.without_extension(F.regexp_replace(name, r"\.inprogress\z", "")).alias("log_id")
 
 
@@ -133,8 +134,6 @@ def read_logs(spark: SparkSession, folder: str) -> DataFrame:
     if unreadable := rolling.unreadable.count():
         _LOG.warning("skipped %d damaged files of rolling logs in %s", unreadable, folder)
     decoded = decoded_lines(single.select(_log_id("uri"), "uri"), codec)
-    return (
-        read_plain_logs(spark, folder)
-        .unionByName(decoded)
-        .unionByName(rolling.lines.drop("file_no"))
-    )
+    # One task decompresses a file; the slower work on its lines is shared out.
+    decoded = decoded.repartition("log_id", block_of()).unionByName(rolling.lines.drop("file_no"))
+    return read_plain_logs(spark, folder).unionByName(decoded)

@@ -207,3 +207,13 @@ MISSING_LINES = Monitor(
     Step(arrived_lines, "log_id string, first_line bigint", "mask bigint"),
     Step(missing_lines, "log_id string, first_missing bigint", "last_missing bigint, lines bigint"),
 )
+
+MONITORS = {
+    "stage_totals": STAGE_TOTALS,
+    "task_windows": TASK_WINDOWS,
+    "execution_status": EXECUTION_STATUS,
+    "execution_elapsed": EXECUTION_ELAPSED,
+    "latest_rules": LATEST_RULES,
+    "query_sessions": QUERY_SESSIONS,
+    "missing_lines": MISSING_LINES,
+}

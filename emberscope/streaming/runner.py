@@ -58,9 +58,9 @@ class Step:
     values: str
 
     def table(self, spark: SparkSession, folder: str) -> KeyedTable:
-        """The table in ``folder`` that holds this step's result."""
+        """The table at ``folder`` that holds this step's result."""
         key = [column.split()[0] for column in self.key.split(",")]
-        return KeyedTable(spark, f"{folder}/{self.apply.__name__}", f"{self.key}, {self.values}", key)
+        return KeyedTable(spark, folder, f"{self.key}, {self.values}", key)
 
 
 @dataclass(frozen=True)
@@ -79,21 +79,26 @@ class Monitor:
     def start(self, feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
         """Follow a streaming ``feed``, keeping tables and checkpoint in ``folder``."""
         spark = feed.sparkSession
+        summaries, result = self._tables(spark, folder)
 
         def store(changed: DataFrame, _batch_id: int) -> None:
-            stored = self.summary.table(spark, folder).upsert(changed)
+            stored = summaries.upsert(changed)
             if self.report:
-                self._update_report(spark, folder, stored.select("log_id").distinct())
+                self._update_report(summaries, result, stored.select("log_id").distinct())
 
         writer = self.summary.apply(feed).writeStream.outputMode("update").foreachBatch(store)
         return start_stream(spark, writer, folder, every)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The result as of the last finished batch."""
-        return (self.report or self.summary).table(spark, folder).read()
+        _, result = self._tables(spark, folder)
+        return result.read()
 
-    def _update_report(self, spark: SparkSession, folder: str, logs: DataFrame) -> None:
-        summaries, report = self.summary.table(spark, folder), self.report.table(spark, folder)
+    def _tables(self, spark: SparkSession, folder: str) -> tuple[KeyedTable, KeyedTable]:
+        result = (self.report or self.summary).table(spark, f"{folder}/result")
+        return self.summary.table(spark, f"{folder}/summary") if self.report else result, result
+
+    def _update_report(self, summaries: KeyedTable, report: KeyedTable, logs: DataFrame) -> None:
         if not report.version():
             report.upsert(self.report.apply(summaries.read()))
             return

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pytest
 
 from emberscope.sources.tables import SCHEMAS
@@ -59,3 +60,9 @@ def listed_aside(folder: Path, name: str) -> set[str]:
     """The rows, without headers, of a job's list of skipped or damaged inputs."""
     parts = (folder / f"_{name}").rglob("part-*.csv")
     return {row for part in parts for row in part.read_text().splitlines()[1:]}
+
+
+def area_under_curve(scores, outcomes) -> float:
+    """The chance that a true outcome scores above a false one; ties count half."""
+    scores, outcomes = np.array(scores), np.array(outcomes)
+    return (np.sign(scores[outcomes][:, None] - scores[~outcomes]).mean() + 1) / 2

@@ -28,7 +28,7 @@ EXAMPLES = {
     ),
     "tagged name": (
         lambda: names.tagged_name(F.lit(7), "x"),
-        {"--tag_12 select 1": "execId7-sql12", "--12 x_y": "execId7-sql", ' a_"1-2_3': "execId7-sql12"},
+        {"--tag_12 go": "execId7-sql12", "--12 x_y": "execId7-sql", ' a_"1-2_3': "execId7-sql12"},
     ),
     "tag": (
         lambda: names.query_tag("x"),

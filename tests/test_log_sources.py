@@ -85,6 +85,7 @@ def test_rolling_files_join_in_numeric_order(spark, tmp_path, tiny_limits):
 @pytest.mark.parametrize("split_bytes", [150, 1_000_000])
 def test_plain_logs_come_back_unchanged(spark, tmp_path, tiny_limits, settings, split_bytes):
     logs = {"long": LINES * 13, "_a b+%/é.1": ["x"], "": [""], "marked": [BOM + "x"] * 6}
+    logs["数" * 80] = LINES * 2
     write_log_files(log_lines(spark, **logs), tmp_path)
     settings("spark.sql.files.maxPartitionBytes", split_bytes)
     assert rows(folders.read_plain_logs(spark, tmp_path)) == numbered(**logs)

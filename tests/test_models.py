@@ -11,7 +11,7 @@ from emberscope.functions.numbers import DAY_MS
 from emberscope.models import kmeans, profiles, stage_duration, task_failure
 from emberscope.operators import cluster_load, slowdowns, tasks
 from tests.builders import job, line, log_lines, stage, start, task, update
-from tests.results import rows
+from tests.results import area_under_curve, rows
 
 
 def profile_table(spark, points):
@@ -116,11 +116,6 @@ def test_nothing_is_predicted_without_training_examples(spark):
     assert rows(task_failure.predict_task_failure(logs)) == {("a", 2, False, None)}
 
 
-def area_under_curve(scores, outcomes):
-    scores, outcomes = np.array(scores), np.array(outcomes)
-    return (np.sign(scores[outcomes][:, None] - scores[~outcomes]).mean() + 1) / 2
-
-
 def test_failure_risk_learns_hosts_and_retries_from_training_tasks_only(spark):
     chance, launches = random.Random(0), []
     for _ in range(4000):
@@ -146,7 +141,8 @@ def test_failure_risk_learns_hosts_and_retries_from_training_tasks_only(spark):
 
 def test_quantiles_are_values_near_the_right_rank(spark):
     chance = random.Random(0)
-    values = {"ANY": [int(chance.paretovariate(0.7)) for _ in range(30_000)], None: [7]}
+    long_tailed = [int(chance.paretovariate(0.7)) for _ in range(30_000)]
+    values = {"ANY": long_tailed, None: [7, 2**53 + 1, 2**60 + 1]}
     lines = [task(0, run_ms=ms, Locality=level) for level in values for ms in values[level]]
     found = tasks.task_quantiles(log_lines(spark, a=lines)).collect()
 
@@ -163,7 +159,8 @@ def test_distinct_statements_are_estimated_per_day_and_trailing_week(spark):
     days = {-1: ["", None], 0: range(9000), 5: range(6000, 20_000), 7: ["a", "A", "a"], 20: [None]}
     texts = {day: [x if x is None else str(x) for x in xs] for day, xs in days.items()}
     lines = [start(1, text, day * DAY_MS + 1) for day in texts for text in texts[day]]
-    found = sorted(cluster_load.distinct_statements(log_lines(spark, a=[*lines, start(1)])).collect())
+    logs = log_lines(spark, a=[*lines, start(1)])
+    found = sorted(cluster_load.distinct_statements(logs).collect())
 
     assert [row.day for row in found] == [date(1970, 1, 1) + timedelta(day) for day in days]
     for row, day in zip(found, days):

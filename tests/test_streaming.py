@@ -5,36 +5,27 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from emberscope.jobs.live import follow_feed
 from emberscope.queries import plain_sql
-from emberscope.sources.tables import read_feed
 from emberscope.streaming import ingest, monitors
+from emberscope.streaming.monitors import MONITORS
 from tests import builders
 from tests.odd_tables import write_table
 from tests.results import assert_matches_sql, rows
 
-MONITORS = {
-    "stream_stage_totals": monitors.STAGE_TOTALS,
-    "stream_execution_elapsed": monitors.EXECUTION_ELAPSED,
-    "stream_execution_status": monitors.EXECUTION_STATUS,
-    "stream_task_windows": monitors.TASK_WINDOWS,
-    "stream_latest_rules": monitors.LATEST_RULES,
-    "stream_query_sessions": monitors.QUERY_SESSIONS,
-    "stream_missing_lines": monitors.MISSING_LINES,
-}
-
 
 class Deliveries:
     """A feed folder and a stream on it that is started anew for every delivery."""
 
-    def __init__(self, spark, folder, start):
-        self.spark, self.start = spark, start
+    def __init__(self, spark, folder, table):
+        self.spark, self.table = spark, table
         self.inbox, self.output = folder / "inbox", folder / "output"
         self.inbox.mkdir()
         self.batches = 0
 
     def deliver(self, feed_rows):
         write_table(self.inbox, "log_feed", feed_rows, f"{self.batches}.parquet")
-        self.start(read_feed(self.spark, self.inbox), self.output).awaitTermination()
+        follow_feed(self.spark, self.inbox, self.output, self.table)
         self.batches += 1
 
     def deliver_lines(self, lines):
@@ -56,13 +47,14 @@ class Deliveries:
 
 @pytest.mark.parametrize("name", MONITORS)
 def test_monitors_reach_the_batch_result(spark, odd_dir, tmp_path, tiny_limits, name):
-    stream = Deliveries(spark, tmp_path, MONITORS[name].start)
+    stream = Deliveries(spark, tmp_path, name)
     stream.deliver_shuffled(odd_dir / "log_feed.parquet")
-    assert_matches_sql(MONITORS[name].read(spark, stream.output), plain_sql(name), odd_dir)
+    result = MONITORS[name].read(spark, stream.output)
+    assert_matches_sql(result, plain_sql(f"stream_{name}"), odd_dir)
 
 
 def test_ingestion_stores_every_line_once_and_verbatim(spark, odd_dir, tmp_path):
-    stream = Deliveries(spark, tmp_path, ingest.ingest_logs)
+    stream = Deliveries(spark, tmp_path, "events")
     stream.deliver_shuffled(odd_dir / "log_feed.parquet")
     shipped = spark.read.parquet(str(odd_dir / "log_feed.parquet")).distinct()
     assert rows(ingest.ingested_lines(spark, stream.output), *shipped.columns) == rows(shipped)
@@ -70,7 +62,7 @@ def test_ingestion_stores_every_line_once_and_verbatim(spark, odd_dir, tmp_path)
 
 def test_a_late_job_start_moves_a_stage_to_its_query(spark, tmp_path):
     monitor = monitors.EXECUTION_ELAPSED
-    stream = Deliveries(spark, tmp_path, monitor.start)
+    stream = Deliveries(spark, tmp_path, "execution_elapsed")
     arrivals = [builders.stage(5, 0, 30), builders.job(9, [5], 2), builders.job(8, [5], 1)]
     for line_no, (line, owner) in enumerate(zip(arrivals, [None, 2, 1]), 1):
         stream.deliver_lines({line_no: line})
@@ -79,7 +71,7 @@ def test_a_late_job_start_moves_a_stage_to_its_query(spark, tmp_path):
 
 def test_a_late_start_joins_two_sessions(spark, tmp_path):
     monitor, gap = monitors.QUERY_SESSIONS, monitors.SESSION_GAP_MS
-    stream = Deliveries(spark, tmp_path, monitor.start)
+    stream = Deliveries(spark, tmp_path, "query_sessions")
     stream.deliver_lines({1: builders.start(1, time=-gap), 3: builders.start(3, time=gap)})
     assert rows(monitor.read(spark, stream.output)) == {("a", -gap, -gap, 1), ("a", gap, gap, 1)}
     stream.deliver_lines({2: builders.start(2, time=0)})
