@@ -9,7 +9,7 @@ from emberscope import storage
 from emberscope.functions.numbers import METRIC_TYPE
 from emberscope.jobs.arguments import Source, load, require
 from emberscope.operators import stages
-from emberscope.plans.joins import lookup
+from emberscope.plans.joins import where_in
 from emberscope.plans.ordered import block_of
 from emberscope.plans.staging import materialize
 from emberscope.sinks.event_table import EventTable
@@ -41,7 +41,7 @@ def _distinct_lines(feed: DataFrame) -> DataFrame:
 
 
 def _of_logs_in(feed: DataFrame, lines: DataFrame) -> DataFrame:
-    return lookup(lines, feed.select("log_id").distinct(), ["log_id"], block_of(), "left_semi")
+    return where_in(lines, "log_id", feed, block_of())
 
 
 class StoredLogs:
@@ -103,8 +103,7 @@ class StoredStageTotals:
             .join(feed, _LINE_KEY, "left_anti")
             .unionByName(stages.completions(feed, "accumulables").dropDuplicates(_LINE_KEY))
         )
-        touched = feed.select("log_id").distinct()
-        old = self.totals().join(touched, "log_id", "left_semi").selectExpr("*", "true AS was")
+        old = self._table.read_groups(of=feed).selectExpr("*", "true AS was")
         new = stages.stage_report(completed).selectExpr("*", "false AS was")
         changes = materialize(
             old.unionByName(new)

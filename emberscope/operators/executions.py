@@ -15,7 +15,6 @@ from emberscope.operators.attribution import (
     owned_groups,
 )
 from emberscope.operators.spans import IS_START, MARKERS
-from emberscope.operators.stages import metric_totals
 from emberscope.plans.ordered import interval_overlap
 from emberscope.plans.staging import materialize
 from emberscope.schema import JOB_START, STAGE_COMPLETED, TASK_END, is_event
@@ -47,7 +46,14 @@ def _named_executions(totals: DataFrame) -> DataFrame:
 def execution_stage_totals(logs: DataFrame) -> DataFrame:
     """The total of each stage metric per execution; work outside SQL has a null id."""
     events = read_events(logs, [JOB_START, STAGE_COMPLETED], [*OWNER_COLUMNS, "accumulables"])
-    return metric_totals(owned(materialize(events), STAGE_COMPLETED), EXECUTION)
+    entries = (
+        events.selectExpr("*", "explode_outer(accumulables) AS entry")
+        .where(f"entry IS NOT NULL OR {is_event(JOB_START)}")
+        .select("*", "entry.name", "entry.value")
+    )
+    total = F.expr("sum(value) AS value")
+    stages = owned_groups(entries, STAGE_COMPLETED, ["name"], total)
+    return stages.groupBy(*EXECUTION, "name").agg(total)
 
 
 def execution_costs(logs: DataFrame) -> DataFrame:

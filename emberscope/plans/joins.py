@@ -11,6 +11,7 @@ from pyspark.sql.types import NumericType
 from emberscope.plans.staging import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+MOST_LISTED_VALUES = 1000
 
 
 def join_null_safe(
@@ -53,6 +54,18 @@ def lookup(
     return join_null_safe(salted, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def where_in(rows: DataFrame, column: str, of: DataFrame, salt: Column) -> DataFrame:
+    """The rows whose ``column`` has one of the non-null values that it has in ``of``.
+
+    A few values become a filter, which reaches the scan. Many become a :func:`lookup`.
+    """
+    values = of.select(column).dropna().distinct()
+    listed = [value for (value,) in values.take(MOST_LISTED_VALUES + 1)]
+    if len(listed) <= MOST_LISTED_VALUES:
+        return rows.where(F.col(column).isin(listed))
+    return lookup(rows, values, [column], salt, "left_semi")
+
+
 def hash_salt(*columns: str) -> Column:
     """A salt for rows that have no natural blocks."""
     return F.pmod(F.xxhash64(*columns), F.lit(4096))

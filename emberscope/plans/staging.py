@@ -35,6 +35,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, as Parquet: for bulky rows of which some readers need little."""
+    folder = scratch_folder(rows.sparkSession, "staged")
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by ``keys`` over all cores, for rows that are small but costly to handle.
 

@@ -11,12 +11,14 @@ def get_session(local_cores: int | None = None, memory: str = "6g") -> SparkSess
         SparkSession.builder.appName("emberscope")
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     if local_cores:
         builder = (
             builder.master(f"local[{local_cores}]")
             .config("spark.driver.memory", memory)
+            .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
             .config("spark.ui.showConsoleProgress", "false")
         )
     spark = builder.getOrCreate()

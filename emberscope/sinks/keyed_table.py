@@ -14,13 +14,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberscope import storage
-from emberscope.plans.joins import fits_broadcast, hash_salt, join_null_safe, lookup
+from emberscope.plans.joins import fits_broadcast, hash_salt, join_null_safe, lookup, where_in
 
-CHANGES_PER_SNAPSHOT = 16
+CHANGES_PER_COMPACTION = 16
+REWRITE_SHARE = 0.25
 
 
 class KeyedTable:
-    """A table at ``folder`` with one row per ``key``; null is a key value like any other."""
+    """A table at ``folder`` with one row per ``key``; null is a key value like any other.
+
+    The first key column names a row's *group*, such as its log.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
         self.spark = spark
@@ -37,16 +41,15 @@ class KeyedTable:
         """The current rows, optionally with the ``_version`` that last changed each."""
         live = self._live_folders()
         rows = self._scan(live[:1])
-        if len(live) > 1:
-            changes = self._scan(live[1:])
-            newest = F.max("_version").over(Window.partitionBy(*self.key))
-            current = changes.withColumn("_newest", newest).where(
-                "_version = _newest AND NOT _removed"
-            )
-            unchanged = self._without(rows, changes.select(*self.key))
-            rows = unchanged.unionByName(current.drop("_newest"))
+        if changes := live[1:]:
+            unchanged = self._without(rows, self._scan(changes).select(*self.key))
+            rows = unchanged.unionByName(self._newest(changes).where("NOT _removed"))
         return rows.drop("_removed") if with_version else rows.drop("_removed", "_version")
 
+    def read_groups(self, of: DataFrame) -> DataFrame:
+        """The current rows of the groups that occur in another DataFrame."""
+        return where_in(self.read(), self.key[0], of, hash_salt(*self.key))
+
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
         """In one change, insert or replace ``rows`` and take out the keys of ``removed``.
 
@@ -59,9 +62,8 @@ class KeyedTable:
             change = change.unionByName(marks, allowMissingColumns=True)
         change = change.selectExpr("*", f"{version}L AS _version")
         written = self._publish(change, version, "changes" if version > 1 else "snapshot")
-        if len(self._live_folders()) > CHANGES_PER_SNAPSHOT:
-            whole = self.read(with_version=True).selectExpr("*", "false AS _removed")
-            self._publish(whole, version, "snapshot")
+        if sum("-changes-" in name for name in self._live_folders()) >= CHANGES_PER_COMPACTION:
+            self._compact(version)
         return self._scan([written]).where("NOT _removed").drop("_removed", "_version")
 
     def replace(self, old: DataFrame, new: DataFrame) -> None:
@@ -74,6 +76,13 @@ class KeyedTable:
         names = set(storage.list_names(self.spark, self.folder, "[0-9]*"))
         return [f"{self.folder}/{name}" for name in sorted(names - set(self._live_folders()))]
 
+    def _newest(self, changes: Sequence[str]) -> DataFrame:
+        rows = self._scan(changes)
+        if len(changes) == 1:
+            return rows
+        newest = F.max("_version").over(Window.partitionBy(*self.key))
+        return rows.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
+
     def _without(self, snapshot: DataFrame, keys: DataFrame) -> DataFrame:
         """Take ``keys`` out of the snapshot, shuffling at most the groups that they touch."""
         if fits_broadcast(keys):
@@ -85,6 +94,17 @@ class KeyedTable:
         )
         return untouched.unionByName(join_null_safe(touched, keys, self.key, "left_anti"))
 
+    def _compact(self, version: int) -> None:
+        """Merge the changes into one folder, or into a new snapshot once they are large."""
+        snapshot, *changes = self._live_folders()
+        if self._scan(changes).count() < REWRITE_SHARE * self._scan([snapshot]).count():
+            rows, kind = self._newest(changes), "merged"
+        else:
+            rows, kind = self.read(True).selectExpr("*", "false AS _removed"), "snapshot"
+        # In key order, so that a read of a few groups skips most of the files' row groups.
+        ordered = rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
+        self._publish(ordered, version, kind)
+
     def _publish(self, rows: DataFrame, version: int, kind: str) -> str:
         name = f"{version:010d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder}/{name}")
@@ -92,10 +112,12 @@ class KeyedTable:
         return name
 
     def _live_folders(self) -> list[str]:
-        """The last snapshot and the changes after it."""
-        names = storage.list_names(self.spark, f"{self.folder}/_finished")
-        snapshots = [place for place, name in enumerate(names) if "-snapshot-" in name]
-        return names[snapshots[-1] :] if snapshots else []
+        """The last snapshot, followed by the folders that hold the changes since."""
+        live: list[str] = []
+        for name in storage.list_names(self.spark, f"{self.folder}/_finished"):
+            still_needed = {"changes": live, "merged": live[:1], "snapshot": []}
+            live = [*still_needed[name.split("-")[1]], name]
+        return live
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, _version bigint, _removed boolean"

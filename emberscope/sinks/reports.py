@@ -12,7 +12,7 @@ from emberscope.functions.delimited import SEPARATOR, quoted
 from emberscope.functions.numbers import number_text
 from emberscope.operators.matrices import Matrices
 from emberscope.schema import TASK_REPORT_HEADINGS, column_name
-from emberscope.sinks.text_files import Layout, part_of, write_text_files
+from emberscope.sinks.text_files import Layout, part_of, refuse_existing, write_text_files
 
 _TASK_HEADINGS = ("Stage ID", "Stage Attempt ID", "Task ID", *TASK_REPORT_HEADINGS)
 _HEADERS = {"stage": "Name|value", "task": SEPARATOR.join(_TASK_HEADINGS), "elapse": "elapse"}
@@ -58,7 +58,12 @@ def write_reports(
     A unit without lines gets a file with only the header. ``folder`` gives a report's place
     from the unit's columns and the ``kind``. Returns the files with their ``data_rows``.
     """
-    by, order = [*units.columns, "kind", "part"], ["name", "position"]
+    layout = Layout(
+        by=[*units.columns, "kind", "part"],
+        path=lambda file: f"{folder(file)}/part-{file['part']:05d}.csv",
+        order=["name", "position"],
+        header=lambda file: _HEADERS[file["kind"]],
+    )
     rows = units.selectExpr(
         "*",
         f"explode(array({', '.join(map(repr, lines))})) AS kind",
@@ -66,17 +71,14 @@ def write_reports(
         "string(NULL) AS name",
         "bigint(NULL) AS position",
     )
+    if not replace:
+        # Every report has a first part, so the lines need not be computed for this.
+        refuse_existing(rows, output, layout)
     for kind, content in lines.items():
-        present = [column for column in (*by, *order, "text") if column in content.columns]
+        present = [name for name in (*layout.by, *layout.order, "text") if name in content.columns]
         labelled = content.selectExpr(f"'{kind}' AS kind", *present)
         rows = rows.unionByName(labelled, allowMissingColumns=True)
-    layout = Layout(
-        by,
-        path=lambda file: f"{folder(file)}/part-{file['part']:05d}.csv",
-        order=order,
-        header=lambda file: _HEADERS[file["kind"]],
-    )
-    return write_text_files(rows.fillna(0, ["part"]), output, layout, replace)
+    return write_text_files(rows.fillna(0, ["part"]), output, layout, replace=True)
 
 
 def write_matrices(matrices: Matrices, output: str, path: Callable[[dict], str]) -> None:

@@ -139,22 +139,27 @@ def _existing(
         yield pa.record_batch({"path": pa.array(taken, pa.string())})
 
 
+def refuse_existing(rows: DataFrame, folder: str, layout: Layout) -> None:
+    """Raise ``FileExistsError`` if the file of one of the rows is already in ``folder``."""
+    spark = rows.sparkSession
+    if storage.exists(spark, folder):
+        check = partial(_existing, uri=storage.qualified(spark, folder), layout=layout)
+        if taken := rows.select(*layout.by).distinct().mapInArrow(check, "path string").first():
+            raise FileExistsError(f"{taken.path} already exists")
+
+
 def write_text_files(
     rows: DataFrame, folder: str, layout: Layout, replace: bool = False
 ) -> DataFrame:
     """Write ``rows`` under ``folder``; return each file's keys, ``uri`` and ``data_rows``.
 
-    Unless ``replace`` is set, ``FileExistsError`` is raised before anything is written if
-    one of the files is already there. Other files in the folder are never touched.
+    Unless ``replace`` is set, nothing is written if one of the files is already there.
+    Other files in the folder are never touched.
     """
-    spark, files = rows.sparkSession, rows.selectExpr(*layout.by)
-    uri = storage.qualified(spark, folder)
-    if not replace and storage.exists(spark, uri):
-        check = partial(_existing, uri=uri, layout=layout)
-        if taken := files.distinct().mapInArrow(check, "path string").first():
-            raise FileExistsError(f"{taken.path} already exists")
-    storage.create_folder(spark, uri)
-
+    if not replace:
+        refuse_existing(rows, folder, layout)
+    storage.create_folder(rows.sparkSession, folder)
+    uri, files = storage.qualified(rows.sparkSession, folder), rows.selectExpr(*layout.by)
     receipt = StructType(list(files.schema)).add("uri", "string").add("data_rows", "long")
     write = partial(_write_sorted, uri=uri, layout=layout, receipt=to_arrow_schema(receipt))
     return materialize(

@@ -16,7 +16,7 @@ from emberscope import storage
 from emberscope.functions import paths
 from emberscope.plans.joins import lookup
 from emberscope.plans.ordered import block_of
-from emberscope.plans.staging import materialize
+from emberscope.plans.staging import stage_as_table
 from emberscope.sources.archives import ROLLING_FILE, rolling_logs
 from emberscope.sources.codecs import decoded_lines
 
@@ -66,7 +66,7 @@ def _numbered_lines(spark: SparkSession, folder: str, name: Column, skip: str =
         scan = scan.where(~F.col("_metadata.file_path").rlike(skip))
     split = ["file_path", "file_block_start"]
     # Row ids belong to one scan, so the scan is kept rather than repeated.
-    rows = materialize(
+    rows = stage_as_table(
         scan.selectExpr(
             *(f"_metadata.{key}" for key in split),
             "monotonically_increasing_id() AS row_id",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from emberscope.functions import delimited, numbers, paths
 from emberscope.functions.names import DEFAULT_MARKER, ascii_lower, report_label
+from emberscope.plans.ordered import block_of
 from emberscope.schema import SHUFFLE_READ, SHUFFLE_WRITE, TASK_SUMMARY, column_name
 
 _TASK_COLUMNS = [column_name(heading) for heading in (*SHUFFLE_READ, *SHUFFLE_WRITE, *TASK_SUMMARY)]
@@ -26,15 +27,15 @@ def reports_of_kind(files: DataFrame, kind: str) -> DataFrame:
     return reports.withColumn("label", report_label("path"))
 
 
-def _csv_rows(files: DataFrame, *keep: str) -> DataFrame:
+def _csv_lines(files: DataFrame, *keep: str) -> DataFrame:
     lines = F.posexplode(delimited.non_empty_lines("content")).alias("row_no", "line")
-    rows = files.select(*keep, lines).where("row_no > 0")
-    return rows.withColumn("cells", delimited.split_cells("line"))
+    return files.select(*keep, lines).where("row_no > 0")
 
 
 def name_value_rows(files: DataFrame) -> DataFrame:
     """``path``, ``name`` and ``text``: the first two cells of every row below the header."""
-    return _csv_rows(files, "path").select(
+    rows = _csv_lines(files, "path").withColumn("cells", delimited.split_cells("line"))
+    return rows.select(
         "path", delimited.cell("cells", 0).alias("name"), delimited.cell("cells", 1).alias("text")
     )
 
@@ -58,7 +59,10 @@ def task_report_rows(files: DataFrame) -> DataFrame:
         .withColumn("places", F.expr(f"array({places})"))
     )
     rows = (
-        _csv_rows(reports, "path", "label", "places")
+        _csv_lines(reports, "path", "label", "places")
+        # One report can hold the tasks of a huge log.
+        .repartition("path", block_of("row_no"))
+        .withColumn("cells", delimited.split_cells("line"))
         .withColumn("texts", F.transform("places", lambda place: delimited.cell("cells", place)))
         .withColumn("integers", F.transform("texts", numbers.whole_number))
     )

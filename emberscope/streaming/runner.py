@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from emberscope.plans.joins import hash_salt, lookup
 from emberscope.plans.staging import materialize
 from emberscope.session import set_if_unset
 from emberscope.sinks.keyed_table import KeyedTable
@@ -84,7 +83,7 @@ class Monitor:
         def store(changed: DataFrame, _batch_id: int) -> None:
             stored = summaries.upsert(changed)
             if self.report:
-                self._update_report(summaries, result, stored.select("log_id").distinct())
+                self._update_report(summaries, result, stored)
 
         writer = self.summary.apply(feed).writeStream.outputMode("update").foreachBatch(store)
         return start_stream(spark, writer, folder, every)
@@ -98,12 +97,9 @@ class Monitor:
         result = (self.report or self.summary).table(spark, f"{folder}/result")
         return self.summary.table(spark, f"{folder}/summary") if self.report else result, result
 
-    def _update_report(self, summaries: KeyedTable, report: KeyedTable, logs: DataFrame) -> None:
+    def _update_report(self, summaries: KeyedTable, report: KeyedTable, changed: DataFrame) -> None:
         if not report.version():
             report.upsert(self.report.apply(summaries.read()))
             return
-        old, source = (
-            materialize(lookup(table.read(), logs, ["log_id"], hash_salt(*table.key), "left_semi"))
-            for table in (report, summaries)
-        )
-        report.replace(old, materialize(self.report.apply(source)))
+        new = self.report.apply(summaries.read_groups(of=changed))
+        report.replace(materialize(report.read_groups(of=changed)), materialize(new))

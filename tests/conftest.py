@@ -1,16 +1,13 @@
-"""A shared Spark session, the sample tables, and limits small enough for tests to cross."""
+"""A shared Spark session, and the sample and odd tables."""
 
 import os
 from pathlib import Path
 
 import pytest
 
-from emberscope.operators import critical_path, matrices
-from emberscope.plans import graphs, joins, medians, neighbours, ordered
 from emberscope.session import get_session
-from emberscope.sinks import keyed_table, text_files
-from emberscope.sources import codecs
 from tests import odd_tables
+from tests.limits import shrunk_limits
 
 
 @pytest.fixture(scope="session")
@@ -35,36 +32,6 @@ def odd_dir(tmp_path_factory) -> Path:
 
 
 @pytest.fixture
-def settings(spark):
-    """Change session settings for one test."""
-    earlier = {}
-
-    def change(name, value):
-        earlier.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-
-@pytest.fixture
-def tiny_limits(monkeypatch, settings):
-    """Make small inputs take the paths that only huge groups take in production."""
-    monkeypatch.setattr(ordered, "BLOCK_BITS", 2)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(medians, "LARGEST_SORTED_GROUP", 3)
-    monkeypatch.setattr(matrices, "SHEET_COLUMNS", 3)
-    monkeypatch.setattr(critical_path, "STAGES_PER_BLOCK", 4)
-    monkeypatch.setattr(graphs, "EDGES_PER_PIECE", 12)
-    monkeypatch.setattr(graphs, "NODES_PER_PIECE", 25)
-    monkeypatch.setattr(neighbours, "POINTS_PER_CELL", 40)
-    monkeypatch.setattr(neighbours, "POINTS_PER_LEAF", 4)
-    monkeypatch.setattr(text_files, "LINES_PER_PART", 5)
-    monkeypatch.setattr(keyed_table, "CHANGES_PER_SNAPSHOT", 2)
-    monkeypatch.setattr(codecs, "CHUNK_BYTES", 64)
-    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+def tiny_limits(spark):
+    with shrunk_limits(spark):
+        yield

@@ -11,6 +11,7 @@ from emberscope.sinks.log_files import write_log_files
 from emberscope.sources import folders
 from emberscope.sources.archives import inspect_lz4
 from tests.builders import BOM, as_bytes, files, log_lines, lz4_block, lz4_file, zstd_file
+from tests.limits import settings
 from tests.results import listed_aside, rows
 
 LINES = ["first", "", "größe 数 😀" * 20, "first", " spaced "]
@@ -83,12 +84,12 @@ def test_rolling_files_join_in_numeric_order(spark, tmp_path, tiny_limits):
 
 
 @pytest.mark.parametrize("split_bytes", [150, 1_000_000])
-def test_plain_logs_come_back_unchanged(spark, tmp_path, tiny_limits, settings, split_bytes):
+def test_plain_logs_come_back_unchanged(spark, tmp_path, tiny_limits, split_bytes):
     logs = {"long": LINES * 13, "_a b+%/é.1": ["x"], "": [""], "marked": [BOM + "x"] * 6}
     logs["数" * 80] = LINES * 2
     write_log_files(log_lines(spark, **logs), tmp_path)
-    settings("spark.sql.files.maxPartitionBytes", split_bytes)
-    assert rows(folders.read_plain_logs(spark, tmp_path)) == numbered(**logs)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert rows(folders.read_plain_logs(spark, tmp_path)) == numbered(**logs)
 
 
 def test_a_history_folder_may_mix_all_formats(spark, tmp_path):

@@ -10,6 +10,7 @@ from emberscope.plans import joins, ordered, staging
 from emberscope.sinks.event_table import EventTable
 from emberscope.sources.tables import read_table
 from tests.builders import SMALL_LOG, log_lines
+from tests.limits import settings
 from tests.results import rows
 
 
@@ -46,20 +47,23 @@ def test_daily_leaders_are_chosen_before_the_shuffle(spark, data_dir, plan_of):
     assert "10, Partial" in plan_of(executions.top_shuffle_executions(logs))
 
 
-def test_stored_events_are_pruned_by_type_and_not_parsed_again(spark, tmp_path, settings, plan_of):
-    settings("spark.sql.maxMetadataStringLength", 1000)
+def test_stored_events_are_pruned_by_type_and_not_parsed_again(spark, tmp_path, plan_of):
     table = EventTable(spark, tmp_path)
     table.load(log_lines(spark, a=SMALL_LOG))
-    plan = plan_of(stages.stage_report(table.events()))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = plan_of(stages.stage_report(table.events()))
     assert "from_json" not in plan
     assert "= stage)" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
 
 
 @pytest.fixture
-def one_hot_key(spark, settings):
-    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    settings("spark.sql.shuffle.partitions", 16)
-    return spark.range(30_000).selectExpr("if(id < 10000, NULL, id div 10) AS key", "id AS line_no")
+def one_hot_key(spark):
+    sixteen_tasks = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": 16,
+    }
+    with settings(spark, sixteen_tasks):
+        yield spark.range(30_000).selectExpr("if(id < 10000, NULL, id div 10) key", "id line_no")
 
 
 def largest_share(frame) -> float:

@@ -1,19 +1,44 @@
 """Each query against the same result stated in plain SQL and run by DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from emberscope.queries import all_queries, has_plain_sql, plain_sql
+from tests.limits import shrunk_limits
 from tests.results import assert_matches_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if has_plain_sql(name)}
 
 
+def compare_selected(request, spark, folder) -> dict[str, Future]:
+    """Run the comparisons side by side, since small Spark jobs leave most cores idle."""
+
+    def compare(name):
+        return assert_matches_sql(QUERIES[name](spark, str(folder)), plain_sql(name), folder)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_comparisons(request, spark, data_dir):
+    return compare_selected(request, spark, data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def odd_comparisons(request, spark, odd_dir):
+    with shrunk_limits(spark):
+        return compare_selected(request, spark, odd_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_tables(spark, data_dir, name):
-    folder = data_dir / "sf0.001"
-    assert_matches_sql(QUERIES[name](spark, str(folder)), plain_sql(name), folder)
+def test_on_sample_tables(sample_comparisons, name):
+    assert sample_comparisons[name].result() > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows_with_every_group_split(spark, odd_dir, tiny_limits, name):
-    assert assert_matches_sql(QUERIES[name](spark, str(odd_dir)), plain_sql(name), odd_dir) > 0
+def test_on_odd_rows_with_every_group_split(odd_comparisons, name):
+    assert odd_comparisons[name].result() > 0

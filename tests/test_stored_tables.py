@@ -11,10 +11,12 @@ from tests.builders import SMALL_LOG, as_bytes, files, log_lines, lz4_file, stag
 from tests.results import rows, written
 
 
-def test_a_keyed_table_follows_a_dictionary(spark, tmp_path, tiny_limits):
+@pytest.mark.parametrize(("bulk", "compacted_to"), [(0, "snapshot"), (50, "merged")])
+def test_a_keyed_table_follows_a_dictionary(spark, tmp_path, tiny_limits, bulk, compacted_to):
     table, model = KeyedTable(spark, tmp_path, "k string, v int", ["k"]), {}
     assert table.read().isEmpty()
-    changes = [({"a": 1, None: 2}, []), ({None: 3, "b": 4}, ["a"]), ({"a": 5}, [None]), ({}, ["b"])]
+    first = {"a": 1, None: 2} | {str(number): number for number in range(bulk)}
+    changes = [(first, []), ({None: 3, "b": 4}, ["a"]), ({"a": 5}, [None]), ({}, ["b"])]
     for upserts, removals in changes:
         table.upsert(
             spark.createDataFrame(list(upserts.items()), table.schema),
@@ -24,6 +26,7 @@ def test_a_keyed_table_follows_a_dictionary(spark, tmp_path, tiny_limits):
         assert rows(table.read()) == set(model.items())
     assert table.version() == 4
     assert len(table.unused_folders()) == 3
+    assert list(tmp_path.glob(f"*3-{compacted_to}-*"))
 
 
 def test_loading_a_log_again_replaces_only_that_log(spark, tmp_path):
