@@ -1,5 +1,7 @@
 """Tables that are loaded, merged and refreshed, including after a failed run."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -11,8 +13,10 @@ from tests.builders import SMALL_LOG, as_bytes, files, log_lines, lz4_file, stag
 from tests.results import rows, written
 
 
-@pytest.mark.parametrize(("bulk", "compacted_to"), [(0, "snapshot"), (50, "merged")])
-def test_a_keyed_table_follows_a_dictionary(spark, tmp_path, tiny_limits, bulk, compacted_to):
+@pytest.mark.parametrize(
+    ("bulk", "compacted_to", "unused"), [(0, "snapshot", [1, 2, 3]), (50, "merged", [2, 3])]
+)
+def test_a_keyed_table_follows_a_dictionary(spark, tmp_path, tiny_limits, bulk, compacted_to, unused):
     table, model = KeyedTable(spark, tmp_path, "k string, v int", ["k"]), {}
     assert table.read().isEmpty()
     first = {"a": 1, None: 2} | {str(number): number for number in range(bulk)}
@@ -25,7 +29,7 @@ def test_a_keyed_table_follows_a_dictionary(spark, tmp_path, tiny_limits, bulk,
         model = {key: value for key, value in (model | upserts).items() if key not in removals}
         assert rows(table.read()) == set(model.items())
     assert table.version() == 4
-    assert len(table.unused_folders()) == 3
+    assert [int(Path(folder).name.split("-")[0]) for folder in table.unused_folders()] == unused
     assert list(tmp_path.glob(f"*3-{compacted_to}-*"))
 
 
