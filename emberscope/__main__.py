@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from emberscope.jobs import (
@@ -19,6 +20,7 @@ from emberscope.jobs import (
     stored_tables,
     udf_reports,
 )
+from emberscope.jobs.arguments import require_choice
 from emberscope.queries import all_queries
 from emberscope.session import get_session
 
@@ -26,8 +28,7 @@ from emberscope.session import get_session
 def run_query(spark: SparkSession, tables: str, output: str, name: str = "execution_costs") -> None:
     """Run a named query on a folder of tables, and store its result as Parquet."""
     queries = all_queries()
-    if name not in queries:
-        raise ValueError(f"name must be one of {sorted(queries)}, not {name!r}")
+    require_choice("name", name, queries)
     queries[name](spark, tables).write.parquet(output)
 
 
@@ -60,9 +61,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for job in COMMANDS:
         about = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about
-        )
+        summary = about.splitlines()[0].split("; return")[0].rstrip(".")
+        name = job.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=summary, description=about)
         command.set_defaults(job=job)
         _, source, output, *options = inspect.signature(job).parameters.values()
         command.add_argument(source.name, help="a file, a folder or a glob")
@@ -81,7 +82,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     arguments = vars(_parser().parse_args(argv))
     job, local_cores = arguments.pop("job"), arguments.pop("local")
-    job(get_session(local_cores), **arguments)
+    try:
+        job(get_session(local_cores), **arguments)
+    except (ValueError, FileExistsError, AnalysisException) as error:
+        raise SystemExit(f"emberscope: {error}") from error
 
 
 if __name__ == "__main__":

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -32,13 +31,6 @@ def tagged_name(execution_id: Column | str, description: Column | str) -> Column
 NAMINGS = {"default": default_name, "tagged": tagged_name}
 
 
-def naming_function(naming: str) -> Callable[[Column | str, Column | str], Column]:
-    """The function behind a naming mode."""
-    if naming not in NAMINGS:
-        raise ValueError(f"naming must be one of {sorted(NAMINGS)}, not {naming!r}")
-    return NAMINGS[naming]
-
-
 def query_tag(description: Column | str) -> Column:
     """The description, without double quotes, up to its first white space or pipe."""
     return F.translate(F.regexp_extract(_or_empty(description), r"\A[^\s|]*", 0), '"', "")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,12 @@ def require(source: Source | None, output: str | None) -> None:
         raise ValueError("an output folder is required")
 
 
+def require_choice(option: str, value: str, choices: Collection[str]) -> None:
+    """Reject a mistyped option before any work is done."""
+    if value not in choices:
+        raise ValueError(f"{option} must be one of {sorted(choices)}, not {value!r}")
+
+
 def load(
     spark: SparkSession, source: Source, reader: Callable[[SparkSession, str], DataFrame]
 ) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from emberscope.functions.names import NAMINGS
 from emberscope.jobs.archives import report_damaged
-from emberscope.jobs.arguments import Source, load, require
+from emberscope.jobs.arguments import Source, load, require, require_choice
 from emberscope.jobs.execution_reports import analyze_executions
 from emberscope.operators import comparisons
 from emberscope.operators.matrices import Matrices
@@ -30,6 +31,7 @@ def compare_queries(
     The rows are the stage metrics or, with ``elapsed``, the summed stage time alone.
     """
     require(logs, output)
+    require_choice("naming", naming, NAMINGS)
     compare = comparisons.elapsed_matrices if elapsed else comparisons.stage_matrices
     matrices = compare(load(spark, logs, read_logs), naming)
     write_matrices(matrices, output, lambda file: f"{safe_name(file['log_id'])}/{name}")

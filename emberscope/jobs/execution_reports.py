@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberscope.jobs.arguments import Source, load, report_aside, require
+from emberscope.functions.names import NAMINGS
+from emberscope.jobs.arguments import Source, load, report_aside, require, require_choice
 from emberscope.operators.attribution import OWNER_COLUMNS, events_by_owner
 from emberscope.operators.spans import MARKERS, NAME_COLUMNS, events_by_span
 from emberscope.operators.stages import metric_totals
@@ -82,8 +83,8 @@ def analyze_executions(
     empty reports. An existing report is never overwritten.
     """
     require(logs, output)
-    if assign not in ASSIGNMENTS:
-        raise ValueError(f"assign must be one of {sorted(ASSIGNMENTS)}, not {assign!r}")
+    require_choice("naming", naming, NAMINGS)
+    require_choice("assign", assign, ASSIGNMENTS)
     events = materialize(ASSIGNMENTS[assign](_report_events(load(spark, logs, read_logs)), naming))
     executions = materialize(
         events.groupBy(*_UNIT).agg(

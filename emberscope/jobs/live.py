@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from emberscope.jobs.arguments import Source, load, require
+from emberscope.jobs.arguments import Source, load, require, require_choice
 from emberscope.sources.tables import read_feed
 from emberscope.streaming.ingest import ingest_logs
 from emberscope.streaming.monitors import MONITORS
@@ -20,6 +20,5 @@ def follow_feed(
     """
     require(feed, output)
     streams = {"events": ingest_logs} | {name: monitor.start for name, monitor in MONITORS.items()}
-    if table not in streams:
-        raise ValueError(f"table must be one of {sorted(streams)}, not {table!r}")
+    require_choice("table", table, streams)
     streams[table](load(spark, feed, read_feed), output, every).awaitTermination()

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberscope.jobs.arguments import Source, load, report_aside, require
+from emberscope.functions.names import NAMINGS
+from emberscope.jobs.arguments import Source, load, report_aside, require, require_choice
 from emberscope.operators.comparisons import split_log_matrices, split_log_totals
 from emberscope.operators.matrices import Matrices
 from emberscope.operators.spans import lines_by_span
@@ -55,6 +56,7 @@ def split_logs_by_execution(
     not. An existing file is never overwritten.
     """
     require(logs, output)
+    require_choice("naming", naming, NAMINGS)
     spans = lines_by_span(load(spark, logs, read_logs), naming).withColumn(
         "file_name", F.expr("concat('single_event', ordinal, '_', execution_name, '.txt')")
     )

@@ -73,18 +73,20 @@ def cost_rollup(logs: DataFrame) -> DataFrame:
         ["user_name", "app_name", "finish_time", "executor_run_time", "executor_cpu_time"],
     )
     is_task = is_event(TASK_END)
-    # An application start is a group of its own, which keeps the tasks in a hash aggregate.
+    # Application starts form groups of their own, which keeps the tasks in a hash aggregate.
     per_day = events.groupBy(
         "log_id",
         F.when(F.expr("finish_time > 0"), utc_day("finish_time")).alias("day"),
-        F.expr(f"if({is_task}, NULL, struct(line_no, user_name, app_name)) AS start"),
+        F.expr(f"if({is_task}, NULL, struct(user_name, app_name)) AS start"),
     ).agg(
+        F.expr("min(line_no) AS first_line"),
         F.expr("count(*) AS tasks"),
         F.expr("sum(CAST(coalesce(executor_run_time, 0) AS decimal(20,0))) AS run_ms"),
         F.expr("sum(double(coalesce(executor_cpu_time, 0))) AS cpu_ns"),
     )
+    first_start = F.expr("min_by(start, if(start IS NULL, NULL, first_line))")
     charged = (
-        per_day.withColumn("first_start", F.min("start").over(Window.partitionBy("log_id")))
+        per_day.withColumn("first_start", first_start.over(Window.partitionBy("log_id")))
         .where("start IS NULL")
         .select("*", "first_start.user_name", "first_start.app_name")
     )

@@ -56,7 +56,7 @@ def place_in_spans(events: DataFrame, **from_start: Column) -> DataFrame:
 
 def execution_name(naming: str = "default") -> Column:
     """The name that a Start gives its execution."""
-    return names.naming_function(naming)("execution_id", "description")
+    return names.NAMINGS[naming]("execution_id", "description")
 
 
 def events_by_span(events: DataFrame, naming: str = "default") -> DataFrame:

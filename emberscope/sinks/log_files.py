@@ -19,7 +19,8 @@ def write_lines(
         return f"{path(file)}.part-{file['part']}" if file["part"] else path(file)
 
     rows = lines.withColumns({"part": part_of(position), "text": F.expr("line")})
-    return write_text_files(rows, folder, Layout([*by, "part"], part_path, ["line_no"]))
+    layout = Layout([*by, "part"], part_path, ["line_no"], protect_bom=True)
+    return write_text_files(rows, folder, layout)
 
 
 def write_log_files(lines: DataFrame, folder: str) -> DataFrame:

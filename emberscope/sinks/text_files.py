@@ -43,7 +43,8 @@ class Layout:
     """How rows with a ``text`` become files. A null text writes no line but makes its file.
 
     The non-null columns ``by`` identify a file, and ``order`` sorts its lines. ``path`` and
-    ``header`` are called once per file, with a dict of its ``by`` values.
+    ``header`` are called once per file, with a dict of its ``by`` values. Line readers drop a
+    byte order mark at the start of a file; ``protect_bom`` doubles one that belongs to a line.
     """
 
     by: Sequence[str]
@@ -51,6 +52,7 @@ class Layout:
     order: Sequence[str] = ()
     header: Callable[[dict], str] | None = None
     line_end: str = "\n"
+    protect_bom: bool = False
 
 
 def _encoded(text: str) -> str:
@@ -116,8 +118,7 @@ def _write_sorted(
             if layout.header:
                 draft.write(f"{layout.header(file)}\n".encode())
             for _, lines, content in pieces:
-                # Readers drop one byte order mark, so a text that begins with one needs two.
-                if content[:3] == BOM_UTF8 and draft.tell() == 0:
+                if layout.protect_bom and content[:3] == BOM_UTF8 and draft.tell() == 0:
                     draft.write(BOM_UTF8)
                 draft.write(content)
                 rows += lines

@@ -23,6 +23,7 @@ from emberscope.sources.codecs import decoded_lines
 _LOG = logging.getLogger(__name__)
 
 _COMPRESSED = r"\.(lz4|zstd)(?:\.inprogress|\.compact)?\z"
+_OTHER_CODEC = r"\.(?:lzf|snappy)(?:\.inprogress|\.compact)?\z"
 _IN_ROLLING_FOLDER = r"/eventlog_v2_[^/]*/[^/]*\z"
 
 
@@ -123,8 +124,14 @@ def _refuse_shared_names(files: DataFrame) -> None:
 
 
 def read_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """``log_id``, ``line_no`` and ``line`` of any mix of plain, LZ4, Zstandard and rolling logs."""
+    """``log_id``, ``line_no`` and ``line`` of any mix of plain, LZ4, Zstandard and rolling logs.
+
+    A compressed file that is cut short, as that of a running application is, gives the lines
+    before the cut. Spark's other codecs are refused rather than read as broken lines.
+    """
     files = list_files(spark, folder).selectExpr("uri AS path", "uri")
+    if other := files.where(F.col("uri").rlike(_OTHER_CODEC)).first():
+        raise ValueError(f"{other.uri} is compressed with a codec that is not supported")
     _refuse_shared_names(files)
     codec = F.coalesce(
         F.nullif(F.regexp_extract("uri", _COMPRESSED, 1), F.lit("")), F.lit("plain")

@@ -114,6 +114,10 @@ def test_a_history_folder_may_mix_all_formats(spark, tmp_path):
     with pytest.raises(ValueError, match="two logs are named 'packed'"):
         folders.read_logs(spark, history)
 
+    (history / "old.lzf").write_bytes(TEXT)
+    with pytest.raises(ValueError, match="old.lzf is compressed with a codec"):
+        folders.read_logs(spark, history)
+
 
 LOGGED_APPLICATIONS = """
 import sys

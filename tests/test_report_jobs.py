@@ -9,6 +9,7 @@ from emberscope.jobs.log_reports import analyze_logs
 from emberscope.jobs.udf_reports import report_udf_usage
 from emberscope.operators.comparisons import span_matrices
 from tests.builders import (
+    BOM,
     SMALL_LOG,
     as_bytes,
     end,
@@ -203,7 +204,8 @@ def test_rule_matrices_are_the_same_from_files_and_from_logs(spark, tmp_path):
 
 def test_repair_copies_series_without_their_tails(spark, tmp_path):
     # A made-up series with junk after its rows.
-    damaged = b"Name|Value\r\na|1\r\n|\njunk|3\n|"
+    sound = BOM + "Name|Value\r\na|1\r\n"
+    damaged = f"{sound}|\njunk|3\n|".encode()
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "totalrun_--TAG_1.csv").write_bytes(damaged)
     (tmp_path / "in" / "other.csv").write_bytes(damaged)
@@ -211,7 +213,7 @@ def test_repair_copies_series_without_their_tails(spark, tmp_path):
     repaired = rule_reports.repair_rule_files(spark, tmp_path / "in", tmp_path / "out")
 
     assert rows(repaired, "dropped_lines") == {(3,)}
-    assert written(tmp_path / "out") == {"in/totalrun_--TAG_1.csv": "Name|Value\r\na|1\r\n"}
+    assert written(tmp_path / "out") == {"in/totalrun_--TAG_1.csv": sound}
     assert (tmp_path / "in" / "totalrun_--TAG_1.csv").read_bytes() == damaged
 
 
@@ -226,5 +228,7 @@ def test_command_line(spark, tmp_path):
     archive.write_bytes(lz4_file(as_bytes(SMALL_LOG)))
     main(["analyze-logs", str(archive), str(tmp_path / "reports"), "--no-stage"])
     assert written(tmp_path / "reports") == {"elapseapp/part-00000.csv": "elapse\n1450\n"}
+    with pytest.raises(SystemExit, match="already exists"):
+        main(["analyze-logs", str(archive), str(tmp_path / "reports")])
     main(["compare-from-lz4", str(archive), str(tmp_path / "matrices")])
     assert written(tmp_path / "matrices")["app.lz4/stage_metrics.csv"] == STAGE_MATRIX
