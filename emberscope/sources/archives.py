@@ -25,12 +25,8 @@ def inspect_lz4(files: DataFrame) -> DataFrame:
 
 
 def lz4_logs(files: DataFrame) -> DataFrame:
-    """Each archive as a log named by its path.
-
-    A file is decompressed by one task, which is fast. Its lines are then spread out, so
-    that the far slower parsing of a huge file is shared.
-    """
-    return lz4_lines(files).withColumnRenamed("path", "log_id").repartition("log_id", block_of())
+    """Each archive as a log named by its path."""
+    return lz4_lines(files).withColumnRenamed("path", "log_id")
 
 
 class RollingLogs(NamedTuple):

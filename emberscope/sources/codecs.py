@@ -1,4 +1,4 @@
-"""Decompressing log files inside tasks, a few megabytes at a time.
+"""Decompressing log files inside tasks, a megabyte at a time.
 
 Spark's readers cannot open the block framing of its own ``.lz4`` event logs, cannot read
 a file held in a table cell, and fail on a damaged file. These helpers do all three.
@@ -8,15 +8,19 @@ from __future__ import annotations
 
 import struct
 from codecs import BOM_UTF8
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from emberscope.plans.staging import spread
 from emberscope.storage import task_file_system
 
-CHUNK_BYTES = 4 * 1024 * 1024
+CHUNK_BYTES = 1024 * 1024
+LARGE_FILE_BYTES = 1024 * 1024
 
 # An LZ4 block header: magic text, method, body length, decoded length and checksum.
 _LZ4_HEADER = "<8sBiii"
@@ -108,84 +112,91 @@ def _whole_lines(file: dict) -> Iterator[bytes]:
 
     Text after the last LF is a line too, except in LZ4, whose blocks end in mid-line.
     """
-    unfinished: list[bytes] = []
+    held = bytearray()
+
+    def take() -> Iterator[bytes]:
+        if end := held.rfind(b"\n") + 1:
+            yield bytes(held[:end])
+            del held[:end]
+
     try:
         with _open(file) as source:
             for chunk in _CHUNK_READERS[file["codec"]](source):
-                head, line_feed, tail = chunk.rpartition(b"\n")
-                if line_feed:
-                    yield b"".join([*unfinished, head, line_feed])
-                    unfinished.clear()
-                unfinished.append(tail)
+                held.extend(chunk)
+                if len(held) >= CHUNK_BYTES and b"\n" in chunk:
+                    yield from take()
+        if held and not held.endswith(b"\n") and file["codec"] != "lz4":
+            held.extend(b"\n")
     except DamagedFile as damage:
         file["problem"] = str(damage)
-    else:
-        if any(unfinished) and file["codec"] != "lz4":
-            yield b"".join([*unfinished, b"\n"])
+    yield from take()
+
+
+def _passages(file: dict) -> Iterator[dict]:
+    earlier = 0
+    for piece in _whole_lines(file):
+        yield {"lines_before": earlier, "text": piece[:-1].decode("utf-8", "replace")}
+        earlier += piece.count(b"\n")
+
+
+def _summary(file: dict) -> Iterator[dict]:
+    lines = sum(piece.count(b"\n") for piece in _whole_lines(file))
+    yield {"lines": lines, "problem": file.get("problem")}
+
+
+def _per_file(
+    files: DataFrame, codec: Column, read: Callable[[dict], Iterator[dict]], **columns: str
+) -> DataFrame:
+    """The rows that ``read`` yields for each file, beside the file's own columns."""
+    schema = StructType(list(files.drop("content", "uri", "length", "modified_at").schema))
+    for name, sql_type in columns.items():
+        schema.add(name, sql_type)
+    arrow_schema = to_arrow_schema(schema)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, held = [], 0
+            for file in batch.to_pylist():
+                for row in read(file):
+                    rows.append(file | row)
+                    held += len(row.get("text", ""))
+                    if held >= CHUNK_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                        rows, held = [], 0
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-def _inputs(files: DataFrame, codec: Column) -> tuple[DataFrame, StructType]:
-    """The columns that tasks need, and the schema of those that are passed through."""
-    files = files.drop("modified_at")
-    return files.withColumn("codec", codec), files.drop("content", "uri").schema
+    return files.drop("modified_at").withColumn("codec", codec).mapInArrow(run, schema)
 
 
 def decoded_lines(files: DataFrame, codec: Column) -> DataFrame:
     """The ``line_no`` and ``line`` of each file, up to the point where it is damaged.
 
-    A file is given by its ``content`` or its ``uri``; its other columns are repeated on its
-    lines. ``codec`` is ``lz4``, ``zstd``, ``plain`` or ``text``, which is plain without a
-    leading byte order mark. Invalid UTF-8 becomes U+FFFD.
+    A file is given by its ``content``, or by its ``uri`` and, if it may be large, ``length``.
+    Its other columns are repeated on its lines. ``codec`` is ``lz4``, ``zstd``, ``plain`` or
+    ``text``, which is plain without a leading byte order mark. Invalid UTF-8 becomes U+FFFD.
+
+    Python only decompresses, into passages of whole lines. Those of a large file are then
+    spread over all tasks, which share the far slower work on the lines.
     """
-    inputs, passed = _inputs(files, codec)
-    names = passed.fieldNames()
-
-    def batch_of(source: pa.RecordBatch, rows: list, numbers: list, lines: list) -> pa.RecordBatch:
-        return (
-            source.select(names)
-            .take(pa.array(rows, pa.int64()))
-            .append_column("line_no", pa.array(numbers, pa.int64()))
-            .append_column("line", pa.array(lines, pa.string()))
-        )
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, numbers, lines, held = [], [], [], 0
-            for row in range(batch.num_rows):
-                seen = 0
-                for piece in _whole_lines(batch.slice(row, 1).to_pylist()[0]):
-                    found = piece[:-1].decode("utf-8", "replace").split("\n")
-                    rows += [row] * len(found)
-                    numbers += range(seen + 1, seen + len(found) + 1)
-                    lines += found
-                    seen += len(found)
-                    held += len(piece)
-                    if held >= CHUNK_BYTES:
-                        yield batch_of(batch, rows, numbers, lines)
-                        rows, numbers, lines, held = [], [], [], 0
-            yield batch_of(batch, rows, numbers, lines)
 
-    schema = StructType(list(passed)).add("line_no", "long").add("line", "string")
-    return inputs.mapInArrow(decode, schema)
+    def passages_of(some: DataFrame) -> DataFrame:
+        return _per_file(some, codec, _passages, lines_before="long", text="string")
+
+    if "content" in files.columns:
+        files = files.withColumn("length", F.expr("coalesce(length(content), 0)"))
+    if "length" in files.columns:
+        small = passages_of(files.where(f"length <= {LARGE_FILE_BYTES}"))
+        large = passages_of(files.where(f"length > {LARGE_FILE_BYTES}"))
+        passages = small.unionByName(spread(large, *large.drop("text").columns))
+    else:
+        passages = passages_of(files)
+    return passages.selectExpr("*", r"posexplode(split(text, '\n')) AS (place, line)").selectExpr(
+        *passages.drop("lines_before", "text").columns,
+        "lines_before + place + 1 AS line_no",
+        "line",
+    )
 
 
 def inspect_files(files: DataFrame, codec: Column) -> DataFrame:
     """One row per file: how many ``lines`` it yields, and its ``problem`` if it is damaged."""
-    inputs, passed = _inputs(files, codec)
-    names = passed.fieldNames()
-
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts, problems = [], []
-            for row in range(batch.num_rows):
-                file = batch.slice(row, 1).to_pylist()[0]
-                counts.append(sum(piece.count(b"\n") for piece in _whole_lines(file)))
-                problems.append(file.get("problem"))
-            yield (
-                batch.select(names)
-                .append_column("lines", pa.array(counts, pa.int64()))
-                .append_column("problem", pa.array(problems, pa.string()))
-            )
-
-    schema = StructType(list(passed)).add("lines", "long").add("problem", "string")
-    return inputs.mapInArrow(inspect, schema)
+    return _per_file(files, codec, _summary, lines="long", problem="string")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from emberscope import storage
 from emberscope.functions import paths
 from emberscope.plans.joins import lookup
-from emberscope.plans.ordered import block_of
 from emberscope.plans.staging import stage_as_table
 from emberscope.sources.archives import ROLLING_FILE, rolling_logs
 from emberscope.sources.codecs import decoded_lines
@@ -40,12 +39,13 @@ def _scan_files(spark: SparkSession, folder: str) -> DataFrame:
         _relative(spark, folder, "path").alias("path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("path").alias("uri"),
+        "length",
         "content",
     )
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path``, ``modified_at`` and ``uri`` of each non-empty file, for decoders to open."""
+    """``path``, ``modified_at``, ``uri`` and ``length`` of each non-empty file, for decoders."""
     return _scan_files(spark, folder).drop("content")
 
 
@@ -129,7 +129,7 @@ def read_logs(spark: SparkSession, folder: str) -> DataFrame:
     A compressed file that is cut short, as that of a running application is, gives the lines
     before the cut. Spark's other codecs are refused rather than read as broken lines.
     """
-    files = list_files(spark, folder).selectExpr("uri AS path", "uri")
+    files = list_files(spark, folder).selectExpr("uri AS path", "uri", "length")
     if other := files.where(F.col("uri").rlike(_OTHER_CODEC)).first():
         raise ValueError(f"{other.uri} is compressed with a codec that is not supported")
     _refuse_shared_names(files)
@@ -140,7 +140,6 @@ def read_logs(spark: SparkSession, folder: str) -> DataFrame:
     rolling = rolling_logs(files, codec)
     if unreadable := rolling.unreadable.count():
         _LOG.warning("skipped %d damaged files of rolling logs in %s", unreadable, folder)
-    decoded = decoded_lines(single.select(_log_id("uri"), "uri"), codec)
-    # One task decompresses a file; the slower work on its lines is shared out.
-    decoded = decoded.repartition("log_id", block_of()).unionByName(rolling.lines.drop("file_no"))
-    return read_plain_logs(spark, folder).unionByName(decoded)
+    decoded = decoded_lines(single.select(_log_id("uri"), "uri", "length"), codec)
+    plain = read_plain_logs(spark, folder)
+    return plain.unionByName(decoded).unionByName(rolling.lines.drop("file_no"))

@@ -45,4 +45,5 @@ def shrunk_limits(spark):
         patch.setattr(text_files, "LINES_PER_PART", 5)
         patch.setattr(keyed_table, "CHANGES_PER_COMPACTION", 2)
         patch.setattr(codecs, "CHUNK_BYTES", 64)
+        patch.setattr(codecs, "LARGE_FILE_BYTES", 60)
         yield

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from emberscope.operators import executions, stages, tasks
 from emberscope.plans import joins, ordered, staging
 from emberscope.sinks.event_table import EventTable
+from emberscope.sources.archives import lz4_lines
 from emberscope.sources.tables import read_table
-from tests.builders import SMALL_LOG, log_lines
+from tests.builders import SMALL_LOG, as_bytes, files, log_lines, lz4_file
 from tests.limits import settings
 from tests.results import rows
 
@@ -89,6 +90,11 @@ def test_a_running_total_spreads_a_hot_key(one_hot_key):
     assert largest_share(right) < 0.1
 
 
+def test_the_lines_of_one_large_archive_are_spread(spark, tiny_limits):
+    archive = files(spark, "lz4_logs", {"a.lz4": lz4_file(as_bytes(SMALL_LOG * 50))})
+    assert largest_share(lz4_lines(archive)) < 0.35
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

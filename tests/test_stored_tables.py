@@ -16,7 +16,9 @@ from tests.results import rows, written
 @pytest.mark.parametrize(
     ("bulk", "compacted_to", "unused"), [(0, "snapshot", [1, 2, 3]), (50, "merged", [2, 3])]
 )
-def test_a_keyed_table_follows_a_dictionary(spark, tmp_path, tiny_limits, bulk, compacted_to, unused):
+def test_a_keyed_table_follows_a_dictionary(
+    spark, tmp_path, tiny_limits, bulk, compacted_to, unused
+):
     table, model = KeyedTable(spark, tmp_path, "k string, v int", ["k"]), {}
     assert table.read().isEmpty()
     first = {"a": 1, None: 2} | {str(number): number for number in range(bulk)}
