@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberscope.functions.names import ascii_lower
-from emberscope.plans.joins import with_group_size
+from emberscope.plans.joins import lookup, with_group_size
 from emberscope.plans.ordered import in_range_blocks, number_rows
-from emberscope.plans.staging import materialize
+from emberscope.plans.staging import materialize, spread
 
 SHEET_COLUMNS = 1000
 
@@ -38,7 +38,7 @@ class Matrices:
         cells = self.rows.selectExpr("*", "posexplode(cells) AS (slot, value)").selectExpr(
             *self.by, "name", "value", f"sheet * {SHEET_COLUMNS} + slot + 1 AS column_no"
         )
-        return cells.join(self.columns, [*self.by, "column_no"])
+        return lookup(cells, self.columns, [*self.by, "column_no"], salt=None, how="inner")
 
     def per_field(self, column: str, names: Mapping[str, str]) -> Matrices:
         """For cells that are structs: a matrix per field, known by its name in ``column``."""
@@ -104,7 +104,7 @@ def fill_matrices(columns: DataFrame, values: DataFrame, by: Sequence[str], key:
                    array_repeat(NULL, cell.slot - coalesce(get(known, i - 1).slot + 1, 0)),
                    array(cell.value)))), 1, element_at(known, -1).slot)"""
     rows = (
-        placed.unionByName(stops)
+        spread(placed.unionByName(stops), *sheet, "name")
         .groupBy(*sheet, "name")
         .agg(F.expr("sort_array(collect_list(cell)) AS known"))
         .selectExpr(*sheet, "name", f"{dense} AS cells")

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from emberscope.session import is_local
+from emberscope.session import is_local, task_count
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +47,4 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     Left to itself, adaptive execution would merge such partitions because of their size.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)

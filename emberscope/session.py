@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -31,19 +34,41 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
-def set_if_unset(spark: SparkSession, settings: dict[str, str]) -> list[str]:
-    """Apply the settings for which the session's owner made no choice; return their names."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset
+def task_count(spark: SparkSession) -> int:
+    """How many partitions to ask for where adaptive execution cannot choose."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def left_open(spark: SparkSession, defaults: dict) -> dict:
+    """Those ``defaults`` for which the session's owner made no choice."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 def apply_defaults(spark: SparkSession) -> None:
     """Size tasks for this kind of input, unless the session already says how."""
     # This is also the least size of a split. Logs compress tenfold and are slow to parse, so
     # Spark's 4 MB would leave most cores idle on a modest table.
-    settings = {"spark.sql.files.openCostInBytes": str(128 * 1024)}
+    defaults = {"spark.sql.files.openCostInBytes": 128 * 1024}
     if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    set_if_unset(spark, settings)
+        defaults["spark.sql.shuffle.partitions"] = task_count(spark)
+    for name, value in left_open(spark, defaults).items():
+        spark.conf.set(name, value)
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: dict) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

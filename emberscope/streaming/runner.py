@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from emberscope.plans.staging import materialize
-from emberscope.session import set_if_unset
+from emberscope.session import left_open, settings, task_count
 from emberscope.sinks.keyed_table import KeyedTable
 
 _STATE_SETTINGS = {
@@ -40,12 +40,10 @@ def start_stream(
     """
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    borrowed = set_if_unset(spark, _STATE_SETTINGS)
-    try:
+    # A stream keeps the settings that it starts with, so the caller's can be put back.
+    partitions = {"spark.sql.shuffle.partitions": task_count(spark)}
+    with settings(spark, left_open(spark, _STATE_SETTINGS) | partitions):
         return writer.start()
-    finally:
-        for name in borrowed:
-            spark.conf.unset(name)
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Settings and size limits that are small enough for tests to cross."""
+"""Size limits that are small enough for tests to cross."""
 
 from contextlib import contextmanager
 
@@ -6,23 +6,11 @@ import pytest
 
 from emberscope.operators import critical_path, matrices
 from emberscope.plans import graphs, joins, medians, neighbours, ordered
+from emberscope.session import settings
 from emberscope.sinks import keyed_table, text_files
 from emberscope.sources import codecs
 
 
-@contextmanager
-def settings(spark, changes: dict):
-    """Change session settings for a while."""
-    earlier = {name: spark.conf.get(name) for name in changes}
-    try:
-        for name, value in changes.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def shrunk_limits(spark):
     """Make small inputs take the paths that only huge groups take in production."""

@@ -7,11 +7,11 @@ import pytest
 
 from emberscope.jobs import archives
 from emberscope.operators import executions, quality
+from emberscope.session import settings
 from emberscope.sinks.log_files import write_log_files
 from emberscope.sources import folders
 from emberscope.sources.archives import inspect_lz4
 from tests.builders import BOM, as_bytes, files, log_lines, lz4_block, lz4_file, zstd_file
-from tests.limits import settings
 from tests.results import listed_aside, rows
 
 LINES = ["first", "", "größe 数 😀" * 20, "first", " spaced "]

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from emberscope.operators import executions, stages, tasks
 from emberscope.plans import joins, ordered, staging
+from emberscope.session import settings
 from emberscope.sinks.event_table import EventTable
 from emberscope.sources.archives import lz4_lines
 from emberscope.sources.tables import read_table
 from tests.builders import SMALL_LOG, as_bytes, files, log_lines, lz4_file
-from tests.limits import settings
 from tests.results import rows
 
 

@@ -76,3 +76,10 @@ def test_a_late_start_joins_two_sessions(spark, tmp_path):
     assert rows(monitor.read(spark, stream.output)) == {("a", -gap, -gap, 1), ("a", gap, gap, 1)}
     stream.deliver_lines({2: builders.start(2, time=0)})
     assert rows(monitor.read(spark, stream.output)) == {("a", -gap, gap, 3)}
+
+
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, tmp_path):
+    stream, before = Deliveries(spark, tmp_path, "stage_totals"), spark.conf.getAll
+    stream.deliver_lines({1: builders.stage(1, metrics={"rows": 1})})
+    assert list((stream.output / "checkpoint/state").rglob("*.changelog"))
+    assert spark.conf.getAll == before
