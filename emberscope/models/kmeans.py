@@ -1,39 +1,40 @@
 """K-means that is started well enough to need only a few passes over the data.
 
 Lloyd's algorithm stops at a local optimum, and every restart on the full data costs many
-passes. So restarts run on a weighted sample of bounded size, and only the best of them is
+passes. So restarts run on a weighted sample of fixed size, and only the best of them is
 refined by Spark on all points.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberscope.models.moments import double
 
-SAMPLE_POINTS = 4096
-RESTARTS = 12
+SAMPLE_POINTS = 1000
+RESTARTS = 16
 MOST_PASSES = 100
-SETTLED_SHARE = 0.005
+SETTLED_SHARE = 0.01
 
 
-def _weighted_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _weighted_sample(points: DataFrame, interest: str, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """A priority sample of distinct points (Duffield, Lund and Thorup, 2007).
 
-    A point with very many copies is sure to be in it, and the weights are unbiased.
+    A point's chance grows with its copies and its ``interest``; the weights undo that bias.
     """
     uniform = f"(pmod(xxhash64({seed}, point), {2**53}) + 1) / {2**53}"
     rows = (
         points.groupBy("point")
         .agg(F.expr("count(*) AS copies"))
-        .withColumn("priority", F.expr(f"copies / ({uniform})"))
+        .selectExpr("*", f"copies * ({interest}) AS mass")
+        .selectExpr("*", f"mass / ({uniform}) AS priority")
         .orderBy(F.desc("priority"), "point")
         .take(SAMPLE_POINTS + 1)
     )
     threshold = rows.pop().priority if len(rows) > SAMPLE_POINTS else 0
-    weights = [max(row.copies, threshold) for row in rows]
+    weights = [row.copies * max(1, threshold / row.mass) for row in rows]
     return np.array([row.point for row in rows]), np.array(weights, float)
 
 
@@ -42,12 +43,12 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.einsum("ijk,ijk->ij", offsets, offsets)
 
 
-def _fit_sample(
+def _one_run(
     points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> tuple[float, np.ndarray]:
-    """The cost and centres of one run from a k-means++ start."""
+    """The cost and centres that Lloyd's algorithm reaches from a k-means++ start."""
     centres, pull = points[:0], weights
-    for _ in range(k):
+    for _ in range(min(k, len(points))):
         centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
         pull = weights * _squared_distances(points, centres).min(axis=1)
     assigned = None
@@ -69,9 +70,30 @@ def _squares_to(centres: np.ndarray) -> str:
     return f"array({', '.join(map(square, centres))})"
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    squares = _squares_to(centres)
-    return F.expr(f"int(array_position({squares}, array_min({squares}))) - 1")
+def _with_nearest(points: DataFrame, name: str, centres: np.ndarray) -> DataFrame:
+    measured = points.selectExpr("*", f"{_squares_to(centres)} AS _squares")
+    nearest = f"int(array_position(_squares, array_min(_squares))) - 1 AS {name}"
+    return measured.selectExpr(*points.columns, nearest)
+
+
+def _starting_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
+    random = np.random.default_rng(seed)
+
+    def best_of_restarts(sample: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        runs = (_one_run(sample, weights, k, random) for _ in range(RESTARTS))
+        return min(runs, key=lambda run: run[0])[1]
+
+    sample, weights = _weighted_sample(points, "1", seed)
+    if len(sample) <= k:
+        return sample
+    centres = best_of_restarts(sample, weights)
+    if len(sample) < SAMPLE_POINTS:
+        return centres
+    # An even sample misses small groups that lie far out. A second one favours the points
+    # that the first centres serve badly.
+    cost = f"array_min({_squares_to(centres)})"
+    usual = points.selectExpr(f"avg({cost})").first()[0]
+    return best_of_restarts(*_weighted_sample(points, f"1 + {cost} / {double(usual)}", seed + 1))
 
 
 def _refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,19 +102,16 @@ def _refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndar
     means = centres
     for _ in range(MOST_PASSES):
         centres = means
-        clusters = (
-            points.groupBy(_nearest(centres).alias("cluster"))
-            .agg(F.expr(f"array({mean}) AS mean"))
-            .collect()
-        )
+        assigned = _with_nearest(points, "cluster", centres)
+        clusters = assigned.groupBy("cluster").agg(F.expr(f"array({mean}) AS mean")).collect()
         means = centres.copy()
         means[[row.cluster for row in clusters]] = [row.mean for row in clusters]
         if empty := set(range(len(centres))) - {row.cluster for row in clusters}:
-            farthest = F.expr(f"max_by(point, array_min({_squares_to(means)}))")
-            means[min(empty)] = points.agg(farthest).first()[0]
+            farthest = f"max_by(point, array_min({_squares_to(means)}))"
+            means[min(empty)] = points.selectExpr(farthest).first()[0]
             continue
-        moving = F.avg((_nearest(centres) != _nearest(means)).cast("int"))
-        if points.agg(moving).first()[0] <= SETTLED_SHARE:
+        moving = _with_nearest(assigned, "next", means).selectExpr("avg(int(next != cluster))")
+        if moving.first()[0] <= SETTLED_SHARE:
             break
     return centres, means
 
@@ -102,12 +121,10 @@ def kmeans(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
 
     All ``k`` clusters are used if there are ``k`` distinct points. Reads ``points`` often.
     """
-    sample, weights = _weighted_sample(points, seed)
-    if not len(sample):
+    centres = _starting_centres(points, k, seed)
+    if not len(centres):
         return points.selectExpr("*", "0 AS cluster", "0D AS distance")
-    random = np.random.default_rng(seed)
-    runs = (_fit_sample(sample, weights, min(k, len(sample)), random) for _ in range(RESTARTS))
-    centres, means = _refine(points, min(runs, key=lambda run: run[0])[1])
-    return points.withColumn("cluster", _nearest(centres)).withColumn(
+    centres, means = _refine(points, centres)
+    return _with_nearest(points, "cluster", centres).withColumn(
         "distance", F.expr(f"sqrt({_squares_to(means)}[cluster])")
     )

@@ -40,6 +40,7 @@ LIKELY_SHARE = 0.25
 
 
 def _evidence(logs: DataFrame) -> DataFrame:
+    """Parse once what all the indicators need."""
     types = [
         schema.LOG_START,
         schema.EXECUTION_START,
@@ -122,8 +123,9 @@ def explain_slowdowns(
         .where(f"baseline > 0 AND ratio > {threshold}")
         .selectExpr(*run, f"stack({len(CAUSES)}, {indicators}) AS (cause, observed, history)")
         .withColumn("usual", array_median(F.array_compact("history")))
-        .withColumn("floor", F.expr("if(cause = 'planning_time', baseline, 0)"))
-        .withColumn("factor", F.expr("round(try_divide(floor + observed, floor + usual), 9)"))
+        .withColumn("base", F.expr("if(cause = 'planning_time', baseline, 0)"))
+        # Nine decimals, so that the order of floating-point sums cannot decide a tie.
+        .withColumn("factor", F.expr("round(try_divide(base + observed, base + usual), 9)"))
     )
     share = "if(factor > 1, least(try_divide(ln(factor), ln(ratio)), 1), 0)"
     likeliest_first = Window.partitionBy(*EXECUTION).orderBy(F.desc("factor"), "cause")

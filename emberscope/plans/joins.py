@@ -41,8 +41,8 @@ def lookup(
 
     The table is measured first. A small one is broadcast and the rows do not move. From a
     large one, each entry is copied once per ``salt`` value among its key's rows, so a hot
-    key is spread over many tasks. ``salt`` must be a deterministic function of a row, or
-    ``None`` if no key can be hot.
+    key is spread over many tasks; that reads ``rows`` twice. ``salt`` must be a deterministic
+    function of a row, or ``None`` if no key can be hot.
     """
     table = materialize(table)
     if fits_broadcast(table):

@@ -75,7 +75,11 @@ def _rows_by_cell(cells: np.ndarray, count: int) -> list[np.ndarray]:
 def _search(
     queries: np.ndarray, points: np.ndarray, k: int, reach: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Squared distances and indexes of each query's ``k`` nearest points within ``reach``."""
+    """Squared distances and indexes of each query's ``k`` nearest points.
+
+    ``reach`` is the squared distance beyond which a query need not look. It is lowered in
+    place as neighbours are found.
+    """
     leaves = SpaceCuts(points, len(points) / POINTS_PER_LEAF)
     members = _rows_by_cell(leaves.cell_of(points), leaves.first_cell)
     best = np.full((len(queries), k), np.inf)

@@ -7,6 +7,7 @@ keyed so finely that the busiest log is spread over all partitions.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Streams started from several threads must not see each other's borrowed settings.
+_STARTING = threading.Lock()
 
 
 def once_per_line(rows: DataFrame) -> DataFrame:
@@ -42,7 +45,7 @@ def start_stream(
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A stream keeps the settings that it starts with, so the caller's can be put back.
     partitions = {"spark.sql.shuffle.partitions": task_count(spark)}
-    with settings(spark, left_open(spark, _STATE_SETTINGS) | partitions):
+    with _STARTING, settings(spark, left_open(spark, _STATE_SETTINGS) | partitions):
         return writer.start()
 
 

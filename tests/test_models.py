@@ -67,6 +67,14 @@ def test_clusters_are_tight_and_settled(spark, monkeypatch, sample_size):
     assert (own**2).mean() <= 4
 
 
+def test_a_few_far_out_queries_are_not_lost_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SAMPLE_POINTS", 50)
+    crowd = np.random.default_rng(0).normal(1, 0.01, (5000, 5))
+    points = np.vstack([crowd, 30 * np.eye(5)[:3]])
+    found = sorted(profiles.cluster_executions(profile_table(spark, points)).collect())
+    assert [row.distance for row in found[-3:]] == [0, 0, 0]
+
+
 @pytest.mark.parametrize("distinct", [0, 2, 5])
 def test_each_of_a_few_profiles_gets_its_own_cluster(spark, distinct):
     points = np.eye(5)[:distinct].repeat([300, 1, 1, 1, 1][:distinct], axis=0)

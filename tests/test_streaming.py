@@ -1,6 +1,7 @@
 """Streams that get their lines shuffled, repeated and late, and are stopped in mid-batch."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from emberscope.queries import plain_sql
 from emberscope.streaming import ingest, monitors
 from emberscope.streaming.monitors import MONITORS
 from tests import builders
+from tests.limits import shrunk_limits
 from tests.odd_tables import write_table
 from tests.results import assert_matches_sql, rows
 
@@ -45,12 +47,23 @@ class Deliveries:
         self.deliver(feed[400:] + feed[:100])
 
 
+@pytest.fixture(scope="module")
+def monitor_runs(spark, odd_dir, tmp_path_factory):
+    """All monitors, fed side by side to save time."""
+
+    def run(name, folder):
+        stream = Deliveries(spark, folder, name)
+        stream.deliver_shuffled(odd_dir / "log_feed.parquet")
+        result = MONITORS[name].read(spark, stream.output)
+        return assert_matches_sql(result, plain_sql(f"stream_{name}"), odd_dir)
+
+    with shrunk_limits(spark), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in MONITORS}
+
+
 @pytest.mark.parametrize("name", MONITORS)
-def test_monitors_reach_the_batch_result(spark, odd_dir, tmp_path, tiny_limits, name):
-    stream = Deliveries(spark, tmp_path, name)
-    stream.deliver_shuffled(odd_dir / "log_feed.parquet")
-    result = MONITORS[name].read(spark, stream.output)
-    assert_matches_sql(result, plain_sql(f"stream_{name}"), odd_dir)
+def test_monitors_reach_the_batch_result(monitor_runs, name):
+    assert monitor_runs[name].result() > 0
 
 
 def test_ingestion_stores_every_line_once_and_verbatim(spark, odd_dir, tmp_path):
