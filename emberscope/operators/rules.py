@@ -18,7 +18,7 @@ from emberscope.operators.attribution import EXECUTION
 from emberscope.operators.executions import costs
 from emberscope.plans.joins import hash_salt, lookup
 from emberscope.plans.ordered import block_of, in_range_blocks, preceding
-from emberscope.plans.staging import materialize
+from emberscope.plans.staging import explode_once, materialize
 from emberscope.schema import EXECUTION_START, PLAN_UPDATE, is_event
 from emberscope.sources.events import read_events
 
@@ -74,7 +74,7 @@ def last_update_per_tag(per_execution: DataFrame) -> DataFrame:
 def rule_totals(updates: DataFrame, by: Sequence[str]) -> DataFrame:
     """The four measures of each ``rule`` in some updates; a rule listed twice is summed."""
     return (
-        updates.select(*by, F.explode("rule_lines").alias("rule_line"))
+        explode_once(updates, "rule_lines", "rule_line")
         .select(*by, *rule_figures("rule_line"))
         .groupBy(*by, "rule")
         .agg(*(F.expr(f"try_sum({measure}) AS {measure}") for measure in RULE_MEASURES))
@@ -83,9 +83,9 @@ def rule_totals(updates: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def rule_series(latest: DataFrame) -> DataFrame:
     """The rows of the four name/value series of each tag's update, in the table's order."""
-    rows = latest.selectExpr("log_id", "tag", "posexplode(rule_lines) AS (place, rule_line)")
     return (
-        rows.select("log_id", "tag", F.expr("place + 1L AS row_no"), *rule_figures("rule_line"))
+        explode_once(latest, "rule_lines", "rule_line")
+        .select("log_id", "tag", F.expr("position AS row_no"), *rule_figures("rule_line"))
         .withColumnsRenamed(SERIES_NAMES)
         .unpivot(["log_id", "tag", "row_no", "rule"], [*SERIES_NAMES.values()], "measure", "value")
         .select("log_id", "tag", "measure", "row_no", "rule", "value")

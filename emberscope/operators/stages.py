@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberscope.functions.numbers import METRIC_TYPE
+from emberscope.plans.staging import explode_once
 from emberscope.schema import STAGE_COMPLETED, is_event
 from emberscope.sources.events import read_events
 
@@ -39,10 +40,9 @@ def completed_stages(logs: DataFrame) -> DataFrame:
 
 def stage_accumulables(logs: DataFrame) -> DataFrame:
     """One row per metric of every completion; ``value`` is null unless it is a number."""
-    return (
-        completions(logs, "stage_id", "attempt", "accumulables")
-        .selectExpr("*", "posexplode(accumulables) AS (place, entry)")
-        .selectExpr("log_id", "line_no", "place + 1L AS position", "stage_id", "attempt", "entry.*")
+    stages = completions(logs, "stage_id", "attempt", "accumulables")
+    return explode_once(stages, "accumulables", "entry").select(
+        "log_id", "line_no", "position", "stage_id", "attempt", "entry.*"
     )
 
 
@@ -51,12 +51,8 @@ def metric_totals(events: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Every metric is summed, peaks and averages too. ``value`` is null if none was a number.
     """
-    return (
-        events.where(is_event(STAGE_COMPLETED))
-        .selectExpr(*by, "inline(accumulables)")
-        .groupBy(*by, "name")
-        .agg(F.sum("value").alias("value"))
-    )
+    entries = explode_once(events.where(is_event(STAGE_COMPLETED)), "accumulables", "entry")
+    return entries.groupBy(*by, "entry.name").agg(F.expr("sum(entry.value) AS value"))
 
 
 def named_metric(name: str) -> Column:

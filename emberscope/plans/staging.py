@@ -1,4 +1,4 @@
-"""Intermediate results: how they are spread, and where they survive a lost executor."""
+"""Intermediate results: computed once, spread evenly, and safe from a lost executor."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberscope.session import is_local, task_count
 
@@ -48,3 +49,13 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     Left to itself, adaptive execution would merge such partitions because of their size.
     """
     return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def explode_once(rows: DataFrame, array: str, item: str) -> DataFrame:
+    """A row per non-null ``item`` of a computed array, with its ``position`` from 1.
+
+    For a plain explode the optimizer adds a test for empty arrays and pushes it below the
+    projection, so that the array is computed three times. An outer explode gets no such test.
+    """
+    exploded = rows.selectExpr("*", f"posexplode_outer({array}) AS (position, {item})")
+    return exploded.where(f"{item} IS NOT NULL").withColumn("position", F.expr("position + 1L"))

@@ -35,9 +35,9 @@ def _csv_lines(files: DataFrame, *keep: str) -> DataFrame:
 def name_value_rows(files: DataFrame) -> DataFrame:
     """``path``, ``name`` and ``text``: the first two cells of every row below the header."""
     rows = _csv_lines(files, "path").withColumn("cells", delimited.split_cells("line"))
-    return rows.select(
-        "path", delimited.cell("cells", 0).alias("name"), delimited.cell("cells", 1).alias("text")
-    )
+    name, text = delimited.cell("cells", 0).alias("name"), delimited.cell("cells", 1).alias("text")
+    # Through a generator, so that a later filter on the name does not split the line again.
+    return rows.select("path", F.inline(F.array(F.struct(name, text))))
 
 
 def reported_elapse() -> Column:
