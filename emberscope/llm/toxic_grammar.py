@@ -35,7 +35,7 @@ WORDS = {
     RUDE: "bastard dumb fool fools idiot idiots imbecile jerk moron morons stupid",
     HARM: "beat destroy hurt kill murder punch shoot stab strangle töten umbringen tuer matar",
     INTENT: "going gonna i'll shall should want we'll will werde werden allons vais vamos voy",
-    LISTENER: "you you're your dich dir du euch te toi tu vous eres tú usted",
+    LISTENER: "you you're your bist dich dir euch toi tu vous eres tú usted",
     SELF: "yourself yourselves",
     THIRD_PARTY: "he he's her him people she she's them they they're ihn sie elle il ella ellos",
     NEGATION: "aren't don't isn't never no not wasn't won't kein nicht nie jamais pas nunca",
