@@ -23,18 +23,28 @@ from emberscope.jobs import (
 from emberscope.jobs.arguments import require_choice
 from emberscope.queries import all_queries
 from emberscope.session import get_session
+from emberscope.sinks.reports import SHOWN_ROWS
+from emberscope.storage import escape_glob
 
 
-def run_query(spark: SparkSession, tables: str, output: str, name: str = "execution_costs") -> None:
-    """Run a named query on a folder of tables, and store its result as Parquet."""
+def run_query(
+    spark: SparkSession, tables: str, output: str, name: str = "execution_costs", show: bool = False
+) -> None:
+    """Run a named query on a folder of tables, and store its result as Parquet.
+
+    ``show`` prints its first 100 rows.
+    """
     queries = all_queries()
     require_choice("name", name, queries)
     queries[name](spark, tables).write.parquet(output)
+    if show:
+        spark.read.parquet(escape_glob(output)).show(SHOWN_ROWS, truncate=False)
 
 
 # Each takes a session, an input and an output; its other parameters become options.
 COMMANDS = (
     log_reports.analyze_logs,
+    log_reports.analyze_history_folder,
     execution_reports.analyze_executions,
     split_logs.split_logs_by_execution,
     split_logs.elapsed_from_split_logs,

@@ -1,4 +1,9 @@
-"""The pipe-separated text that reports are written in."""
+"""The pipe-separated text that reports are written in.
+
+Cells are written with ``standard`` quoting: inside quotes, a quote is doubled and a line may break.
+Other tools' files may need the ``plain`` reading, in which every line is a row and only enclosing
+quotes are dropped.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEPARATOR = "|"
+QUOTINGS = ("standard", "plain")
+
+_QUOTED = r'"(?:[^"]++|"")*+"'
 
 
 def non_empty_lines(content: Column | str) -> Column:
@@ -13,6 +21,23 @@ def non_empty_lines(content: Column | str) -> Column:
     return F.array_remove(F.split(content, r"\r?\n"), "")
 
 
+def records(content: Column | str, quoting: str) -> Column:
+    """Like :func:`non_empty_lines`, but in standard quoting a row's name may span lines."""
+    if quoting == "plain":
+        return non_empty_lines(content)
+    pattern = rf"(?:{_QUOTED}(?=\|))?(?:[^\r\n]++|\r(?!\n))++"
+    return F.regexp_extract_all(content, F.lit(pattern), 0)
+
+
+def name_cell(cells: Column | str, quoting: str) -> Column:
+    """The first cell of a row. In standard quoting, this undoes :func:`quoted`."""
+    if quoting == "plain":
+        return cell(cells, 0)
+    text = F.get(cells, 0)
+    undone = F.replace(unquoted(text), F.lit('""'), F.lit('"'))
+    return F.when(text.rlike(rf"\A{_QUOTED}\z"), undone).otherwise(cell(cells, 0))
+
+
 def split_cells(line: Column | str) -> Column:
     """Split a line at each pipe outside double quotes. Read the cells with :func:`cell`."""
     pattern = r'\|((?:[^|"]++|"[^"]*+"?)*+)'

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Joins the pieces of a name that is too long for one level. Encoded names hold no "+".
 FOLD = "+/+"
-# A long text is written as x.txt, x.txt.part-1, x.txt.part-2 and so on.
-_CONTINUATION = r"\.part-(-?\d{1,18})\z"
+# The text x.txt is written as x.txt/part-00000.txt, x.txt/part-00001.txt and so on.
+_PART = r"/part-(-?\d{4,18})\.txt\z"
 
 
 def file_name(path: Column | str) -> Column:
@@ -46,11 +46,13 @@ def percent_decoded(text: Column | str) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def continued_file(path: Column | str) -> Column:
-    """The path of the whole text that a file is a part of."""
-    return F.regexp_replace(path, _CONTINUATION, "")
+def whole_text(path: Column | str) -> Column:
+    """The path of the whole text that a file is a part of; its own for an ordinary file."""
+    whole = F.regexp_replace(path, _PART, "")
+    is_text = percent_decoded(F.replace(whole, F.lit(FOLD))).endswith(".txt")
+    return F.coalesce(F.when(is_text, whole), path)
 
 
-def continued_part(path: Column | str) -> Column:
-    """Which part of a long text a file holds; 0 for an ordinary file."""
-    return F.coalesce(F.regexp_extract(path, _CONTINUATION, 1).try_cast("bigint"), F.lit(0))
+def part_number(path: Column | str) -> Column:
+    """Which part of a text a file holds; 0 for an ordinary file."""
+    return F.coalesce(F.regexp_extract(path, _PART, 1).try_cast("bigint"), F.lit(0))

@@ -5,34 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emberscope import storage
-from emberscope.jobs.arguments import Source, load, report_aside, require
+from emberscope.jobs.arguments import Source, load, report_aside, report_damaged, require
 from emberscope.operators import stages
 from emberscope.plans.staging import materialize
+from emberscope.schema import STAGE_COMPLETED
 from emberscope.sinks.keyed_table import KeyedTable
 from emberscope.sinks.reports import elapse_lines, stage_lines, write_reports
+from emberscope.sinks.runs import Run
 from emberscope.sinks.text_files import safe_name
-from emberscope.sources.archives import inspect_lz4, lz4_lines, lz4_logs, rolling_logs
-from emberscope.sources.folders import list_files
+from emberscope.sources.archives import lz4_lines, lz4_logs, rolling_logs
+from emberscope.sources.codecs import file_ends
+from emberscope.sources.events import read_events
+from emberscope.sources.listing import list_files
 
 _LEDGER = "path string, run_no int, status string, lines bigint, elapse bigint"
 
 
-def report_damaged(files: DataFrame, output: str) -> None:
-    """List the damaged LZ4 files, each with its problem, under ``<output>/_damaged``."""
-    report_aside(inspect_lz4(files).where("problem IS NOT NULL"), output, "damaged")
-
-
 def decode_lz4_logs(spark: SparkSession, archives: Source, output: str) -> DataFrame:
-    """Store the archives' numbered lines as the Parquet table ``<output>/lines``; return it.
+    """Store the archives' numbered lines as Parquet in ``<output>/decoded``; return them.
 
-    A damaged file gives its lines up to the damage, and is listed under ``_damaged``.
+    The lines are the partition ``kind=line``, and ``kind=file`` has a row per archive. A damaged
+    file gives its lines up to the damage, and is listed under ``_damaged``.
     """
     require(archives, output)
-    files = load(spark, archives, list_files)
-    lines = lz4_lines(files)
-    lines.write.parquet(f"{output}/lines")
-    report_damaged(files, output)
-    return spark.read.schema(lines.schema).parquet(storage.escape_glob(f"{output}/lines"))
+    rows = lz4_lines(load(spark, archives, list_files), with_ends=True)
+    rows = rows.selectExpr("*", "if(line IS NULL, 'file', 'line') AS kind")
+    rows.write.partitionBy("kind").parquet(f"{output}/decoded")
+    stored = spark.read.schema(rows.schema).parquet(storage.escape_glob(f"{output}/decoded"))
+    report_damaged(file_ends(stored.where("kind = 'file'")), output)
+    return stored.where("kind = 'line'").select("path", "line_no", "line")
 
 
 def read_rolling_logs(spark: SparkSession, folders: Source, output: str) -> DataFrame:
@@ -55,20 +56,24 @@ def report_archives(
     require(archives, output)
     ledger = KeyedTable(spark, f"{output}/ledger", _LEDGER, ["path"])
     pending = load(spark, archives, list_files).join(ledger.read(), "path", "left_anti")
-    inspected = materialize(inspect_lz4(pending).withColumnRenamed("path", "log_id"))
+    columns = ["duration_ms", "accumulables"]
+    completed = materialize(
+        read_events(lz4_logs(pending), [STAGE_COMPLETED], columns, or_file_ends=True)
+    )
+    inspected = file_ends(completed, "log_id")
     if inspected.isEmpty():
         return ledger.read()
 
-    completed = materialize(stages.completions(lz4_logs(pending), "duration_ms", "accumulables"))
     units = inspected.select("log_id")
     elapsed = stages.summed_durations(units, completed)
-    write_reports(
-        units,
-        {"stage": stage_lines(stages.stage_report(completed)), "elapse": elapse_lines(elapsed)},
-        f"{output}/reports",
-        lambda report: f"{safe_name(report['log_id'])}/{report['kind']}",
-        replace=True,
-    )
+    with Run(spark, f"{output}/reports", "report_archives") as run:
+        write_reports(
+            units,
+            {"stage": stage_lines(stages.stage_report(completed)), "elapse": elapse_lines(elapsed)},
+            run,
+            lambda report: f"{safe_name(report['log_id'])}/{report['kind']}",
+            replace=True,
+        )
     ledger.upsert(
         inspected.join(elapsed, "log_id").selectExpr(
             "log_id AS path",

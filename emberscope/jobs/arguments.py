@@ -9,6 +9,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from emberscope.functions.delimited import SEPARATOR
+from emberscope.sources.folders import open_history
 
 Source = DataFrame | str | os.PathLike
 
@@ -28,10 +29,31 @@ def require_choice(option: str, value: str, choices: Collection[str]) -> None:
 
 
 def load(
-    spark: SparkSession, source: Source, reader: Callable[[SparkSession, str], DataFrame]
+    spark: SparkSession, source: Source, reader: Callable[..., DataFrame], *options
 ) -> DataFrame:
     """``source`` itself if it is a DataFrame, otherwise what ``reader`` finds at that path."""
-    return source if isinstance(source, DataFrame) else reader(spark, str(source))
+    return source if isinstance(source, DataFrame) else reader(spark, str(source), *options)
+
+
+def load_logs(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    """The numbered lines of logs. A folder's damaged files are listed under ``_damaged``."""
+    if isinstance(source, DataFrame):
+        return source
+    history = open_history(spark, str(source))
+    inspected = history.inspect()
+    report_damaged(inspected, output)
+    return history.lines(inspected)
+
+
+def load_logs_with_ends(spark: SparkSession, source: Source) -> DataFrame:
+    """The lines of logs, for a job that reads them once and learns of damage from file ends."""
+    return load(spark, source, lambda spark, folder: open_history(spark, folder).lines_and_ends())
+
+
+def report_damaged(files: DataFrame, output: str) -> None:
+    """List the ``files`` that have a ``problem`` under ``<output>/_damaged``."""
+    damaged = files.where("problem IS NOT NULL").select("path", "lines", "problem")
+    report_aside(damaged, output, "damaged")
 
 
 def report_aside(rows: DataFrame, output: str, name: str) -> None:

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from emberscope.functions.delimited import QUOTINGS
 from emberscope.functions.names import NAMINGS
-from emberscope.jobs.archives import report_damaged
-from emberscope.jobs.arguments import Source, load, require, require_choice
-from emberscope.jobs.execution_reports import analyze_executions
+from emberscope.jobs.arguments import Source, load, load_logs, require, require_choice
+from emberscope.jobs.execution_reports import write_execution_reports
 from emberscope.operators import comparisons
 from emberscope.operators.matrices import Matrices
 from emberscope.sinks.reports import write_matrices
+from emberscope.sinks.runs import Run
 from emberscope.sinks.text_files import safe_name, safe_path
 from emberscope.sources.archives import lz4_logs
-from emberscope.sources.folders import list_files, read_logs, read_texts
+from emberscope.sources.folders import read_texts
+from emberscope.sources.listing import list_files
+from emberscope.sources.report_files import is_report
 
 MATRIX_FILE = "stage_metrics.csv"
 
@@ -33,8 +36,9 @@ def compare_queries(
     require(logs, output)
     require_choice("naming", naming, NAMINGS)
     compare = comparisons.elapsed_matrices if elapsed else comparisons.stage_matrices
-    matrices = compare(load(spark, logs, read_logs), naming)
-    write_matrices(matrices, output, lambda file: f"{safe_name(file['log_id'])}/{name}")
+    with Run(spark, output, "compare_queries") as run:
+        matrices = compare(load_logs(spark, logs, output), naming)
+        write_matrices(matrices, run, lambda file: f"{safe_name(file['log_id'])}/{name}")
     return matrices
 
 
@@ -45,16 +49,23 @@ def compare_reports(
     name: str = MATRIX_FILE,
     elapsed: bool = False,
     per_run: bool = True,
+    quoting: str = "standard",
 ) -> Matrices:
     """Merge stage reports or, with ``elapsed``, elapsed reports into ``<output>/<run>/<name>``.
 
     Reports are found at any depth. Each folder directly below the input folder is a run
     with a matrix of its own; without ``per_run`` the whole input folder is one run.
+    ``quoting`` is ``standard``, as this library writes, or ``plain``, where every line is a row.
     """
     require(reports, output)
-    compare = comparisons.elapsed_report_matrices if elapsed else comparisons.stage_report_matrices
-    matrices = compare(load(spark, reports, read_texts), per_run)
-    write_matrices(matrices, output, lambda file: f"{safe_path(file['run'])}/{name}")
+    require_choice("quoting", quoting, QUOTINGS)
+    files = load(spark, reports, read_texts, is_report("elapse" if elapsed else "stage"))
+    if elapsed:
+        matrices = comparisons.elapsed_report_matrices(files, per_run)
+    else:
+        matrices = comparisons.stage_report_matrices(files, per_run, quoting)
+    with Run(spark, output, "compare_reports") as run:
+        write_matrices(matrices, run, lambda file: f"{safe_path(file['run'])}/{name}")
     return matrices
 
 
@@ -67,9 +78,9 @@ def compare_from_lz4(
     listed under ``_damaged``.
     """
     require(archives, output)
-    files = load(spark, archives, list_files)
-    reports = analyze_executions(spark, lz4_logs(files), output, naming)
-    report_damaged(files, output)
-    matrices = comparisons.span_matrices(reports.executions, reports.stage_totals)
-    write_matrices(matrices, output, lambda file: f"{safe_name(file['log_id'])}/{MATRIX_FILE}")
+    require_choice("naming", naming, NAMINGS)
+    with Run(spark, output, "compare_from_lz4") as run:
+        reports = write_execution_reports(lz4_logs(load(spark, archives, list_files)), run, naming)
+        matrices = comparisons.span_matrices(reports.executions, reports.stage_totals)
+        write_matrices(matrices, run, lambda file: f"{safe_name(file['log_id'])}/{MATRIX_FILE}")
     return matrices

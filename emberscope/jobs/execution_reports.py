@@ -12,19 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberscope.functions.names import NAMINGS
-from emberscope.jobs.arguments import Source, load, report_aside, require, require_choice
+from emberscope.jobs import arguments
+from emberscope.jobs.arguments import Source, require, require_choice
 from emberscope.operators.attribution import OWNER_COLUMNS, events_by_owner
-from emberscope.operators.spans import MARKERS, NAME_COLUMNS, events_by_span
+from emberscope.operators.spans import MARKERS, NAME_COLUMNS, block_in_span, events_by_span
 from emberscope.operators.stages import metric_totals
 from emberscope.operators.tasks import TASK_REPORT_COLUMNS
 from emberscope.plans.joins import lookup
-from emberscope.plans.ordered import block_of
 from emberscope.plans.staging import materialize
 from emberscope.schema import STAGE_COMPLETED, TASK_END, is_event
-from emberscope.sinks.reports import elapse_lines, stage_lines, task_line, task_lines, write_reports
-from emberscope.sinks.text_files import safe_name
+from emberscope.sinks import reports
+from emberscope.sinks.runs import Run
+from emberscope.sinks.text_files import refuse_existing, safe_name, write_text_files
+from emberscope.sources.codecs import file_ends
 from emberscope.sources.events import read_events
-from emberscope.sources.folders import read_logs
 
 ASSIGNMENTS = {"position": events_by_span, "id": events_by_owner}
 
@@ -56,16 +57,55 @@ def _folder(report: dict) -> str:
     return f"{safe_name(report['log_id'])}/{safe_name(execution)}/{report['kind']}"
 
 
-def _report_events(logs: DataFrame) -> DataFrame:
+def _report_events(logs: DataFrame, assign: str) -> DataFrame:
     """All that the reports need, from one scan. A task travels as its finished report line."""
-    columns = [*NAME_COLUMNS, *OWNER_COLUMNS, "duration_ms", "accumulables"]
+    columns = [*NAME_COLUMNS, *OWNER_COLUMNS * (assign == "id"), "duration_ms", "accumulables"]
     types = [*MARKERS, STAGE_COMPLETED, TASK_END]
-    events = read_events(logs, types, [*columns, *TASK_REPORT_COLUMNS], or_with_stages=True)
-    return materialize(
-        events.withColumn("task_line", F.when(F.expr(is_event(TASK_END)), task_line())).selectExpr(
-            "log_id", "line_no", "event", "has_stages", "task_line", *columns
+    events = read_events(
+        logs, types, [*columns, *TASK_REPORT_COLUMNS], or_with_stages=True, or_file_ends=True
+    )
+    task_line = F.when(F.expr(is_event(TASK_END)), reports.task_line())
+    used_up = (name for name in TASK_REPORT_COLUMNS if name not in columns)
+    return materialize(events.withColumn("task_line", task_line).drop(*used_up))
+
+
+def _write_task_reports(placed: DataFrame, skipped: DataFrame, run: Run) -> DataFrame:
+    """Write tasks from the blocks in which they met their Starts, which open the first parts."""
+    rows = placed.where("task_line IS NOT NULL OR line_no = first_line_no")
+    # A span can hold late tasks of an earlier query and still have no stages of its own.
+    rows = lookup(rows, skipped.select(*_KEY), _KEY, F.col("block"), "left_anti")
+    rows = reports.task_lines(rows, F.col("task_line"), block_in_span())
+    rows = rows.selectExpr("*", "'task' AS kind", "string(NULL) AS name")
+    layout = reports.report_layout([*_UNIT, "block"], _folder)
+    return write_text_files(rows, run, layout, replace=True, in_place=True).drop("block")
+
+
+def write_execution_reports(
+    logs: DataFrame, run: Run, naming: str = "default", assign: str = "position"
+) -> ExecutionReports:
+    """The work of :func:`analyze_executions`, as a part of some run."""
+    kept = _report_events(logs, assign)
+    events, place = kept.where("event IS NOT NULL").drop("file_end"), ASSIGNMENTS[assign]
+    but_tasks = events.where("task_line IS NULL OR has_stages").drop("task_line")
+    stages = materialize(place(but_tasks, naming))
+    executions = materialize(
+        stages.groupBy(*_UNIT).agg(
+            F.expr("any(has_stages) AS has_stages"), F.expr("try_sum(duration_ms) AS elapse")
         )
     )
+    reported = executions.where("has_stages").drop("has_stages")
+    units, skipped = reported.select(*_UNIT), executions.where("NOT has_stages").select(*_UNIT)
+    totals = metric_totals(stages, _UNIT)
+
+    lines = {"stage": reports.stage_lines(totals), "elapse": reports.elapse_lines(reported)}
+    first_parts = reports.first_parts(units, [*lines, "task"])
+    refuse_existing(first_parts, run, reports.report_layout(_UNIT, _folder))
+    files = reports.write_reports(units, lines, run, _folder, replace=True)
+    task_files = _write_task_reports(place(events.drop("accumulables"), naming), skipped, run)
+    arguments.report_aside(skipped, run.folder, "skipped")
+    if "file_end" in kept.columns:
+        arguments.report_damaged(file_ends(kept), run.folder)
+    return ExecutionReports(reported, skipped, totals, files.unionByName(task_files))
 
 
 def analyze_executions(
@@ -74,34 +114,21 @@ def analyze_executions(
     output: str,
     naming: str = "default",
     assign: str = "position",
+    show: bool = False,
 ) -> ExecutionReports:
     """Write all three reports for every execution in which a stage appears.
 
     ``naming`` is ``default`` or ``tagged``. ``assign`` is ``position``, which cuts logs into
-    spans, or ``id``, which is also right for nested and concurrent queries. Executions
-    without stages are listed under ``_skipped``; those whose stages never finished get
-    empty reports. An existing report is never overwritten.
+    spans, or ``id``, which is also right for nested and concurrent queries. ``show`` prints the
+    first 100 rows of each report. Executions without stages are listed under ``_skipped``; those
+    whose stages never finished get empty reports. A finished report is never overwritten.
     """
     require(logs, output)
     require_choice("naming", naming, NAMINGS)
     require_choice("assign", assign, ASSIGNMENTS)
-    events = materialize(ASSIGNMENTS[assign](_report_events(load(spark, logs, read_logs)), naming))
-    executions = materialize(
-        events.groupBy(*_UNIT).agg(
-            F.expr("any(has_stages) AS has_stages"), F.expr("try_sum(duration_ms) AS elapse")
-        )
-    )
-    reported = executions.where("has_stages").drop("has_stages")
-    skipped = executions.where("NOT has_stages").select(*_UNIT)
-    totals = metric_totals(events, _UNIT)
-    # A span can hold late tasks of an earlier query and still have no stages of its own.
-    tasks = events.where(is_event(TASK_END))
-    tasks = lookup(tasks, skipped.select(*_KEY), _KEY, block_of(), "left_anti")
-    lines = {
-        "stage": stage_lines(totals),
-        "task": task_lines(tasks, F.expr("task_line"), "line_no - first_line_no"),
-        "elapse": elapse_lines(reported),
-    }
-    files = write_reports(reported.select(*_UNIT), lines, output, _folder)
-    report_aside(skipped, output, "skipped")
-    return ExecutionReports(reported, skipped, totals, files)
+    with Run(spark, output, "analyze_executions") as run:
+        lines = arguments.load_logs_with_ends(spark, logs)
+        written = write_execution_reports(lines, run, naming, assign)
+    if show:
+        reports.show_reports(written.files)
+    return written

@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberscope.jobs.arguments import Source, load, require
+from emberscope.jobs.arguments import Source, load_logs_with_ends, report_damaged, require
 from emberscope.operators import stages, tasks
 from emberscope.plans.staging import materialize
-from emberscope.sinks.reports import elapse_lines, stage_lines, task_line, task_lines, write_reports
+from emberscope.schema import STAGE_COMPLETED, TASK_END, is_event
+from emberscope.sinks import reports
+from emberscope.sinks.runs import Run
 from emberscope.sinks.text_files import safe_name
-from emberscope.sources.folders import read_logs
+from emberscope.sources.codecs import file_ends
+from emberscope.sources.events import read_events
+from emberscope.sources.folders import open_history
+
+KINDS = ("stage", "task", "elapse")
 
 
 def _folder(report: dict) -> str:
@@ -21,27 +27,67 @@ def _log_ids(logs: DataFrame) -> DataFrame:
     return logs.select("log_id").distinct()
 
 
+def _write_one(units: DataFrame, kind: str, lines: DataFrame, output: str) -> None:
+    with Run(units.sparkSession, output, f"{kind}_report") as run:
+        reports.write_reports(units, {kind: lines}, run, _folder)
+
+
 def write_stage_report(logs: DataFrame, output: str) -> DataFrame:
     """Write each log's stage report and return its rows."""
     report = materialize(stages.stage_report(logs))
-    write_reports(_log_ids(logs), {"stage": stage_lines(report)}, output, _folder)
+    _write_one(_log_ids(logs), "stage", reports.stage_lines(report), output)
     return report
 
 
 def write_task_report(logs: DataFrame, output: str) -> DataFrame:
     """Write each log's task report and return its rows."""
     report = materialize(tasks.task_report(logs))
-    write_reports(_log_ids(logs), {"task": task_lines(report, task_line())}, output, _folder)
+    _write_one(_log_ids(logs), "task", reports.task_lines(report, reports.task_line()), output)
     return report
 
 
 def write_elapsed_report(logs: DataFrame, output: str) -> DataFrame:
     """Write each log's elapsed report and return its rows."""
     report = materialize(stages.elapsed_report(logs))
-    write_reports(report.select("log_id"), {"elapse": elapse_lines(report)}, output, _folder)
+    _write_one(report.select("log_id"), "elapse", reports.elapse_lines(report), output)
     return report
 
 
+def _needed_events(logs: DataFrame, kinds: list[str]) -> DataFrame:
+    """What the reports need, from one pass. A task is kept as its finished report line."""
+    columns, types = ["duration_ms", "accumulables"], [STAGE_COMPLETED]
+    if "task" not in kinds:
+        return materialize(read_events(logs, types, columns, or_file_ends=True))
+    events = read_events(
+        logs, [*types, TASK_END], [*columns, *tasks.TASK_REPORT_COLUMNS], or_file_ends=True
+    )
+    task_line = F.when(F.expr(is_event(TASK_END)), reports.task_line())
+    return materialize(events.withColumn("task_line", task_line).drop(*tasks.TASK_REPORT_COLUMNS))
+
+
+def _analyze(logs: DataFrame, output: str, kinds: list[str], show: bool):
+    """Write reports of some kinds; return the events that they came from, and the files."""
+    from_files = "file_end" in logs.columns
+    # Files are decoded only once. A table is cheap to scan again, so its tasks are not kept.
+    events = _needed_events(logs, kinds if from_files else [])
+    units = _log_ids(events if from_files else logs)
+    lines = {
+        "stage": reports.stage_lines(stages.stage_report(events)),
+        "elapse": reports.elapse_lines(stages.summed_durations(units, events)),
+    }
+    if "task_line" in events.columns:
+        lines["task"] = reports.task_lines(events.where(is_event(TASK_END)), F.col("task_line"))
+    elif "task" in kinds:
+        lines["task"] = reports.task_lines(tasks.task_report(logs), reports.task_line())
+    with Run(logs.sparkSession, output, "analyze_logs") as run:
+        files = reports.write_reports(units, {kind: lines[kind] for kind in kinds}, run, _folder)
+        if from_files:
+            report_damaged(file_ends(events), output)
+    if show:
+        reports.show_reports(files)
+    return events, files
+
+
 def analyze_logs(
     spark: SparkSession,
     logs: Source,
@@ -49,28 +95,44 @@ def analyze_logs(
     stage: bool = True,
     task: bool = False,
     elapse: bool = True,
+    show: bool = False,
 ) -> DataFrame:
     """Write the chosen reports of any number of logs; return each with its ``data_rows``.
 
-    Raises ``FileExistsError``, and writes nothing, if one of the reports already exists.
+    ``show`` prints the first 100 rows of each. Damaged files are listed under ``_damaged``.
+    Raises ``FileExistsError``, and writes nothing, if one of the reports is already finished.
     """
     require(logs, output)
-    if not (stage or task or elapse):
+    kinds = [kind for kind, is_chosen in zip(KINDS, (stage, task, elapse)) if is_chosen]
+    if not kinds:
         return spark.createDataFrame(
             [], "log_id string, kind string, report string, data_rows bigint"
         )
-    logs = load(spark, logs, read_logs)
-    units, lines = _log_ids(logs), {}
-    if stage or elapse:
-        completed = materialize(stages.completions(logs, "duration_ms", "accumulables"))
-    if stage:
-        lines["stage"] = stage_lines(stages.stage_report(completed))
-    if task:
-        lines["task"] = task_lines(tasks.task_report(logs), task_line())
-    if elapse:
-        lines["elapse"] = elapse_lines(stages.summed_durations(units, completed))
-    return (
-        write_reports(units, lines, output, _folder)
-        .groupBy("log_id", "kind", F.expr("concat(kind, log_id) AS report"))
-        .agg(F.expr("sum(data_rows) AS data_rows"))
+    _, files = _analyze(load_logs_with_ends(spark, logs), output, kinds, show)
+    report = F.expr("concat(kind, log_id) AS report")
+    return files.groupBy("log_id", "kind", report).agg(F.expr("sum(data_rows) AS data_rows"))
+
+
+def analyze_history_folder(
+    spark: SparkSession, history: str, output: str, show: bool = False
+) -> DataFrame:
+    """Write all three reports for every application in a folder of logs of any format.
+
+    Returns each log's ``name`` and ``format``, whether one of its files is ``damaged`` or empty,
+    its ``stage_rows`` and ``task_rows``, and its ``elapse``. A damaged file gives all that decodes
+    before the damage, and is listed under ``_damaged``.
+    """
+    require(history, output)
+    opened = open_history(spark, str(history))
+    events, files = _analyze(opened.lines_and_ends(), output, list(KINDS), show)
+    facts = events.select("log_id", "duration_ms", "file_end.problem")
+    for more in (opened.logs(), files.select("log_id", "kind", "data_rows")):
+        facts = facts.unionByName(more, allowMissingColumns=True)
+    return facts.groupBy("log_id").agg(
+        F.expr("max(name) AS name"),
+        F.expr("max(format) AS format"),
+        F.expr("count(problem) > 0 AS damaged"),
+        F.expr("sum(if(kind = 'stage', data_rows, 0)) AS stage_rows"),
+        F.expr("sum(if(kind = 'task', data_rows, 0)) AS task_rows"),
+        F.expr("try_sum(duration_ms) AS elapse"),
     )

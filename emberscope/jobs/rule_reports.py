@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberscope.functions.delimited import QUOTINGS
 from emberscope.functions.names import DEFAULT_MARKER
-from emberscope.jobs.arguments import Source, load, require
+from emberscope.jobs.arguments import Source, load, load_logs, require, require_choice
 from emberscope.operators import comparisons, rules
 from emberscope.operators.matrices import Matrices
 from emberscope.plans.staging import materialize
 from emberscope.sinks.reports import name_value_line, write_matrices
+from emberscope.sinks.runs import Run
 from emberscope.sinks.text_files import Layout, safe_name, safe_path, write_text_files
-from emberscope.sources.folders import read_logs, read_texts
+from emberscope.sources.folders import read_texts
 from emberscope.sources.report_files import cut_junk_tails, marked_series
 
 # The comparison file of each series.
@@ -40,14 +42,15 @@ def extract_rule_metrics(spark: SparkSession, logs: Source, output: str) -> Data
     update has no rule table gets header-only series, so no earlier figures linger.
     """
     require(logs, output)
-    updates = rules.last_update_per_execution(load(spark, logs, read_logs))
+    updates = rules.last_update_per_execution(load_logs(spark, logs, output))
     latest = materialize(rules.last_update_per_tag(updates))
     series = rules.rule_series(latest)
     every_file = latest.select("log_id", "tag", F.explode(F.lit([*MATRIX_FILES])).alias("measure"))
     rows = series.withColumn("text", name_value_line("rule", "value"))
     rows = rows.unionByName(every_file, allowMissingColumns=True)
     layout = Layout(["log_id", "tag", "measure"], _series_path, ["row_no"], lambda _: "Name|Value")
-    write_text_files(rows, output, layout, replace=True)
+    with Run(spark, output, "extract_rule_metrics") as run:
+        write_text_files(rows, run, layout, replace=True)
     return series
 
 
@@ -60,7 +63,8 @@ def repair_rule_files(
     repaired = cut_junk_tails(files).select("path", "content", "dropped_lines")
     rows = repaired.where("content IS NOT NULL").withColumnRenamed("content", "text")
     layout = Layout(["path"], lambda file: safe_path(file["path"]), line_end="")
-    write_text_files(rows, output, layout)
+    with Run(spark, output, "repair_rule_files") as run:
+        write_text_files(rows, run, layout)
     return repaired
 
 
@@ -71,19 +75,22 @@ def compare_rule_files(
     marker: str = DEFAULT_MARKER,
     effective_time: bool = False,
     per_run: bool = True,
+    quoting: str = "standard",
 ) -> Matrices:
     """Merge series files into a rule-by-query matrix per measure, under ``<output>/<run>/``.
 
     Effective runs, total time and total runs are always compared; ``effective_time`` adds
-    the fourth. Runs are as in :func:`emberscope.jobs.comparisons.compare_reports`.
+    the fourth. Runs and quoting are as in :func:`emberscope.jobs.comparisons.compare_reports`.
     """
     require(series, output)
+    require_choice("quoting", quoting, QUOTINGS)
     measures = [name for name in MATRIX_FILES if effective_time or name != "effectivetime"]
     files = load(spark, series, read_texts)
-    matrices = comparisons.rule_file_matrices(files, measures, marker, per_run)
-    write_matrices(
-        matrices, output, lambda file: f"{safe_path(file['run'])}/{MATRIX_FILES[file['measure']]}"
-    )
+    matrices = comparisons.rule_file_matrices(files, measures, marker, per_run, quoting)
+    with Run(spark, output, "compare_rule_files") as run:
+        write_matrices(
+            matrices, run, lambda file: f"{safe_path(file['run'])}/{MATRIX_FILES[file['measure']]}"
+        )
     return matrices
 
 
@@ -95,10 +102,11 @@ def profile_rules(
     A log without rule tables gets no files.
     """
     require(logs, output)
-    matrices = comparisons.rule_matrices(load(spark, logs, read_logs), marker)
-    write_matrices(
-        matrices.without_empty().per_field("measure", rules.SERIES_NAMES),
-        output,
-        lambda file: f"{safe_name(file['log_id'])}/{MATRIX_FILES[file['measure']]}",
-    )
+    with Run(spark, output, "profile_rules") as run:
+        matrices = comparisons.rule_matrices(load_logs(spark, logs, output), marker)
+        write_matrices(
+            matrices.without_empty().per_field("measure", rules.SERIES_NAMES),
+            run,
+            lambda file: f"{safe_name(file['log_id'])}/{MATRIX_FILES[file['measure']]}",
+        )
     return matrices

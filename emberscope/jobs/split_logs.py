@@ -7,17 +7,27 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from emberscope.functions import paths
 from emberscope.functions.names import NAMINGS
-from emberscope.jobs.arguments import Source, load, report_aside, require, require_choice
+from emberscope.jobs.arguments import Source, load, load_logs, report_aside, require, require_choice
 from emberscope.operators.comparisons import split_log_matrices, split_log_totals
 from emberscope.operators.matrices import Matrices
-from emberscope.operators.spans import lines_by_span
+from emberscope.operators.spans import NAME_COLUMNS, block_in_span, events_by_span, lines_by_span
 from emberscope.plans.staging import materialize, spread
-from emberscope.sinks.log_files import write_lines
-from emberscope.sinks.reports import write_matrices
-from emberscope.sinks.text_files import safe_name, safe_path
+from emberscope.schema import EXECUTION_START
+from emberscope.sinks.log_files import verbatim_layout
+from emberscope.sinks.reports import elapse_lines, show_reports, write_matrices
+from emberscope.sinks.runs import Run
+from emberscope.sinks.text_files import (
+    Layout,
+    refuse_existing,
+    safe_name,
+    safe_path,
+    write_text_files,
+)
 from emberscope.sources.codecs import decoded_lines
-from emberscope.sources.folders import read_lines, read_logs
+from emberscope.sources.events import read_events
+from emberscope.sources.folders import read_lines
 
 _SPLIT_LOG = ["log_id", "ordinal", "file_name"]
 
@@ -38,13 +48,26 @@ class SplitLogs:
         parts = self.files.select(
             *_SPLIT_LOG, F.sum("data_rows").over(earlier_parts).alias("earlier"), "uri"
         )
-        return decoded_lines(spread(parts, "uri"), F.lit("text")).selectExpr(
+        return decoded_lines(spread(parts, "uri").withColumn("codec", F.lit("text"))).selectExpr(
             *_SPLIT_LOG, "coalesce(earlier, 0) + line_no AS position", "line"
         )
 
 
+@dataclass(frozen=True)
+class SplitLogReports:
+    """Each folder's comparison, and every input file's ``status``, ``report`` and ``elapse``."""
+
+    matrices: Matrices
+    inputs: DataFrame
+
+
 def _split_path(file: dict) -> str:
-    return f"{safe_name(file['log_id'])}/{safe_name(file['file_name'])}"
+    return f"{safe_name(file['log_id'])}/{safe_name(file['file_name'].removesuffix('.txt'))}.txt"
+
+
+def _report_path(file: dict) -> str:
+    name = safe_name(file["path"].rpartition("/")[2])
+    return f"{safe_path(file['folder'])}/{safe_path(file['report'])}/{name}.csv"
 
 
 def split_logs_by_execution(
@@ -52,25 +75,46 @@ def split_logs_by_execution(
 ) -> SplitLogs:
     """Write each span verbatim to ``<output>/<log_id>/single_event<ordinal>_<name>.txt``.
 
-    Spans without stages and unclosed spans are written too; lines outside every span are
-    not. An existing file is never overwritten.
+    That is a folder, whose numbered parts are the whole span. Spans without stages and unclosed
+    spans are written too; lines outside every span are not. A finished one is never overwritten.
     """
     require(logs, output)
     require_choice("naming", naming, NAMINGS)
-    spans = lines_by_span(load(spark, logs, read_logs), naming).withColumn(
-        "file_name", F.expr("concat('single_event', ordinal, '_', execution_name, '.txt')")
-    )
-    return SplitLogs(write_lines(spans, output, _SPLIT_LOG, _split_path, "line_no - first_line_no"))
-
-
-def elapsed_from_split_logs(spark: SparkSession, split_logs: Source, output: str) -> Matrices:
+    layout = verbatim_layout([*_SPLIT_LOG, "block"], _split_path)
+    place = {
+        "file_name": F.expr("concat('single_event', ordinal, '_', execution_name, '.txt')"),
+        "part": block_in_span(),
+    }
+    with Run(spark, output, "split_logs_by_execution") as run:
+        logs = load_logs(spark, logs, output)
+        if not run.is_new_folder:
+            starts = events_by_span(read_events(logs, [EXECUTION_START], NAME_COLUMNS), naming)
+            refuse_existing(starts.withColumns(place), run, layout)
+        lines = lines_by_span(logs, naming).withColumns(place).withColumnRenamed("line", "text")
+        return SplitLogs(write_text_files(lines, run, layout, replace=True, in_place=True))
+
+
+def elapsed_from_split_logs(
+    spark: SparkSession, split_logs: Source, output: str, reports: bool = True, show: bool = False
+) -> SplitLogReports:
     """Write ``<output>/<folder>/final_elapse.csv`` for each folder of split logs.
 
-    Files in which no stage appears are left out and listed under ``_skipped``.
+    With ``reports``, each split log also gets an elapsed report of its own beside that, in
+    ``<label>/elapse<file stem>/``; ``show`` prints them. Files in which no stage appears are
+    ``skipped`` and listed under ``_skipped``. Files with other names are ``ignored``.
     """
     require(split_logs, output)
     totals = materialize(split_log_totals(load(spark, split_logs, read_lines)))
+    name = F.when(F.col("has_stages"), F.concat("label", F.lit("/elapse"), paths.file_stem("path")))
+    status = "CASE has_stages WHEN true THEN 'written' WHEN false THEN 'skipped' ELSE 'ignored' END"
+    inputs = totals.withColumns({"status": F.expr(status), "report": name})
     matrices = split_log_matrices(totals)
-    write_matrices(matrices, output, lambda file: f"{safe_path(file['folder'])}/final_elapse.csv")
-    report_aside(totals.where("NOT has_stages").select("path"), output, "skipped")
-    return matrices
+    with Run(spark, output, "elapsed_from_split_logs") as run:
+        write_matrices(matrices, run, lambda file: f"{safe_path(file['folder'])}/final_elapse.csv")
+        report_aside(totals.where("NOT has_stages").select("path"), output, "skipped")
+        if reports:
+            layout = Layout(["folder", "report", "path"], _report_path, header=lambda _: "elapse")
+            files = write_text_files(elapse_lines(inputs.where("has_stages")), run, layout)
+    if reports and show:
+        show_reports(files)
+    return SplitLogReports(matrices, inputs.select("path", "status", "report", "elapse"))

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from emberscope import storage
 from emberscope.functions.numbers import METRIC_TYPE
-from emberscope.jobs.arguments import Source, load, require
+from emberscope.jobs.arguments import Source, load, load_logs, require
 from emberscope.operators import stages
 from emberscope.plans.joins import where_in
 from emberscope.plans.ordered import block_of
 from emberscope.plans.staging import materialize
 from emberscope.sinks.event_table import EventTable
 from emberscope.sinks.keyed_table import KeyedTable
-from emberscope.sources.folders import read_logs, read_texts
-from emberscope.sources.report_files import task_report_rows
+from emberscope.sources.folders import read_texts
+from emberscope.sources.report_files import is_report, task_report_rows
 
 _LINE_KEY = ["log_id", "line_no"]
 
@@ -24,14 +24,14 @@ def load_event_tables(spark: SparkSession, logs: Source, output: str) -> EventTa
     """Parse logs into the event table and quarantine at ``output``."""
     require(logs, output)
     table = EventTable(spark, output)
-    table.load(load(spark, logs, read_logs))
+    table.load(load_logs(spark, logs, output))
     return table
 
 
 def load_task_reports(spark: SparkSession, reports: Source, output: str) -> DataFrame:
     """Store task reports of any Spark version as one new Parquet table; return it."""
     require(reports, output)
-    rows = task_report_rows(load(spark, reports, read_texts))
+    rows = task_report_rows(load(spark, reports, read_texts, is_report("task")))
     rows.write.parquet(str(output))
     return spark.read.schema(rows.schema).parquet(storage.escape_glob(output))
 
@@ -41,7 +41,7 @@ def _distinct_lines(feed: DataFrame) -> DataFrame:
 
 
 def _of_logs_in(feed: DataFrame, lines: DataFrame) -> DataFrame:
-    return where_in(lines, "log_id", feed, block_of())
+    return where_in(lines, feed.select("log_id"), block_of())
 
 
 class StoredLogs:
@@ -103,7 +103,7 @@ class StoredStageTotals:
             .join(feed, _LINE_KEY, "left_anti")
             .unionByName(stages.completions(feed, "accumulables").dropDuplicates(_LINE_KEY))
         )
-        old = self._table.read_groups(of=feed).selectExpr("*", "true AS was")
+        old = self._table.read_matching(feed.select("log_id")).selectExpr("*", "true AS was")
         new = stages.stage_report(completed).selectExpr("*", "false AS was")
         changes = materialize(
             old.unionByName(new)

@@ -1,66 +1,22 @@
-"""K-means that is started well enough to need only a few passes over the data.
+"""K-means over all points: seeded by k-means||, restarted, and run until it has settled.
 
-Lloyd's algorithm stops at a local optimum, and every restart on the full data costs many
-passes. So restarts run on a weighted sample of fixed size, and only the best of them is
-refined by Spark on all points.
+Lloyd's algorithm stops at a local optimum, so MLlib fits several models and the cheapest is kept.
+That one is then refined here, which also gives every empty cluster a point.
 """
 
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberscope.models.moments import double
+from emberscope.plans.staging import materialize
 
-SAMPLE_POINTS = 1000
-RESTARTS = 16
+RESTARTS = 5
 MOST_PASSES = 100
-SETTLED_SHARE = 0.01
-
-
-def _weighted_sample(points: DataFrame, interest: str, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample of distinct points (Duffield, Lund and Thorup, 2007).
-
-    A point's chance grows with its copies and its ``interest``; the weights undo that bias.
-    """
-    uniform = f"(pmod(xxhash64({seed}, point), {2**53}) + 1) / {2**53}"
-    rows = (
-        points.groupBy("point")
-        .agg(F.expr("count(*) AS copies"))
-        .selectExpr("*", f"copies * ({interest}) AS mass")
-        .selectExpr("*", f"mass / ({uniform}) AS priority")
-        .orderBy(F.desc("priority"), "point")
-        .take(SAMPLE_POINTS + 1)
-    )
-    threshold = rows.pop().priority if len(rows) > SAMPLE_POINTS else 0
-    weights = [row.copies * max(1, threshold / row.mass) for row in rows]
-    return np.array([row.point for row in rows]), np.array(weights, float)
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    offsets = points[:, None] - centres
-    return np.einsum("ijk,ijk->ij", offsets, offsets)
-
-
-def _one_run(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres that Lloyd's algorithm reaches from a k-means++ start."""
-    centres, pull = points[:0], weights
-    for _ in range(min(k, len(points))):
-        centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
-        pull = weights * _squared_distances(points, centres).min(axis=1)
-    assigned = None
-    for _ in range(MOST_PASSES):
-        squares = _squared_distances(points, centres)
-        previous, assigned = assigned, squares.argmin(axis=1)
-        if np.array_equal(previous, assigned):
-            break
-        for cluster in np.unique(assigned):
-            members = assigned == cluster
-            centres[cluster] = np.average(points[members], axis=0, weights=weights[members])
-    return weights @ squares.min(axis=1), centres
 
 
 def _squares_to(centres: np.ndarray) -> str:
@@ -77,26 +33,20 @@ def _with_nearest(points: DataFrame, name: str, centres: np.ndarray) -> DataFram
 
 
 def _starting_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
-    random = np.random.default_rng(seed)
-
-    def best_of_restarts(sample: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        runs = (_one_run(sample, weights, k, random) for _ in range(RESTARTS))
-        return min(runs, key=lambda run: run[0])[1]
-
-    sample, weights = _weighted_sample(points, "1", seed)
-    if len(sample) <= k:
-        return sample
-    centres = best_of_restarts(sample, weights)
-    if len(sample) < SAMPLE_POINTS:
-        return centres
-    # An even sample misses small groups that lie far out. A second one favours the points
-    # that the first centres serve badly.
-    cost = f"array_min({_squares_to(centres)})"
-    usual = points.selectExpr(f"avg({cost})").first()[0]
-    return best_of_restarts(*_weighted_sample(points, f"1 + {cost} / {double(usual)}", seed + 1))
-
-
-def _refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct = materialize(points.groupBy("point").agg(F.expr("double(count(*)) AS copies")))
+    if len(few := distinct.take(k + 1)) <= k:
+        return np.array(sorted(row.point for row in few))
+    vectors = distinct.select(array_to_vector("point").alias("features"), "copies")
+    fits = (
+        KMeans(k=k, weightCol="copies", initSteps=4, maxIter=10, seed=seed + restart).fit(vectors)
+        for restart in range(RESTARTS)
+    )
+    centres = min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()
+    # Should MLlib find fewer than k centres, the repeats are empty clusters to be filled.
+    return np.resize(centres, (k, len(centres[0])))
+
+
+def _refine(points: DataFrame, centres: np.ndarray, tolerance: float):
     """Run Lloyd's algorithm; return the centres that assign points, and the clusters' means."""
     mean = ", ".join(f"avg(point[{axis}])" for axis in range(centres.shape[1]))
     means = centres
@@ -111,20 +61,22 @@ def _refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndar
             means[min(empty)] = points.selectExpr(farthest).first()[0]
             continue
         moving = _with_nearest(assigned, "next", means).selectExpr("avg(int(next != cluster))")
-        if moving.first()[0] <= SETTLED_SHARE:
-            break
-    return centres, means
+        if moving.first()[0] <= tolerance:
+            return centres, means
+    raise RuntimeError(f"k-means has not settled after {MOST_PASSES} passes")
 
 
-def kmeans(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
+def kmeans(points: DataFrame, k: int, seed: int = 0, tolerance: float = 0.002) -> DataFrame:
     """Add each ``point``'s ``cluster``, and its ``distance`` to that cluster's mean.
 
-    All ``k`` clusters are used if there are ``k`` distinct points. Reads ``points`` often.
+    All ``k`` clusters are used if there are ``k`` distinct points. At most the share ``tolerance``
+    of the points is nearer to another mean; if that is not reached, this raises ``RuntimeError``.
+    Reads ``points`` often.
     """
     centres = _starting_centres(points, k, seed)
     if not len(centres):
         return points.selectExpr("*", "0 AS cluster", "0D AS distance")
-    centres, means = _refine(points, centres)
+    centres, means = _refine(points, centres, tolerance)
     return _with_nearest(points, "cluster", centres).withColumn(
         "distance", F.expr(f"sqrt({_squares_to(means)}[cluster])")
     )

@@ -153,7 +153,8 @@ def events_by_owner(events: DataFrame, naming: str = "default") -> DataFrame:
         "first_line_no": F.expr("line_no"),
     }
     executions = first_starts(starts.withColumns(identity), *identity)
-    return lookup(_attributed(events), executions, EXECUTION, block_of(), "inner")
+    placed = lookup(_attributed(events), executions, EXECUTION, block_of(), "inner")
+    return placed.withColumn("block", block_of())
 
 
 def attribution_disagreements(logs: DataFrame) -> DataFrame:

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from emberscope.functions.numbers import DAY_MS, HOUR_MS, floor_div, utc_day
 from emberscope.operators.tasks import tasks
 from emberscope.plans.ordered import interval_overlap
+from emberscope.plans.staging import spread
 from emberscope.schema import APPLICATION_START, EXECUTION_START, TASK_END, is_event
 from emberscope.sources.events import read_events
 
+HOURS_PER_BLOCK = 4096
+_YEAR_10000_MS = 253_402_300_800_000
+
 
 def _timed_tasks(logs: DataFrame) -> DataFrame:
     rows = tasks(logs, "launch_time", "finish_time")
@@ -18,14 +22,20 @@ def _timed_tasks(logs: DataFrame) -> DataFrame:
 
 
 def hourly_task_load(logs: DataFrame) -> DataFrame:
-    """Tasks, logs and task time per UTC hour; a task is spread over the hours it ran in."""
+    """Tasks, logs and task time per UTC hour; a task is spread over the hours it ran in.
+
+    A task that finishes after the year 9999 has a time in another unit. No table could hold its
+    hours, so the query fails and names the log.
+    """
+    impossible = "concat('impossible Finish Time ', finish_time, ' in the log ', log_id)"
+    finish = f"if(finish_time <= {_YEAR_10000_MS}, finish_time, raise_error({impossible}))"
     # Tasks with the same first and last hour are added up before they are spread out.
     bundles = (
         _timed_tasks(logs)
         .groupBy(
             "log_id",
             F.expr(f"launch_time div {HOUR_MS} AS first_hour"),
-            F.expr(f"(finish_time - 1) div {HOUR_MS} AS last_hour"),
+            F.expr(f"({finish} - 1) div {HOUR_MS} AS last_hour"),
         )
         .agg(
             F.expr("count(*) AS tasks"),
@@ -37,8 +47,11 @@ def hourly_task_load(logs: DataFrame) -> DataFrame:
         f"tasks * {HOUR_MS} - if(hour = first_hour, before_launch, 0)"
         " - if(hour = last_hour, after_finish, 0)"
     )
+    blocks = f"explode(sequence(first_hour, last_hour, {HOURS_PER_BLOCK})) AS block"
+    hours = f"explode(sequence(block, least(block + {HOURS_PER_BLOCK - 1}, last_hour))) AS hour"
     return (
-        bundles.selectExpr("*", "explode(sequence(first_hour, last_hour)) AS hour")
+        spread(bundles.selectExpr("*", blocks), "log_id", "block")
+        .selectExpr("*", hours)
         .groupBy(F.expr(f"hour * {HOUR_MS} AS hour_start_ms"))
         .agg(
             F.expr("sum(tasks) AS tasks"),

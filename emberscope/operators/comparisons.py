@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from emberscope.functions import names, numbers, paths
 from emberscope.functions.sql_text import RULE_MEASURES
 from emberscope.operators import rules
-from emberscope.operators.attribution import EXECUTION, OWNER_COLUMNS, first_starts, owned
+from emberscope.operators.attribution import EXECUTION, OWNER_COLUMNS, first_starts, owned_groups
 from emberscope.operators.executions import costs
 from emberscope.operators.matrices import (
     Matrices,
@@ -20,7 +20,6 @@ from emberscope.operators.matrices import (
     single_row_matrices,
 )
 from emberscope.operators.spans import execution_name
-from emberscope.operators.stages import metric_totals
 from emberscope.plans.staging import materialize
 from emberscope.schema import EXECUTION_START, JOB_START, STAGE_COMPLETED
 from emberscope.sources import report_files
@@ -41,11 +40,16 @@ def stage_matrices(logs: DataFrame, naming: str = "default") -> Matrices:
             [*OWNER_COLUMNS, "execution_id", "description", "accumulables"],
         )
     )
-    stages = owned(events, STAGE_COMPLETED)
-    owners = stages.select(*EXECUTION).distinct()
-    executions = first_starts(events, "description").join(owners, EXECUTION)
+    # A completion without metrics stays as one row, so that its execution still gets a column.
+    entries = events.selectExpr("*", "explode_outer(accumulables) AS entry").selectExpr(
+        "*", "entry.name", "entry IS NOT NULL AS is_metric"
+    )
+    by_name = ["name", "is_metric"]
+    stages = owned_groups(entries, STAGE_COMPLETED, by_name, F.expr("sum(entry.value) AS value"))
+    totals = materialize(stages.groupBy(*EXECUTION, *by_name).agg(F.expr("sum(value) AS value")))
+    executions = first_starts(events, "description").join(totals, EXECUTION, "semi")
     columns = _execution_columns(executions, naming)
-    return fill_matrices(columns, metric_totals(stages, EXECUTION), ["log_id"], "execution_id")
+    return fill_matrices(columns, totals.where("is_metric"), ["log_id"], "execution_id")
 
 
 def elapsed_matrices(logs: DataFrame, naming: str = "default") -> Matrices:
@@ -83,11 +87,13 @@ def _run(per_run: bool) -> Column:
     return (paths.run_of("path") if per_run else F.substring_index("path", "/", 1)).alias("run")
 
 
-def stage_report_matrices(files: DataFrame, per_run: bool = True) -> Matrices:
+def stage_report_matrices(
+    files: DataFrame, per_run: bool = True, quoting: str = "standard"
+) -> Matrices:
     """Stage metrics by stage report, for each run or else for the whole folder."""
     reports = report_files.reports_of_kind(files, "stage")
     values = (
-        report_files.name_value_rows(reports)
+        report_files.name_value_rows(reports, quoting)
         .groupBy("path", "name")
         .agg(F.sum(numbers.metric_value("text")).alias("value"))
         .select("*", _run(per_run))
@@ -109,6 +115,7 @@ def rule_file_matrices(
     series: Sequence[str],
     marker: str = names.DEFAULT_MARKER,
     per_run: bool = True,
+    quoting: str = "standard",
 ) -> Matrices:
     """Rules by series file, for each ``measure`` and run. Junk tails are ignored."""
     by = ["run", "measure"]
@@ -117,7 +124,7 @@ def rule_file_matrices(
         _run(per_run), "measure", "path", names.rule_label("path", marker).alias("label")
     )
     totals = (
-        report_files.name_value_rows(report_files.cut_junk_tails(chosen))
+        report_files.name_value_rows(report_files.cut_junk_tails(chosen), quoting)
         .where("name IS NOT NULL")
         .groupBy("path", "name")
         .agg(F.try_sum(numbers.counter("text")).alias("value"))
@@ -127,26 +134,27 @@ def rule_file_matrices(
 
 
 def split_log_totals(lines: DataFrame) -> DataFrame:
-    """``has_stages`` and ``elapse`` of each ``single_event*execId*`` file among ``lines``."""
-    chosen = lines.where(paths.file_name("path").rlike(r"(?s)\Asingle_event.*execId"))
-    logs = chosen.withColumnRenamed("path", "log_id")
+    """``folder``, ``label``, ``has_stages`` and ``elapse`` of each ``path`` among ``lines``.
+
+    Only files named ``single_event*execId*`` are parsed; ``has_stages`` is null for the others.
+    """
+    is_split_log = paths.file_name("log_id").rlike(r"(?s)\Asingle_event.*execId")
+    logs = lines.selectExpr("path AS log_id", "0L AS line_no", "line")
+    events = read_events(logs.where(is_split_log), [STAGE_COMPLETED], ["duration_ms"], True)
     return (
-        read_events(logs, [STAGE_COMPLETED], ["duration_ms"], or_with_stages=True)
-        .unionByName(logs.select("log_id"), allowMissingColumns=True)
-        .groupBy(F.expr("log_id AS path"))
+        events.unionByName(logs.select("log_id"), allowMissingColumns=True)
+        .groupBy("log_id")
         .agg(
-            F.expr("count_if(has_stages) > 0 AS has_stages"),
+            F.when(is_split_log, F.count_if("has_stages") > 0).alias("has_stages"),
             F.expr("try_sum(duration_ms) AS elapse"),
+            paths.folder_of("log_id").alias("folder"),
+            names.split_file_label(paths.file_name("log_id")).alias("label"),
         )
+        .withColumnRenamed("log_id", "path")
     )
 
 
 def split_log_matrices(totals: DataFrame) -> Matrices:
     """Per folder, one row with the stage time of each split log that has stages."""
-    queries = totals.where("has_stages").select(
-        paths.folder_of("path").alias("folder"),
-        "path",
-        names.split_file_label(paths.file_name("path")).alias("label"),
-        "elapse",
-    )
+    queries = totals.where("has_stages").select("folder", "path", "label", "elapse")
     return single_row_matrices(matrix_columns(queries, ["folder"], "path"), ["folder"], "elapse")

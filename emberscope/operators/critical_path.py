@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from emberscope.operators.attribution import EXECUTION, OWNER_COLUMNS, per_stage
 from emberscope.plans.joins import hash_salt, lookup
-from emberscope.plans.staging import materialize
+from emberscope.plans.staging import materialize, stage_as_table
 from emberscope.schema import JOB_START, STAGE_COMPLETED, is_event
 from emberscope.sources.events import read_events
 
@@ -42,14 +43,14 @@ def _extend_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     current, heaviest, deepest = None, {}, {}
     for batch in batches:
         chain_ms, depth = [], []
-        for stage in batch.to_pandas().itertuples():
-            block = (stage.log_id, stage.execution_id, stage.block)
+        columns = batch.select(["stage_id", "weight", "parents", "ms_in", "depth_in", *_BLOCK])
+        for stage_id, weight, listed, ms_in, depth_in, *block in zip(*columns.to_pydict().values()):
             if block != current:
                 current, heaviest, deepest = block, {}, {}
-            parents = [parent for parent in stage.parents.tolist() if parent in heaviest]
-            chain_ms.append(stage.weight + max([stage.ms_in, *map(heaviest.get, parents)]))
-            depth.append(1 + max([stage.depth_in, *map(deepest.get, parents)]))
-            heaviest[stage.stage_id], deepest[stage.stage_id] = chain_ms[-1], depth[-1]
+            parents = [parent for parent in listed if parent in heaviest]
+            chain_ms.append(weight + max([ms_in, *map(heaviest.get, parents)]))
+            depth.append(1 + max([depth_in, *map(deepest.get, parents)]))
+            heaviest[stage_id], deepest[stage_id] = chain_ms[-1], depth[-1]
         yield (
             batch.select([*_STAGE, "weight"])
             .append_column("chain_ms", pa.array(chain_ms, pa.int64()))
@@ -77,7 +78,10 @@ def _chains_of_small_queries(stages: DataFrame) -> DataFrame:
 
 
 def _chains_of_large_queries(stages: DataFrame) -> DataFrame:
-    """Solve blocks of stage ids side by side, until the chains between them stop growing."""
+    """Solve blocks of stage ids side by side, and again those into which a longer chain leads.
+
+    A stage can have a row from each of several passes; its last is also its greatest.
+    """
     stages = materialize(stages.selectExpr("*", f"stage_id div {STAGES_PER_BLOCK} AS block"))
     crossings = materialize(
         stages.selectExpr(*_STAGE, "block", "explode(parents) AS parent_id").where(
@@ -85,18 +89,26 @@ def _chains_of_large_queries(stages: DataFrame) -> DataFrame:
         )
     )
     entering = stages.limit(0).selectExpr(*_STAGE, "0L AS ms_in", "0L AS depth_in")
+    active, solved = stages, []
     while True:
-        seeded = stages.join(entering, _STAGE, "left").fillna(0, ["ms_in", "depth_in"])
-        chains = materialize(_chains_within_blocks(seeded))
-        parents = chains.withColumnRenamed("stage_id", "parent_id")
-        grown = materialize(
+        seeded = active.join(entering, _STAGE, "left").fillna(0, ["ms_in", "depth_in"])
+        solved.append(materialize(_chains_within_blocks(seeded)))
+        parents = solved[-1].withColumnRenamed("stage_id", "parent_id")
+        grown = stage_as_table(
             lookup(crossings, parents, [*EXECUTION, "parent_id"], hash_salt("stage_id"), "inner")
-            .groupBy(*_STAGE)
-            .agg(F.expr("max(chain_ms) AS ms_in"), F.expr("max(depth) AS depth_in"))
+            .join(entering, _STAGE, "left")
+            .where("ms_in IS NULL OR chain_ms > ms_in OR depth > depth_in")
+            .selectExpr(*_STAGE, "block", "chain_ms AS ms_in", "depth AS depth_in")
         )
-        if grown.subtract(entering).isEmpty():
-            return chains
-        entering = grown
+        if grown.isEmpty():
+            return _greatest(reduce(DataFrame.union, solved))
+        entering = materialize(_greatest(entering.union(grown.drop("block"))))
+        active = lookup(stages, grown.select(*_BLOCK).distinct(), _BLOCK, None, "left_semi")
+
+
+def _greatest(rows: DataFrame) -> DataFrame:
+    figures = rows.drop(*_STAGE).columns
+    return rows.groupBy(*_STAGE).agg(*(F.max(name).alias(name) for name in figures))
 
 
 def stage_critical_path(logs: DataFrame) -> DataFrame:

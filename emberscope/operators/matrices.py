@@ -2,7 +2,8 @@
 
 A pivot needs one set of columns for the whole DataFrame, known before the job runs. Here
 every log or run has its own, so a matrix row keeps its cells in an array. A matrix with
-very many queries is cut into *sheets*, which bounds the size of any row.
+very many queries is worked on in *sheets*, which bounds the size of any row in Spark. The
+written matrix has whole rows again.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberscope.functions.names import ascii_lower
@@ -19,14 +20,16 @@ from emberscope.plans.ordered import in_range_blocks, number_rows
 from emberscope.plans.staging import materialize, spread
 
 SHEET_COLUMNS = 1000
+CELLS_PER_PART = 5_000_000
 
 
 @dataclass(frozen=True)
 class Matrices:
     """One matrix for each value of ``by``.
 
-    ``columns`` has ``column_no``, ``sheet``, ``heading`` and whatever identifies a query.
-    ``rows`` has ``sheet``, ``name`` and ``cells``, one per column of that sheet.
+    ``columns`` has ``column_no``, ``heading`` and whatever identifies a query. ``rows`` has
+    ``name``, ``cells``, one per column of a sheet, and the ``part`` that the row is written to.
+    Both have ``sheet``, and ``is_last`` for the last sheet of a matrix.
     """
 
     by: Sequence[str]
@@ -47,7 +50,8 @@ class Matrices:
             [*self.by, column],
             self.columns.withColumn(column, F.explode(F.lit(list(names.values())))),
             self.rows.selectExpr(
-                *self.by, "sheet", "name", f"stack({len(names)}, {fields}) AS ({column}, cells)"
+                *self.rows.drop("cells").columns,
+                f"stack({len(names)}, {fields}) AS ({column}, cells)",
             ),
         )
 
@@ -69,11 +73,13 @@ def matrix_columns(
         "sheet", F.expr(f"(column_no - 1) div {SHEET_COLUMNS}")
     )
     salt = None if block is None else F.expr("sheet")
+    measured = with_group_size(numbered, by, salt, "_width")
     return materialize(
-        with_group_size(numbered, [*by, "_folded"], salt, "_alike").selectExpr(
+        with_group_size(measured, [*by, "_folded"], salt, "_alike").selectExpr(
             *queries.columns,
             "column_no",
             "sheet",
+            f"(sheet + 1) * {SHEET_COLUMNS} >= _width AS is_last",
             f"if(_alike > 1, concat(label, '_', {suffix}), label) AS heading",
         )
     )
@@ -92,22 +98,29 @@ def fill_matrices(columns: DataFrame, values: DataFrame, by: Sequence[str], key:
             f"named_struct('slot', int((column_no - 1) % {SHEET_COLUMNS}), 'value', value) AS cell",
         )
     )
-    widths = columns.groupBy(*sheet).agg(F.expr("int(count(*)) AS width"))
+    widths = columns.groupBy(*sheet, "is_last").agg(F.expr("int(count(*)) AS width"))
+    earlier_rows = F.dense_rank().over(Window.partitionBy(*by).orderBy("name")) - 1
+    earlier_cells = earlier_rows * F.sum("width").over(Window.partitionBy(*by, "name"))
     # Every row of every sheet ends in a stop mark, so one rule fills all gaps before a cell.
     stops = (
         placed.select(*by, "name")
         .distinct()
-        .join(widths, list(by))
-        .selectExpr(*sheet, "name", "named_struct('slot', width, 'value', NULL) AS cell")
+        .join(widths.hint("merge"), list(by))
+        .withColumn("part", F.floor(earlier_cells / CELLS_PER_PART))
+        .withColumn("cell", F.expr("named_struct('slot', width, 'value', NULL)"))
     )
     dense = """slice(flatten(transform(known, (cell, i) -> concat(
                    array_repeat(NULL, cell.slot - coalesce(get(known, i - 1).slot + 1, 0)),
                    array(cell.value)))), 1, element_at(known, -1).slot)"""
     rows = (
-        spread(placed.unionByName(stops), *sheet, "name")
+        spread(placed.unionByName(stops, allowMissingColumns=True), *sheet, "name")
         .groupBy(*sheet, "name")
-        .agg(F.expr("sort_array(collect_list(cell)) AS known"))
-        .selectExpr(*sheet, "name", f"{dense} AS cells")
+        .agg(
+            F.expr("sort_array(collect_list(cell)) AS known"),
+            F.expr("max(is_last) AS is_last"),
+            F.expr("max(part) AS part"),
+        )
+        .selectExpr(*sheet, "is_last", "part", "name", f"{dense} AS cells")
     )
     return Matrices(by, columns, materialize(rows))
 
@@ -115,5 +128,5 @@ def fill_matrices(columns: DataFrame, values: DataFrame, by: Sequence[str], key:
 def single_row_matrices(columns: DataFrame, by: Sequence[str], value: str) -> Matrices:
     """Transpose one attribute of :func:`matrix_columns` into a row named after it."""
     cells = F.expr(f"sort_array(collect_list(struct(column_no, {value}))).{value} AS cells")
-    rows = columns.groupBy(*by, "sheet").agg(cells).withColumn("name", F.lit(value))
-    return Matrices(by, columns, rows)
+    rows = columns.groupBy(*by, "sheet", "is_last").agg(cells)
+    return Matrices(by, columns, rows.withColumns({"name": F.lit(value), "part": F.expr("0L")}))

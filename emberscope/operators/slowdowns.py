@@ -8,9 +8,11 @@ proportional to:
 ``slow_hosts``     usual slowdown of the hosts that ran the tasks, weighted by run time
 ``retries``        slot time of all tasks over that of the successful ones
 ``planning_time``  time in analyzer and optimizer rules, on top of the usual stage time
-``spark_upgrade``  geometric mean stage time of this query under the run's Spark version
+``spark_upgrade``  time per byte under the run's Spark version over that under the version before,
+                   as other runs of all queries show it; a run is never evidence for itself
 
-An indicator is compared with its median over the same recent runs that the stage time is.
+A run's time is its stage time plus its rule time. It and each indicator are compared with their
+medians over the same recent runs.
 """
 
 from __future__ import annotations
@@ -79,22 +81,52 @@ def _task_indicators(events: DataFrame) -> DataFrame:
 
 
 def _runs_with_indicators(events: DataFrame) -> DataFrame:
-    runs = materialize(with_spark_version(benchmark_runs(events), events))
-    version = ["label", "spark_version"]
-    typical = (
-        runs.where("spark_version IS NOT NULL AND elapse > 0")
-        .groupBy(*version)
-        .agg(F.expr("exp(avg(ln(elapse))) AS spark_upgrade"))
-    )
     planning = (
         final_rule_totals(events)
         .groupBy(*EXECUTION)
         .agg(F.expr("sum(total_time / 1e6) AS planning_time"))
     )
     return (
-        lookup(runs, typical, version, hash_salt(*EXECUTION))
+        with_spark_version(benchmark_runs(events), events)
         .join(_task_indicators(events), EXECUTION, "left")
         .join(planning, EXECUTION, "left")
+        .withColumn("total_ms", F.expr("elapse + coalesce(planning_time, 0)"))
+    )
+
+
+def _with_version_effect(runs: DataFrame) -> DataFrame:
+    """Add ``spark_upgrade``: what going from the recent runs' version to this one usually costs.
+
+    Each query that ran under both versions has one vote, the difference of its mean log paces.
+    """
+    versions = "array_compact(previous.spark_version)"
+    commonest = f"""array_max(transform({versions},
+        one -> struct(size(filter({versions}, other -> other = one)), one AS version))).version"""
+    pace = "if(more_data IS NOT NULL, ln(total_ms / greatest(more_data, 1)), NULL)"
+    runs = materialize(runs.withColumns({"before": F.expr(commonest), "pace": F.expr(pace)}))
+    paces = (
+        runs.dropna(subset=["spark_version", "pace"])
+        .groupBy("label", "spark_version")
+        .agg(F.expr("sum(pace) AS paces"), F.expr("count(*) AS runs"))
+    )
+    earlier = paces.selectExpr("label", "spark_version AS before", "paces / runs AS pace_before")
+    change = ["before", "spark_version"]
+    votes = materialize(
+        runs.where("before != spark_version")
+        .select(*change)
+        .distinct()
+        .join(paces, "spark_version")
+        .join(earlier, ["label", "before"])
+        .withColumn("vote", F.expr("paces / runs - pace_before"))
+    )
+    polls = votes.groupBy(*change).agg(F.expr("sum(vote) AS total"), F.expr("count(*) AS voters"))
+    salt = hash_salt(*EXECUTION)
+    polled = lookup(lookup(runs, votes, ["label", *change], salt), polls, change, salt)
+    other_runs = "try_divide(paces - coalesce(pace, 0), runs - int(pace IS NOT NULL))"
+    effect = """try_divide(total - coalesce(vote, 0) + coalesce(fair_vote, 0),
+                           voters - int(vote IS NOT NULL) + int(fair_vote IS NOT NULL))"""
+    return polled.selectExpr("*", f"{other_runs} - pace_before AS fair_vote").selectExpr(
+        *runs.columns, f"if(before = spark_version, 1, exp({effect})) AS spark_upgrade"
     )
 
 
@@ -108,22 +140,23 @@ def explain_slowdowns(
     on a log scale and at most 1, that such a factor accounts for. Causes overlap (a slow
     host also shows as skew), so shares need not add up to 1, and none may be ``likely``.
     """
-    runs = with_previous(
-        _runs_with_indicators(_evidence(logs)),
-        ["label"],
-        RUN_ORDER,
-        F.struct(F.expr("double(elapse) AS elapse"), *CAUSES),
-        recent,
-    )
-    run = [*EXECUTION, "label", "start_ms", "elapse", "baseline", "ratio"]
-    indicators = ", ".join(f"'{cause}', {cause}, previous.{cause}" for cause in CAUSES)
+    measured = [cause for cause in CAUSES if cause != "spark_upgrade"]
+    history = F.struct(F.expr("double(elapse) AS elapse"), "total_ms", "spark_version", *measured)
+    runs = _runs_with_indicators(_evidence(logs))
+    runs = _with_version_effect(with_previous(runs, ["label"], RUN_ORDER, history, recent))
+    run = [*EXECUTION, "label", "start_ms", "elapse", "total_ms", "baseline", "ratio"]
+    # The version's effect is a factor already, so its usual value is 1.
+    earlier = {name: f"previous.{name}" for name in measured} | {"spark_upgrade": "array(1D, NULL)"}
+    indicators = ", ".join(f"'{cause}', {cause}, {values}" for cause, values in earlier.items())
+    causes = f"stack({len(CAUSES)}, {indicators})"
     compared = (
-        runs.withColumn("baseline", array_median(F.col("previous.elapse")))
-        .withColumn("ratio", F.try_divide("elapse", "baseline"))
+        runs.withColumn("baseline", array_median(F.col("previous.total_ms")))
+        .withColumn("usual_elapse", array_median(F.col("previous.elapse")))
+        .withColumn("ratio", F.try_divide("total_ms", "baseline"))
         .where(f"baseline > 0 AND ratio > {threshold}")
-        .selectExpr(*run, f"stack({len(CAUSES)}, {indicators}) AS (cause, observed, history)")
+        .selectExpr(*run, "usual_elapse", f"{causes} AS (cause, observed, history)")
         .withColumn("usual", array_median(F.array_compact("history")))
-        .withColumn("base", F.expr("if(cause = 'planning_time', baseline, 0)"))
+        .withColumn("base", F.expr("if(cause = 'planning_time', usual_elapse, 0)"))
         # Nine decimals, so that the order of floating-point sums cannot decide a tie.
         .withColumn("factor", F.expr("round(try_divide(base + observed, base + usual), 9)"))
     )

@@ -29,7 +29,8 @@ def place_in_spans(events: DataFrame, **from_start: Column) -> DataFrame:
 
     ``events`` must include all Starts and Ends, and is read twice. ``span`` is a struct of
     the Start's ``line_no`` and the ``from_start`` expressions, evaluated on the Start.
-    ``interrupts`` marks a Start that stops an open span.
+    ``interrupts`` marks a Start that stops an open span. The result is partitioned by log and
+    ``block`` of line numbers.
     """
     start = F.when(
         F.expr(IS_START),
@@ -40,6 +41,7 @@ def place_in_spans(events: DataFrame, **from_start: Column) -> DataFrame:
         ["log_id"],
         ["line_no"],
         block_of(),
+        block_as="block",
         _starts=(F.sum, F.expr(f"bigint({IS_START})")),
         _opened=(F.max, F.expr("_start")),
         _closed=(F.max, F.expr(f"if({_IS_END}, line_no, NULL)")),
@@ -47,6 +49,7 @@ def place_in_spans(events: DataFrame, **from_start: Column) -> DataFrame:
     is_open = "(_opened IS NOT NULL AND (_closed IS NULL OR _closed < _opened.line_no))"
     return seen.selectExpr(
         *events.columns,
+        "block",
         f"CASE WHEN {IS_START} THEN coalesce(_starts, 0) WHEN {is_open} THEN _starts - 1 END"
         " AS ordinal",
         f"coalesce(_start, if({is_open}, _opened, NULL)) AS span",
@@ -71,10 +74,16 @@ def events_by_span(events: DataFrame, naming: str = "default") -> DataFrame:
         "span.execution_id",
         "span.name AS execution_name",
         "span.line_no AS first_line_no",
+        "block",
         *(name for name in events.columns if name not in ("log_id", *NAME_COLUMNS)),
     )
 
 
+def block_in_span() -> Column:
+    """How many blocks of line numbers lie between a row and its Start."""
+    return F.col("block") - block_of("first_line_no")
+
+
 def lines_by_span(lines: DataFrame, naming: str = "default") -> DataFrame:
     """Every line that lies in a span, broken ones too, with its span's identity."""
     return events_by_span(parse_lines(lines, NAME_COLUMNS, MARKERS), naming).drop("event")

@@ -1,28 +1,22 @@
 """Connected components and shortest reach in graphs of any size.
 
-Both work on bounded pieces of the graph. A task settles its piece completely, and only
-what crosses between pieces goes into another pass, so a long chain does not cost one
-Spark job per link.
+Neither costs one Spark job per link of a long chain: components are contracted piece by piece,
+and the search for reach doubles its stride in every pass.
 """
 
 from __future__ import annotations
 
-import heapq
 import itertools
-import math
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberscope.plans.joins import hash_salt, lookup
-from emberscope.plans.staging import materialize
+from emberscope.plans.joins import hash_salt, lookup, salted_lookup
+from emberscope.plans.staging import materialize, stage_as_table
 
 EDGES_PER_PIECE = 500_000
-NODES_PER_PIECE = 20_000
 
 
 class _Forest:
@@ -85,37 +79,53 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     )
 
 
-_REACHED = pa.schema(
-    {"name": pa.string(), "is_node": pa.bool_(), "hops": pa.int64(), "source": pa.string()}
-)
-
-
-def _spread(key: tuple, nodes: pa.Table, arrivals: pa.Table) -> pa.Table:
-    """Dijkstra's search through one piece, from its sources and the channels reached so far."""
-    readers, outputs, queue = defaultdict(list), {}, []
-    for node in nodes.to_pylist():
-        outputs[node["node"]] = node["outputs"]
-        for channel in node["inputs"]:
-            readers[channel].append(node["node"])
-        if node["is_source"]:
-            queue.append((0, node["node"], True, node["node"]))
-    queue += ((row["hops"], row["source"], False, row["name"]) for row in arrivals.to_pylist())
-    heapq.heapify(queue)
-
-    settled = {}
-    while queue:
-        hops, source, is_node, name = heapq.heappop(queue)
-        if (is_node, name) not in settled:
-            settled[is_node, name] = dict(name=name, is_node=is_node, hops=hops, source=source)
-            for following in outputs[name] if is_node else readers[name]:
-                heapq.heappush(queue, (hops + (not is_node), source, not is_node, following))
-    reached = pa.Table.from_pylist(list(settled.values()), _REACHED)
-    return reached.append_column("piece", pa.repeat(key[0], len(reached)))
+def _with_one_feeder(nodes: DataFrame) -> DataFrame:
+    """The start of the search: each node with one ``ancestor`` that it follows, if it has any."""
+    writers = (
+        nodes.selectExpr("node", "explode(outputs) AS channel")
+        .groupBy("channel")
+        .agg(F.expr("min(node) AS low"), F.expr("max(node) AS high"))
+    )
+    readers = nodes.where("NOT is_source").selectExpr("node", "explode(inputs) AS channel")
+    fed = salted_lookup(readers, writers, ["channel"], hash_salt("node"), "inner")
+    feeder = F.expr("min(nullif(if(low = node, high, low), node)) AS ancestor")
+    return nodes.join(fed.groupBy("node").agg(feeder), "node", "left").selectExpr(
+        "node",
+        "inputs",
+        "outputs",
+        "if(is_source, named_struct('hops', 0L, 'source', node), NULL) AS best",
+        "is_source AS changed",
+        "ancestor",
+    )
 
 
-def _nearest(reached: DataFrame) -> DataFrame:
-    best = reached.groupBy("name").agg(F.expr("min(struct(hops, source, piece)) AS best"))
-    return best.select("name", "best.*")
+def _advance(state: DataFrame, stride: int | None) -> DataFrame:
+    """Let each node ask its inputs, and its ancestor ``stride`` hops up, for a better way."""
+
+    def further(hops: int) -> str:
+        way = f"named_struct('hops', best.hops + {hops}, 'source', best.source)"
+        return f"if(best IS NULL, NULL, {way}) AS offer"
+
+    def by_channel(rows: DataFrame, channels: str, column: str) -> DataFrame:
+        return rows.selectExpr(f"explode({channels}) AS name", "false AS is_node", column)
+
+    questions = by_channel(state, "inputs", "node")
+    answers = by_channel(state.where("changed"), "outputs", further(1))
+    answers = answers.withColumn("beyond", F.lit(None).cast("string"))
+    if stride:
+        questions = questions.union(state.selectExpr("ancestor", "true", "node").dropna())
+        answers = answers.union(state.selectExpr("node", "true", further(stride), "ancestor"))
+    key, least = ["name", "is_node"], [F.expr(f"min({x}) AS {x}") for x in ("offer", "beyond")]
+    answers = answers.groupBy(key).agg(*least)
+    told = salted_lookup(questions, answers, key, hash_salt("node"), "inner")
+    return state.join(told.groupBy("node").agg(*least).hint("merge"), "node", "left").selectExpr(
+        "node",
+        "inputs",
+        "outputs",
+        "least(best, offer) AS best",
+        "NOT least(best, offer) <=> best AS changed",
+        "beyond AS ancestor",
+    )
 
 
 def reach(nodes: DataFrame) -> DataFrame:
@@ -123,38 +133,17 @@ def reach(nodes: DataFrame) -> DataFrame:
 
     ``nodes`` has a string ``node``, ``is_source``, and the string arrays ``inputs`` and
     ``outputs``. A node follows those whose outputs share a channel with its inputs; pairs of
-    nodes are never formed. Of equally near sources the least wins. Pieces are ranges of node
-    names, since similar names tend to be connected.
+    nodes are never formed. Of equally near sources the least wins.
+
+    In each pass the nodes that improved offer their way to their channels, until none improves.
+    Each node also keeps a pointer to an ancestor, which jumps twice as far in every pass, so a
+    chain takes passes in proportion to the logarithm of its length.
     """
     nodes = materialize(nodes)
-    pieces = max(1, math.ceil(nodes.count() / NODES_PER_PIECE))
-    nodes = materialize(
-        nodes.repartitionByRange(pieces, "node").withColumn("piece", F.spark_partition_id())
-    )
-    listeners = nodes.selectExpr("explode(inputs) AS name", "piece AS listener").distinct()
-    schema = "name string, is_node boolean, hops bigint, source string, piece int"
-    arrivals = channels = nodes.sparkSession.createDataFrame([], schema).drop("is_node").limit(0)
-
-    active, found = nodes, []
-    while True:
-        grouped = active.groupBy("piece").cogroup(arrivals.groupBy("piece"))
-        reached = materialize(grouped.applyInArrow(_spread, schema))
-        found.append(reached.where("is_node"))
-        known = channels.selectExpr("name", "struct(hops, source) AS known")
-        improved = (
-            _nearest(reached.where("NOT is_node"))
-            .join(known, "name", "left")
-            .where("known IS NULL OR struct(hops, source) < known")
-            .drop("known")
-        )
-        arrivals = materialize(
-            improved.join(listeners, "name")
-            .where("listener != piece")
-            .selectExpr("name", "hops", "source", "listener AS piece")
-        )
-        if arrivals.isEmpty():
-            nearest = _nearest(reduce(DataFrame.unionByName, found))
-            return nearest.selectExpr("name AS node", "hops", "source")
-        channels = materialize(_nearest(channels.unionByName(improved)))
-        woken = nodes.join(arrivals.select("piece").distinct(), "piece", "semi")
-        active = materialize(woken.withColumn("is_source", F.lit(False)))
+    state, count = stage_as_table(_with_one_feeder(nodes)), nodes.count()
+    for passes in itertools.count():
+        if state.where("changed").isEmpty():
+            return state.where("best IS NOT NULL").select("node", "best.*")
+        stride = 1 << passes if passes < count.bit_length() else None
+        # A checkpoint would pass on the optimizer's size estimate, which each self-join multiplies.
+        state = stage_as_table(_advance(state, stride))

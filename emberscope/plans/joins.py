@@ -49,21 +49,33 @@ def lookup(
         return join_null_safe(rows, F.broadcast(table), on, how)
     if salt is None:
         return join_null_safe(rows, table.hint("merge"), on, how)
+    return salted_lookup(rows, table, on, salt, how)
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], salt: Column, how: str = "left"
+) -> DataFrame:
+    """The way that :func:`lookup` takes for a large table, which needs no measuring."""
     salted = rows.withColumn("_salt", salt)
     copies = join_null_safe(salted.select(*on, "_salt").distinct(), table.hint("merge"), on)
     return join_null_safe(salted, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def where_in(rows: DataFrame, column: str, of: DataFrame, salt: Column) -> DataFrame:
-    """The rows whose ``column`` has one of the non-null values that it has in ``of``.
+def where_in(rows: DataFrame, of: DataFrame, salt: Column) -> DataFrame:
+    """The rows that agree with some row of ``of`` in all of its columns; null matches null.
 
     A few values become a filter, which reaches the scan. Many become a :func:`lookup`.
     """
-    values = of.select(column).dropna().distinct()
-    listed = [value for (value,) in values.take(MOST_LISTED_VALUES + 1)]
-    if len(listed) <= MOST_LISTED_VALUES:
-        return rows.where(F.col(column).isin(listed))
-    return lookup(rows, values, [column], salt, "left_semi")
+    values = of.distinct()
+    listed = values.take(MOST_LISTED_VALUES + 1)
+    if len(listed) > MOST_LISTED_VALUES:
+        return lookup(rows, values, of.columns, salt, "left_semi")
+    for column in of.columns:
+        wanted = {row[column] for row in listed}
+        rows = rows.where(F.col(column).isin(wanted - {None}) | F.isnull(column) & (None in wanted))
+    if len(of.columns) == 1:
+        return rows
+    return join_null_safe(rows, F.broadcast(values), of.columns, "left_semi")
 
 
 def hash_salt(*columns: str) -> Column:

@@ -44,13 +44,15 @@ def preceding(
     by: Sequence[str],
     order: Sequence[Column | str],
     block: Column | None,
+    block_as: str | None = None,
     **folds: Fold,
 ) -> DataFrame:
     """Add to each row a sum, minimum or maximum over the earlier rows of its group.
 
     Each fold is ``name=(F.sum | F.min | F.max, value)``; it is null for a group's first row.
     ``block`` must never decrease along ``order``; see :func:`block_of` and
-    :func:`in_range_blocks`. Reads ``rows`` twice.
+    :func:`in_range_blocks`. Reads ``rows`` twice. ``block_as`` keeps the block as a column, and a
+    later step that groups by it and ``by`` then needs no shuffle of its own.
     """
 
     def folded(window) -> dict[str, Column]:
@@ -73,6 +75,7 @@ def preceding(
         blocked.unionByName(carried, allowMissingColumns=True)
         .withColumns(folded(carried_first))
         .where("_carried IS NULL")
+        .withColumnRenamed("_block", block_as or "_block")
         .drop("_block", "_carried", "_range")
     )
 

@@ -2,26 +2,38 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberscope.session import is_local, task_count
 
+_CHECKPOINTS: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+
+
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="emberscope-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which is
+    removed when the program ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or f"file:{tempfile.mkdtemp(prefix='emberscope-')}")
+        context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
@@ -32,8 +44,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a reliable checkpoint, for plans that read them twice."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    if rows not in _CHECKPOINTS:
+        shared_folder(rows.sparkSession)
+        _CHECKPOINTS.add(rows := rows.checkpoint())
+    return rows
 
 
 def stage_as_table(rows: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def compare_from_lz4(spark: SparkSession, sf_dir: str) -> DataFrame:
 def compare_stage_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stage metrics by stage report for each earlier run."""
     files, output = read_table(spark, sf_dir, "report_files"), scratch_folder(spark, "matrices")
-    cells = comparisons.compare_reports(spark, files, output).cells()
+    cells = comparisons.compare_reports(spark, files, output, quoting="plain").cells()
     return cells.select("run", "name", "path", "label", "value")
 
 
@@ -47,5 +47,11 @@ def compare_elapsed_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
 def elapsed_from_split_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Summed stage time by split log for each folder."""
     lines, output = read_table(spark, sf_dir, "split_logs"), scratch_folder(spark, "matrices")
-    matrices = split_logs.elapsed_from_split_logs(spark, lines, output)
+    matrices = split_logs.elapsed_from_split_logs(spark, lines, output, reports=False).matrices
     return matrices.columns.selectExpr("folder", "path", "column_no", "label AS heading", "elapse")
+
+
+def report_split_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write an elapsed report for every split log; return what became of each file."""
+    lines, output = read_table(spark, sf_dir, "split_logs"), scratch_folder(spark, "matrices")
+    return split_logs.elapsed_from_split_logs(spark, lines, output).inputs

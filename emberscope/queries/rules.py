@@ -25,7 +25,7 @@ def repair_rule_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def compare_rule_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write each earlier run's rule-by-query matrices; return one row per cell."""
     files, output = read_table(spark, sf_dir, "rule_files"), scratch_folder(spark, "rules")
-    cells = rule_reports.compare_rule_files(spark, files, output).cells()
+    cells = rule_reports.compare_rule_files(spark, files, output, quoting="plain").cells()
     return cells.selectExpr("run", "measure", "name AS rule", "path", "label", "value")
 
 

@@ -18,6 +18,8 @@ APPLICATION_END = "SparkListenerApplicationEnd"
 EXECUTION_START = f"{_SQL_EVENT}ExecutionStart"
 EXECUTION_END = f"{_SQL_EVENT}ExecutionEnd"
 PLAN_UPDATE = f"{_SQL_EVENT}AdaptiveExecutionUpdate"
+EXECUTOR_ADDED = "SparkListenerExecutorAdded"
+EXECUTOR_REMOVED = "SparkListenerExecutorRemoved"
 JOB_START = "SparkListenerJobStart"
 STAGE_SUBMITTED = "SparkListenerStageSubmitted"
 STAGE_COMPLETED = "SparkListenerStageCompleted"
@@ -103,6 +105,8 @@ FIELDS = {
     "timestamp_ms": Field(Holds.INTEGER, ("Timestamp",)),
     "app_name": Field(Holds.TEXT, ("App Name",)),
     "user_name": Field(Holds.TEXT, ("User",)),
+    "executor": Field(Holds.NUMERIC_TEXT, ("Executor ID",)),
+    "total_cores": Field(Holds.INTEGER, ("Executor Info", "Total Cores")),
     "execution_id": Field(Holds.INTEGER, ("executionId",)),
     "root_execution_id": Field(Holds.INTEGER, ("rootExecutionId",)),
     "description": Field(Holds.TEXT, ("description",)),

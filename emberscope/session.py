@@ -25,7 +25,7 @@ def get_session(local_cores: int | None = None, memory: str = "6g") -> SparkSess
             .config("spark.ui.showConsoleProgress", "false")
         )
     spark = builder.getOrCreate()
-    apply_defaults(spark)
+    _apply_defaults(spark)
     return spark
 
 
@@ -47,7 +47,7 @@ def left_open(spark: SparkSession, defaults: dict) -> dict:
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
-def apply_defaults(spark: SparkSession) -> None:
+def _apply_defaults(spark: SparkSession) -> None:
     """Size tasks for this kind of input, unless the session already says how."""
     # This is also the least size of a split. Logs compress tenfold and are slow to parse, so
     # Spark's 4 MB would leave most cores idle on a modest table.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberscope import storage
-from emberscope.plans.joins import lookup
+from emberscope.plans.joins import MOST_LISTED_VALUES, lookup
 from emberscope.plans.ordered import block_of
 from emberscope.schema import FIELDS, kind_of_event
 from emberscope.sinks.keyed_table import KeyedTable
@@ -51,11 +51,13 @@ class EventTable:
     def rows(self) -> DataFrame:
         """Every stored line, from both tables."""
         catalog = self.catalog.read()
-        loads = [row.load for row in catalog.select("load").distinct().collect()]
+        loads = [one for (one,) in catalog.select("load").distinct().take(MOST_LISTED_VALUES + 1)]
         if not loads:
             return self.spark.createDataFrame([], ROUTED_SCHEMA)
         reader = self.spark.read.schema(f"{ROUTED_SCHEMA}, load string")
-        folders = (storage.escape_glob(f"{self.loads}/load={load}") for load in loads)
+        # Too many loads to name are all read, and the catalog then picks the current rows.
+        named = loads if len(loads) <= MOST_LISTED_VALUES else ["*"]
+        folders = (f"{storage.escape_glob(self.loads)}/load={load}" for load in named)
         rows = reader.option("basePath", self.loads).parquet(*folders)
         if len(loads) > 1:
             rows = lookup(rows, catalog, ["log_id", "load"], block_of(), "left_semi")

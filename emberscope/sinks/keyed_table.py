@@ -3,11 +3,15 @@
 Each change is written to a new folder and counts only once its marker exists. Nothing is
 ever overwritten or deleted, so readers always see the last finished change. A table has
 one writer at a time.
+
+Markers lie in numbered *generations*. A compaction opens the next one, with a marker that names
+all the folders still in use, so readers list only a few markers however old the table is.
 """
 
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,6 +35,7 @@ class KeyedTable:
         self.folder = str(folder)
         self.schema = schema
         self.key = list(key)
+        self._seen = 0
 
     def version(self) -> int:
         """The number of the last finished change; 0 for a table that was never written."""
@@ -46,9 +51,9 @@ class KeyedTable:
             rows = unchanged.unionByName(self._newest(changes).where("NOT _removed"))
         return rows.drop("_removed") if with_version else rows.drop("_removed", "_version")
 
-    def read_groups(self, of: DataFrame) -> DataFrame:
-        """The current rows of the groups that occur in another DataFrame."""
-        return where_in(self.read(), self.key[0], of, hash_salt(*self.key))
+    def read_matching(self, of: DataFrame) -> DataFrame:
+        """The current rows that agree with some row of ``of`` in all of its columns."""
+        return where_in(self.read(), of, hash_salt(*self.key))
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
         """In one change, insert or replace ``rows`` and take out the keys of ``removed``.
@@ -108,16 +113,26 @@ class KeyedTable:
     def _publish(self, rows: DataFrame, version: int, kind: str) -> str:
         name = f"{version:010d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder}/{name}")
-        storage.create_marker(self.spark, f"{self.folder}/_finished/{name}")
+        generation = self._generation() + (kind != "changes")
+        marker = f"{self._live_folders()[0]}+{name}" if kind == "merged" else name
+        storage.create_marker(self.spark, f"{self.folder}/_finished/{generation}/{marker}")
         return name
 
+    def _markers(self, generation: int) -> list[str]:
+        return storage.list_names(self.spark, f"{self.folder}/_finished/{generation}")
+
+    def _generation(self) -> int:
+        """The last generation that has a marker, found by galloping on from the last one seen."""
+        step = 1
+        while self._markers(self._seen + step):
+            self._seen, step = self._seen + step, 2 * step
+        unsure = range(self._seen + 1, self._seen + step)
+        self._seen += bisect_left(unsure, True, key=lambda number: not self._markers(number))
+        return self._seen
+
     def _live_folders(self) -> list[str]:
         """The last snapshot, followed by the folders that hold the changes since."""
-        live: list[str] = []
-        for name in storage.list_names(self.spark, f"{self.folder}/_finished"):
-            still_needed = {"changes": live, "merged": live[:1], "snapshot": []}
-            live = [*still_needed[name.split("-")[1]], name]
-        return live
+        return [name for marker in self._markers(self._generation()) for name in marker.split("+")]
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, _version bigint, _removed boolean"

@@ -1,4 +1,8 @@
-"""Logs as plain text files, which :mod:`emberscope.sources.folders` reads back unchanged."""
+"""Logs as plain text, which :mod:`emberscope.sources.folders` reads back unchanged.
+
+A text such as ``x.txt`` is always a folder of numbered parts, ``x.txt/part-00000.txt`` and so on,
+so that no task has to write all of a huge one.
+"""
 
 from __future__ import annotations
 
@@ -7,24 +11,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberscope.sinks.runs import Run
 from emberscope.sinks.text_files import Layout, part_of, reversible_name, write_text_files
 
 
-def write_lines(
-    lines: DataFrame, folder: str, by: Sequence[str], path: Callable[[dict], str], position: str
-) -> DataFrame:
-    """Write each ``line`` verbatim. A very long text goes on in ``<path>.part-<n>``."""
+def verbatim_layout(by: Sequence[str], path: Callable[[dict], str]) -> Layout:
+    """Lines in order of ``line_no``, in the ``part`` files below a ``path`` that ends in .txt."""
 
     def part_path(file: dict) -> str:
-        return f"{path(file)}.part-{file['part']}" if file["part"] else path(file)
+        return f"{path(file)}/part-{file['part']:05d}.txt"
 
-    rows = lines.withColumns({"part": part_of(position), "text": F.expr("line")})
-    layout = Layout([*by, "part"], part_path, ["line_no"], protect_bom=True)
-    return write_text_files(rows, folder, layout)
+    return Layout([*by, "part"], part_path, ["line_no"], protect_bom=True)
 
 
 def write_log_files(lines: DataFrame, folder: str) -> DataFrame:
     """Write every log as ``<log_id>.txt``, in line order; return the files written."""
-    return write_lines(
-        lines, folder, ["log_id"], lambda file: reversible_name(f"{file['log_id']}.txt"), "line_no"
-    )
+    rows = lines.withColumns({"part": part_of("line_no"), "text": F.expr("line")})
+    layout = verbatim_layout(["log_id"], lambda file: reversible_name(f"{file['log_id']}.txt"))
+    with Run(lines.sparkSession, folder, "write_log_files") as run:
+        return write_text_files(rows, run, layout)

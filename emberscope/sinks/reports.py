@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import io
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import groupby, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberscope import storage
 from emberscope.functions.delimited import SEPARATOR, quoted
 from emberscope.functions.numbers import number_text
+from emberscope.functions.paths import folder_of
 from emberscope.operators.matrices import Matrices
 from emberscope.schema import TASK_REPORT_HEADINGS, column_name
+from emberscope.sinks.runs import Run
 from emberscope.sinks.text_files import Layout, part_of, refuse_existing, write_text_files
 
+SHOWN_ROWS = 100
+
 _TASK_HEADINGS = ("Stage ID", "Stage Attempt ID", "Task ID", *TASK_REPORT_HEADINGS)
 _HEADERS = {"stage": "Name|value", "task": SEPARATOR.join(_TASK_HEADINGS), "elapse": "elapse"}
 
@@ -35,10 +42,10 @@ def stage_lines(totals: DataFrame) -> DataFrame:
     return totals.withColumn("text", name_value_line("name", "value"))
 
 
-def task_lines(tasks: DataFrame, text: Column, position: str = "line_no") -> DataFrame:
+def task_lines(tasks: DataFrame, text: Column, part: Column | None = None) -> DataFrame:
     """Task rows in log order, in several parts if there are very many."""
-    placed = tasks.withColumns({"position": F.expr(position), "part": part_of(position)})
-    return placed.withColumn("text", text)
+    part = part_of("line_no") if part is None else part
+    return tasks.withColumns({"position": F.col("line_no"), "part": part, "text": text})
 
 
 def elapse_lines(elapsed: DataFrame) -> DataFrame:
@@ -46,10 +53,31 @@ def elapse_lines(elapsed: DataFrame) -> DataFrame:
     return elapsed.withColumn("text", F.expr("""coalesce(string(elapse), '""')"""))
 
 
+def report_layout(unit: list[str], folder: Callable[[dict], str]) -> Layout:
+    """Reports in parts that each have the header, where ``folder`` puts a unit and a ``kind``."""
+    return Layout(
+        by=[*unit, "kind", "part"],
+        path=lambda file: f"{folder(file)}/part-{file['part']:05d}.csv",
+        order=["name", "position"],
+        header=lambda file: _HEADERS[file["kind"]],
+    )
+
+
+def first_parts(units: DataFrame, kinds: Iterable[str]) -> DataFrame:
+    """A row without text for the first part of each report, which every report has."""
+    return units.selectExpr(
+        "*",
+        f"explode(array({', '.join(map(repr, kinds))})) AS kind",
+        "0L AS part",
+        "string(NULL) AS name",
+        "bigint(NULL) AS position",
+    )
+
+
 def write_reports(
     units: DataFrame,
     lines: dict[str, DataFrame],
-    output: str,
+    run: Run,
     folder: Callable[[dict], str],
     replace: bool = False,
 ) -> DataFrame:
@@ -58,49 +86,56 @@ def write_reports(
     A unit without lines gets a file with only the header. ``folder`` gives a report's place
     from the unit's columns and the ``kind``. Returns the files with their ``data_rows``.
     """
-    layout = Layout(
-        by=[*units.columns, "kind", "part"],
-        path=lambda file: f"{folder(file)}/part-{file['part']:05d}.csv",
-        order=["name", "position"],
-        header=lambda file: _HEADERS[file["kind"]],
-    )
-    rows = units.selectExpr(
-        "*",
-        f"explode(array({', '.join(map(repr, lines))})) AS kind",
-        "0L AS part",
-        "string(NULL) AS name",
-        "bigint(NULL) AS position",
-    )
+    layout, rows = report_layout(units.columns, folder), first_parts(units, lines)
     if not replace:
-        # Every report has a first part, so the lines need not be computed for this.
-        refuse_existing(rows, output, layout)
+        refuse_existing(rows, run, layout)
     for kind, content in lines.items():
         present = [name for name in (*layout.by, *layout.order, "text") if name in content.columns]
         labelled = content.selectExpr(f"'{kind}' AS kind", *present)
         rows = rows.unionByName(labelled, allowMissingColumns=True)
-    return write_text_files(rows.fillna(0, ["part"]), output, layout, replace=True)
-
-
-def write_matrices(matrices: Matrices, output: str, path: Callable[[dict], str]) -> None:
-    """Write ``Name`` and the headings, then a row per name; a null is an empty cell.
-
-    ``path`` gives a matrix's file, such as ``x.csv``. Its second sheet is ``x.sheet-2.csv``.
+    return write_text_files(rows.fillna(0, ["part"]), run, layout, replace=True)
+
+
+def show_reports(files: DataFrame) -> None:
+    """Print the header and the first rows of each written report, untruncated, one at a time."""
+    uris = files.orderBy(folder_of("uri"), F.length("uri"), "uri").select("uri").toLocalIterator()
+    for report, parts in groupby((row.uri for row in uris), posixpath.dirname):
+        shown: list[bytes] = []
+        for part in parts:
+            file_system, path = storage.task_file_system(part)
+            with io.BufferedReader(file_system.open_input_file(path)) as lines:
+                header = next(lines)
+                shown = shown or [header]
+                shown += islice(lines, SHOWN_ROWS + 1 - len(shown))
+            if len(shown) > SHOWN_ROWS:
+                break
+        print(report, b"".join(shown).decode(), sep="\n")
+
+
+def write_matrices(matrices: Matrices, run: Run, path: Callable[[dict], str]) -> None:
+    """Write ``Name`` and all the headings, then a whole row per name; a null is an empty cell.
+
+    ``path`` gives a matrix's name, such as ``x.csv``. That is always a folder, whose parts
+    ``part-00000.csv`` and so on are cut between rows and, one after another, are the matrix.
     """
 
-    def sheet_path(file: dict) -> str:
-        stem, extension = posixpath.splitext(path(file))
-        return f"{stem}.sheet-{file['sheet'] + 1}{extension}" if file["sheet"] else path(file)
+    def piece(first: Column, cells: Column) -> Column:
+        opening, ending = F.when(F.col("sheet") == 0, first), F.expr(r"if(is_last, '\n', '')")
+        return F.concat(F.array_join(F.concat(F.array(opening), cells), SEPARATOR, ""), ending)
 
     sheet = [*matrices.by, "sheet"]
     headings = F.expr("sort_array(collect_list(struct(column_no, heading))).heading")
     headers = (
         matrices.columns.withColumn("heading", quoted("heading"))
-        .groupBy(*sheet)
-        .agg(F.concat_ws(SEPARATOR, F.lit("Name"), headings).alias("text"))
+        .groupBy(*sheet, "is_last")
+        .agg(F.expr("0L AS part"), piece(F.lit("Name"), headings).alias("text"))
     )
-    cells = F.concat(F.array(quoted("name")), F.transform("cells", number_text))
-    body = matrices.rows.select(
-        *sheet, F.expr("struct(name) AS place"), F.array_join(cells, SEPARATOR, "").alias("text")
+    cells = piece(quoted("name"), F.transform("cells", number_text)).alias("text")
+    body = matrices.rows.select(*sheet, "part", F.expr("struct(name) AS place"), cells)
+    layout = Layout(
+        by=[*matrices.by, "part"],
+        path=lambda file: f"{path(file)}/part-{file['part']:05d}.csv",
+        order=["place", "sheet"],
+        line_end="",
     )
-    rows = body.unionByName(headers, allowMissingColumns=True)
-    write_text_files(rows, output, Layout(sheet, sheet_path, ["place"]))
+    write_text_files(body.unionByName(headers, allowMissingColumns=True), run, layout)

@@ -23,7 +23,7 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileType
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,6 +31,7 @@ from pyspark.sql.types import StructType
 from emberscope import storage
 from emberscope.functions.paths import FOLD
 from emberscope.plans.staging import materialize, spread
+from emberscope.sinks.runs import Leftovers, Run
 
 LINES_PER_PART = 100_000
 
@@ -89,10 +90,12 @@ def part_of(position: str) -> Column:
     return F.expr(f"({position}) div {LINES_PER_PART}")
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int, pa.Buffer]]:
+def _pieces(
+    batches: Iterator[pa.RecordBatch], by: Sequence[str]
+) -> Iterator[tuple[dict, int, pa.Buffer]]:
     """Cut sorted batches into (file, number of lines, bytes) without touching single lines."""
     for batch in batches:
-        keys, text = batch.drop_columns("text"), batch["text"].cast(pa.large_binary())
+        keys, text = batch.select(by), batch["text"].cast(pa.large_binary())
         changes = reduce(pc.or_, (pc.not_equal(key[1:], key[:-1]) for key in keys.columns))
         starts = [0, *(row + 1 for row in pc.indices_nonzero(changes).to_pylist())]
         offsets = memoryview(text.buffers()[1]).cast("q")[text.offset :]
@@ -109,7 +112,7 @@ def _write_sorted(
     file_system, root = storage.task_file_system(uri)
     draft_name = f".{uuid.uuid4().hex}.tmp"
     written = []
-    for file, pieces in groupby(_pieces(batches), key=itemgetter(0)):
+    for file, pieces in groupby(_pieces(batches, layout.by), key=itemgetter(0)):
         path = layout.path(file)
         folder = posixpath.dirname(f"{root}/{path}")
         file_system.create_dir(folder)
@@ -130,42 +133,50 @@ def _write_sorted(
     yield pa.RecordBatch.from_pylist(written, receipt)
 
 
-def _existing(
-    batches: Iterator[pa.RecordBatch], uri: str, layout: Layout
+def _finished_files(
+    batches: Iterator[pa.RecordBatch], uri: str, layout: Layout, leftovers: Leftovers
 ) -> Iterator[pa.RecordBatch]:
     file_system, root = storage.task_file_system(uri)
     for batch in batches:
         found = file_system.get_file_info([f"{root}/{layout.path(f)}" for f in batch.to_pylist()])
-        taken = [entry.path for entry in found if entry.type != FileType.NotFound]
+        taken = [
+            entry.path
+            for entry in found
+            if entry.type != FileType.NotFound and not leftovers.include(entry.mtime_ns // 10**6)
+        ]
         yield pa.record_batch({"path": pa.array(taken, pa.string())})
 
 
-def refuse_existing(rows: DataFrame, folder: str, layout: Layout) -> None:
-    """Raise ``FileExistsError`` if the file of one of the rows is already in ``folder``."""
-    spark = rows.sparkSession
-    if storage.exists(spark, folder):
-        check = partial(_existing, uri=storage.qualified(spark, folder), layout=layout)
+def refuse_existing(rows: DataFrame, run: Run, layout: Layout) -> None:
+    """Raise ``FileExistsError`` if the file of a row is there, unless a stopped run left it."""
+    if not run.is_new_folder:
+        uri = storage.qualified(run.spark, run.folder)
+        check = partial(_finished_files, uri=uri, layout=layout, leftovers=run.leftovers)
         if taken := rows.select(*layout.by).distinct().mapInArrow(check, "path string").first():
             raise FileExistsError(f"{taken.path} already exists")
 
 
 def write_text_files(
-    rows: DataFrame, folder: str, layout: Layout, replace: bool = False
+    rows: DataFrame, run: Run, layout: Layout, replace: bool = False, in_place: bool = False
 ) -> DataFrame:
-    """Write ``rows`` under ``folder``; return each file's keys, ``uri`` and ``data_rows``.
+    """Write ``rows`` in the run's folder; return each file's keys, ``uri`` and ``data_rows``.
 
-    Unless ``replace`` is set, nothing is written if one of the files is already there.
-    Other files in the folder are never touched.
+    Unless ``replace`` is set, nothing is written if one of the files is already finished. Other
+    files in the folder are never touched. With ``in_place``, rows that are already partitioned
+    by some of a file's keys are written where they are.
     """
     if not replace:
-        refuse_existing(rows, folder, layout)
-    storage.create_folder(rows.sparkSession, folder)
-    uri, files = storage.qualified(rows.sparkSession, folder), rows.selectExpr(*layout.by)
+        refuse_existing(rows, run, layout)
+    run.start()
+    uri, files = storage.qualified(run.spark, run.folder), rows.selectExpr(*layout.by)
     receipt = StructType(list(files.schema)).add("uri", "string").add("data_rows", "long")
     write = partial(_write_sorted, uri=uri, layout=layout, receipt=to_arrow_schema(receipt))
-    return materialize(
-        spread(rows, *layout.by)
-        .sortWithinPartitions(*layout.by, *layout.order)
-        .select(*layout.by, F.concat("text", F.lit(layout.line_end)).alias("text"))
-        .mapInArrow(write, receipt)
-    )
+    text = F.concat(F.col("text").cast("binary"), F.lit(layout.line_end.encode())).alias("text")
+    if in_place:
+        # A window asks for each file's rows together and in order; Spark shuffles only if needed.
+        in_file = Window.partitionBy(*layout.by).orderBy(*layout.order)
+        ordered = rows.select(*layout.by, text, F.row_number().over(in_file).alias("_row"))
+    else:
+        ordered = spread(rows, *layout.by).sortWithinPartitions(*layout.by, *layout.order)
+        ordered = ordered.select(*layout.by, text)
+    return materialize(ordered.mapInArrow(write, receipt))

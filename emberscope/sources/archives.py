@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberscope.plans.ordered import block_of, preceding
@@ -14,19 +14,14 @@ from emberscope.sources.codecs import decoded_lines, inspect_files
 ROLLING_FILE = r"(?:\A|/)eventlog_v2_([^/]*)/events_(\d{1,18})_[^/]*\z"
 
 
-def lz4_lines(files: DataFrame) -> DataFrame:
+def lz4_lines(files: DataFrame, with_ends: bool = False) -> DataFrame:
     """``path``, ``line_no`` and ``line`` of every whole line before a file's first bad block."""
-    return decoded_lines(files, F.lit("lz4"))
-
-
-def inspect_lz4(files: DataFrame) -> DataFrame:
-    """``path``, ``lines`` and ``problem``, which is null for a complete, closed file."""
-    return inspect_files(files, F.lit("lz4"))
+    return decoded_lines(files.withColumn("codec", F.lit("lz4")), with_ends).drop("codec")
 
 
 def lz4_logs(files: DataFrame) -> DataFrame:
-    """Each archive as a log named by its path."""
-    return lz4_lines(files).withColumnRenamed("path", "log_id")
+    """Each archive as a log named by its path, followed by its ``file_end``."""
+    return lz4_lines(files, with_ends=True).withColumnRenamed("path", "log_id")
 
 
 class RollingLogs(NamedTuple):
@@ -36,19 +31,18 @@ class RollingLogs(NamedTuple):
     unreadable: DataFrame
 
 
-def rolling_logs(files: DataFrame, codec: Column | None = None) -> RollingLogs:
+def rolling_logs(files: DataFrame) -> RollingLogs:
     """Join the numbered files of each ``eventlog_v2_<log>`` folder into one log.
 
     Files are ordered by number, then path, and lines are numbered through without gaps.
-    Status markers and other files are skipped. Unless ``codec`` says otherwise, a name that
-    ends in ``.zstd`` is Zstandard and any other is plain.
+    Status markers and other files are skipped. A name that ends in ``.zstd`` is Zstandard and
+    any other is plain. A file that cannot be wholly decoded gives no lines.
 
-    A first pass only counts lines, so the decoded text is never shuffled or stored.
+    A first pass only counts lines, so the decoded text is never sorted or stored.
     """
-    if codec is None:
-        codec = F.expr("if(endswith(path, '.zstd'), 'zstd', 'plain')")
-    parts = files.where(F.col("path").rlike(ROLLING_FILE))
-    inspected = materialize(inspect_files(parts, codec))
+    codec = F.expr("if(endswith(path, '.zstd'), 'zstd', 'plain')")
+    parts = files.where(F.col("path").rlike(ROLLING_FILE)).withColumn("codec", codec)
+    inspected = materialize(inspect_files(parts))
     readable = inspected.where("problem IS NULL").select(
         "path",
         "lines",
@@ -63,7 +57,7 @@ def rolling_logs(files: DataFrame, codec: Column | None = None) -> RollingLogs:
         earlier_lines=(F.sum, F.col("lines")),
     )
     numbered = spread(parts.join(offsets.drop("lines"), "path"), "log_id", "file_no", "path")
-    lines = decoded_lines(numbered, codec).selectExpr(
+    lines = decoded_lines(numbered).selectExpr(
         "log_id", "coalesce(earlier_lines, 0) + line_no AS line_no", "file_no", "line"
     )
     return RollingLogs(lines, inspected.where("problem IS NOT NULL").select("path", "problem"))

@@ -1,4 +1,4 @@
-"""Decompressing log files inside tasks, a megabyte at a time.
+"""Reading and decompressing log files inside tasks, a megabyte at a time.
 
 Spark's readers cannot open the block framing of its own ``.lz4`` event logs, cannot read
 a file held in a table cell, and fail on a damaged file. These helpers do all three.
@@ -6,11 +6,15 @@ a file held in a table cell, and fail on a damaged file. These helpers do all th
 
 from __future__ import annotations
 
+import io
+import math
 import struct
 from codecs import BOM_UTF8
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,6 +32,11 @@ _LZ4_HEADER_BYTES = struct.calcsize(_LZ4_HEADER)
 _LZ4_MAGIC = b"LZ4Block"
 _STORED, _COMPRESSED = 1, 2
 _LZ4_BEST_RATIO = 255
+# The header of a standard LZ4 frame with independent blocks of up to 4 MB and no checksums.
+_LZ4_FRAME = bytes.fromhex("04224d18607073")
+_LZ4_FRAME_BLOCK_BYTES = 4 << 20
+_ZSTD_FEED_BYTES = 8192
+_LOCATION = ("content", "uri", "start", "length", "modified_at")
 
 
 class DamagedFile(Exception):
@@ -41,6 +50,19 @@ def _decompress_within(body: bytes, size: int) -> bytes | None:
         return None
 
 
+def _decompress(body: bytes, size: int) -> bytes | None:
+    """A raw block's bytes, if they number ``size``. The raw codec does not report their number."""
+    if max(size, len(body)) > _LZ4_FRAME_BLOCK_BYTES:
+        fits_in_less = _decompress_within(body, max(size - 1, 0)) is not None
+        return None if fits_in_less else _decompress_within(body, size)
+    frame = pa.BufferReader(_LZ4_FRAME + struct.pack("<I", len(body)) + body + bytes(4))
+    try:
+        decoded = pa.CompressedInputStream(frame, "lz4").read(size + 1)
+    except OSError:
+        return None
+    return decoded if len(decoded) == size else None
+
+
 def _lz4_block(method: int, body: bytes, size: int) -> bytes:
     if method not in (_STORED, _COMPRESSED):
         raise DamagedFile("unknown compression method")
@@ -48,10 +70,7 @@ def _lz4_block(method: int, body: bytes, size: int) -> bytes:
         if len(body) == size:
             return body
     elif 0 <= size <= _LZ4_BEST_RATIO * len(body):
-        # The codec does not say how much it wrote. The length is exact if one byte less
-        # of room is too little.
-        decoded = _decompress_within(body, size)
-        if decoded is not None and (size == 0 or _decompress_within(body, size - 1) is None):
+        if (decoded := _decompress(body, size)) is not None:
             return decoded
     raise DamagedFile("block does not decode to its stated length")
 
@@ -75,27 +94,65 @@ def _plain_chunks(source: pa.NativeFile) -> Iterator[bytes]:
         yield chunk
 
 
-def _text_chunks(source: pa.NativeFile) -> Iterator[bytes]:
-    yield source.read(len(BOM_UTF8)).removeprefix(BOM_UTF8)
-    yield from _plain_chunks(source)
+def _text_chunks(source: pa.NativeFile, start: int, length: float) -> Iterator[bytes]:
+    """The lines that begin in a range of bytes, without the file's byte order mark."""
+    reader, end = io.BufferedReader(source), start + length
+    if start:
+        reader.seek(start - 1)
+        reader.readline()
+    while (place := reader.tell()) < end and (chunk := reader.read(min(CHUNK_BYTES, end - place))):
+        chunk += b"" if chunk.endswith(b"\n") else reader.readline()
+        yield chunk if place else chunk.removeprefix(BOM_UTF8)
+
+
+def _zstd_frames(source: pa.NativeFile, bytewise_from: float) -> Iterator[tuple[int, bytes]]:
+    """Decoded bytes, each with the place in the file up to which it has been read."""
+    decoder, frame = zstandard.ZstdDecompressor(), None
+    while data := source.read(1 if source.tell() >= bytewise_from else _ZSTD_FEED_BYTES):
+        while data:
+            frame = frame or decoder.decompressobj()
+            yield source.tell(), frame.decompress(data)
+            data, frame = (frame.unused_data, None) if frame.eof else (b"", frame)
+    if frame:
+        raise DamagedFile("incomplete frame")
 
 
 def _zstd_chunks(source: pa.NativeFile) -> Iterator[bytes]:
+    given = sound = 0
     try:
-        yield from _plain_chunks(pa.CompressedInputStream(source, "zstd"))
-    except OSError as error:
-        # Any other error is the storage's. It fails the task, so that Spark tries again.
-        if "ZSTD" in str(error) or "Truncated compressed stream" in str(error):
-            raise DamagedFile(str(error)) from error
-        raise
+        for sound, chunk in _zstd_frames(source, math.inf):
+            given += len(chunk)
+            yield chunk
+        return
+    except zstandard.ZstdError:
+        source.seek(0)
+    # The step that failed lost what it had decoded, so that stretch is fed again byte by byte.
+    try:
+        for _, chunk in _zstd_frames(source, sound - _ZSTD_FEED_BYTES):
+            yield chunk[given:]
+            given = max(given - len(chunk), 0)
+    except zstandard.ZstdError as error:
+        raise DamagedFile(str(error)) from error
+
 
+def _stream_chunks(source: pa.NativeFile, codec: str) -> Iterator[bytes]:
+    """Files that were compressed after the fact. Damage in one of these fails the job."""
+    return _plain_chunks(pa.CompressedInputStream(source, codec))
 
-_CHUNK_READERS = {
-    "lz4": _lz4_chunks,
-    "zstd": _zstd_chunks,
-    "plain": _plain_chunks,
-    "text": _text_chunks,
-}
+
+def _chunks(source: pa.NativeFile, file: dict) -> Iterator[bytes]:
+    if file["codec"] == "empty":
+        raise DamagedFile("empty file")
+    if file["codec"] == "text":
+        return _text_chunks(source, file.get("start", 0), file.get("length", math.inf))
+    readers = {
+        "lz4": _lz4_chunks,
+        "zstd": _zstd_chunks,
+        "plain": _plain_chunks,
+        "gz": partial(_stream_chunks, codec="gzip"),
+        "bz2": partial(_stream_chunks, codec="bz2"),
+    }
+    return readers[file["codec"]](source)
 
 
 def _open(file: dict) -> pa.NativeFile:
@@ -121,22 +178,29 @@ def _whole_lines(file: dict) -> Iterator[bytes]:
 
     try:
         with _open(file) as source:
-            for chunk in _CHUNK_READERS[file["codec"]](source):
+            for chunk in _chunks(source, file):
                 held.extend(chunk)
                 if len(held) >= CHUNK_BYTES and b"\n" in chunk:
                     yield from take()
-        if held and not held.endswith(b"\n") and file["codec"] != "lz4":
-            held.extend(b"\n")
     except DamagedFile as damage:
         file["problem"] = str(damage)
+    if held and not held.endswith(b"\n") and file["codec"] != "lz4":
+        held.extend(b"\n")
     yield from take()
 
 
 def _passages(file: dict) -> Iterator[dict]:
+    """A file's text in passages of whole lines, and at its end a row without text."""
     earlier = 0
     for piece in _whole_lines(file):
         yield {"lines_before": earlier, "text": piece[:-1].decode("utf-8", "replace")}
         earlier += piece.count(b"\n")
+    yield {"lines_before": earlier}
+
+
+def _whole_text(file: dict) -> Iterator[dict]:
+    with _open(file) as source:
+        yield {"text": source.read().decode("utf-8", "replace")}
 
 
 def _summary(file: dict) -> Iterator[dict]:
@@ -145,10 +209,10 @@ def _summary(file: dict) -> Iterator[dict]:
 
 
 def _per_file(
-    files: DataFrame, codec: Column, read: Callable[[dict], Iterator[dict]], **columns: str
+    files: DataFrame, read: Callable[[dict], Iterator[dict]], **columns: str
 ) -> DataFrame:
     """The rows that ``read`` yields for each file, beside the file's own columns."""
-    schema = StructType(list(files.drop("content", "uri", "length", "modified_at").schema))
+    schema = StructType(list(files.drop(*_LOCATION).schema))
     for name, sql_type in columns.items():
         schema.add(name, sql_type)
     arrow_schema = to_arrow_schema(schema)
@@ -165,38 +229,55 @@ def _per_file(
                         rows, held = [], 0
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return files.drop("modified_at").withColumn("codec", codec).mapInArrow(run, schema)
+    return files.drop("modified_at").mapInArrow(run, schema)
 
 
-def decoded_lines(files: DataFrame, codec: Column) -> DataFrame:
+def decoded_lines(files: DataFrame, with_ends: bool = False) -> DataFrame:
     """The ``line_no`` and ``line`` of each file, up to the point where it is damaged.
 
     A file is given by its ``content``, or by its ``uri`` and, if it may be large, ``length``.
-    Its other columns are repeated on its lines. ``codec`` is ``lz4``, ``zstd``, ``plain`` or
-    ``text``, which is plain without a leading byte order mark. Invalid UTF-8 becomes U+FFFD.
+    Its other columns are repeated on its lines. Its ``codec`` is ``lz4``, ``zstd``, ``gz``,
+    ``bz2``, ``plain`` or ``text``. The last drops a byte order mark and may have a ``start``.
+    Invalid UTF-8 becomes U+FFFD. ``with_ends`` adds a row without a line after each file, whose
+    ``file_end`` has the file's ``path``, its number of ``lines`` and its ``problem``, if any.
 
-    Python only decompresses, into passages of whole lines. Those of a large file are then
-    spread over all tasks, which share the far slower work on the lines.
+    Python only reads and decompresses, into passages of whole lines. Those of a large compressed
+    file are then spread over all tasks, which share the far slower work on the lines.
     """
 
     def passages_of(some: DataFrame) -> DataFrame:
-        return _per_file(some, codec, _passages, lines_before="long", text="string")
+        return _per_file(some, _passages, lines_before="long", text="string", problem="string")
+
+    def shared_out(passages: DataFrame) -> DataFrame:
+        return spread(passages, *passages.drop("text").columns)
 
     if "content" in files.columns:
-        files = files.withColumn("length", F.expr("coalesce(length(content), 0)"))
-    if "length" in files.columns:
-        small = passages_of(files.where(f"length <= {LARGE_FILE_BYTES}"))
-        large = passages_of(files.where(f"length > {LARGE_FILE_BYTES}"))
-        passages = small.unionByName(spread(large, *large.drop("text").columns))
+        # The size of a cell is known only by reading it, so these are not told apart first.
+        passages = shared_out(passages_of(files))
+    elif "length" in files.columns:
+        is_large = F.expr(f"codec != 'text' AND length > {LARGE_FILE_BYTES}")
+        large = shared_out(passages_of(files.where(is_large)))
+        passages = passages_of(files.where(~is_large)).unionByName(large)
     else:
         passages = passages_of(files)
-    return passages.selectExpr("*", r"posexplode(split(text, '\n')) AS (place, line)").selectExpr(
-        *passages.drop("lines_before", "text").columns,
-        "lines_before + place + 1 AS line_no",
-        "line",
+    own = passages.drop("lines_before", "text", "problem").columns
+    explode = "posexplode_outer" if with_ends else "posexplode"
+    end = "if(line IS NULL, struct(path, lines_before AS lines, problem), NULL) AS file_end"
+    return passages.selectExpr("*", rf"{explode}(split(text, '\n')) AS (place, line)").selectExpr(
+        *own, "lines_before + place + 1 AS line_no", "line", *[end] * with_ends
     )
 
 
-def inspect_files(files: DataFrame, codec: Column) -> DataFrame:
+def file_ends(rows: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, ``path``, ``lines`` and ``problem`` of the files whose ends are in ``rows``."""
+    return rows.where("file_end IS NOT NULL").select(*columns, "file_end.*")
+
+
+def inspect_files(files: DataFrame) -> DataFrame:
     """One row per file: how many ``lines`` it yields, and its ``problem`` if it is damaged."""
-    return _per_file(files, codec, _summary, lines="long", problem="string")
+    return _per_file(files, _summary, lines="long", problem="string")
+
+
+def whole_texts(files: DataFrame) -> DataFrame:
+    """The ``content`` of each plain file, beside its own columns."""
+    return _per_file(files, _whole_text, text="string").withColumnRenamed("text", "content")

@@ -181,12 +181,17 @@ def parse_lines(
 
 
 def read_events(
-    logs: DataFrame, types: Sequence[str], columns: Sequence[str], or_with_stages: bool = False
+    logs: DataFrame,
+    types: Sequence[str],
+    columns: Sequence[str],
+    or_with_stages: bool = False,
+    or_file_ends: bool = False,
 ) -> DataFrame:
     """``log_id``, ``line_no``, ``event`` and ``columns`` of the events of some types.
 
     ``logs`` holds either raw lines or events that are already typed, such as a stored event
     table. ``or_with_stages`` adds ``has_stages`` and also keeps every event that has it.
+    ``or_file_ends`` does the same for the ``file_end`` of decoded files, if ``logs`` has it.
     """
     columns = list(dict.fromkeys(["event", *columns]))
     candidate, wanted = _may_be(types), is_event(*types)
@@ -195,9 +200,12 @@ def read_events(
         candidate += r""" OR contains(line, 'Stage Info"') OR contains(line, 'IDs"')
                           OR contains(line, r'\u')"""
         wanted += " OR has_stages"
+    ends = ["file_end"] if or_file_ends and "file_end" in logs.columns else []
+    if ends:
+        candidate, wanted = (f"{test} OR file_end IS NOT NULL" for test in (candidate, wanted))
     if "event" not in logs.columns:
         logs = parse_lines(logs.where(candidate), columns)
     elif "kind" in logs.columns and not or_with_stages:
         logs = logs.where(F.col("kind").isin([KINDS.get(event, "other") for event in types]))
     selected = (name if name in logs.columns else f"{DERIVED[name]} AS {name}" for name in columns)
-    return logs.selectExpr("log_id", "line_no", *selected).where(wanted)
+    return logs.selectExpr("log_id", "line_no", *selected, *ends).where(wanted)

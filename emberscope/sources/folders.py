@@ -1,145 +1,130 @@
 """Files on a file system, read into the same shapes as the collected tables.
 
-Every reader takes a file, a folder (searched at any depth) or a glob. A ``path`` column
-starts at the given folder's own name: reading ``/data/reports`` gives ``reports/run-1/...``.
+Every reader takes a file, a folder (searched at any depth) or a glob, and lists it once. Lines
+are read where they lie, each time that a plan needs them; they are never copied first.
 """
 
 from __future__ import annotations
 
-import logging
-import re
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberscope import storage
 from emberscope.functions import paths
-from emberscope.plans.joins import lookup
-from emberscope.plans.staging import stage_as_table
-from emberscope.sources.archives import ROLLING_FILE, rolling_logs
-from emberscope.sources.codecs import decoded_lines
+from emberscope.plans.joins import hash_salt, lookup
+from emberscope.plans.ordered import block_of, preceding
+from emberscope.plans.staging import materialize, spread
+from emberscope.sources.codecs import decoded_lines, inspect_files, whole_texts
+from emberscope.sources.listing import list_files
 
-_LOG = logging.getLogger(__name__)
+RANGE_BYTES = 32 * 1024 * 1024
 
-_COMPRESSED = r"\.(lz4|zstd)(?:\.inprogress|\.compact)?\z"
-_OTHER_CODEC = r"\.(?:lzf|snappy)(?:\.inprogress|\.compact)?\z"
-_IN_ROLLING_FOLDER = r"/eventlog_v2_[^/]*/[^/]*\z"
+_CODEC = r"\.(lz4|zstd|gz|bz2|lzf|snappy)(?:\.inprogress|\.compact)?\z"
+_ROLLING_FOLDER = r"/eventlog_v2_([^/]*)/[^/]*\z"
+_ROLLING_NUMBER = r"/events_(\d+)_[^/]*\z"
+_NUMBERS_PER_PIECE = 10**11
 
 
-def _relative(spark: SparkSession, folder: str, uri: Column | str) -> Column:
-    """Cut the scheme and the levels above ``folder`` off a file's location."""
-    scheme_and_host = r"\A[^/]*(?://[^/]*)?/"
-    levels_above = re.sub(scheme_and_host, "", storage.qualified(spark, folder)).count("/")
-    return F.regexp_replace(uri, f"{scheme_and_host}(?:[^/]*/){{{levels_above}}}", "")
+@dataclass(frozen=True)
+class History:
+    """Logs as *pieces* that one task reads: compressed files, and byte ranges of plain ones.
 
+    A piece has ``log_id``, ``name``, ``format``, ``file_no``, ``path``, ``uri``, ``codec``,
+    ``start`` and ``length``.
+    """
 
-def _scan_files(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(str(folder), recursiveFileLookup=True)
-    return files.select(
-        _relative(spark, folder, "path").alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("path").alias("uri"),
-        "length",
-        "content",
-    )
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path``, ``modified_at``, ``uri`` and ``length`` of each non-empty file, for decoders."""
-    return _scan_files(spark, folder).drop("content")
-
+    pieces: DataFrame
 
-def read_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """``path``, ``modified_at`` and the whole ``content`` of each non-empty file."""
-    return _scan_files(spark, folder).selectExpr(
-        "path", "modified_at", "make_valid_utf8(string(content)) AS content"
-    )
+    def logs(self) -> DataFrame:
+        """``log_id``, ``name`` and ``format`` of every log, even one without lines."""
+        return self.pieces.select("log_id", "name", "format").distinct()
 
+    def inspect(self) -> DataFrame:
+        """Read all pieces once, and add how many ``lines`` each has and its ``problem``."""
+        described = self.pieces.selectExpr("*", "struct(uri, start, length) AS place")
+        return materialize(inspect_files(described).select("*", "place.*").drop("place"))
 
-def _numbered_lines(spark: SparkSession, folder: str, name: Column, skip: str = "") -> DataFrame:
-    """Number the lines of plain files, and label them with ``name``, a function of ``uri``.
-
-    Large files are read in many splits. Each split counts its own lines, and a running sum
-    over the splits of a file turns those counts into line numbers without a sort.
-    """
-    scan = spark.read.text(str(folder), recursiveFileLookup=True)
-    if skip:
-        scan = scan.where(~F.col("_metadata.file_path").rlike(skip))
-    split = ["file_path", "file_block_start"]
-    # Row ids belong to one scan, so the scan is kept rather than repeated.
-    rows = stage_as_table(
-        scan.selectExpr(
-            *(f"_metadata.{key}" for key in split),
-            "monotonically_increasing_id() AS row_id",
-            "value AS line",
-        )
-    )
-    earlier = (
-        Window.partitionBy("uri")
-        .orderBy(paths.continued_part("file_path"), "file_block_start")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    splits = (
-        rows.groupBy(*split)
-        .agg(F.expr("count(*) AS lines"), F.expr("min(row_id) AS first_id"))
-        .withColumn("uri", paths.continued_file(paths.percent_decoded("file_path")))
-        .select(*split, "first_id", F.sum("lines").over(earlier).alias("earlier"), name)
-    )
-    return lookup(rows, splits, split, salt=None).selectExpr(
-        splits.columns[-1], "coalesce(earlier, 0) + (row_id - first_id) + 1 AS line_no", "line"
-    )
+    def lines(self, inspected: DataFrame | None = None) -> DataFrame:
+        """``log_id``, ``line_no`` and ``line``, numbered without gaps from :meth:`inspect`."""
+        return _lines_of(inspected or self.inspect(), F.col("lines"), with_ends=False)
 
+    def lines_and_ends(self) -> DataFrame:
+        """The lines and each piece's ``file_end`` in one pass, with gaps between pieces."""
+        return _lines_of(self.pieces, F.lit(_NUMBERS_PER_PIECE), with_ends=True)
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``path``, ``line_no`` and ``line`` of plain text files."""
-    return _numbered_lines(spark, folder, _relative(spark, folder, "uri").alias("path"))
 
+def _lines_of(pieces: DataFrame, numbers: Column, with_ends: bool) -> DataFrame:
+    order = ["file_no", "path", "start"]
+    placed = preceding(pieces, ["log_id"], order, block_of("file_no"), earlier=(F.sum, numbers))
+    placed = placed.select("log_id", "path", "uri", "codec", "start", "length", "earlier")
+    lines = decoded_lines(spread(placed, "uri", "start"), with_ends=with_ends)
+    line_no = F.expr("coalesce(earlier, 0) + line_no")
+    return lines.withColumn("line_no", line_no).drop("path", "codec", "earlier")
 
-def _log_id(uri: str) -> Column:
-    name = paths.percent_decoded(paths.file_name(F.replace(uri, F.lit(paths.FOLD))))
-    return paths.without_extension(F.regexp_replace(name, r"\.inprogress\z", "")).alias("log_id")
 
+def _in_pieces(files: DataFrame) -> History:
+    """Cut plain files into ranges; a line belongs to the range in which it begins."""
+    is_plain = "codec = 'text'"
+    starts = f"explode(sequence(0L, if({is_plain}, length - 1, 0), {RANGE_BYTES})) AS start"
+    pieces = files.selectExpr("*", starts)
+    length = f"if({is_plain}, least(length - start, {RANGE_BYTES}), length)"
+    return History(materialize(pieces.withColumn("length", F.expr(length))))
 
-def read_plain_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """``log_id``, ``line_no`` and ``line`` of plain logs, each named by its file's stem."""
-    return _numbered_lines(spark, folder, _log_id("uri"), f"{_COMPRESSED}|{_IN_ROLLING_FOLDER}")
 
+def open_history(spark: SparkSession, folder: str) -> History:
+    """Find the logs in any mix of plain, compressed and rolling files.
 
-def _refuse_shared_names(files: DataFrame) -> None:
-    """Ids restart in every log, so two logs under one name would be mixed up."""
-    rolling = F.col("uri").rlike(ROLLING_FILE)
-    logs = (
-        files.where(rolling | ~F.col("uri").rlike(_IN_ROLLING_FOLDER))
-        .withColumn("uri", paths.continued_file("uri"))
-        .select(
-            F.when(rolling, F.regexp_extract("uri", ROLLING_FILE, 1))
-            .otherwise(_log_id("uri"))
-            .alias("log_id"),
-            F.when(rolling, paths.folder_of("uri")).otherwise(F.col("uri")).alias("source"),
-        )
-    )
-    sources = logs.groupBy("log_id").agg(F.min("source").alias("a"), F.max("source").alias("b"))
-    if clash := sources.where("a != b").first():
-        raise ValueError(f"two logs are named {clash.log_id!r}: {clash.a} and {clash.b}")
+    A log is named by its file's stem or its rolling folder. Ids restart in every log, so logs that
+    would share a name are named by their paths instead. An empty file counts as damaged. Spark's
+    LZF and Snappy framings are refused rather than read as broken lines.
+    """
+    place = F.replace("uri", F.lit(paths.FOLD))
+    is_rolling = place.rlike(_ROLLING_FOLDER)
+    whole_name = paths.percent_decoded(paths.file_name(paths.whole_text(place)))
+    stem = paths.without_extension(F.regexp_replace(whole_name, r"\.inprogress\z", ""))
+    application = paths.percent_decoded(F.regexp_extract(place, _ROLLING_FOLDER, 1))
+    number = F.regexp_extract(place, _ROLLING_NUMBER, 1).try_cast("bigint")
+    codec = F.nullif(F.regexp_extract(place, _CODEC, 1), F.lit(""))
+    described = {
+        "name": F.when(is_rolling, application).otherwise(stem),
+        "source": F.when(is_rolling, paths.folder_of("path")).otherwise(paths.whole_text("path")),
+        "format": F.coalesce(F.when(is_rolling, "rolling"), codec, F.lit("plain")),
+        "file_no": F.coalesce(F.when(is_rolling, number), paths.part_number(place)),
+        "codec": F.coalesce(F.when(F.col("length") == 0, "empty"), codec, F.lit("text")),
+    }
+    files = list_files(spark, folder).where(~is_rolling | place.rlike(_ROLLING_NUMBER))
+    files = files.withColumns(described)
+    if other := files.where("codec IN ('lzf', 'snappy')").first():
+        raise ValueError(f"{other.uri} is compressed with a codec that is not supported")
+    shared = files.groupBy("name").agg(F.expr("min(source) != max(source) AS is_shared"))
+    named = lookup(files, shared.where("is_shared"), ["name"], hash_salt("path"))
+    named = named.withColumn("log_id", F.expr("if(is_shared, source, name)"))
+    return _in_pieces(named.drop("source", "is_shared"))
 
 
 def read_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """``log_id``, ``line_no`` and ``line`` of any mix of plain, LZ4, Zstandard and rolling logs.
+    """``log_id``, ``line_no`` and ``line`` of the logs that :func:`open_history` finds.
 
     A compressed file that is cut short, as that of a running application is, gives the lines
-    before the cut. Spark's other codecs are refused rather than read as broken lines.
+    before the cut. :meth:`History.inspect` says which files are damaged.
     """
-    files = list_files(spark, folder).selectExpr("uri AS path", "uri", "length")
-    if other := files.where(F.col("uri").rlike(_OTHER_CODEC)).first():
-        raise ValueError(f"{other.uri} is compressed with a codec that is not supported")
-    _refuse_shared_names(files)
-    codec = F.coalesce(
-        F.nullif(F.regexp_extract("uri", _COMPRESSED, 1), F.lit("")), F.lit("plain")
+    return open_history(spark, folder).lines()
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``path`` and each ``line`` of plain files, in no order. Every file also has a null line."""
+    files = list_files(spark, folder).withColumns(
+        {
+            "log_id": paths.whole_text("path"),
+            "file_no": paths.part_number("path"),
+            "codec": F.expr("if(length = 0, 'empty', 'text')"),
+        }
     )
-    single = files.where(F.col("uri").rlike(_COMPRESSED) & ~F.col("uri").rlike(_IN_ROLLING_FOLDER))
-    rolling = rolling_logs(files, codec)
-    if unreadable := rolling.unreadable.count():
-        _LOG.warning("skipped %d damaged files of rolling logs in %s", unreadable, folder)
-    decoded = decoded_lines(single.select(_log_id("uri"), "uri", "length"), codec)
-    plain = read_plain_logs(spark, folder)
-    return plain.unionByName(decoded).unionByName(rolling.lines.drop("file_no"))
+    return _in_pieces(files).lines_and_ends().selectExpr("log_id AS path", "line")
+
+
+def read_texts(spark: SparkSession, folder: str, only: Column | None = None) -> DataFrame:
+    """``path`` and the whole ``content`` of each file, or of those whose path passes ``only``."""
+    files = list_files(spark, folder)
+    return whole_texts(files if only is None else files.where(only))

@@ -20,22 +20,27 @@ from emberscope.schema import SHUFFLE_READ, SHUFFLE_WRITE, TASK_SUMMARY, column_
 _TASK_COLUMNS = [column_name(heading) for heading in (*SHUFFLE_READ, *SHUFFLE_WRITE, *TASK_SUMMARY)]
 
 
+def is_report(kind: str) -> Column:
+    """Whether ``path`` is that of a ``.csv`` file whose own folder's name starts with ``kind``."""
+    return F.col("path").endswith(".csv") & paths.folder_name("path").startswith(kind)
+
+
 def reports_of_kind(files: DataFrame, kind: str) -> DataFrame:
-    """The ``.csv`` files whose own folder's name starts with ``kind``, with their ``label``."""
-    in_folder = F.startswith(paths.folder_name("path"), F.lit(kind))
-    reports = files.where("endswith(path, '.csv')").where(in_folder)
-    return reports.withColumn("label", report_label("path"))
+    """The reports of one kind, with their ``label``."""
+    return files.where(is_report(kind)).withColumn("label", report_label("path"))
 
 
-def _csv_lines(files: DataFrame, *keep: str) -> DataFrame:
-    lines = F.posexplode(delimited.non_empty_lines("content")).alias("row_no", "line")
+def _csv_lines(files: DataFrame, *keep: str, quoting: str = "plain") -> DataFrame:
+    lines = F.posexplode(delimited.records("content", quoting)).alias("row_no", "line")
     return files.select(*keep, lines).where("row_no > 0")
 
 
-def name_value_rows(files: DataFrame) -> DataFrame:
+def name_value_rows(files: DataFrame, quoting: str) -> DataFrame:
     """``path``, ``name`` and ``text``: the first two cells of every row below the header."""
-    rows = _csv_lines(files, "path").withColumn("cells", delimited.split_cells("line"))
-    name, text = delimited.cell("cells", 0).alias("name"), delimited.cell("cells", 1).alias("text")
+    rows = _csv_lines(files, "path", quoting=quoting)
+    rows = rows.withColumn("cells", delimited.split_cells("line"))
+    name = delimited.name_cell("cells", quoting).alias("name")
+    text = delimited.cell("cells", 1).alias("text")
     # Through a generator, so that a later filter on the name does not split the line again.
     return rows.select("path", F.inline(F.array(F.struct(name, text))))
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberscope.session import apply_defaults
 from emberscope.storage import escape_glob
 
 _BINARY_FILES = "path string, modified_at timestamp, content binary"
@@ -24,13 +23,11 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, a file or a folder, with its declared schema."""
-    apply_defaults(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of shipped lines that arrive at ``path``."""
-    apply_defaults(spark)
     reader = spark.readStream.schema(SCHEMAS["log_feed"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

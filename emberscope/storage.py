@@ -32,6 +32,19 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(entry.getPath().getName() for entry in file_system.globStatus(location) or [])
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The :func:`qualified` files and folders that a path or a glob names."""
+    file_system, location = _resolve(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
+
+
+def modification_times(spark: SparkSession, folder: str) -> dict[str, int]:
+    """When each entry of a small folder was last changed, in epoch milliseconds."""
+    file_system, location = _resolve(spark, f"{escape_glob(folder)}/*")
+    entries = file_system.globStatus(location) or []
+    return {entry.getPath().getName(): entry.getModificationTime() for entry in entries}
+
+
 def create_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they are there."""
     file_system, location = _resolve(spark, path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberscope.functions.numbers import METRIC_TYPE, floor_div
@@ -13,16 +13,21 @@ from emberscope.operators.executions import first_start_and_end
 from emberscope.operators.spans import MARKERS, NAME_COLUMNS, execution_name
 from emberscope.operators.stages import completions
 from emberscope.operators.tasks import tasks
+from emberscope.plans.joins import lookup
 from emberscope.plans.ordered import block_of, preceding
+from emberscope.plans.staging import materialize
 from emberscope.schema import EXECUTION_START, JOB_START, STAGE_COMPLETED, is_event
+from emberscope.sinks.keyed_table import KeyedTable
 from emberscope.sources.events import read_events
-from emberscope.streaming.runner import Monitor, Step, once_per_line
+from emberscope.streaming.runner import DerivedMonitor, Monitor, Step, once_per_line
 
 WINDOW_SLIDE_MS = 5 * 60_000
 SLIDES_PER_WINDOW = 2
 SESSION_GAP_MS = 30 * 60_000
 LINES_PER_MASK = 62
 
+_NO_END = 2**63 - 1
+
 
 def stage_totals(feed: DataFrame) -> DataFrame:
     """The stage report of each log, and how many ``entries`` each total is made of."""
@@ -134,26 +139,64 @@ def arrived_lines(feed: DataFrame) -> DataFrame:
     )
 
 
-def missing_lines(masks: DataFrame) -> DataFrame:
-    """The gaps between line 1 and the highest line that has arrived."""
-    top_line = F.expr("first_line + (length(bin(mask)) - 1)")
-    ordered = preceding(
-        masks, ["log_id"], ["first_line"], block_of("first_line"), earlier=(F.max, top_line)
+def without_arrivals(gaps: DataFrame, masks: DataFrame) -> DataFrame:
+    """What is left of some gaps once the lines in ``masks`` have arrived.
+
+    Going up the line numbers, a level rises on entering a gap and falls on entering a run of
+    lines that have arrived. The lines still missing are those at level 1.
+    """
+    flips = masks.selectExpr("*", f"explode(sequence(0, {LINES_PER_MASK})) AS bit")
+    of_runs = flips.where("getbit(mask ^ shiftleft(mask, 1), bit) = 1").selectExpr(
+        "log_id", "first_line + (bit - 1) AS after", "1 - 2 * getbit(mask, bit) AS step"
     )
-    # A gap ends just below a line that has arrived, and begins above the one before that.
-    below = "mask & (shiftleft(1L, bit) - 1)"
-    previous = f"if({below} = 0, coalesce(earlier, 0), first_line + (length(bin({below})) - 1))"
-    return (
-        ordered.selectExpr("*", f"explode(sequence(0, {LINES_PER_MASK - 1})) AS bit")
-        .where("getbit(mask & ~shiftleft(mask, 1), bit) = 1")
-        .selectExpr(
-            "log_id", f"{previous} + 1 AS first_missing", "first_line + bit - 1 AS last_missing"
-        )
-        .where("first_missing <= last_missing")
-        .selectExpr("*", "last_missing - first_missing + 1 AS lines")
+    of_gaps = gaps.selectExpr("log_id", "stack(2, first_missing - 1, 1, last_missing, -1)")
+    steps = of_runs.union(of_gaps).groupBy("log_id", "after").agg(F.sum("step").alias("step"))
+    swept = preceding(
+        materialize(steps.where("step != 0")),
+        ["log_id"],
+        ["after"],
+        block_of("after"),
+        level=(F.sum, F.col("step")),
+        since=(F.max, F.col("after")),
+    )
+    return swept.where("level = 1").selectExpr(
+        "log_id", "since + 1 AS first_missing", "after AS last_missing"
     )
 
 
+class GapMonitor(Monitor):
+    """The gaps between line 1 and the highest line that has arrived.
+
+    Only gaps are stored, the endless one after a log's highest line among them. A batch amends
+    those that lie among its lines, and reads nothing of what arrived before.
+    """
+
+    def store(self, spark: SparkSession, folder: str, changed: DataFrame) -> None:
+        table, masks = self._gaps(spark, folder), materialize(changed)
+        reached = masks.groupBy("log_id").agg(
+            F.expr("min(first_line) AS low"), F.expr("max(first_line) AS high")
+        )
+        old = table.read()
+        new_logs = reached
+        if table.version():
+            stored = table.read_matching(reached.select("log_id"))
+            new_logs = reached.join(stored.where(f"last_missing = {_NO_END}"), "log_id", "anti")
+            among = f"last_missing >= low AND first_missing - {LINES_PER_MASK} < high"
+            placed = lookup(stored, reached, ["log_id"], block_of("first_missing"))
+            old = materialize(placed.where(among).select(*stored.columns))
+        gaps = old.union(new_logs.selectExpr("log_id", "1L", str(_NO_END)))
+        table.replace(old, materialize(without_arrivals(gaps, masks)))
+
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        gaps = self._gaps(spark, folder).read().where(f"last_missing < {_NO_END}")
+        return gaps.selectExpr("*", "last_missing - first_missing + 1 AS lines")
+
+    @staticmethod
+    def _gaps(spark: SparkSession, folder: str) -> KeyedTable:
+        schema = "log_id string, first_missing bigint, last_missing bigint"
+        return KeyedTable(spark, f"{folder}/result", schema, ["log_id", "first_missing"])
+
+
 STAGE_TOTALS = Monitor(
     Step(stage_totals, "log_id string, name string", f"value {METRIC_TYPE}, entries bigint")
 )
@@ -171,7 +214,7 @@ EXECUTION_STATUS = Monitor(
         "status string, execution_name string, start_ms bigint, end_ms bigint, wall_ms bigint",
     )
 )
-EXECUTION_ELAPSED = Monitor(
+EXECUTION_ELAPSED = DerivedMonitor(
     Step(
         stage_times,
         "log_id string, stage bigint",
@@ -180,8 +223,9 @@ EXECUTION_ELAPSED = Monitor(
     Step(
         execution_elapsed, "log_id string, execution_id bigint", "completions bigint, elapse bigint"
     ),
+    scope=EXECUTION,
 )
-LATEST_RULES = Monitor(
+LATEST_RULES = DerivedMonitor(
     Step(
         rules.last_update_per_execution,
         "log_id string, execution_id bigint",
@@ -192,8 +236,9 @@ LATEST_RULES = Monitor(
         "log_id string, tag string, rule string",
         ", ".join(f"{name} bigint" for name in ("line_no", *RULE_MEASURES)),
     ),
+    scope=["log_id", "tag"],
 )
-QUERY_SESSIONS = Monitor(
+QUERY_SESSIONS = DerivedMonitor(
     Step(
         start_slots, "log_id string, slot bigint", "first_ms bigint, last_ms bigint, starts bigint"
     ),
@@ -202,11 +247,9 @@ QUERY_SESSIONS = Monitor(
         "log_id string, first_start_ms bigint",
         "last_start_ms bigint, starts bigint",
     ),
+    scope=["log_id"],
 )
-MISSING_LINES = Monitor(
-    Step(arrived_lines, "log_id string, first_line bigint", "mask bigint"),
-    Step(missing_lines, "log_id string, first_missing bigint", "last_missing bigint, lines bigint"),
-)
+MISSING_LINES = GapMonitor(Step(arrived_lines, "log_id string, first_line bigint", "mask bigint"))
 
 MONITORS = {
     "stage_totals": STAGE_TOTALS,

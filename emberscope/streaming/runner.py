@@ -8,12 +8,13 @@ keyed so finely that the busiest log is spread over all partitions.
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from emberscope.plans.joins import join_null_safe
 from emberscope.plans.staging import materialize
 from emberscope.session import left_open, settings, task_count
 from emberscope.sinks.keyed_table import KeyedTable
@@ -39,13 +40,13 @@ def start_stream(
     """Start or resume a stream that is checkpointed in ``folder``.
 
     ``every`` is an interval such as ``"1 minute"``. Without it the stream handles what has
-    arrived and stops. State settings that the session already has are respected.
+    arrived and stops. Settings that the session already has are respected.
     """
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A stream keeps the settings that it starts with, so the caller's can be put back.
     partitions = {"spark.sql.shuffle.partitions": task_count(spark)}
-    with _STARTING, settings(spark, left_open(spark, _STATE_SETTINGS) | partitions):
+    with _STARTING, settings(spark, left_open(spark, _STATE_SETTINGS | partitions)):
         return writer.start()
 
 
@@ -67,40 +68,53 @@ class Step:
 class Monitor:
     """A stored table that is kept current from the feed.
 
-    ``summary`` is a streaming aggregation whose changed rows are upserted in every batch.
-    Where a late line can move or remove result rows, ``report`` derives the result from the
-    stored summaries of the logs that the batch touched. Both steps write absolute values,
-    so a batch that is replayed after a stop changes nothing twice.
+    ``summary`` is a streaming aggregation whose changed rows are upserted in every batch. All
+    monitors write absolute values, so a batch that is replayed after a stop changes nothing twice.
     """
 
     summary: Step
-    report: Step | None = None
 
     def start(self, feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
         """Follow a streaming ``feed``, keeping tables and checkpoint in ``folder``."""
         spark = feed.sparkSession
-        summaries, result = self._tables(spark, folder)
-
-        def store(changed: DataFrame, _batch_id: int) -> None:
-            stored = summaries.upsert(changed)
-            if self.report:
-                self._update_report(summaries, result, stored)
-
-        writer = self.summary.apply(feed).writeStream.outputMode("update").foreachBatch(store)
+        changes = self.summary.apply(feed).writeStream.outputMode("update")
+        writer = changes.foreachBatch(lambda changed, _: self.store(spark, folder, changed))
         return start_stream(spark, writer, folder, every)
 
+    def store(self, spark: SparkSession, folder: str, changed: DataFrame) -> None:
+        """Bring the tables up to date with the summaries that one batch changed."""
+        self.summary.table(spark, f"{folder}/result").upsert(changed)
+
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The result as of the last finished batch."""
-        _, result = self._tables(spark, folder)
-        return result.read()
-
-    def _tables(self, spark: SparkSession, folder: str) -> tuple[KeyedTable, KeyedTable]:
-        result = (self.report or self.summary).table(spark, f"{folder}/result")
-        return self.summary.table(spark, f"{folder}/summary") if self.report else result, result
-
-    def _update_report(self, summaries: KeyedTable, report: KeyedTable, changed: DataFrame) -> None:
-        if not report.version():
-            report.upsert(self.report.apply(summaries.read()))
-            return
-        new = self.report.apply(summaries.read_groups(of=changed))
-        report.replace(materialize(report.read_groups(of=changed)), materialize(new))
+        return self.summary.table(spark, f"{folder}/result").read()
+
+
+@dataclass(frozen=True)
+class DerivedMonitor(Monitor):
+    """A monitor in which a late line can move or remove result rows.
+
+    ``report`` derives the result from stored summaries that agree in the columns of ``scope``. A
+    batch derives anew only the scopes that its changed summaries have left or entered.
+    """
+
+    report: Step
+    scope: Sequence[str]
+
+    def store(self, spark: SparkSession, folder: str, changed: DataFrame) -> None:
+        summaries = self.summary.table(spark, f"{folder}/summary")
+        report, changed = self.report.table(spark, f"{folder}/result"), materialize(changed)
+        if not summaries.version():
+            report.upsert(self.report.apply(changed))
+        else:
+            keys = changed.select(*summaries.key)
+            moved = summaries.read_matching(keys).unionByName(changed)
+            scopes = materialize(moved.select(*self.scope).distinct())
+            same = join_null_safe(summaries.read_matching(scopes), keys, summaries.key, "left_anti")
+            new = self.report.apply(same.unionByName(changed))
+            report.replace(materialize(report.read_matching(scopes)), materialize(new))
+        # Last, so that a replay still learns from the old summaries which scopes they have left.
+        summaries.upsert(changed)
+
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        return self.report.table(spark, f"{folder}/result").read()

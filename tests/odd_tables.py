@@ -109,6 +109,7 @@ class OddData(random.Random):
                 **{flag: self.random() < 0.2 for flag in ("Speculative", "Failed", "Killed")},
                 "Launch Time": launched,
                 "Finish Time": finished,
+                "Executor ID": self.choice("123"),
                 "Host": self.choice(["a", "A", "b", ""]),
                 "Locality": self.choice(["PROCESS_LOCAL", "NODE_LOCAL", "ANY", "any", "x|y"]),
             },
@@ -127,10 +128,14 @@ class OddData(random.Random):
         execution = {"executionId": self.randrange(-1, 12), "time": self.instant()}
         table = "\n".join(self.choices(_RULE_ROWS, k=self.randrange(7)))
         owner = self.choice([3, 3, *range(14), "-1", "07", " 1", "9" * 19])
+        executor = {"Executor ID": self.choice(["1", "2", "3", "01"]), "Timestamp": self.instant()}
+        cores = self.randrange(5)
         bodies = {
             schema.LOG_START: {"Spark Version": self.choice(["2.4.4", "4.1.2"])},
             schema.APPLICATION_START: {"App Name": self.choice("ab"), "User": self.choice("uv")},
-            schema.APPLICATION_END: {},
+            schema.APPLICATION_END: {"Timestamp": self.instant()},
+            schema.EXECUTOR_REMOVED: executor,
+            schema.EXECUTOR_ADDED: {**executor, "Executor Info": {"Total Cores": cores}},
             "SparkListenerTaskEndless": {"note": schema.TASK_END},
             schema.STAGE_SUBMITTED: {"Stage Info": {}},
             schema.JOB_START: {
@@ -151,7 +156,7 @@ class OddData(random.Random):
             schema.STAGE_COMPLETED: {"Stage Info": self.stage_info()},
             schema.TASK_END: self.task(),
         }
-        event, other = self.choices(list(bodies), [1, 1, 1, 1, 2, 6, 5, 9, 8, 14, 24], k=2)
+        event, other = self.choices(list(bodies), [1, 1, 1, 1, 3, 1, 2, 6, 5, 9, 8, 14, 24], k=2)
         strays = bodies[other] if self.random() < 0.1 else {}
         return {"Event": event, **strays, **bodies[event]}
 

@@ -1,5 +1,7 @@
 """Looking at results: rows, written files, and DuckDB over the same tables."""
 
+import re
+from collections import defaultdict
 from pathlib import Path
 
 import duckdb
@@ -56,6 +58,14 @@ def written(folder: Path) -> dict[str, str]:
     }
 
 
+def whole_texts(folder: Path) -> dict[str, str]:
+    """Like :func:`written`, with the numbered parts of each folder joined under its path."""
+    texts = defaultdict(str)
+    for path, text in sorted(written(folder).items(), key=lambda file: (len(file[0]), file[0])):
+        texts[re.sub(r"/part-\d+\.(csv|txt)$", "", path)] += text
+    return dict(texts)
+
+
 def listed_aside(folder: Path, name: str) -> set[str]:
     """The rows, without headers, of a job's list of skipped or damaged inputs."""
     parts = (folder / f"_{name}").rglob("part-*.csv")

@@ -1,17 +1,20 @@
 """Plain, compressed and rolling logs. The damaged files here are made up for the tests."""
 
+import gzip
 import subprocess
 import sys
 
 import pytest
+import zstandard
 
 from emberscope.jobs import archives
+from emberscope.jobs.log_reports import analyze_history_folder, analyze_logs
 from emberscope.operators import executions, quality
-from emberscope.session import settings
 from emberscope.sinks.log_files import write_log_files
 from emberscope.sources import folders
-from emberscope.sources.archives import inspect_lz4
-from tests.builders import BOM, as_bytes, files, log_lines, lz4_block, lz4_file, zstd_file
+from emberscope.sources.archives import lz4_logs
+from emberscope.sources.codecs import file_ends
+from tests.builders import BOM, as_bytes, files, log_lines, lz4_block, lz4_file, stage, zstd_file
 from tests.results import listed_aside, rows
 
 LINES = ["first", "", "größe 数 😀" * 20, "first", " spaced "]
@@ -28,6 +31,7 @@ def test_lz4_files_give_their_whole_lines_up_to_the_damage(spark, tmp_path, tiny
         "tiny_blocks": (lz4_file(TEXT, block_size=3), LINES),
         "reopened": (head + close + lz4_block(b"\r\n", 1) + close, ["a", "b\r"]),
         "bad_bytes": (lz4_file(b"\xff\xe6\x95\nrest"), ["\N{REPLACEMENT CHARACTER}" * 2]),
+        "huge_block": (lz4_file(b"x" * 5_000_000 + b"\n", 6_000_000), ["x" * 5_000_000]),
         "only_closed": (close, []),
     }
     damaged = {
@@ -52,7 +56,7 @@ def test_lz4_files_give_their_whole_lines_up_to_the_damage(spark, tmp_path, tiny
     assert rows(decoded) == numbered(**{path: lines for path, (_, lines) in cases.items()})
     assert {row.split("|")[0] for row in listed_aside(tmp_path, "damaged")} == set(damaged)
     counts = {(path, len(lines)) for path, (_, lines) in cases.items()}
-    assert rows(inspect_lz4(table), "path", "lines") == counts
+    assert rows(file_ends(lz4_logs(table)), "path", "lines") == counts
 
 
 def test_rolling_files_join_in_numeric_order(spark, tmp_path, tiny_limits):
@@ -83,20 +87,21 @@ def test_rolling_files_join_in_numeric_order(spark, tmp_path, tiny_limits):
     assert {row.split("|")[0] for row in listed_aside(tmp_path, "damaged")} == set(unreadable)
 
 
-@pytest.mark.parametrize("split_bytes", [150, 1_000_000])
-def test_plain_logs_come_back_unchanged(spark, tmp_path, tiny_limits, split_bytes):
+@pytest.mark.parametrize("split_bytes", [7, 150, 1_000_000])
+def test_plain_logs_come_back_unchanged(spark, tmp_path, tiny_limits, monkeypatch, split_bytes):
     logs = {"long": LINES * 13, "_a b+%/é.1": ["x"], "": [""], "marked": [BOM + "x"] * 6}
     logs["数" * 80] = LINES * 2
     write_log_files(log_lines(spark, **logs), tmp_path)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        assert rows(folders.read_plain_logs(spark, tmp_path)) == numbered(**logs)
+    monkeypatch.setattr(folders, "RANGE_BYTES", split_bytes)
+    assert rows(folders.read_logs(spark, tmp_path)) == numbered(**logs)
 
 
 def test_a_history_folder_may_mix_all_formats(spark, tmp_path):
     history = tmp_path / "spark history"
     contents = {
         "plain": TEXT,
-        "running.inprogress": TEXT,
+        "_running.inprogress": TEXT,
+        "old.gz": gzip.compress(TEXT),
         "queue/packed.lz4": lz4_file(TEXT),
         "dense.zstd.inprogress": zstd_file(TEXT),
         "eventlog_v2_rolled/events_9_rolled.lz4": lz4_file(as_bytes(LINES[:2])),
@@ -107,18 +112,63 @@ def test_a_history_folder_may_mix_all_formats(spark, tmp_path):
         (history / path).parent.mkdir(parents=True, exist_ok=True)
         (history / path).write_bytes(content)
 
-    names = ["plain", "running", "packed", "dense", "rolled"]
+    names = ["plain", "_running", "old", "packed", "dense", "rolled"]
     assert rows(folders.read_logs(spark, history)) == numbered(**dict.fromkeys(names, LINES))
 
     (history / "packed.txt").write_bytes(TEXT)
-    with pytest.raises(ValueError, match="two logs are named 'packed'"):
-        folders.read_logs(spark, history)
+    names[3:4] = ["spark history/packed.txt", "spark history/queue/packed.lz4"]
+    assert rows(folders.read_logs(spark, history)) == numbered(**dict.fromkeys(names, LINES))
 
     (history / "old.lzf").write_bytes(TEXT)
     with pytest.raises(ValueError, match="old.lzf is compressed with a codec"):
         folders.read_logs(spark, history)
 
 
+def test_cut_files_give_what_decodes_and_are_listed(spark, tmp_path):
+    lines = [stage(number, 0, 1) for number in range(2000)]
+    hundreds = [as_bytes(lines[at : at + 100]) for at in range(0, 2000, 100)]
+    unclosed, cut = lz4_file(as_bytes(lines), 32_768)[:-21], b"".join(map(zstd_file, hundreds))[:-5]
+    frame, block_end = zstandard.ZstdCompressor().compressobj(), zstandard.COMPRESSOBJ_FLUSH_BLOCK
+    blocks = (frame.compress(some) + frame.flush(block_end) for some in hundreds)
+    contents = {
+        "a.lz4.inprogress": unclosed,
+        "b.zstd.inprogress": cut,
+        "eventlog_v2_c/events_1_c.zstd": cut,
+        "eventlog_v2_d/events_1_d.lz4": unclosed,
+        "e.zstd": b"".join(blocks) + b"\xff" * 50,
+        "f": b"",
+    }
+    for path, content in contents.items():
+        (tmp_path / "in" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / path).write_bytes(content)
+    (tmp_path / "in/sound").write_bytes(hundreds[0])
+
+    counts = {"a": 2000, "b": 1900, "c": 1900, "d": 2000, "e": 2000, "sound": 100}
+    expected = numbered(**{name: lines[:count] for name, count in counts.items()})
+    assert rows(folders.read_logs(spark, tmp_path / "in")) == expected
+    analyze_logs(spark, tmp_path / "in", tmp_path / "out")
+    listed = {row.split("|")[0] for row in listed_aside(tmp_path / "out", "damaged")}
+    assert listed == {f"in/{path}" for path in contents}
+    assert rows(analyze_history_folder(spark, tmp_path / "in", tmp_path / "all").drop("name")) == {
+        ("a", "lz4", True, 0, 0, 2000),
+        ("b", "zstd", True, 0, 0, 1900),
+        ("c", "rolling", True, 0, 0, 1900),
+        ("d", "rolling", True, 0, 0, 2000),
+        ("e", "zstd", True, 0, 0, 2000),
+        ("f", "plain", True, 0, 0, None),
+        ("sound", "plain", False, 0, 0, 100),
+    }
+
+
+def test_an_empty_archive_in_a_folder_reaches_the_ledger(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/empty.lz4").touch()
+    ledger = archives.report_archives(spark, tmp_path / "in", tmp_path / "out")
+    assert rows(ledger) == {("in/empty.lz4", 1, "damaged", 0, None)}
+    with pytest.raises(ValueError, match="does not exist"):
+        archives.report_archives(spark, tmp_path / "missing", tmp_path / "out")
+
+
 LOGGED_APPLICATIONS = """
 import sys
 from pyspark.sql import SparkSession

@@ -51,10 +51,8 @@ def test_neighbours_are_exact(spark, tiny_limits, count):
         assert row.distance == pytest.approx(np.sort(own)[row.place - 1])
 
 
-@pytest.mark.parametrize("sample_size", [30, 4096])
-def test_clusters_are_tight_and_settled(spark, monkeypatch, sample_size):
-    monkeypatch.setattr(kmeans, "SAMPLE_POINTS", sample_size)
-    points = np.delete(lumpy_points(), 1, axis=0)
+def test_clusters_are_tight_and_settled(spark):
+    points = np.delete(lumpy_points(3000), 1, axis=0)
     found = sorted(profiles.cluster_executions(profile_table(spark, points)).collect())
 
     clusters = np.array([row.cluster for row in found])
@@ -67,8 +65,24 @@ def test_clusters_are_tight_and_settled(spark, monkeypatch, sample_size):
     assert (own**2).mean() <= 4
 
 
-def test_a_few_far_out_queries_are_not_lost_in_the_sample(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SAMPLE_POINTS", 50)
+def test_a_small_distant_group_among_thousands_of_profiles_gets_a_cluster(spark):
+    planted = np.repeat(range(5), [900, 900, 900, 900, 6])
+    points = np.diag([9, 9, 9, 9, 90])[planted] + np.random.default_rng(1).normal(size=(3606, 5))
+    found = sorted(profiles.cluster_executions(profile_table(spark, points)).collect())
+
+    least = sum(points[planted == n].var(axis=0).sum() * (planted == n).sum() for n in range(5))
+    assert sum(row.distance**2 for row in found) <= 1.01 * least
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MOST_PASSES", 1)
+    monkeypatch.setattr(kmeans, "RESTARTS", 1)
+    shapeless = profile_table(spark, np.random.default_rng(0).random((3000, 5)))
+    with pytest.raises(RuntimeError, match="has not settled"):
+        kmeans.kmeans(shapeless, 5, tolerance=0)
+
+
+def test_a_few_far_out_queries_each_get_a_cluster(spark):
     crowd = np.random.default_rng(0).normal(1, 0.01, (5000, 5))
     points = np.vstack([crowd, 30 * np.eye(5)[:3]])
     found = sorted(profiles.cluster_executions(profile_table(spark, points)).collect())
@@ -196,14 +210,17 @@ def test_each_planted_cause_of_a_slowdown_ranks_first(spark):
         "skew": {"work": [task(0, run_ms=30, read=3)] * 3 + [task(0, run_ms=300, read=31)]},
         "slow_hosts": {"work": [task(0, run_ms=300, read=10, host="slow")] * 4},
         "retries": {"work": [usual] * 4 + [task(0, run_ms=100, failed=True)] * 8},
-        "planning_time": {"rule_ms": 200},
+        "planning_time": {"rule_ms": 5000, "elapse": 100},
         "spark_upgrade": {"version": "4.1.2"},
         "unexplained": {},
     }
     logs = {"elsewhere": [task(1, run_ms=100)] * 20 + [task(1, run_ms=400, host="slow")] * 10}
     for query, (cause, change) in enumerate(planted.items()):
         logs |= {f"{cause} {n}": benchmark_run(f"sqlq{query}", n) for n in range(4)}
-        logs[cause] = benchmark_run(f"sqlq{query}", 9, elapse=300, **change)
+        logs[cause] = benchmark_run(f"sqlq{query}", 9, **{"elapse": 300} | change)
+    # Another query, which ran under the new version first, shows what that version costs.
+    logs["witness 1"] = benchmark_run("sqlq99", 1, elapse=300, version="4.1.2")
+    logs["witness 2"] = benchmark_run("sqlq99", 2)
 
     found = slowdowns.explain_slowdowns(log_lines(spark, **logs)).collect()
 
@@ -211,3 +228,20 @@ def test_each_planted_cause_of_a_slowdown_ranks_first(spark):
     assert {(row.log_id, row.cause, row.place) for row in found if row.likely} == {
         (cause, cause, 1) for cause in slowdowns.CAUSES
     }
+
+
+@pytest.mark.parametrize("witnesses", [0, 2])
+def test_a_run_is_no_evidence_against_its_own_version(spark, witnesses):
+    logs = {f"usual {n}": benchmark_run("sqlq1", n) for n in range(4)}
+    more = [task(0, run_ms=300, read=29)] * 4
+    logs["slow"] = benchmark_run("sqlq1", 9, elapse=300, version="2.4.4", work=more)
+    for n in range(witnesses):
+        logs[f"later {n}"] = benchmark_run("sqlq1", 20 + n, version="2.4.4")
+
+    found = slowdowns.explain_slowdowns(log_lines(spark, **logs)).collect()
+
+    assert {(row.log_id, row.cause, row.place) for row in found if row.likely} == {
+        ("slow", "more_data", 1)
+    }
+    (upgrade,) = (row for row in found if row.cause == "spark_upgrade")
+    assert upgrade.factor == (1 if witnesses else None)

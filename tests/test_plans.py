@@ -5,14 +5,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from emberscope.operators import executions, stages, tasks
+from emberscope.jobs import archives, comparisons, execution_reports, log_reports, split_logs
+from emberscope.operators import cluster_load, executions, stages, tasks
 from emberscope.plans import joins, ordered, staging
 from emberscope.session import settings
 from emberscope.sinks.event_table import EventTable
+from emberscope.sources import codecs
 from emberscope.sources.archives import lz4_lines
 from emberscope.sources.tables import read_table
-from tests.builders import SMALL_LOG, as_bytes, files, log_lines, lz4_file
+from tests.builders import SMALL_LOG, as_bytes, files, log_lines, lz4_file, task
 from tests.results import rows
+from tests.work import measured, record_calls
 
 
 @pytest.fixture
@@ -95,6 +98,53 @@ def test_the_lines_of_one_large_archive_are_spread(spark, tiny_limits):
     assert largest_share(lz4_lines(archive)) < 0.35
 
 
+def test_the_hours_of_a_task_that_lasts_years_are_spread(spark, monkeypatch):
+    dealt = record_calls(monkeypatch, spark, "repartition")
+    hours = cluster_load.hourly_task_load(log_lines(spark, a=[task(0, run_ms=10**12)]))
+    assert hours.selectExpr("count(*)", "sum(busy_ms)").first() == (277_778, 10**12)
+    assert largest_share(dealt[0]) < 0.5
+
+
+BUSY_LOG = [*SMALL_LOG[:3], *[task(0)] * 5000, *SMALL_LOG[4:]]
+
+
+def test_default_reports_from_a_folder_stage_no_raw_line(spark, tmp_path, monkeypatch):
+    (tmp_path / "app").write_bytes(as_bytes(BUSY_LOG))
+    staged = record_calls(monkeypatch, spark, "checkpoint")
+    with measured(spark) as work:
+        log_reports.analyze_logs(spark, tmp_path / "app", tmp_path / "out")
+    assert not any("line" in frame.columns for frame in staged)
+    assert work.rows_read + work.rows_shuffled < 100
+
+
+@pytest.mark.parametrize(
+    "job", [execution_reports.analyze_executions, split_logs.split_logs_by_execution]
+)
+def test_task_lines_are_shuffled_once_and_staged_at_most_once(spark, tmp_path, monkeypatch, job):
+    staged = record_calls(monkeypatch, spark, "checkpoint")
+    with measured(spark) as work:
+        job(spark, log_lines(spark, app=BUSY_LOG), tmp_path)
+    assert 5000 < work.rows_shuffled < 5200
+    assert sum(frame.count() for frame in staged) < 5200
+
+
+@pytest.mark.parametrize(
+    "job", [comparisons.compare_from_lz4, archives.decode_lz4_logs, archives.report_archives]
+)
+def test_an_archive_is_decoded_once(spark, tmp_path, monkeypatch, job):
+    opened, original = spark.sparkContext.accumulator(0), codecs._open
+    monkeypatch.setattr(codecs, "_open", lambda file: opened.add(1) or original(file))
+    job(spark, files(spark, "lz4_logs", {"a.lz4": lz4_file(as_bytes(SMALL_LOG))}), tmp_path)
+    assert opened.value == 1
+
+
+def test_reading_a_table_leaves_the_session_alone(spark, data_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    read_table(session, data_dir / "sf0.001", "log_lines")
+    assert session.conf.getAll == before
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,13 +1,17 @@
 """The files that the entry points write, and how one job's output feeds the next."""
 
+import csv
+
 import pytest
 
 from emberscope.__main__ import main
-from emberscope.jobs import comparisons, rule_reports, split_logs, stored_tables
+from emberscope.jobs import arguments, comparisons, rule_reports, split_logs, stored_tables
 from emberscope.jobs.execution_reports import analyze_executions
 from emberscope.jobs.log_reports import analyze_logs
 from emberscope.jobs.udf_reports import report_udf_usage
 from emberscope.operators.comparisons import span_matrices
+from emberscope.sinks.runs import unfinished_runs
+from emberscope.sources.tables import SCHEMAS
 from tests.builders import (
     BOM,
     SMALL_LOG,
@@ -23,7 +27,7 @@ from tests.builders import (
     update,
 )
 from tests.odd_tables import OddData
-from tests.results import listed_aside, rows, written
+from tests.results import listed_aside, rows, whole_texts, written
 
 STAGE_MATRIX = "Name|sqlq1|sqlq2\nrows|10|\nrunTime|500|650\nspill||8\n"
 
@@ -92,7 +96,7 @@ def test_execution_reports_and_their_comparisons(spark, tmp_path):
     comparisons.compare_reports(
         spark, reports, tmp_path / "out", "times.csv", elapsed=True, per_run=False
     )
-    assert written(tmp_path / "out") == {
+    assert whole_texts(tmp_path / "out") == {
         "reports/app/stage_metrics.csv": STAGE_MATRIX,
         "reports/times.csv": "Name|sqlq1|sqlq2\nelapse|700|700\n",
     }
@@ -121,33 +125,106 @@ def test_assigning_by_id_untangles_overlapping_queries(spark, tmp_path):
     assert rows(by_id, *shown) == {("execId1-a", 1, 10), ("execId2-b", 0, 7)}
 
 
-def test_split_logs_and_their_elapsed_comparison(spark, tmp_path, tiny_limits):
-    split_logs.split_logs_by_execution(spark, log_lines(spark, app=SMALL_LOG), tmp_path / "split")
-    assert {path: text.splitlines() for path, text in written(tmp_path / "split").items()} == {
-        "app/single_event0_execId1-sqlq1_aselect1.txt": SMALL_LOG[1:6],
-        "app/single_event0_execId1-sqlq1_aselect1.txt.part-1": SMALL_LOG[6:7],
-        "app/single_event1_execId2-showtables.txt": SMALL_LOG[8:10],
-        "app/single_event2_execId3-sqlq2_bselect2.txt": SMALL_LOG[10:],
-    }
+def test_a_stopped_job_is_completed_by_running_it_again(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as near_the_end, pytest.raises(InterruptedError):
+        near_the_end.setattr(arguments, "report_aside", stop)
+        analyze_executions(spark, log_lines(spark, app=SMALL_LOG[:5]), tmp_path / "stopped")
+    assert unfinished_runs(spark, tmp_path / "stopped") == ["analyze_executions.1"]
 
-    split_logs.elapsed_from_split_logs(spark, tmp_path / "split", tmp_path / "out")
-    assert written(tmp_path / "out") == {
-        "split/app/final_elapse.csv": "Name|execId1-sqlq1|execId3-sqlq2\nelapse|700|700\n"
+    for folder in ("stopped", "fresh"):
+        analyze_executions(spark, log_lines(spark, app=SMALL_LOG), tmp_path / folder)
+    assert written(tmp_path / "stopped") == written(tmp_path / "fresh")
+    with pytest.raises(FileExistsError):
+        analyze_executions(spark, log_lines(spark, app=SMALL_LOG), tmp_path / "stopped")
+    assert unfinished_runs(spark, tmp_path / "stopped") == []
+
+
+def test_odd_metric_names_survive_writing_and_comparing(spark, tmp_path):
+    metrics = {'a"b': 1, "two\nlines": 2, "x|y\r\n": 3, '"': 4, '"q"': 5, "": 6}
+    logs = log_lines(spark, a=[start(1), stage(0, 0, 1, metrics)])
+    analyze_executions(spark, logs, tmp_path / "r")
+    cells = comparisons.compare_reports(spark, tmp_path / "r", tmp_path / "out").cells()
+
+    assert rows(cells, "name", "value") == set(metrics.items())
+    with open(tmp_path / "out/r/a/stage_metrics.csv/part-00000.csv", newline="") as matrix:
+        _, *body = csv.reader(matrix, delimiter="|")
+    assert {name: int(value) for name, value in body} == metrics
+
+
+def test_an_empty_report_keeps_its_column(spark, tmp_path):
+    for query, text in (("execId1-a", "Name|value\nrows|1\n"), ("execId2-b", "")):
+        (tmp_path / "in/run" / query / "stage").mkdir(parents=True)
+        (tmp_path / "in/run" / query / "stage/part.csv").write_text(text)
+    comparisons.compare_reports(spark, tmp_path / "in", tmp_path / "out")
+    assert whole_texts(tmp_path / "out") == {"in/run/stage_metrics.csv": "Name|a|b\nrows|1|\n"}
+
+
+def test_split_logs_and_their_elapsed_reports(spark, tmp_path, tiny_limits, capsys):
+    split, out = tmp_path / "split", tmp_path / "out"
+    first, second = "single_event0_execId1-sqlq1_aselect1", "single_event1_execId2-showtables"
+    third = "single_event2_execId3-sqlq2_bselect2"
+    split_logs.split_logs_by_execution(spark, log_lines(spark, app=SMALL_LOG), split)
+    assert {path: text.splitlines() for path, text in whole_texts(split).items()} == {
+        f"app/{first}.txt": SMALL_LOG[1:7],
+        f"app/{second}.txt": SMALL_LOG[8:10],
+        f"app/{third}.txt": SMALL_LOG[10:],
+    }
+    with pytest.raises(FileExistsError):
+        split_logs.split_logs_by_execution(spark, log_lines(spark, app=SMALL_LOG), split)
+
+    (split / "app/notes").touch()
+    inputs = split_logs.elapsed_from_split_logs(spark, split, out, show=True).inputs
+    assert whole_texts(out / "split/app") == {
+        "final_elapse.csv": "Name|execId1-sqlq1|execId3-sqlq2\nelapse|700|700\n",
+        f"execId1-sqlq1/elapse{first}/{first}.txt.csv": "elapse\n700\n",
+        f"execId3-sqlq2/elapse{third}/{third}.txt.csv": "elapse\n700\n",
     }
-    assert listed_aside(tmp_path / "out", "skipped") == {
-        "split/app/single_event1_execId2-showtables.txt"
+    assert capsys.readouterr().out.count("elapse\n700\n") == 2
+    assert listed_aside(out, "skipped") == {f"split/app/{second}.txt"}
+    assert rows(inputs.where("report IS NULL"), "path", "status") == {
+        (f"split/app/{second}.txt", "skipped"),
+        ("split/app/notes", "ignored"),
     }
 
 
-def test_a_wide_matrix_is_cut_into_sheets_with_the_same_rows(spark, tmp_path, tiny_limits):
-    lines = []
-    for number, label in enumerate(["q", "Q", "r", "s"]):
-        metrics = {f"m|{number // 3}": number}
-        lines += [start(number, label), job(number, [number], number), stage(number, 0, 1, metrics)]
+def test_a_span_with_a_gap_lies_wholly_under_its_file_name(spark, tmp_path):
+    lines = {1: start(1, "q"), 2: "x", 200_001: "y", 200_002: end(1)}
+    logs = spark.createDataFrame([("a", *row) for row in lines.items()], SCHEMAS["log_lines"])
+    returned = split_logs.split_logs_by_execution(spark, logs, tmp_path).lines()
+
+    name = "single_event0_execId1-q.txt"
+    assert whole_texts(tmp_path) == {f"a/{name}": as_bytes(lines.values()).decode()}
+    assert rows(returned, "file_name", "position") == {(name, n) for n in (1, 2, 3, 4)}
+
+
+def one_stage_each(labels, metrics_of):
+    return [
+        text
+        for n, label in enumerate(labels)
+        for text in (start(n, label), job(n, [n], n), stage(n, 0, 1, metrics_of(n)))
+    ]
+
+
+def test_a_large_matrix_is_cut_between_whole_rows(spark, tmp_path, tiny_limits):
+    lines = one_stage_each("qQrs", lambda n: {f"m|{n // 3}": n})
     comparisons.compare_queries(spark, log_lines(spark, a=lines), tmp_path)
     assert written(tmp_path) == {
-        "a/stage_metrics.csv": 'Name|q_0|Q_1|r\n"m|0"|0|1|2\n"m|1"|||\n',
-        "a/stage_metrics.sheet-2.csv": 'Name|s\n"m|0"|\n"m|1"|3\n',
+        "a/stage_metrics.csv/part-00000.csv": 'Name|q_0|Q_1|r|s\n"m|0"|0|1|2|\n',
+        "a/stage_metrics.csv/part-00001.csv": '"m|1"||||3\n',
+    }
+
+
+@pytest.mark.parametrize("count, elapsed", [(1001, False), (2000, True)])
+def test_a_matrix_of_over_a_thousand_queries_has_every_column(spark, tmp_path, count, elapsed):
+    labels = [f"q{n}" for n in range(count)]
+    logs = log_lines(spark, a=one_stage_each(labels, lambda n: {"rows": n}))
+    comparisons.compare_queries(spark, logs, tmp_path, elapsed=elapsed)
+    row = ["elapse", *["1"] * count] if elapsed else ["rows", *map(str, range(count))]
+    assert written(tmp_path) == {
+        "a/stage_metrics.csv/part-00000.csv": f"Name|{'|'.join(labels)}\n{'|'.join(row)}\n"
     }
 
 
@@ -196,10 +273,10 @@ def test_rule_matrices_are_the_same_from_files_and_from_logs(spark, tmp_path):
     no_tables = log_lines(spark, bare=[start(1, "--job_1"), update(1)])
     rule_reports.profile_rules(spark, logs.union(no_tables), tmp_path / "logs", marker="job")
 
-    matrices = written(tmp_path / "logs")
+    matrices = whole_texts(tmp_path / "logs")
     assert len(matrices) == 4
     assert matrices["app/total_time.csv"] == "Name|1|2\na.B|40|\na.D|25|6\n"
-    assert written(tmp_path / "files" / "series") == matrices
+    assert whole_texts(tmp_path / "files" / "series") == matrices
 
 
 def test_repair_copies_series_without_their_tails(spark, tmp_path):
@@ -223,6 +300,26 @@ def test_usage_lines_from_a_folder_of_scripts(spark, tmp_path):
     assert "".join(written(tmp_path / "out").values()) == "q1|3|lib.fn_a:2|lib.fn_b:1\n"
 
 
+def test_scripts_count_whatever_their_names_start_with(spark, tmp_path):
+    for name in ("_init.sql", "_stg/b.sql", ".c.sql", "_SUCCESS", ".d.sql.crc", ".git/e.sql"):
+        (tmp_path / "sql" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "sql" / name).write_text("select lib.soj_a(x)")
+    usage = report_udf_usage(spark, tmp_path / "sql", tmp_path / "out")
+    assert rows(usage, "path") == {("sql/_init.sql",), ("sql/_stg/b.sql",), ("sql/.c.sql",)}
+
+
+def test_show_prints_the_first_hundred_rows_of_each_report(spark, tmp_path, capsys, tiny_limits):
+    lines = [stage(0, 0, 9, {"n" * 300: 1}), *(task(0, number) for number in range(150))]
+    (tmp_path / "app").write_bytes(as_bytes(lines))
+    main(["analyze-history-folder", str(tmp_path / "app"), str(tmp_path / "out"), "--show"])
+
+    printed = capsys.readouterr().out.strip().split("\n\n")
+    elapsed, stages, tasks = (report.split("\n") for report in printed)
+    assert elapsed == [f"file:{tmp_path}/out/elapseapp", "elapse", "9"]
+    assert stages[1:] == ["Name|value", "n" * 300 + "|1"]
+    assert [row.split("|")[2] for row in tasks[1:]] == ["Task ID", *map(str, range(100))]
+
+
 def test_command_line(spark, tmp_path):
     archive = tmp_path / "app.lz4"
     archive.write_bytes(lz4_file(as_bytes(SMALL_LOG)))
@@ -231,4 +328,4 @@ def test_command_line(spark, tmp_path):
     with pytest.raises(SystemExit, match="already exists"):
         main(["analyze-logs", str(archive), str(tmp_path / "reports")])
     main(["compare-from-lz4", str(archive), str(tmp_path / "matrices")])
-    assert written(tmp_path / "matrices")["app.lz4/stage_metrics.csv"] == STAGE_MATRIX
+    assert whole_texts(tmp_path / "matrices")["app.lz4/stage_metrics.csv"] == STAGE_MATRIX

@@ -7,6 +7,7 @@ import pytest
 from emberscope.operators import udfs
 from tests.builders import files
 from tests.results import rows
+from tests.work import measured
 
 
 class Corpus:
@@ -42,7 +43,7 @@ def any_limits(request):
         request.getfixturevalue("tiny_limits")
 
 
-def test_downstream_scripts(spark, any_limits):
+def test_downstream_scripts(spark):
     corpus = Corpus()
     level = {path: path for path in corpus.paths if corpus.calls[path]}
     expected, unseen, hops = set(), set(corpus.paths), 0
@@ -73,12 +74,18 @@ def test_migration_groups(spark, any_limits):
     }
 
 
-def test_chains_of_thousands_of_scripts(spark):
-    loads = {f"{n:04d}": f"into d.t{n + 1} from d.t{n}" for n in range(3000)}
-    loads["0000"] += " a.soj_f(x)"
-    reached = udfs.udf_downstream_scripts(files(spark, "sql_files", loads))
-    assert rows(reached) == {(path, int(path), "0000") for path in loads}
+@pytest.mark.parametrize("length", [12, 3000])
+def test_a_chain_with_scattered_names_takes_logarithmically_many_jobs(spark, length):
+    paths = [f"{n:04d}" for n in random.Random(0).sample(range(length), length)]
+    loads = {path: f"into d.t{n + 1} from d.t{n}" for n, path in enumerate(paths)}
+    loads[paths[0]] += " a.soj_f(x)"
+    with measured(spark) as work:
+        reached = rows(udfs.udf_downstream_scripts(files(spark, "sql_files", loads)))
+    assert reached == {(path, hops, paths[0]) for hops, path in enumerate(paths)}
+    assert work.jobs <= 11 * (length.bit_length() + 2)
 
+
+def test_a_migration_group_of_thousands_of_scripts(spark):
     calls = {f"{n:04d}": f"a.soj_f{n}(x) a.soj_f{n + 1}(x)" for n in range(3000)}
     groups = udfs.udf_migration_groups(files(spark, "sql_files", calls))
     assert rows(groups) == {(path, "0000", 3000, 3001) for path in calls}

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from emberscope import storage
 from emberscope.jobs import archives, stored_tables
 from emberscope.operators import executions, stages
 from emberscope.sinks.keyed_table import KeyedTable
@@ -35,6 +36,19 @@ def test_a_keyed_table_follows_a_dictionary(
     assert list(tmp_path.glob(f"*3-{compacted_to}-*"))
 
 
+def test_an_old_table_is_opened_without_listing_its_history(spark, tmp_path, monkeypatch):
+    # The made-up markers of a table that was compacted 500 times.
+    for generation in range(1, 501):
+        (tmp_path / f"_finished/{generation}").mkdir(parents=True)
+        (tmp_path / f"_finished/{generation}/{16 * generation:010d}-snapshot-x").touch()
+    (tmp_path / "_finished/501").mkdir()
+    listings, list_names = [], storage.list_names
+    monkeypatch.setattr(storage, "list_names", lambda *at: listings.append(at) or list_names(*at))
+
+    assert KeyedTable(spark, tmp_path, "k string", ["k"]).version() == 8000
+    assert len(listings) < 20
+
+
 def test_loading_a_log_again_replaces_only_that_log(spark, tmp_path):
     first = log_lines(spark, a=[*SMALL_LOG, "stray text"], b=[*SMALL_LOG, " "])
     stored_tables.load_event_tables(spark, first, tmp_path)
@@ -47,6 +61,12 @@ def test_loading_a_log_again_replaces_only_that_log(spark, tmp_path):
         assert rows(analysis(table.events())) == rows(analysis(current))
 
 
+def test_more_loads_than_can_be_named_give_the_same_rows(spark, tmp_path, tiny_limits):
+    for name, text in (("a", "old"), ("b", "kept"), ("a", "new")):
+        table = stored_tables.load_event_tables(spark, log_lines(spark, **{name: [text]}), tmp_path)
+    assert rows(table.quarantine()) == {("a", 1, "new"), ("b", 1, "kept")}
+
+
 def test_a_failed_merge_leaves_the_table_and_can_be_rerun(spark, tmp_path):
     stored, feed = log_lines(spark, a=["one", "tw"]), log_lines(spark, a=["one", "two", "three"])
     table = stored_tables.StoredLogs(spark, tmp_path)

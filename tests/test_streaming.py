@@ -2,18 +2,21 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 
 from emberscope.jobs.live import follow_feed
 from emberscope.queries import plain_sql
+from emberscope.sources.tables import SCHEMAS
 from emberscope.streaming import ingest, monitors
 from emberscope.streaming.monitors import MONITORS
 from tests import builders
 from tests.limits import shrunk_limits
 from tests.odd_tables import write_table
 from tests.results import assert_matches_sql, rows
+from tests.work import measured
 
 
 class Deliveries:
@@ -82,6 +85,47 @@ def test_a_late_job_start_moves_a_stage_to_its_query(spark, tmp_path):
         assert rows(monitor.read(spark, stream.output)) == {("a", owner, 1, 30)}
 
 
+@pytest.mark.parametrize("name", ["execution_elapsed", "latest_rules"])
+def test_one_more_line_derives_only_its_own_query_anew(spark, tmp_path, name):
+    def batch(lines, first=1):
+        numbered = [("a", number, text) for number, text in enumerate(lines, first)]
+        return plain.summary.apply(spark.createDataFrame(numbered, SCHEMAS["log_lines"]))
+
+    def query(n, ms):
+        rule_table = builders.update(n, f"rule 0 / {ms} 0 / 1")
+        work = [builders.job(n, [n], n), builders.stage(n, 0, ms)]
+        return [builders.start(n, f"--tag_{n}"), rule_table, *work]
+
+    def derive(summaries):
+        given.append(summaries)
+        return plain.report.apply(summaries)
+
+    plain, given = MONITORS[name], []
+    monitor = replace(plain, report=replace(plain.report, apply=derive))
+    monitor.store(spark, tmp_path, batch([text for n in range(50) for text in query(n, 1)]))
+    monitor.store(spark, tmp_path, batch(query(7, 9), 29))
+
+    assert [summaries.count() for summaries in given] == [50, 1]
+    figure = {"execution_elapsed": "elapse", "latest_rules": "total_time"}[name]
+    assert sorted(row[figure] for row in monitor.read(spark, tmp_path).collect()) == [1] * 49 + [9]
+
+
+def test_one_more_line_amends_gaps_without_reading_what_arrived_before(spark, tmp_path):
+    def deliver(numbers):
+        lines = numbers.selectExpr("'a' AS log_id", "id AS line_no")
+        monitors.MISSING_LINES.store(spark, tmp_path, monitors.arrived_lines(lines))
+
+    deliver(spark.range(3, 500_000).where("id NOT BETWEEN 1000 AND 1200"))
+    with measured(spark) as work:
+        deliver(spark.range(1100, 1101))
+    assert work.rows_read < 100
+    assert rows(monitors.MISSING_LINES.read(spark, tmp_path)) == {
+        ("a", 1, 2, 2),
+        ("a", 1000, 1099, 100),
+        ("a", 1101, 1200, 100),
+    }
+
+
 def test_a_late_start_joins_two_sessions(spark, tmp_path):
     monitor, gap = monitors.QUERY_SESSIONS, monitors.SESSION_GAP_MS
     stream = Deliveries(spark, tmp_path, "query_sessions")

@@ -3,31 +3,51 @@
 import pytest
 from pyspark.errors import PythonException
 
+from emberscope.sinks.runs import Run, unfinished_runs
 from emberscope.sinks.text_files import Layout, write_text_files
 from tests.results import rows, written
 
 
-def test_only_whole_files_are_visible_and_a_second_attempt_completes_them(
-    spark, tmp_path, tiny_limits
-):
-    lines = spark.range(200).selectExpr("id % 10 AS key", "id", "string(id) AS text")
-    expected = {
-        f"{key}/a.csv": "".join(f"{text}\n" for text in ["top", *range(key, 200, 10)])
-        for key in range(10)
-    }
-
-    def layout(header):
-        return Layout(["key"], lambda file: f"{file['key']}/a.csv", ["id"], header)
-
-    def lost_at_seven(file):
-        if file["key"] == 7:
+def write(spark, folder, keys, job="job", lost_at=None):
+    def header(file):
+        if file["key"] == lost_at:
             raise OSError("executor lost")
         return "top"
 
-    with pytest.raises(PythonException, match="executor lost"):
-        write_text_files(lines, tmp_path, layout(lost_at_seven))
-    assert written(tmp_path).items() < expected.items()
+    lines = spark.range(200).selectExpr("id % 20 AS key", "id", "string(id) AS text")
+    layout = Layout(["key"], lambda file: f"{file['key']}/a.csv", ["id"], header)
+    with Run(spark, folder, job) as run:
+        return write_text_files(lines.where(lines.key.isin(*keys)), run, layout)
+
 
-    receipt = write_text_files(lines, tmp_path, layout(lambda _: "top"), replace=True)
-    assert written(tmp_path) == expected
-    assert rows(receipt, "key", "data_rows") == {(key, 20) for key in range(10)}
+def expected(keys):
+    return {
+        f"{key}/a.csv": "".join(f"{text}\n" for text in ["top", *range(key, 200, 20)])
+        for key in keys
+    }
+
+
+def test_a_stopped_run_is_visibly_unfinished_and_a_rerun_completes_it(spark, tmp_path, tiny_limits):
+    with pytest.raises(PythonException, match="executor lost"):
+        write(spark, tmp_path, range(10), lost_at=7)
+    assert written(tmp_path).items() < expected(range(10)).items()
+    assert unfinished_runs(spark, tmp_path) == ["job.1"]
+
+    receipt = write(spark, tmp_path, range(10))
+    assert written(tmp_path) == expected(range(10))
+    assert rows(receipt, "key", "data_rows") == {(key, 10) for key in range(10)}
+    with pytest.raises(FileExistsError):
+        write(spark, tmp_path, range(10))
+    assert unfinished_runs(spark, tmp_path) == []
+
+
+def test_a_rerun_replaces_nothing_that_another_run_finished(spark, tmp_path):
+    write(spark, tmp_path, [0])
+    with pytest.raises(PythonException):
+        write(spark, tmp_path, [1, 2], lost_at=2)
+    write(spark, tmp_path, [3], job="other")
+
+    for finished in (0, 3):
+        with pytest.raises(FileExistsError, match=f"{finished}/a.csv"):
+            write(spark, tmp_path, [finished, 1, 2])
+    assert unfinished_runs(spark, tmp_path) == ["job.2"]
