@@ -9,7 +9,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from emberscope.functions.delimited import SEPARATOR
-from emberscope.sources.folders import open_history
+from emberscope.sources.folders import numbered_lines, open_history
 
 Source = DataFrame | str | os.PathLike
 
@@ -39,10 +39,9 @@ def load_logs(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """The numbered lines of logs. A folder's damaged files are listed under ``_damaged``."""
     if isinstance(source, DataFrame):
         return source
-    history = open_history(spark, str(source))
-    inspected = history.inspect()
+    inspected = open_history(spark, str(source)).inspect()
     report_damaged(inspected, output)
-    return history.lines(inspected)
+    return numbered_lines(inspected)
 
 
 def load_logs_with_ends(spark: SparkSession, source: Source) -> DataFrame:

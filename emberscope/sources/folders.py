@@ -31,7 +31,7 @@ class History:
     """Logs as *pieces* that one task reads: compressed files, and byte ranges of plain ones.
 
     A piece has ``log_id``, ``name``, ``format``, ``file_no``, ``path``, ``uri``, ``codec``,
-    ``start`` and ``length``.
+    ``start``, ``length``, and ``is_tail`` if it is the last range of a log in one plain file.
     """
 
     pieces: DataFrame
@@ -41,19 +41,25 @@ class History:
         return self.pieces.select("log_id", "name", "format").distinct()
 
     def inspect(self) -> DataFrame:
-        """Read all pieces once, and add how many ``lines`` each has and its ``problem``."""
-        described = self.pieces.selectExpr("*", "struct(uri, start, length) AS place")
-        return materialize(inspect_files(described).select("*", "place.*").drop("place"))
+        """The pieces, each with its number of ``lines`` and its ``problem``, from one reading.
 
-    def lines(self, inspected: DataFrame | None = None) -> DataFrame:
-        """``log_id``, ``line_no`` and ``line``, numbered without gaps from :meth:`inspect`."""
-        return _lines_of(inspected or self.inspect(), F.col("lines"), with_ends=False)
+        The last range of a plain log is not read: nothing follows it, and it cannot be damaged.
+        """
+        read = self.pieces.where("NOT is_tail").selectExpr("*", "struct(uri, start, length) place")
+        counted = inspect_files(spread(read, "place")).select("*", "place.*").drop("place")
+        tails = self.pieces.where("is_tail")
+        return materialize(counted.unionByName(tails, allowMissingColumns=True))
 
     def lines_and_ends(self) -> DataFrame:
         """The lines and each piece's ``file_end`` in one pass, with gaps between pieces."""
         return _lines_of(self.pieces, F.lit(_NUMBERS_PER_PIECE), with_ends=True)
 
 
+def numbered_lines(inspected: DataFrame) -> DataFrame:
+    """``log_id``, ``line_no`` and ``line``, numbered without gaps from :meth:`History.inspect`."""
+    return _lines_of(inspected, F.col("lines"), with_ends=False)
+
+
 def _lines_of(pieces: DataFrame, numbers: Column, with_ends: bool) -> DataFrame:
     order = ["file_no", "path", "start"]
     placed = preceding(pieces, ["log_id"], order, block_of("file_no"), earlier=(F.sum, numbers))
@@ -69,7 +75,9 @@ def _in_pieces(files: DataFrame) -> History:
     starts = f"explode(sequence(0L, if({is_plain}, length - 1, 0), {RANGE_BYTES})) AS start"
     pieces = files.selectExpr("*", starts)
     length = f"if({is_plain}, least(length - start, {RANGE_BYTES}), length)"
-    return History(materialize(pieces.withColumn("length", F.expr(length))))
+    is_last = F.expr(f"{is_plain} AND format = 'plain' AND length - start <= {RANGE_BYTES}")
+    is_tail = is_last & (paths.whole_text("path") == F.col("path"))
+    return History(materialize(pieces.withColumns({"is_tail": is_tail, "length": F.expr(length)})))
 
 
 def open_history(spark: SparkSession, folder: str) -> History:
@@ -109,7 +117,7 @@ def read_logs(spark: SparkSession, folder: str) -> DataFrame:
     A compressed file that is cut short, as that of a running application is, gives the lines
     before the cut. :meth:`History.inspect` says which files are damaged.
     """
-    return open_history(spark, folder).lines()
+    return numbered_lines(open_history(spark, folder).inspect())
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,6 +125,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     files = list_files(spark, folder).withColumns(
         {
             "log_id": paths.whole_text("path"),
+            "format": F.lit("plain"),
             "file_no": paths.part_number("path"),
             "codec": F.expr("if(length = 0, 'empty', 'text')"),
         }
