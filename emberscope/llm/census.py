@@ -1,6 +1,6 @@
 """Tell every document how many documents share each of its hashes.
 
-Documents are dealt into blocks of a few megabytes. A block reports each of its distinct hashes
+Documents are dealt into blocks of bounded size. A block reports each of its distinct hashes
 once, so a hash that a third of the corpus holds costs one entry per block. Entries travel in
 packed cells of about five bytes each, are summed in buckets, and the sums go back to the blocks.
 Spark reuses the one shuffle of the texts wherever a plan visits the blocks again.
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from emberscope.llm.arrays import changes, expand, mix, pack, unpack
 from emberscope.llm.corpus import ROW_KEY, keyed_texts
 
-BLOCK_BYTES = 4 << 20
+SMALLEST_BLOCK_BYTES = 4 << 20
+LARGEST_BLOCK_BYTES = 64 << 20
 _ROW_BYTES = 64
 
 _REPORT = "bucket int, block int, slot long, fingerprints binary, counts binary, tags binary"
@@ -45,9 +46,10 @@ class Hashes:
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows of ``doc_id``, ``digest`` and ``text``, each in one of ``count`` numbered blocks."""
+    """Rows of ``doc_id``, ``digest`` and ``text``, ``size`` bytes in ``count`` numbered blocks."""
 
     rows: DataFrame
+    size: int
     count: int
 
     def meet(
@@ -58,13 +60,19 @@ class Blocks:
         return paired.applyInArrow(lambda block, own: visit(_ordered(block), own), schema)
 
 
-def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-    """Deal documents evenly into blocks. Copies of a text are spread like any other rows."""
+def in_blocks(docs: DataFrame, block_bytes: int | None = None) -> Blocks:
+    """Deal documents evenly into blocks. Copies of a text are spread like any other rows.
+
+    Every block sends a cell to every bucket. So that cells stay well filled, blocks by default
+    grow with the square root of the corpus, from 4 MB up to 64 MB.
+    """
     rows = keyed_texts(docs)
     size = rows.select(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
+    fitting = min(max(math.isqrt(512 * size), SMALLEST_BLOCK_BYTES), LARGEST_BLOCK_BYTES)
+    block_bytes = block_bytes or fitting
     count = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     block = F.pmod(F.xxhash64(*ROW_KEY), F.lit(count)).cast("int")
-    return Blocks(rows.withColumn("block", block), count)
+    return Blocks(rows.withColumn("block", block), size, count)
 
 
 def with_census(

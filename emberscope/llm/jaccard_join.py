@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberscope.llm.arrays import offsets_of
-from emberscope.llm.census import BLOCK_BYTES, Hashes, in_blocks, with_census
+from emberscope.llm.census import Hashes, in_blocks, with_census
 from emberscope.llm.corpus import ROW_KEY, keyed_rows, without
 from emberscope.llm.divide_skip import InvertedIndex
 from emberscope.llm.texts import byte_classes, shingle_sets, slices, split_words
@@ -49,7 +49,7 @@ def similarity_classes(
     width: int = 5,
     threshold: float = 0.8,
     count_links: bool = False,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles reach a Jaccard ``threshold``.
 

@@ -33,11 +33,11 @@ from emberscope.llm.arrays import (
     stretches,
     unpack,
 )
-from emberscope.llm.census import BLOCK_BYTES, Hashes, in_blocks, with_census
+from emberscope.llm.census import Hashes, in_blocks, with_census
 from emberscope.llm.texts import slices
 
 SHARD_BYTES = 48 << 10
-GROUPS_PER_BLOCK = 4
+TEXT_BYTES_PER_GROUP = 1 << 20
 # Anchors with few holders follow one of them, which keeps passages long. Commoner anchors each
 # choose a group for themselves, and the windows of the commonest are spread one by one.
 FEW_HOLDERS = 64
@@ -53,7 +53,7 @@ _RESULT = (
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 50, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, min_bytes: int = 50, block_bytes: int | None = None
 ) -> DataFrame:
     """Remove each byte inside a string of ``min_bytes`` that a smaller ``doc_id`` also has.
 
@@ -62,13 +62,14 @@ def remove_repeated_passages(
     a character. Strings are judged on the input and never cross documents.
 
     A null text is empty. Rows with equal ids, repeated rows among them, remove nothing from each
-    other, and a null id counts as the largest. A task's memory follows ``block_bytes`` and the
-    longest text.
+    other, and a null id counts as the largest. A task's memory follows the longest text and
+    ``block_bytes``; see :func:`~emberscope.llm.census.in_blocks`.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
     blocks = in_blocks(docs, block_bytes)
-    routing = _Routing(min_bytes, blocks.count * GROUPS_PER_BLOCK, FEW_HOLDERS, MANY_HOLDERS)
+    groups = max(blocks.count, blocks.size // TEXT_BYTES_PER_GROUP)
+    routing = _Routing(min_bytes, groups, FEW_HOLDERS, MANY_HOLDERS)
     passages = with_census(blocks, partial(_anchors, length=min_bytes), routing.cut, _PASSAGES)
     search = partial(_covered_ranges, length=min_bytes, shard_bytes=SHARD_BYTES)
     covered = passages.groupBy("group").applyInArrow(lambda group: search(group), _COVERED)
