@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberscope.plans.ordered import block_of, preceding
-from emberscope.plans.staging import materialize, spread
+from emberscope.plans.staging import materialize
 from emberscope.sources.codecs import decoded_lines, inspect_files
 
 ROLLING_FILE = r"(?:\A|/)eventlog_v2_([^/]*)/events_(\d{1,18})_[^/]*\z"
@@ -56,8 +56,7 @@ def rolling_logs(files: DataFrame) -> RollingLogs:
         block_of("file_no"),
         earlier_lines=(F.sum, F.col("lines")),
     )
-    numbered = spread(parts.join(offsets.drop("lines"), "path"), "log_id", "file_no", "path")
-    lines = decoded_lines(numbered).selectExpr(
+    lines = decoded_lines(parts.join(offsets.drop("lines"), "path")).selectExpr(
         "log_id", "coalesce(earlier_lines, 0) + line_no AS line_no", "file_no", "line"
     )
     return RollingLogs(lines, inspected.where("problem IS NOT NULL").select("path", "problem"))

@@ -88,7 +88,7 @@ def open_history(spark: SparkSession, folder: str) -> History:
     LZF and Snappy framings are refused rather than read as broken lines.
     """
     place = F.replace("uri", F.lit(paths.FOLD))
-    is_rolling = place.rlike(_ROLLING_FOLDER)
+    is_rolling = paths.whole_text(place).rlike(_ROLLING_FOLDER)
     whole_name = paths.percent_decoded(paths.file_name(paths.whole_text(place)))
     stem = paths.without_extension(F.regexp_replace(whole_name, r"\.inprogress\z", ""))
     application = paths.percent_decoded(F.regexp_extract(place, _ROLLING_FOLDER, 1))
