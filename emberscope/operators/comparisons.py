@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from emberscope.functions import names, numbers, paths
 from emberscope.functions.sql_text import RULE_MEASURES
 from emberscope.operators import rules
-from emberscope.operators.attribution import EXECUTION, OWNER_COLUMNS, first_starts, owned_groups
+from emberscope.operators.attribution import EXECUTION, OWNER_COLUMNS, first_starts, owned
 from emberscope.operators.executions import costs
 from emberscope.operators.matrices import (
     Matrices,
@@ -41,12 +41,12 @@ def stage_matrices(logs: DataFrame, naming: str = "default") -> Matrices:
         )
     )
     # A completion without metrics stays as one row, so that its execution still gets a column.
-    entries = events.selectExpr("*", "explode_outer(accumulables) AS entry").selectExpr(
-        "*", "entry.name", "entry IS NOT NULL AS is_metric"
+    totals = materialize(
+        owned(events, STAGE_COMPLETED)
+        .selectExpr(*EXECUTION, "explode_outer(accumulables) AS entry")
+        .groupBy(*EXECUTION, "entry.name", F.expr("entry IS NOT NULL AS is_metric"))
+        .agg(F.expr("sum(entry.value) AS value"))
     )
-    by_name = ["name", "is_metric"]
-    stages = owned_groups(entries, STAGE_COMPLETED, by_name, F.expr("sum(entry.value) AS value"))
-    totals = materialize(stages.groupBy(*EXECUTION, *by_name).agg(F.expr("sum(value) AS value")))
     executions = first_starts(events, "description").join(totals, EXECUTION, "semi")
     columns = _execution_columns(executions, naming)
     return fill_matrices(columns, totals.where("is_metric"), ["log_id"], "execution_id")

@@ -16,6 +16,10 @@ def get_session(local_cores: int | None = None, memory: str = "6g") -> SparkSess
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Adaptive execution describes the whole plan again after every stage.
+        .config("spark.sql.ui.explainMode", "simple")
+        # With a class loader per session, generated code is slow to compile in tasks.
+        .config("spark.sql.artifact.isolation.enabled", "false")
     )
     if local_cores:
         builder = (
@@ -49,9 +53,12 @@ def left_open(spark: SparkSession, defaults: dict) -> dict:
 
 def _apply_defaults(spark: SparkSession) -> None:
     """Size tasks for this kind of input, unless the session already says how."""
-    # This is also the least size of a split. Logs compress tenfold and are slow to parse, so
-    # Spark's 4 MB would leave most cores idle on a modest table.
-    defaults = {"spark.sql.files.openCostInBytes": 128 * 1024}
+    # The least sizes of a split and of a shuffle partition. Logs compress tenfold and are slow to
+    # parse, so Spark's megabytes would leave most cores idle on a modest table.
+    defaults = {
+        "spark.sql.files.openCostInBytes": 128 * 1024,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": 128 * 1024,
+    }
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = task_count(spark)
     for name, value in left_open(spark, defaults).items():

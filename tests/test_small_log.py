@@ -1,4 +1,4 @@
-"""Results worked out by hand for one small log, so that no query rests on its SQL alone."""
+"""Results worked out by hand for small logs, so that no query rests on its SQL alone."""
 
 from datetime import date
 
@@ -14,13 +14,16 @@ from emberscope.operators import (
     critical_path,
     executions,
     executors,
+    quality,
     rules,
     spans,
     stages,
+    tasks,
     udfs,
 )
+from emberscope.streaming import monitors
 from tests.builders import SMALL_LOG, end, files, job, line, log_lines, stage, start, task, update
-from tests.results import rows
+from tests.results import assert_same_rows, rows
 
 FIRST, SECOND, THIRD = "execId1-sqlq1_aselect1", "execId2-showtables", "execId3-sqlq2_bselect2"
 
@@ -90,6 +93,81 @@ def test_small_log(spark, analysis):
     assert rows(analysis(log_lines(spark, app=SMALL_LOG)).drop("log_id")) == BY_HAND[analysis]
 
 
+# One query with two plan updates, a straggler, a failed task and two stages that overlap.
+ONE_QUERY = [
+    line(schema.LOG_START, {"Spark Version": "4.1.2"}),
+    start(1, "/*sqlq1*/ l.soj_a(x)", time=900),
+    update(1, "r 1 / 1000000 1 / 2"),
+    update(1, "r 2 / 75000000 1 / 5", "s 0 / 25000000 0 / 3"),
+    job(0, [0, 1], 1),
+    task(0, 0, run_ms=10, host="a", read=1, written=5),
+    task(0, 1, run_ms=20, host="a", read=1, written=6),
+    task(0, 2, run_ms=90, host="b", read=9),
+    task(0, 3, run_ms=40, host="b", failed=True),
+    stage(0, 1000, 1200, {"internal.metrics.executorRunTime": 160}, tasks=3),
+    stage(1, 1150, 1250),
+    end(1, time=1300),
+]
+NAME, RUN_TIME = "execId1-sqlq1l.soj_ax", "internal.metrics.executorRunTime"
+
+ONE_QUERY_BY_HAND = {
+    executions.execution_costs: [(1, NAME, 2, 300, 4, 160, 0, 0, 11)],
+    executions.root_execution_costs: [(1, 1, 2, 300, None)],
+    executions.execution_wall_clock: [(1, 400, 300, 250, 150)],
+    executions.top_shuffle_executions: [(date(1970, 1, 1), 1, 1, NAME, 11, 0)],
+    executions.retry_waste: [(1, "ExceptionFailure", 1, 1, 40, 0.25)],
+    benchmarks.benchmark_version_comparison: [("sqlq1", RUN_TIME, "4.1.2", 1, 160, 160, 160, 1)],
+    rules.rule_history: [
+        (3, 1, "r", 1, 1_000_000, 1, 2, None),
+        (4, 1, "r", 2, 75_000_000, 1, 5, 74_000_000),
+        (4, 1, "s", 0, 25_000_000, 0, 3, None),
+    ],
+    rules.rule_ranking: [
+        ("r", 1, 2, 75_000_000, 1, 5, 0.75, 1, False),
+        ("s", 1, 0, 25_000_000, 0, 3, 0.25, 2, True),
+    ],
+    rules.planning_share: [(1, 100_000_000, "r", 300, 0.25)],
+    udfs.udf_execution_cost: [("l.soj_a", 1, 1, 4, 160, 0)],
+    tasks.stage_task_skew: [(0, 0, 3, 20.0, 90, 4.5, None)],
+    tasks.straggler_tasks: [(8, 0, 2, "b", 90, 20.0, 9, True)],
+    tasks.locality_profile: [(0, 4, 0, 0, 0, 0, None, 0.0)],
+    tasks.host_health: [("a", 2, 0, None, 0.375), ("b", 2, 1, None, 2.25)],
+    quality.validate_logs: [(12, 0, 0, False, 0, 0, 0)],
+    quality.stage_task_reconciliation: [
+        (0, 0, 3, 160, 4, 160, "match"),
+        (1, 0, 1, 0, 0, 0, "no_tasks"),
+    ],
+    monitors.stage_totals: [(RUN_TIME, 160, 1)],
+    monitors.task_windows: [(-300_000, 4, 1, 160, 11), (0, 4, 1, 160, 11)],
+    monitors.execution_status: [(1, "finished", NAME, 900, 1300, 400)],
+}
+
+
+@pytest.mark.parametrize("analysis", ONE_QUERY_BY_HAND, ids=lambda analysis: analysis.__name__)
+def test_one_query(spark, analysis):
+    found = analysis(log_lines(spark, app=ONE_QUERY)).drop("log_id").collect()
+    assert_same_rows(found, ONE_QUERY_BY_HAND[analysis])
+
+
+def test_broken_lines_are_counted_as_one_type_in_bytes(spark):
+    found = quality.event_type_counts(log_lines(spark, a=['{"Event":"é"}', "", "{cut"]))
+    assert rows(found) == {("a", "é", 1, 14, 14), ("a", None, 2, 4, 4)}
+
+
+def test_calls_are_counted_in_scripts_and_in_logs(spark):
+    scripts = files(spark, "sql_files", {"q": " l.soj_a(x) l.soj_a(x) l.soj_b()"})
+    assert rows(udfs.udf_call_counts(scripts)) == {
+        ("q", "full", "l.soj_a(x)", 2),
+        ("q", "short", "l.soj_a", 2),
+        ("q", "short", "l.soj_b", 1),
+    }
+    assert rows(udfs.frequent_udf_calls(scripts)) == {("l.soj_a(x)", 2, 2)}
+    assert rows(udfs.udf_inventory(scripts, log_lines(spark, app=ONE_QUERY))) == {
+        ("l.soj_a", 1, 2, 1, 900, "used"),
+        ("l.soj_b", 1, 1, 0, None, "never_run"),
+    }
+
+
 def test_a_preview_is_the_first_rows_in_order(spark):
     report = stages.stage_report(log_lines(spark, b=SMALL_LOG, a=SMALL_LOG[:5]))
     assert rows(stages.preview(report, ["log_id", "name"], 3)) == {
