@@ -7,6 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Throughput over pauses, and room enough that loading Spark's classes causes no full collection.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:MetaspaceSize=512m",
+)
+
 
 def get_session(local_cores: int | None = None, memory: str = "6g") -> SparkSession:
     """Return a session on the submitted cluster, or on this machine given ``local_cores``."""
@@ -25,7 +33,7 @@ def get_session(local_cores: int | None = None, memory: str = "6g") -> SparkSess
         builder = (
             builder.master(f"local[{local_cores}]")
             .config("spark.driver.memory", memory)
-            .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+            .config("spark.driver.extraJavaOptions", " ".join(_LOCAL_JVM_OPTIONS))
             .config("spark.ui.showConsoleProgress", "false")
         )
     spark = builder.getOrCreate()
