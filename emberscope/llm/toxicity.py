@@ -36,7 +36,7 @@ _WORDS_ONLY = byte_classes(_LETTERS)
 _TOKENS = byte_classes(_LETTERS, rb'[.!?;\n",:]')
 _SKETCH_SIZE = 8
 # Before any counts: the share of an insult's documents that are toxic, and of words that insult.
-_PURITY = 0.9
+_PURITY = 0.97
 _PRIOR = 2e-4
 
 
