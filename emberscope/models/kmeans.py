@@ -1,7 +1,8 @@
 """K-means over all points: seeded by k-means||, restarted, and run until it has settled.
 
-Lloyd's algorithm stops at a local optimum, so MLlib fits several models and the cheapest is kept.
-That one is then refined here, which also gives every empty cluster a point.
+Lloyd's algorithm stops at a local optimum, and a restart on all points costs many passes. So MLlib
+first divides all points into many more clusters than are wanted. The restarts only group those
+clusters, and the best grouping is then refined on all points.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from emberscope.models.moments import double
 from emberscope.plans.staging import materialize
 
-RESTARTS = 5
+FINE_CLUSTERS_EACH = 20
+RESTARTS = 40
 MOST_PASSES = 100
 
 
@@ -32,16 +34,38 @@ def _with_nearest(points: DataFrame, name: str, centres: np.ndarray) -> DataFram
     return measured.selectExpr(*points.columns, nearest)
 
 
+def _group(
+    means: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """The cost and centres that Lloyd's algorithm reaches on weighted means from k-means++."""
+
+    def squares(centres: np.ndarray) -> np.ndarray:
+        return ((means[:, None] - centres) ** 2).sum(axis=2)
+
+    centres, pull = means[:0], weights
+    while len(centres) < k and pull.any():
+        centres = np.vstack([centres, random.choice(means, p=pull / pull.sum())])
+        pull = weights * squares(centres).min(axis=1)
+    cost = np.inf
+    while (lower := weights @ squares(centres).min(axis=1)) < cost:
+        cost, nearest = lower, squares(centres).argmin(axis=1)
+        for group in np.unique(nearest):
+            centres[group] = np.average(means, axis=0, weights=weights * (nearest == group))
+    return cost, centres
+
+
 def _starting_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
     distinct = materialize(points.groupBy("point").agg(F.expr("double(count(*)) AS copies")))
     if len(few := distinct.take(k + 1)) <= k:
         return np.array(sorted(row.point for row in few))
     vectors = distinct.select(array_to_vector("point").alias("features"), "copies")
-    fits = (
-        KMeans(k=k, weightCol="copies", initSteps=4, maxIter=10, seed=seed + restart).fit(vectors)
-        for restart in range(RESTARTS)
-    )
-    centres = min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()
+    fine = KMeans(k=k * FINE_CLUSTERS_EACH, weightCol="copies", initSteps=4, maxIter=5, seed=seed)
+    model = fine.fit(vectors)
+    sizes = model.transform(vectors).groupBy("prediction").sum("copies").collect()
+    used, weights = map(np.array, zip(*sorted(sizes)))
+    means, random = np.array(model.clusterCenters())[used], np.random.default_rng(seed)
+    runs = (_group(means, weights, k, random) for _ in range(RESTARTS))
+    centres = min(runs, key=lambda run: run[0])[1]
     # Should MLlib find fewer than k centres, the repeats are empty clusters to be filled.
     return np.resize(centres, (k, len(centres[0])))
 

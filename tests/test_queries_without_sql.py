@@ -11,10 +11,10 @@ import pytest
 
 from emberscope.models.profiles import cost_profiles
 from emberscope.models.task_failure import task_examples
-from emberscope.queries import comparisons, executions, ingestion, models, plain_sql
+from emberscope.queries import comparisons, executions, ingestion, models, plain_sql, rules
 from emberscope.sources.tables import SCHEMAS, read_table
 from tests.odd_tables import write_table
-from tests.results import area_under_curve, assert_matches_sql, rows
+from tests.results import area_under_curve, assert_matches_sql, assert_same_rows, rows
 
 
 @pytest.fixture(scope="module")
@@ -98,8 +98,18 @@ def test_failure_risk_is_as_good_as_host_failure_rates(spark, sample):
     assert area_under_curve(scored.risk, scored.failed) >= by_host - 0.01
 
 
-def test_every_regression_is_explained(spark, sample):
-    run = ("log_id", "execution_id", "baseline", "ratio")
-    regressed = executions.benchmark_regressions(spark, sample).where("regressed")
+def test_every_run_with_more_stage_and_rule_time_is_explained(spark, sample):
+    runs = executions.benchmark_regressions(spark, sample).join(
+        rules.planning_share(spark, sample).drop("elapse"), ["log_id", "execution_id"], "left"
+    )
+    history, slower = defaultdict(list), []
+    for run in runs.orderBy("start_ms", "log_id", "execution_id").collect():
+        total, recent = run.elapse + (run.rule_ns or 0) / 1e6, history[run.label][-5:]
+        if recent and 0 < 1.5 * (baseline := float(np.median(recent))) < total:
+            slower.append((run.log_id, run.execution_id, baseline, total / baseline))
+        history[run.label].append(total)
+
     explained = executions.explain_slowdowns(spark, sample).where("place = 1")
-    assert rows(explained, *run) == rows(regressed, *run) != set()
+    found = explained.select("log_id", "execution_id", "baseline", "ratio").collect()
+    assert slower
+    assert_same_rows(found, slower)

@@ -1,9 +1,11 @@
 """Counting the work behind a result, from the session's own records."""
 
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+
 
 @dataclass
 class Work:
@@ -26,9 +28,11 @@ def measured(spark):
     jobs = tracker.getJobIdsForGroup(group)
     work.jobs = len(jobs)
     for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
-        attempt = context._jsc.sc().statusStore().lastStageAttempt(stage)
-        work.rows_read += attempt.inputRecords()
-        work.rows_shuffled += attempt.shuffleWriteRecords()
+        # A long session forgets its skipped stages first, and those did no work.
+        with suppress(Py4JJavaError):
+            attempt = context._jsc.sc().statusStore().lastStageAttempt(stage)
+            work.rows_read += attempt.inputRecords()
+            work.rows_shuffled += attempt.shuffleWriteRecords()
 
 
 def record_calls(monkeypatch, spark, method: str) -> list:
