@@ -5,38 +5,22 @@ that lacks at most ``m`` of them must have one of any ``m + 1``, so only that ma
 joined with the corpus. Rarity is counted over all documents. A joined shingle fixes where the
 window would lie; if the document has room for it there, the containment is verified on the words.
 
-The benchmark is cut into blocks of bounded size, and each block's prefixes go to all tasks. So the
-documents never move, and a passage that many of them share makes no hot key.
+The benchmark is measured first. A small one goes to all tasks as a :mod:`.window_index`, and a
+large one meets the corpus in a shuffled :mod:`.window_join`. Both give the same rows, and both read
+the corpus twice.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberscope.llm.arrays import expand, find_sorted, merge_ranges, mix, offsets_of, stretches
-from emberscope.llm.corpus import ROW_KEY, keyed_texts, without
-from emberscope.llm.texts import Words, by_slice, byte_classes, slices, split_words, text_or_empty
-from emberscope.plans.ordered import preceding
-from emberscope.plans.staging import materialize
-
-BENCHMARK_BLOCK_BYTES = 4 << 20
-SHINGLE_WORDS = 3
+from emberscope.llm.corpus import keyed_texts, without
+from emberscope.llm.texts import text_or_empty
+from emberscope.llm.window_index import overlap_by_index
+from emberscope.llm.window_join import overlap_by_join
 
-_WORD_BYTES = byte_classes(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
-_OVERLAP = "n_words long, spans array<struct<start: long, end: long>>, item_ids array<string>"
-_WORDS_IN_SPANS = """aggregate(spans, named_struct('words', 0L, 'reach', 0L),
-    (sum, span) -> named_struct(
-        'words', sum.words + greatest(span.end - greatest(span.start, sum.reach), 0),
-        'reach', greatest(span.end, sum.reach))).words"""
+LARGEST_INDEXED_BYTES = 4 << 20
 
 
 def benchmark_overlap(
@@ -52,178 +36,24 @@ def benchmark_overlap(
     digits, ASCII letters in either case and non-ASCII characters. An occurrence has at least the
     share ``containment`` of the window's shingles in their places; below 1, words may differ.
 
-    Returns ``doc_id``, ``digest``, ``n_words``, the hit ``spans`` as half-open word ranges, the
-    sorted ``item_ids`` as strings, ``n_hit`` words, and ``contaminated``: whether some words, and
-    at least ``percent`` of them, are hit.
+    Returns ``doc_id``, ``digest``, ``n_words``, the longest hit ``spans`` as half-open word
+    ranges, the sorted ``item_ids`` as strings, ``n_hit`` words, and ``contaminated``: whether some
+    words, and at least ``percent`` of them, are hit.
 
     A null text has no words. Repeated rows give one row, and rows that only share an id, null or
     not, a row each. Rows of the benchmark with one ``item_id`` are one item; a null one is empty.
     """
     if window < 1 or not 0 < containment <= 1:
         raise ValueError("window must be positive, and containment above 0 and at most 1")
-    rows, found = keyed_texts(docs), []
-    for items in _blocks(benchmark):
-        index = WindowIndex(items, window)
-        index.choose_prefixes(_corpus_counts(rows, index), containment)
-        overlap = by_slice(index.overlap, _OVERLAP)("text").alias("overlap")
-        # Staging ends this block's job, so that only one index is held at a time.
-        found.append(materialize(rows.select(*ROW_KEY, overlap).select(*ROW_KEY, "overlap.*")))
-
-    lists = [
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
-        for name in ("spans", "item_ids")
-    ]
-    merged = reduce(DataFrame.union, found).groupBy(*ROW_KEY, "n_words").agg(*lists)
-    hit = F.col("n_hit")
-    return merged.withColumn("n_hit", F.expr(_WORDS_IN_SPANS)).withColumn(
-        "contaminated", (hit > 0) & (100 * hit >= percent * F.col("n_words"))
-    )
+    items = benchmark.select(*(text_or_empty(name).alias(name) for name in ("item_id", "text")))
+    size = items.selectExpr("sum(8L + octet_length(item_id) + octet_length(text))").first()[0] or 0
+    overlap = overlap_by_index if size <= LARGEST_INDEXED_BYTES else overlap_by_join
+    hit = F.expr("aggregate(spans, 0L, (words, span) -> words + span.end - span.start)")
+    contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))
+    found = overlap(keyed_texts(docs), items, window, containment).distinct()
+    return found.withColumn("n_hit", hit).withColumn("contaminated", contaminated)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """``docs``, with all columns, less the rows that are contaminated; see above."""
     return without(docs, benchmark_overlap(docs, benchmark, **options).where("contaminated"))
-
-
-def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
-    """The distinct items in blocks, each under the size limit but for its last item."""
-    order = ["text", "item_id"]
-    items = benchmark.select(*(text_or_empty(column).alias(column) for column in order))
-    size = F.octet_length("text").cast("long") + F.octet_length("item_id") + 1
-    ranges = F.shiftright(F.xxhash64(*order), 56)
-    placed = preceding(items.distinct(), [], order, ranges, before=(F.sum, size))
-    placed = materialize(
-        placed.withColumn("block", F.expr(f"coalesce(before, 0) div {BENCHMARK_BLOCK_BYTES}"))
-    )
-    for (block,) in sorted(placed.select("block").distinct().collect()) or [(0,)]:
-        yield placed.where(F.col("block") == block).select("item_id", "text").toArrow()
-
-
-def _corpus_counts(rows: DataFrame, index: WindowIndex) -> np.ndarray:
-    """How often the corpus has each shingle of the index."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(index.shingles), np.int64)
-        for batch in batches:
-            for part in slices(batch["text"]):
-                word_ids = index.word_ids(_words(batch["text"][part]))
-                np.add.at(counts, index.find_shingles(word_ids)[1], 1)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch([seen, counts[seen]], ["shingle", "count"])
-
-    counted = rows.select("text").mapInArrow(count, "shingle long, count long")
-    shingles, sums = counted.groupBy("shingle").sum("count").toArrow().columns
-    return np.bincount(shingles.to_numpy(), sums.to_numpy(), len(index.shingles))
-
-
-def _words(texts: pa.Array) -> Words:
-    return split_words(pc.ascii_lower(texts), _WORD_BYTES)
-
-
-def _shingle_keys(word_ids: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
-    """A hash of the ``width`` words from each place, to which the id 0 adds nothing."""
-    return sum(word_ids[places + step].astype(np.uint64) * mix(step + 1) for step in range(width))
-
-
-class WindowIndex:
-    """The distinct windows of some items, as rows of word ids from 1 that are padded with 0."""
-
-    def __init__(self, items: pa.Table, window: int) -> None:
-        words = _words(items["text"].combine_chunks())
-        self.vocabulary = pc.unique(words.strings())
-        word_ids, counts = np.append(self.word_ids(words), np.int32(0)), words.counts()
-        item, start = expand(np.maximum(counts - window + 1, counts > 0))
-        lengths, firsts = np.minimum(counts, window)[item], words.offsets[item] + start
-        steps = range(max(window, SHINGLE_WORDS))
-        columns = [word_ids[np.where(step < lengths, firsts + step, -1)] for step in steps]
-        self.windows, which = np.unique(np.column_stack(columns), axis=0, return_inverse=True)
-        self.lengths = np.count_nonzero(self.windows, axis=1)
-        self.sizes = np.maximum(self.lengths - SHINGLE_WORDS + 1, 1)
-        self.items = pa.LargeListArray.from_arrays(
-            offsets_of(np.bincount(which)),
-            items["item_id"].combine_chunks().take(item[np.argsort(which)]),
-        )
-        self.widths = np.unique(np.minimum(self.lengths, SHINGLE_WORDS)).tolist()
-        self.shingles = np.unique(self._window_shingles()[2])
-
-    def _window_shingles(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        window, offset = expand(self.sizes)
-        places = window * self.windows.shape[1] + offset
-        return window, offset, _shingle_keys(self.windows.ravel(), places, SHINGLE_WORDS)
-
-    def choose_prefixes(self, counts: np.ndarray, containment: float) -> None:
-        """List each window under as many of its rarest shingles as a match cannot all lack."""
-        needed = [math.ceil(round(containment * size, 9)) for size in range(self.windows.shape[1])]
-        self.required = np.array(needed)[self.sizes]
-        window, offset, keys = self._window_shingles()
-        shingle = np.searchsorted(self.shingles, keys)
-        by_rarity = np.lexsort([shingle, counts[shingle], window])
-        prefixes = by_rarity[offset <= (self.sizes - self.required)[window]]
-        prefixes = prefixes[np.argsort(shingle[prefixes])]
-        self.listed = offsets_of(np.bincount(shingle[prefixes], minlength=len(self.shingles)))
-        self.listed_windows, self.listed_offsets = window[prefixes], offset[prefixes]
-
-    def word_ids(self, words: Words) -> np.ndarray:
-        """The id of each word, or 0 if no item has it."""
-        return pc.index_in(words.strings(), self.vocabulary).fill_null(-1).to_numpy() + 1
-
-    def find_shingles(self, word_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places at which a shingle of some window starts, and the numbers of those."""
-        found, known = [np.empty((2, 0), np.int64)], word_ids > 0
-        for width in range(1, SHINGLE_WORDS + 1):
-            if width in self.widths:
-                places = np.flatnonzero(known)
-                shingles = find_sorted(self.shingles, _shingle_keys(word_ids, places, width))
-                found.append(np.stack([places, shingles])[:, shingles >= 0])
-            known = known[:-1] & known[1:]
-        return tuple(np.hstack(found))
-
-    def occurrences(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The text, first word and window of each occurrence, a bounded number at a time."""
-        word_ids = self.word_ids(words)
-        stretch_at = sliding_window_view(
-            np.pad(word_ids, (0, self.windows.shape[1])), self.windows.shape[1]
-        )
-        places, shingles = self.find_shingles(word_ids)
-        partners = self.listed[shingles + 1] - self.listed[shingles]
-        for part in stretches(partners, 1 << 17):
-            match, step = expand(partners[part])
-            place, entry = places[part][match], self.listed[shingles[part][match]] + step
-            window, start = self.listed_windows[entry], place - self.listed_offsets[entry]
-            row = np.searchsorted(words.offsets, place, "right") - 1
-            long_enough = words.counts()[row] >= self.lengths[window]
-            room_before = start >= words.offsets[row]
-            room_after = start + self.lengths[window] <= words.offsets[row + 1]
-            fits = long_enough & room_before & room_after
-            row, start, window = row[fits], start[fits], window[fits]
-            contained = self._shared(stretch_at[start], window) >= self.required[window]
-            yield row[contained], start[contained], window[contained]
-
-    def _shared(self, stretches_of_text: np.ndarray, window: np.ndarray) -> np.ndarray:
-        """How many shingles of each window stand at the same offset in its stretch."""
-        expected = self.windows[window]
-        equal = (stretches_of_text == expected) | (expected == 0)
-        whole = sliding_window_view(equal, SHINGLE_WORDS, axis=1).all(axis=2)
-        return (whole & (np.arange(whole.shape[1]) < self.sizes[window, None])).sum(axis=1)
-
-    def overlap(self, texts: pa.Array) -> pa.Array:
-        """For each text, its number of words, its hit ranges and the items that hit them."""
-        words = _words(texts)
-        ranges, items = [], [set() for _ in range(len(texts))]
-        for row, start, window in self.occurrences(words):
-            # Shifting each text by its number keeps ranges of neighbouring texts from touching.
-            ranges.append(merge_ranges(start + row, start + row + self.lengths[window]))
-            for text in np.unique(row):
-                listed = self.items.take(np.unique(window[row == text])).flatten()
-                items[text].update(pc.unique(listed).to_pylist())
-        starts, ends = merge_ranges(*map(np.concatenate, zip(*ranges)))
-        origins = words.offsets + np.arange(len(words.offsets))
-        firsts = np.searchsorted(starts, origins)
-        origin = np.repeat(origins[:-1], np.diff(firsts))
-        spans = pa.StructArray.from_arrays([starts - origin, ends - origin], ["start", "end"])
-        columns = [
-            words.counts(),
-            pa.ListArray.from_arrays(firsts.astype(np.int32), spans),
-            pa.array([sorted(ids) for ids in items], pa.list_(pa.string())),
-        ]
-        return pa.StructArray.from_arrays(columns, ["n_words", "spans", "item_ids"])

@@ -3,11 +3,13 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from emberscope.llm import decontamination, queries
+from emberscope.llm import bloom, decontamination, queries
 from emberscope.llm.decontamination import benchmark_overlap, drop_contaminated
-from tests.llm.corpora import documents, odd_rows, prose, table_rows, with_odd_ids
+from tests.llm.corpora import documents, edited, odd_rows, prose, table_rows, with_odd_ids
 
 
 def words_of(text):
@@ -41,9 +43,14 @@ def results(frame):
     return Counter((a, b, c, tuple(d), e) for a, b, c, d, e in rows)
 
 
-@pytest.mark.parametrize("size, block_bytes", [(13, 1 << 20), (13, 500), (2, 1 << 20)])
-def test_odd_rows_match_brute_force(spark, monkeypatch, size, block_bytes):
-    monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", block_bytes)
+@pytest.fixture(params=["index", "join"])
+def either_way(request, monkeypatch):
+    if request.param == "join":
+        monkeypatch.setattr(decontamination, "LARGEST_INDEXED_BYTES", -1)
+
+
+@pytest.mark.parametrize("size", [13, 2])
+def test_odd_rows_match_brute_force(spark, either_way, size):
     rng, rows = random.Random(2), with_odd_ids(odd_rows())
     unseen = prose(rng, 30)
     items = [(2, rows[40][1][100:500]), (10, rows[40][1][300:450].upper()), (2, unseen)]
@@ -54,7 +61,7 @@ def test_odd_rows_match_brute_force(spark, monkeypatch, size, block_bytes):
     assert results(found) == Counter(brute_force(rows, items, size))
 
 
-def test_a_window_never_spans_two_documents_and_a_twentieth_contaminates(spark):
+def test_a_window_never_spans_two_documents_and_a_twentieth_contaminates(spark, either_way):
     rows = [(1, "x red green"), (2, "blue pink x")]
     rows += [(n, "red green blue pink" + " x" * filler) for n, filler in ((3, 76), (4, 77))]
     docs = documents(spark, rows).coalesce(1)
@@ -63,7 +70,7 @@ def test_a_window_never_spans_two_documents_and_a_twentieth_contaminates(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 4]
 
 
-def test_partial_containment_finds_a_window_with_any_one_word_changed(spark):
+def test_partial_containment_finds_a_window_with_any_one_word_changed(spark, either_way):
     words = [f"w{n}" for n in range(13)]
     rows = [(n, " ".join([*words[:n], "other", *words[n + 1 :]])) for n in range(13)]
     rows.append((13, " ".join(words).replace("w4", "a").replace("w8", "b")))
@@ -76,12 +83,12 @@ def test_partial_containment_finds_a_window_with_any_one_word_changed(spark):
 @pytest.mark.parametrize(
     "rows, items", [([], [(1, "a b")]), ([(1, "a b")], []), ([(1, None)], [(1, "")])]
 )
-def test_tables_without_words(spark, rows, items):
+def test_tables_without_words(spark, either_way, rows, items):
     found = benchmark_overlap(documents(spark, rows), benchmark(spark, items))
     assert results(found) == Counter(brute_force(rows, items))
 
 
-def test_query_matches_brute_force(spark, sample_dir):
+def test_query_matches_brute_force(spark, either_way, sample_dir):
     rows = table_rows(sample_dir, "documents", "doc_id", "text")
     expected = {
         (doc_id, words, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), verdict)
@@ -91,3 +98,42 @@ def test_query_matches_brute_force(spark, sample_dir):
     }
     assert any(row[-1] for row in expected)
     assert set(map(tuple, queries.decontamination(spark, sample_dir).collect())) == expected
+
+
+@pytest.mark.parametrize("containment", [1.0, 0.6])
+def test_a_full_bloom_filter_and_split_groups_change_no_row(
+    spark, monkeypatch, tiny_limits, containment
+):
+    rng, rows = random.Random(3), with_odd_ids(odd_rows()[:-1])
+    items = [(n, edited(rng, rows[40][1][40 * n :][:300], 2)) for n in range(12)] + [(12, "ab ab")]
+    rows.append((900, f"{items[0][1]} {prose(rng, 40)} {items[9][1]}"))
+    docs, items = documents(spark, rows), benchmark(spark, items)
+    indexed = benchmark_overlap(docs, items, containment=containment).collect()
+    monkeypatch.setattr(decontamination, "LARGEST_INDEXED_BYTES", -1)
+    monkeypatch.setattr(bloom, "MOST_CELLS", 1)
+    joined = benchmark_overlap(docs, items, containment=containment).collect()
+    assert any(len(row.spans) > 1 for row in indexed)
+    assert sorted(map(repr, joined)) == sorted(map(repr, indexed))
+
+
+def test_the_corpus_is_read_twice(spark, either_way):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rng = random.Random(4)
+    rows = [(n, prose(rng, 40)) for n in range(50)]
+    docs = documents(spark, rows)
+    found = benchmark_overlap(docs.mapInArrow(counted, docs.schema), benchmark(spark, rows[:20]))
+    assert sum(row.contaminated for row in found.collect()) == 20
+    assert reads.value == 2 * len(rows)
+
+
+def test_a_bloom_filter_holds_all_members_and_few_strangers(spark):
+    keys = spark.range(20_000).select("id", F.xxhash64("id").alias("key"))
+    members = bloom.BloomFilter.of(keys.where("id < 10000"), "key")
+    held = members.may_hold(np.array([row.key for row in keys.collect()]))
+    assert held[:10_000].all() and held[10_000:].mean() < 0.01
