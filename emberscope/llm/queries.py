@@ -1,7 +1,12 @@
-"""Each corpus operator applied to a folder of tables, as a function of ``(spark, sf_dir)``."""
+"""Each corpus operator applied to a folder of tables, as a function of ``(spark, sf_dir)``.
+
+For the exact searches, ``sql/`` states the same results by brute force in DuckDB SQL.
+"""
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +36,11 @@ URL_RULES = {
 }
 
 
+def plain_sql(query: str) -> str:
+    """A query's result in DuckDB SQL, over views named like the tables, whose ids are unique."""
+    return (resources.files(__package__) / "sql" / f"{query}.sql").read_text()
+
+
 def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document. A quarter of them is ``held_out``: their labels are never read."""
     docs, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))

@@ -1,9 +1,16 @@
-"""The columns of each query, and that empty tables give no rows."""
+"""The columns of each query, that empty tables give no rows, and the searches against SQL."""
 
+import math
+import random
+
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from emberscope.llm import queries
+from tests.llm.corpora import odd_rows
+from tests.results import assert_same_rows
 
 COLUMNS = {
     queries.toxicity: "doc_id bigint, held_out boolean, score double, predicted int",
@@ -30,3 +37,36 @@ def test_empty_tables(spark, sample_dir, tmp_path, query):
     result = query(spark, str(tmp_path))
     assert ", ".join(map(" ".join, result.dtypes)).startswith(COLUMNS[query])
     assert result.collect() == []
+
+
+@pytest.fixture(scope="module")
+def odd_corpus_dir(tmp_path_factory) -> str:
+    rng, folder = random.Random(1), tmp_path_factory.mktemp("corpus")
+    ids, texts = zip(*odd_rows()[:-1])
+    items = [texts[40][100:500], texts[40][300:450].upper(), "One, two!", "?!", None]
+    vectors = [[rng.choice([-1.0, 0.3, 0.5]) for _ in range(4)] for _ in range(200)]
+    vectors[48:52] = [None, [1.0, None, 1.0, 1.0], [math.nan] * 4, [math.inf] * 4]
+    tables = {
+        "documents": {"doc_id": ids, "text": texts},
+        "benchmark": {"item_id": [2, 10, 3, 4, 5], "text": items},
+        "embeddings": {"vec_id": range(200), "embedding": vectors},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_corpus_dir"])
+@pytest.mark.parametrize(
+    "name", ["decontamination", "repeated_passages", "vector_search", "jaccard_join"]
+)
+def test_searches_match_plain_sql(request, spark, name, tables):
+    folder = request.getfixturevalue(tables)
+    found = getattr(queries, name)(spark, folder)
+    with duckdb.connect() as database:
+        for table in ("documents", "benchmark", "embeddings"):
+            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        expected = database.sql(queries.plain_sql(name))
+        assert found.columns == expected.columns
+        assert (rows := expected.fetchall())
+    assert_same_rows(found.collect(), rows)
