@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberscope.llm import toxic_grammar as grammar
+from emberscope.llm.arrays import expand
 from emberscope.llm.texts import (
     Words,
     by_slice,
@@ -131,6 +132,27 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([words.dictionary, *counts], ["entry", "toxic", "clean"])
 
 
+def _pair_quotes(tokens: Words, symbols: np.ndarray) -> np.ndarray:
+    """The symbols with a quote only where, for its clause, a quotation opens or closes.
+
+    Marks pair up within a line, and one that is left over is a mere pause. A stop inside a
+    quotation opens it anew for the next clause.
+    """
+    quotes = np.flatnonzero(tokens.data == ord('"'))
+    text_starts = tokens.starts[tokens.offsets[:-1][tokens.counts() > 0]]
+    line_starts = np.union1d(np.flatnonzero(tokens.data == ord("\n")), text_starts)
+    counts = np.bincount(np.searchsorted(line_starts, quotes, "right"))
+    line, nth = expand(counts)
+    paired = quotes[nth < counts[line] // 2 * 2]
+
+    marks = np.flatnonzero((symbols == grammar.QUOTE) | (symbols == grammar.STOP))
+    was_open = np.searchsorted(paired, tokens.starts[marks]) % 2 * (symbols[marks] != grammar.STOP)
+    is_open = np.searchsorted(paired, tokens.ends[marks]) % 2
+    symbols = symbols.copy()
+    symbols[marks] = np.where(was_open != is_open, grammar.QUOTE, grammar.PAUSE)
+    return symbols
+
+
 class _Scorer:
     def __init__(self, insults: Mapping[str, float]) -> None:
         entries = {entry: (grammar.RUDE, chance) for entry, chance in insults.items()}
@@ -165,6 +187,7 @@ class _Scorer:
         offends = (symbols == grammar.RUDE) | (symbols == grammar.HARM)
         chances *= offends
         bounds = np.union1d(np.flatnonzero(symbols == grammar.STOP), tokens.offsets)
+        symbols = _pair_quotes(tokens, symbols)
         clauses = np.unique(np.searchsorted(bounds, np.flatnonzero(offends), "right"))
         starts, ends = bounds[clauses - 1], bounds[clauses]
         weights = np.array(

@@ -50,6 +50,14 @@ def test_denied_and_reported_offences_are_discounted(spark):
     assert scores(spark, "Smoking can kill you", "you", "idiot")[:2] == [0, 0]
 
 
+def test_a_quotation_lasts_to_its_closing_mark_and_a_stray_mark_opens_none(spark):
+    mild = ['The note read "Go away. You are an idiot." in red', '"Stop! You idiot! Stop!"']
+    harsh = ['"Go away. Now" is all I hear from you idiot', '"Fine." You idiot. "Fine."']
+    harsh += ['Fetch a 5" nail you idiot', 'A 5" nail.\nYou idiot.\nA 6" nail', '" you idiot']
+    found = scores(spark, *mild, *harsh, *harsh[-1:])
+    assert max(found[:2]) < queries.TOXIC_FROM < 0.7 < min(found[2:])
+
+
 def test_insults_and_stems_are_learned_but_not_the_words_of_a_much_copied_text(spark):
     rng = random.Random(1)
     rude = ["zorg", "blarkish", "blarked", "blarko"]
