@@ -60,7 +60,8 @@ def write_token_files(
     """
     spark = docs.sparkSession
     folder = storage.qualified(spark, folder)
-    if storage.exists(spark, f"{folder}/manifest/_SUCCESS"):
+    # The manifest is one file, so it is whole once it is there, with or without a success marker.
+    if storage.list_names(spark, f"{folder}/manifest", "*.parquet"):
         raise FileExistsError(f"{folder} already holds token files")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from emberscope import session
 from emberscope.llm import queries, token_files
 from emberscope.llm.corpus import tokenizer_path
 from emberscope.llm.elias_fano import EliasFano
@@ -92,3 +93,13 @@ def test_query_matches_the_library(spark, sample_dir):
         for doc_id, start, count, ids in plainly_encoded(rows, queries.BYTE_TOKENIZER, 2)
     ]
     assert sorted(map(tuple, queries.token_files(spark, sample_dir).collect())) == expected
+
+
+def test_a_data_set_is_finished_even_without_a_success_marker(spark, tmp_path):
+    docs, tokenizer = documents(spark, [(1, "one")]), tokenizer_path(queries.BYTE_TOKENIZER)
+    with session.settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        write_token_files(docs, str(tmp_path), tokenizer, 2)
+    assert not (tmp_path / "manifest" / "_SUCCESS").exists()
+    with pytest.raises(FileExistsError):
+        write_token_files(docs, str(tmp_path), tokenizer, 2)
+    assert read_token_files(spark, str(tmp_path)).count() == 1
