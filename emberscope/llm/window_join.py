@@ -33,20 +33,23 @@ def overlap_by_join(
     rows: DataFrame, items: DataFrame, window: int, containment: float
 ) -> DataFrame:
     """The key, ``n_words``, ``spans`` and ``item_ids`` of each row."""
-    owners = stage_as_table(_windows_of_items(items, window))
-    keys = by_slice(_window_shingles, "array<long>")("window").alias("keys")
-    shingles = stage_as_table(
-        spread(owners.select("window").distinct(), "window")
-        .select("window", keys)
-        .selectExpr("window", "posexplode(keys) AS (offset, shingle)")
-    )
-    width = F.least(F.size(F.split("window", " ")), F.lit(SHINGLE_WORDS))
-    widths = [row[0] for row in owners.select(width).distinct().collect()] or [SHINGLE_WORDS]
+    items = stage_as_table(_shingled(items, window))
+    shingles = items.selectExpr("item", "posexplode(keys) AS (place, shingle)")
+    found = items.selectExpr("size(words) - size(keys) + 1").distinct().collect()
+    widths = [width for (width,) in found] or [SHINGLE_WORDS]
 
     counter = _Scanner(BloomFilter.of(shingles, "shingle"), widths, window)
     counted = rows.select("text").mapInArrow(counter.count, "shingle long, count long")
     counts = counted.groupBy("shingle").agg(F.sum("count").alias("count"))
-    prefixes = stage_as_table(_prefixes(shingles, counts, required_shingles(window, containment)))
+    tallies = (
+        lookup(shingles, counts, ["shingle"], hash_salt("item"))
+        .groupBy("item")
+        .agg(F.expr("sort_array(collect_list(struct(place, count))).count AS counts"))
+    )
+    tallied = spread(items, "item").join(tallies.hint("merge"), "item")
+    listed = stage_as_table(_prefixes(tallied, window, containment))
+    prefixes = stage_as_table(listed.drop("item_id").distinct())
+    owners = listed.select("window", "item_id").distinct()
 
     prober = _Scanner(BloomFilter.of(prefixes, "shingle"), widths, window)
     probed = rows.select(*ROW_KEY, by_slice(prober.probe, _PROBED)("text").alias("probed"))
@@ -57,33 +60,43 @@ def overlap_by_join(
     )
 
 
-def _windows_of_items(items: DataFrame, window: int) -> DataFrame:
-    """``item_id`` and ``window``, its words joined by spaces, for each window of each item."""
+def _shingled(items: DataFrame, window: int) -> DataFrame:
+    """A digest ``item``, ``item_id``, ``words`` and shingle ``keys`` of each item with words."""
 
-    def word_lists(texts: pa.Array) -> pa.Array:
+    def split(texts: pa.Array) -> pa.Array:
         words = plain_words(texts)
-        return pa.ListArray.from_arrays(words.offsets, words.strings())
-
-    starts = f"sequence(1, greatest(size(words) - {window} + 1, 1))"
-    windows = f"transform({starts}, start -> array_join(slice(words, start, {window}), ' '))"
+        widths = np.clip(words.counts(), 1, min(window, SHINGLE_WORDS))
+        sizes = words.counts() - widths + 1
+        row, place = expand(sizes)
+        keys = _shingle_keys(words.hashes(), words.offsets[row] + place, widths[row])
+        lists = [
+            pa.ListArray.from_arrays(words.offsets, words.strings()),
+            pa.ListArray.from_arrays(offsets_of(sizes), keys),
+        ]
+        return pa.StructArray.from_arrays(lists, ["words", "keys"])
+
+    item = F.expr("unhex(left(sha2(sha2(text, 256) || item_id, 256), 32)) AS item")
+    parts = by_slice(split, "words array<string>, keys array<long>")("text").alias("parts")
+    shingled = spread(items, "item_id", "text").distinct().select(item, "item_id", parts)
+    return shingled.select("item", "item_id", "parts.*").where("size(words) > 0")
+
+
+def _prefixes(items: DataFrame, window: int, containment: float) -> DataFrame:
+    """As many of each window's rarest shingles as a match cannot all lack, less the unseen ones."""
+    prefix = """slice(sort_array(transform(sequence(0, size - 1), offset -> named_struct(
+        'count', counts[start + offset], 'shingle', keys[start + offset], 'offset', offset
+    ))), 1, size - required + 1)"""
+    windows = f"""transform(sequence(0, size(words) - length), start -> named_struct(
+        'window', array_join(slice(words, start + 1, length), ' '), 'prefix', {prefix}))"""
     return (
-        spread(items.distinct(), "item_id", "text")
-        .select("item_id", by_slice(word_lists, "array<string>")("text").alias("words"))
-        .where("size(words) > 0")
-        .selectExpr("item_id", f"explode({windows}) AS window")
-    )
-
-
-def _prefixes(shingles: DataFrame, counts: DataFrame, required: list[int]) -> DataFrame:
-    """As many of a window's rarest shingles as a match cannot all lack, less the unseen ones."""
-    ranked = (
-        lookup(shingles, counts, ["shingle"], hash_salt("window"))
-        .groupBy("window")
-        .agg(F.expr("sort_array(collect_list(struct(count, shingle, offset))) AS by_rarity"))
-        .withColumn("required", F.lit(required)[F.size("by_rarity")])
+        items.selectExpr("*", f"least(size(words), {window}) AS length")
+        .selectExpr("*", f"greatest(length - {SHINGLE_WORDS} + 1, 1) AS size")
+        .withColumn("required", F.lit(required_shingles(window, containment))[F.col("size")])
+        .selectExpr("item_id", "required", f"inline({windows})")
+        .selectExpr("item_id", "window", "required", "inline(prefix)")
+        .where("count > 0")
+        .drop("count")
     )
-    prefix = "inline(slice(by_rarity, 1, size(by_rarity) - required + 1))"
-    return ranked.selectExpr("window", "required", prefix).where("count > 0").drop("count")
 
 
 def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -133,15 +146,6 @@ def _shingle_keys(hashes: np.ndarray, places: np.ndarray, widths: np.ndarray | i
     return keys.view(np.int64)
 
 
-def _window_shingles(windows: pa.Array) -> pa.Array:
-    words = plain_words(windows)
-    widths = np.minimum(words.counts(), SHINGLE_WORDS)
-    sizes = words.counts() - widths + 1
-    row, offset = expand(sizes)
-    keys = _shingle_keys(words.hashes(), words.offsets[row] + offset, widths[row])
-    return pa.ListArray.from_arrays(offsets_of(sizes), keys)
-
-
 @dataclass(frozen=True)
 class _Scanner:
     """Finds, in texts, the shingles of the given ``widths`` that may be ``wanted``."""
