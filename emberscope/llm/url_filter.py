@@ -3,13 +3,16 @@
 The URLs that rules allow and block are the training data. Spark counts their byte sequences into
 one variable-order Markov model per verdict, smoothed by Witten-Bell interpolation. The difference
 of the two log-likelihoods per byte is calibrated on URLs that were held out.
+
+Every sequence counts, however rare. Counts that are measured to be small are sent to all tasks;
+larger ones stay a table, to which the sequences of the URLs are joined.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +24,16 @@ from emberscope.llm.arrays import expand, find_sorted, offsets_of, unpack
 from emberscope.llm.calibration import Calibration, fit_calibration
 from emberscope.llm.corpus import uniform
 from emberscope.llm.texts import by_slice, slices, text_or_empty
-from emberscope.plans.staging import materialize
+from emberscope.plans.joins import fits_broadcast
+from emberscope.plans.staging import materialize, stage_as_table
 
 LONGEST_CONTEXT = 5
+BROADCAST_GRAMS = 100_000
 _HELD_OUT = 0.2
+_SIDES = ("rejected", "accepted")
 
 
-def filter_urls(
-    pages: DataFrame, rules: Mapping[str, str], threshold: float = 0.5, max_grams: int = 500_000
-) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: Mapping[str, str], threshold: float = 0.5) -> DataFrame:
     """Judge the ``url`` of every page; see :func:`match_rules` and :func:`fit_url_model`.
 
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and
@@ -38,8 +42,8 @@ def filter_urls(
     rules give no examples of one verdict, every chance is one half.
     """
     matched = match_rules(pages, rules)
-    model = fit_url_model(matched.selectExpr("url", "verdict = 'block' AS label"), max_grams)
-    scored = matched.withColumn("log_ratio", model.log_ratio(F.col("url")))
+    model = fit_url_model(matched.selectExpr("url", "verdict = 'block' AS label"))
+    scored = model.with_log_ratio(matched)
     chance = model.calibration.probability(F.col("log_ratio"))
     verdict = F.coalesce("verdict", F.when(chance > threshold, "block").otherwise("allow"))
     return scored.withColumns({"verdict": verdict, "block_chance": chance}).drop("url")
@@ -85,39 +89,45 @@ def match_rules(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Markov models of rejected and of accepted URLs, and the calibration of their ratio."""
+    """Markov models of rejected and of accepted URLs, and the calibration of their ratio.
+
+    ``counts`` says how often each ``gram`` occurs in ``rejected`` and in ``accepted`` URLs.
+    ``in_memory`` holds the same counts as arrays, if they are small enough to send to every task.
+    """
 
-    rejected: MarkovModel
-    accepted: MarkovModel
+    counts: DataFrame
+    in_memory: tuple[MarkovModel, MarkovModel] | None
     calibration: Calibration = Calibration()
 
-    def log_ratio(self, url: Column) -> Column:
-        """How much likelier a non-null URL is as a rejected one, in nats per byte."""
+    def with_log_ratio(self, rows: DataFrame) -> DataFrame:
+        """Add how much likelier each non-null ``url`` is as a rejected one, in nats per byte."""
+        if self.in_memory is None:
+            return _score_by_joins(rows, self.counts)
+        rejected, accepted = self.in_memory
 
         def score(urls: pa.Array) -> pa.Array:
             grams, lengths = _grams(urls)
-            ratios = np.log(self.rejected.probabilities(grams) / self.accepted.probabilities(grams))
+            ratios = np.log(rejected.probabilities(grams) / accepted.probabilities(grams))
             return pa.array(np.add.reduceat(ratios, offsets_of(lengths)[:-1]) / lengths)
 
-        return by_slice(score, "double")(url)
+        return rows.withColumn("log_ratio", by_slice(score, "double")("url"))
 
 
-def fit_url_model(examples: DataFrame, max_grams: int = 500_000) -> UrlModel:
+def fit_url_model(examples: DataFrame) -> UrlModel:
     """Learn from all distinct rows of ``url`` and ``label``, which is true for a rejected URL.
 
-    The models keep the commonest byte sequences, at most ``max_grams`` in all, so contexts are long
-    only where the data supports them. Rows without a label are ignored.
+    A fifth of the URLs is held out for the calibration, and the models keep every byte sequence of
+    the others. Rows without a label are ignored.
     """
     urls = examples.select(text_or_empty("url").alias("url"), "label").dropna().distinct()
     urls = materialize(urls.withColumn("held_out", uniform("url") < _HELD_OUT))
     training, held_out = urls.where("NOT held_out"), urls.where("held_out")
     counted = training.mapInArrow(_count_grams, "label boolean, gram long, n long")
-    counts = materialize(counted.groupBy("label", "gram").agg(F.sum("n").alias("n")))
-    kept = counts.where(F.col("n") >= _least_count(counts, max_grams)).toArrow()
-    sides = (kept.filter(pc.equal(kept["label"], label)) for label in (True, False))
-    rejected, accepted = (MarkovModel(side.sort_by("gram")) for side in sides)
-    score = UrlModel(rejected, accepted).log_ratio(F.col("url")).alias("score")
-    return UrlModel(rejected, accepted, fit_calibration(held_out.select(score, "label")))
+    sums = F.expr("sum(if(label, n, 0)) AS rejected"), F.expr("sum(if(label, 0, n)) AS accepted")
+    counts = stage_as_table(counted.groupBy("gram").agg(*sums))
+    model = UrlModel(counts, _collect_models(counts) if fits_broadcast(counts) else None)
+    scored = model.with_log_ratio(held_out).selectExpr("log_ratio AS score", "label")
+    return replace(model, calibration=fit_calibration(scored))
 
 
 class MarkovModel:
@@ -164,11 +174,70 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([labels, grams, counts], ["label", "gram", "n"])
 
 
-def _least_count(counts: DataFrame, most: int) -> int:
-    """The lowest count, 2 or more, that at most ``most`` grams reach."""
-    # Different counts that sum to N number at most the square root of 2N.
-    for count, grams in sorted(counts.groupBy("n").count().collect(), reverse=True):
-        most -= grams
-        if most < 0:
-            return count + 1
-    return 2
+def _collect_models(counts: DataFrame) -> tuple[MarkovModel, MarkovModel]:
+    table = counts.toArrow().sort_by("gram")
+    sides = (pa.table({"gram": table["gram"], "n": table[side]}) for side in _SIDES)
+    rejected, accepted = (MarkovModel(side.filter(pc.greater(side["n"], 0))) for side in sides)
+    return rejected, accepted
+
+
+def _score_by_joins(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``log_ratio`` without holding the counts in any one place.
+
+    The ratios of the ``BROADCAST_GRAMS`` commonest grams are broadcast, and all others are joined
+    by a shuffle. None of those can be hot, since that many grams are at least as common.
+    """
+    numbered = stage_as_table(rows.withColumn("_row", F.monotonically_increasing_id()))
+    places = numbered.select("_row", "url").mapInArrow(_longest_grams, "_row long, gram long")
+    uses = stage_as_table(places.groupBy("gram").count())
+    ratios = stage_as_table(_gram_ratios(uses, counts).join(uses.hint("merge"), "gram"))
+    commonest = ratios.orderBy(F.desc("count"), "gram").limit(BROADCAST_GRAMS)
+    common = F.broadcast(materialize(commonest))
+    rare = places.join(common, "gram", "left_anti").join(ratios.hint("merge"), "gram")
+    # Decimals add up to the same sum in whatever order the rows arrive.
+    mean = F.expr("double(sum(cast(ratio AS decimal(18, 15)))) / count(*) AS log_ratio")
+    means = places.join(common, "gram").unionByName(rare).groupBy("_row").agg(mean)
+    return numbered.join(means.hint("merge"), "_row").drop("_row")
+
+
+def _longest_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in slices(batch["url"]):
+            grams, lengths = _grams(batch["url"][rows])
+            owners = np.repeat(batch["_row"][rows].to_numpy(), lengths)
+            yield pa.record_batch([owners, grams[-1]], ["_row", "gram"])
+
+
+def _gram_ratios(longest: DataFrame, counts: DataFrame) -> DataFrame:
+    """The log ``ratio`` of each longest ``gram``: :meth:`MarkovModel.probabilities` as joins.
+
+    At most 256 grams share a context, or an ending that is one byte shorter, so no key is hot.
+    """
+    sizes = range(1, LONGEST_CONTEXT + 2)
+    context = F.shiftright("gram", 8)
+    contexts = counts.groupBy(context.alias("context")).agg(
+        *(F.sum(side).alias(f"{side}_total") for side in _SIDES),
+        *(F.count_if(F.col(side) > 0).alias(f"{side}_variety") for side in _SIDES),
+    )
+    endings = longest.select(F.explode(F.array(*map(_ending, sizes))).alias("gram")).distinct()
+    seen = endings.join(counts.hint("merge"), "gram", "left").withColumn("context", context)
+    terms = stage_as_table(seen.join(contexts.hint("merge"), "context", "left").fillna(0))
+
+    def of_size(size: int) -> DataFrame:
+        return terms.where(F.col("gram").between(1 << 8 * size, (2 << 8 * size) - 1))
+
+    def chance(side: str) -> Column:
+        total, variety, shorter = (F.col(f"{side}_{x}") for x in ("total", "variety", "chance"))
+        mixed = (F.col(side) + variety * shorter) / (total + variety)
+        return F.when(total > 0, mixed).otherwise(shorter).alias(f"{side}_chance")
+
+    level = of_size(1).withColumns({f"{side}_chance": F.lit(1 / 256) for side in _SIDES})
+    for size in sizes[:-1]:
+        shorter = level.select(F.col("gram").alias("ending"), *map(chance, _SIDES)).hint("merge")
+        level = of_size(size + 1).withColumn("ending", _ending(size)).join(shorter, "ending")
+    return level.select("gram", F.log(chance("rejected") / chance("accepted")).alias("ratio"))
+
+
+def _ending(size: int) -> Column:
+    """The last ``size`` bytes of ``gram``, as a gram."""
+    return F.col("gram").bitwiseAND((1 << 8 * size) - 1).bitwiseOR(1 << 8 * size)

@@ -2,14 +2,17 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import chain
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
-from emberscope.llm import queries
+from emberscope.llm import queries, url_filter
 from emberscope.llm.corpus import uniform
 from emberscope.llm.url_filter import filter_urls, fit_url_model, match_rules
+from emberscope.plans import joins
 
 
 def pages(spark, urls):
@@ -23,6 +26,22 @@ def spam_and_news(rng, count, domain):
         yield f"https://{domain('news')}/2026/{rng.choice(['world', 'arts'])}/{rng.randrange(9999)}"
 
 
+def grams(url):
+    data = b"\xff" * 5 + url.encode() + b"\xfe"
+    return [[data[end - size : end] for size in range(1, 7)] for end in range(6, len(data) + 1)]
+
+
+def force_joins(monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(url_filter, "BROADCAST_GRAMS", 30)
+
+
+@pytest.fixture(params=["in_memory", "joined"])
+def either_way(request, monkeypatch):
+    if request.param == "joined":
+        force_joins(monkeypatch)
+
+
 def test_the_longest_fitting_rule_decides(spark):
     expected = {
         "http://A.Example.ORG/es/x?y#z": ("a.example.org", "/es/x", "example.org/es/", "block"),
@@ -40,14 +59,10 @@ def test_the_longest_fitting_rule_decides(spark):
     assert [row[2:] for row in found] == list(expected.values())
 
 
-def test_the_ratio_is_that_of_two_witten_bell_models(spark):
+def test_the_ratio_is_that_of_two_witten_bell_models(spark, either_way):
     urls = dict.fromkeys(spam_and_news(random.Random(1), 60, lambda kind: f"{kind}.test"))
     examples = pages(spark, urls).selectExpr("url", "contains(url, 'spam') AS label")
 
-    def grams(url):
-        data = b"\xff" * 5 + url.encode() + b"\xfe"
-        return [[data[end - size : end] for size in range(1, 7)] for end in range(6, len(data) + 1)]
-
     def log_likelihood(url, label):
         own = [one.url for one in trained if one.label == label]
         seen = Counter(gram for other in own for at in grams(other) for gram in at)
@@ -55,7 +70,7 @@ def test_the_ratio_is_that_of_two_witten_bell_models(spark):
         for at in grams(url):
             chance = 1 / 256
             for gram in at:
-                rivals = {g: n for g, n in seen.items() if n > 1 and g[:-1] == gram[:-1]}
+                rivals = {g: n for g, n in seen.items() if g[:-1] == gram[:-1]}
                 if rivals:
                     chance = rivals.get(gram, 0) + len(rivals) * chance
                     chance /= sum(rivals.values()) + len(rivals)
@@ -64,25 +79,64 @@ def test_the_ratio_is_that_of_two_witten_bell_models(spark):
 
     trained = examples.where(uniform("url") >= 0.2).collect()
     probes = ["", "é", "http://win7.other.test/casino", "https://news.test/2026/arts/1"]
-    ratio = fit_url_model(examples).log_ratio(F.col("url"))
-    for url, found in pages(spark, probes).select("url", ratio).collect():
+    scored = fit_url_model(examples).with_log_ratio(pages(spark, probes).select("url")).collect()
+    assert sorted(row.url for row in scored) == sorted(probes)
+    for url, found in scored:
         assert found == pytest.approx(log_likelihood(url, True) - log_likelihood(url, False))
 
 
-@pytest.mark.parametrize("max_grams", [500_000, 300])
-def test_urls_without_a_rule_are_judged_by_their_looks(spark, max_grams):
+def test_every_gram_counts_among_more_than_half_a_million(spark):
+    rng = random.Random(4)
+    hosts = [f"http://{rng.randbytes(32).hex()}.test/" for _ in range(6000)]
+    ruled = [f"{host}{'ab'[n % 2]}{page}" for n, host in enumerate(hosts) for page in (1, 2)]
+    trained = [row.url for row in pages(spark, ruled).where(uniform("url") >= 0.2).collect()]
+    following = defaultdict(Counter)
+    for url in trained:
+        for gram in chain.from_iterable(grams(url)):
+            following[url[-2], gram[:-1]][gram] += 1
+    assert sum(n > 1 for rivals in following.values() for n in rivals.values()) > 500_000
+
+    def log_chance(at, side):
+        chance = 1 / 256
+        for gram in at:
+            if rivals := following[side, gram[:-1]]:
+                chance = (rivals[gram] + len(rivals) * chance) / (rivals.total() + len(rivals))
+        return math.log(chance)
+
+    probes = hosts[:200]
+    ratios = [fmean(log_chance(at, "b") - log_chance(at, "a") for at in grams(u)) for u in probes]
+    found = filter_urls(pages(spark, probes + ruled), {"test/a": "allow", "test/b": "block"})
+    unruled = found.where("rule IS NULL").orderBy("page_id").collect()
+    assert [row.log_ratio for row in unruled] == pytest.approx(ratios)
+
+
+def test_joined_counts_give_what_counts_in_memory_give(spark, monkeypatch):
+    rng = random.Random(3)
+    urls = list(spam_and_news(rng, 80, lambda kind: rng.choice([f"{kind}.test", "other.test"])))
+    table = pages(spark, [*urls, None, "", "http://é.test/数\0", "x" * 50_000])
+    table = table.union(table).withColumn("page_id", F.nullif("page_id", F.lit(3)))
+    rules = {"spam.test/": "block", "news.test/": "allow"}
+    expected = filter_urls(table, rules).orderBy("page_id").collect()
+    force_joins(monkeypatch)
+    monkeypatch.setattr(url_filter, "MarkovModel", lambda _: pytest.fail("counts were collected"))
+    found = filter_urls(table, rules).orderBy("page_id").collect()
+    for row, other in zip(found, expected, strict=True):
+        assert row.asDict() == pytest.approx(other.asDict(), abs=1e-12)
+
+
+def test_urls_without_a_rule_are_judged_by_their_looks(spark, either_way):
     rng = random.Random(2)
     urls = list(spam_and_news(rng, 200, lambda kind: f"{kind}.test"))
     urls += spam_and_news(rng, 50, lambda kind: "unlisted.test")
     urls += [None, "", "x" * 50_000, urls[0]]
     rules = {"spam.test/": "block", "news.test/": "allow"}
-    found = filter_urls(pages(spark, urls), rules, max_grams=max_grams).orderBy("page_id").collect()
+    found = filter_urls(pages(spark, urls), rules).orderBy("page_id").collect()
     assert [row.verdict for row in found[:500]] == ["block", "allow"] * 250
     assert all(row.rule is None for row in found[400:503])
     assert all(0 <= row.block_chance <= 1 and row.verdict for row in found) and len(found) == 504
 
 
-def test_without_examples_of_both_verdicts_the_rest_is_allowed(spark):
+def test_without_examples_of_both_verdicts_the_rest_is_allowed(spark, either_way):
     found = filter_urls(pages(spark, ["http://a.test/", "http://b.test/"]), {"a.test/": "block"})
     verdicts = found.select("verdict", "block_chance").collect()
     assert sorted(verdicts) == [("allow", 0.5), ("block", 0.5)]
